@@ -1,0 +1,139 @@
+"""Synthetic stores, products and sales of any size, for demos and load tests.
+
+Every value is drawn from a hash of the seed, the field and the row's id. Unlike ``rand``, that
+gives the same rows for any partitioning and after any task retry.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.datasets import FRACTION, MONEY, PRODUCTS, SALES, STORE_FORMATS, STORES, Dataset
+from tillhouse.functions.dates import date_offset
+from tillhouse.functions.keys import business_key
+from tillhouse.functions.money import net_revenue
+from tillhouse.functions.text import city_from_name
+from tillhouse.operators.ranking import number_rows
+from tillhouse.sources.folders import write_csv
+
+SEED = 42
+
+# The ranges and lists that values are drawn from. Repeats in a list are its weights.
+OPENING_YEARS = (1995, 2020)
+FLOOR_AREAS_M2 = (400, 3500)
+PRICES_IN_CENTS = (79, 899)
+WEIGHTS_GRAM = (100, 250, 500, 750, 1000)
+QUANTITIES = (1, 10)
+DISCOUNTS = ("0", "0", "0", "0.10", "0.15", "0.20")
+PAYMENTS = ("pin", "pin", "pin", "cash", "app")
+SALES_PERIOD = (date(2024, 1, 1), date(2024, 12, 31))
+
+# Invented words for names.
+CITIES = ("Alderton", "Birchmoor", "Cedarby", "Elmwick", "Hazelford", "Larchmere", "Oakhithe")
+DISTRICTS = ("Centre", "North", "East", "South", "West", "Harbour", "Station")
+CATEGORIES = ("Bakery", "Dairy", "Drinks", "Frozen", "Household", "Pantry")
+RANGES = ("Basic", "Classic", "Finest", "Organic", "Family")
+
+
+def numbered_keys(spark: SparkSession, dataset: Dataset, count: int) -> DataFrame:
+    """A dataset's standard keys from 1 to ``count``."""
+    return spark.range(1, count + 1).select(business_key(F.col("id"), dataset).alias(dataset.key))
+
+
+def synthetic_stores(keys: DataFrame, seed: int = SEED) -> DataFrame:
+    """A made-up store for every ``store_id``."""
+    draw = _Draws(seed, STORES)
+    name = F.concat_ws(
+        " ", F.lit("Market"), draw.one_of("city", CITIES), draw.one_of("district", DISTRICTS)
+    )
+    return keys.withColumn("store_name", name).select(
+        "store_id",
+        "store_name",
+        city_from_name(F.col("store_name")).alias("city"),
+        draw.one_of("format", STORE_FORMATS),
+        draw.between("opening_year", *OPENING_YEARS).cast("int"),
+        draw.between("floor_area_m2", *FLOOR_AREAS_M2).cast("int"),
+    )
+
+
+def synthetic_products(keys: DataFrame, seed: int = SEED) -> DataFrame:
+    """A made-up product for every ``product_id``."""
+    draw = _Draws(seed, PRODUCTS)
+    name = F.concat_ws(" ", draw.one_of("range", RANGES), "category", "product_id")
+    price = draw.between("price_eur", *PRICES_IN_CENTS).cast(MONEY) / 100
+    return keys.withColumn("category", draw.one_of("category", CATEGORIES)).select(
+        "product_id",
+        name.alias("product_name"),
+        "category",
+        price.cast(MONEY).alias("price_eur"),
+        draw.one_of("is_private_label", (True, False)),
+        draw.one_of("weight_gram", WEIGHTS_GRAM),
+    )
+
+
+def synthetic_sales(
+    keys: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    period: tuple[date, date] = SALES_PERIOD,
+    seed: int = SEED,
+) -> DataFrame:
+    """A made-up sale for every ``transaction_id``, in one of the stores at a product's price."""
+    draw = _Draws(seed, SALES)
+    sales = keys.select("transaction_id")
+    priced = products.select("product_id", "price_eur").where(F.col("price_eur") >= 0)
+    for key, choices in (("store_id", stores.select("store_id")), ("product_id", priced)):
+        numbered = number_rows(choices, [F.asc(key)])
+        choice = draw.between(key, 1, max(numbered.count(), 1))
+        sales = sales.withColumn("sort_position", choice).join(numbered, "sort_position")
+
+    first, last = period
+    day = date_offset(F.lit(first), draw.between("order_date", 0, (last - first).days))
+    drawn = sales.withColumns(
+        {
+            "order_date": day,
+            "quantity": draw.between("quantity", *QUANTITIES).cast("int"),
+            "unit_price_eur": F.col("price_eur"),
+            "discount_pct": draw.one_of("discount_pct", DISCOUNTS).cast(FRACTION),
+            "payment_method": draw.one_of("payment_method", PAYMENTS),
+        }
+    )
+    revenue = net_revenue(F.col("unit_price_eur"), F.col("quantity"), F.col("discount_pct"))
+    return drawn.withColumn("revenue_eur", revenue.try_cast(MONEY)).select(*SALES.columns)
+
+
+def write_synthetic_landing(
+    spark: SparkSession,
+    landing: str,
+    stores: int = 10,
+    products: int = 30,
+    sales: int = 5000,
+    seed: int = SEED,
+) -> None:
+    """Fill a landing zone with CSV folders for a made-up chain of the given size."""
+    store_rows = synthetic_stores(numbered_keys(spark, STORES, stores), seed)
+    product_rows = synthetic_products(numbered_keys(spark, PRODUCTS, products), seed)
+    sale_keys = numbered_keys(spark, SALES, sales)
+    sale_rows = synthetic_sales(sale_keys, store_rows, product_rows, seed=seed)
+    for dataset, rows in ((STORES, store_rows), (PRODUCTS, product_rows), (SALES, sale_rows)):
+        write_csv(rows, f"{landing}/{dataset.name}")
+
+
+class _Draws:
+    """Uniform draws for the rows of one dataset, each named after its field."""
+
+    def __init__(self, seed: int, dataset: Dataset):
+        self._seed = seed
+        self._key = dataset.key
+
+    def between(self, field: str, low: int, high: int) -> Column:
+        noise = F.xxhash64(F.lit(f"{self._seed}:{field}"), self._key)
+        return (F.pmod(noise, F.lit(high - low + 1)) + low).alias(field)
+
+    def one_of(self, field: str, values: Sequence) -> Column:
+        index = self.between(field, 0, len(values) - 1).cast("int")
+        return F.get(F.lit(list(values)), index).alias(field)
