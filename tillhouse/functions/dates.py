@@ -54,6 +54,11 @@ def date_offset(start: Column, days: Column) -> Column:
     return F.date_add(start, days.cast("int"))
 
 
+def epoch() -> Column:
+    """The start of 1970 as a zoneless timestamp."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one zoneless timestamp to another."""
     return (end - start).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import as_report
 from tillhouse.governance import catalog, dictionary
 from tillhouse.plans.gold import build_gold
-from tillhouse.plans.queries import new_lakehouse, store_silver
+from tillhouse.plans.seeding import new_lakehouse, store_silver
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.raw import DataFolder
 from tillhouse.sources.tables import Table

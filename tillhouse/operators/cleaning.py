@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.dates import calendar_parts
+from tillhouse.functions.dates import calendar_parts, epoch
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.ranking import top_per_group
 
@@ -60,8 +60,7 @@ def keep_latest(rows: DataFrame, dataset: Dataset, per: Sequence[str] = ()) -> D
 
 def preference(attributes: Sequence[str]) -> Column:
     """The order of :func:`keep_latest` as one comparable value: the smaller copy wins."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("received_at")
-    fields = [age.alias("age")]
+    fields = [(epoch() - F.col("received_at")).alias("age")]
     for name in attributes:
         fields += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
     return F.struct(*fields)

@@ -7,14 +7,14 @@ them without a second look at old sales.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCTS, SALES, STORES
 from tillhouse.functions.dates import year_month_label
 from tillhouse.functions.money import TOTAL
 from tillhouse.marts import revenue
-from tillhouse.operators.changes import sign
+from tillhouse.operators.changes import INSERTED, sign, signed
 from tillhouse.operators.joins import stack
 from tillhouse.plans.layers import MARTS, Lakehouse
 from tillhouse.runtime import concurrently
@@ -27,22 +27,25 @@ _CONTROL_TOTALS = {"total_revenue": TOTAL, "transactions": "long", "units_sold":
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the four marts from the stored silver tables and return their control totals."""
-    lake.gold(_RUNNING_TOTALS).overwrite(_totals(lake.silver(SALES).read(), F.lit(1)))
-    _publish_marts(lake)
+    every_sale = lake.silver(SALES).read().withColumn("action", F.lit(INSERTED))
+    _publish(lake, _totals(every_sale))
     return control_totals(lake)
 
 
-def update_gold(lake: Lakehouse, changes: DataFrame, batch_id: int) -> None:
-    """Apply one batch of sales changes to the four marts. Applying it again changes nothing."""
-    table = lake.gold(_RUNNING_TOTALS)
-    if not table.includes_batch(batch_id):
-        stacked = table.read().unionByName(_totals(changes, sign()))
-        totals = stacked.groupBy("grain", *_KEYS).agg(
-            F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
-            *(F.sum(name).alias(name) for name in ("transactions", "units", "sales_with_units")),
-        )
-        table.overwrite(totals.where(F.col("transactions") > 0), batch_id)
-    _publish_marts(lake)
+def is_current(lake: Lakehouse) -> bool:
+    """Whether the running totals were made from the silver sales as they are now."""
+    made_from = lake.gold(_RUNNING_TOTALS).properties().get("sales_version")
+    return made_from is not None and made_from == lake.silver(SALES).properties().get("version")
+
+
+def update_gold(lake: Lakehouse, changes: DataFrame) -> None:
+    """Move the four marts by the sales changes made since gold last was current."""
+    stacked = lake.gold(_RUNNING_TOTALS).read().unionByName(_totals(changes))
+    totals = stacked.groupBy("grain", *_KEYS).agg(
+        F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
+        *(F.sum(name).alias(name) for name in ("transactions", "units", "sales_with_units")),
+    )
+    _publish(lake, totals.where(F.col("transactions") > 0))
 
 
 def control_totals(lake: Lakehouse) -> DataFrame:
@@ -82,22 +85,25 @@ def with_previous_revenue(current: DataFrame, previous: DataFrame) -> DataFrame:
     return current.join(earlier, same_mart & same_key, "left").drop("previous_mart", "previous_key")
 
 
-def _totals(sales: DataFrame, weight: Column) -> DataFrame:
-    """Totals at all three grains, each sale counted with a weight of 1 or -1."""
+def _totals(changes: DataFrame) -> DataFrame:
+    """What changes add to the totals of all three grains."""
     grain = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, name) for name, keys in _GRAINS.items()))
-    amount = F.when(weight > 0, F.col("revenue_eur")).otherwise(-F.col("revenue_eur"))
-    return sales.groupingSets(list(_GRAINS.values()), *_KEYS).agg(
+    return changes.groupingSets(list(_GRAINS.values()), *_KEYS).agg(
         grain.alias("grain"),
-        F.sum(amount).alias("total_revenue"),
-        F.sum(weight).alias("transactions"),
-        F.sum(F.col("quantity").cast("long") * weight).alias("units"),
-        F.sum(F.when(F.isnotnull("quantity"), weight)).alias("sales_with_units"),
+        F.sum(signed(F.col("revenue_eur"))).alias("total_revenue"),
+        F.sum(sign()).alias("transactions"),
+        F.sum(signed(F.col("quantity").cast("long"))).alias("units"),
+        F.sum(F.when(F.isnotnull("quantity"), sign())).alias("sales_with_units"),
     )
 
 
-def _publish_marts(lake: Lakehouse) -> None:
+def _publish(lake: Lakehouse, running_totals: DataFrame) -> None:
+    """Store the running totals and the four marts that follow from them."""
+    table = lake.gold(_RUNNING_TOTALS)
+    table.overwrite(running_totals, sales_version=lake.silver(SALES).properties().get("version"))
+
     units_sold = F.when(F.col("sales_with_units") > 0, F.col("units"))
-    totals = lake.gold(_RUNNING_TOTALS).read().withColumn("units_sold", units_sold)
+    totals = table.read().withColumn("units_sold", units_sold)
     per = {grain: totals.where(F.col("grain") == grain) for grain in _GRAINS}
     stores, products = lake.silver(STORES).read(), lake.silver(PRODUCTS).read()
     marts = {

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import SALES
 from tillhouse.functions.money import total_where
-from tillhouse.operators.changes import sign
-from tillhouse.plans.gold import update_gold
+from tillhouse.operators.changes import sign, signed
+from tillhouse.plans import gold
 from tillhouse.plans.layers import Lakehouse
-from tillhouse.plans.upsert import apply_changes, plan_upsert
+from tillhouse.plans.upsert import upsert
 from tillhouse.sources.storage import Storage
-from tillhouse.sources.tables import BatchLog
 
 
 def apply_sales_batch(
@@ -22,30 +21,19 @@ def apply_sales_batch(
 ) -> None:
     """Apply a batch of raw sales to the stored silver sales and to all four marts.
 
-    The batch's changes are logged before any table is touched, since they cannot be worked out
-    again once silver has moved on. A batch that was stopped is finished from that log by the next
-    call, and one that is already applied changes nothing.
-
-    Raises:
-        ValueError: If a new batch's id is lower than that of an earlier batch.
+    The marts move by the batch's changes alone. Only if gold had already fallen behind silver,
+    because an earlier batch was stopped between the two or another job changed silver, is it
+    rebuilt instead. Batches may come in any order, and one that is recorded as applied is skipped.
     """
-    silver = lake.silver(SALES)
-    log = BatchLog(lake.spark, f"{lake.silver_dir}/sales_changes")
-    storage = Storage(lake.spark, lake.gold_dir)
-
-    def finish(logged_id: int, changes: DataFrame) -> None:
-        apply_changes(silver, changes, SALES, loaded_at)
-        update_gold(lake, changes, logged_id)
-        storage.write_text(f"{_applied_folder(lake)}/{logged_id}")
-
-    logged = log.batch_ids()
-    for stopped in sorted(set(logged) - set(applied_batches(lake))):
-        finish(stopped, log.read_batch(stopped))
-    if batch_id in logged:
+    if batch_id in applied_batches(lake):
         return
-    if logged and batch_id < logged[-1]:
-        raise ValueError(f"batch {batch_id} cannot follow batch {logged[-1]}: ids must rise")
-    finish(batch_id, log.append(batch_id, plan_upsert(silver, raw, SALES)))
+    was_current = gold.is_current(lake)
+    changes = upsert(lake.silver(SALES), raw, SALES, loaded_at)
+    if was_current:
+        gold.update_gold(lake, changes)
+    else:
+        gold.build_gold(lake)
+    Storage(lake.spark, lake.gold_dir).write_text(f"{_applied_folder(lake)}/{batch_id}")
 
 
 def applied_batches(lake: Lakehouse) -> list[int]:
@@ -56,16 +44,15 @@ def applied_batches(lake: Lakehouse) -> list[int]:
 
 def month_changes(sales_after: DataFrame, changes: DataFrame) -> DataFrame:
     """Each month's rows and revenue before and after an upsert, and whether it was rewritten."""
-    stored = sales_after.withColumns({"stored": F.lit(True), "weight": F.lit(1)})
-    undone = changes.withColumns({"stored": F.lit(False), "weight": -sign()})
-    rows = stored.unionByName(undone, allowMissingColumns=True)
-    amount = F.when(F.col("weight") > 0, F.col("revenue_eur")).otherwise(-F.col("revenue_eur"))
+    is_change, revenue = F.isnotnull("action"), F.col("revenue_eur")
+    rows_after, revenue_after = F.count_if(~is_change), total_where(~is_change, revenue)
+    rows = sales_after.unionByName(changes, allowMissingColumns=True)
     return rows.groupBy("year", "month").agg(
-        F.sum("weight").alias("rows_before"),
-        F.count_if("stored").alias("rows_after"),
-        F.sum(amount).alias("revenue_before"),
-        total_where(F.col("stored"), F.col("revenue_eur")).alias("revenue_after"),
-        F.bool_or(~F.col("stored")).alias("rewritten"),
+        (rows_after - total_where(is_change, sign())).alias("rows_before"),
+        rows_after.alias("rows_after"),
+        (revenue_after - total_where(is_change, signed(revenue))).alias("revenue_before"),
+        revenue_after.alias("revenue_after"),
+        F.bool_or(is_change).alias("rewritten"),
     )
 
 

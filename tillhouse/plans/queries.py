@@ -5,61 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DATASETS, PRODUCTS, SALES, Dataset
+from tillhouse.datasets import DATASETS, PRODUCTS, SALES
 from tillhouse.functions.money import as_report
-from tillhouse.operators.cleaning import clean, stamp_load_time
+from tillhouse.operators.cleaning import clean
 from tillhouse.operators.joins import stack
 from tillhouse.plans import gold, silver
 from tillhouse.plans.deliveries import merge_deliveries, with_merge_action
 from tillhouse.plans.history import version_history
 from tillhouse.plans.incremental import apply_sales_batch, month_changes
-from tillhouse.plans.layers import Lakehouse
+from tillhouse.plans.seeding import new_lakehouse, received_between, store_bronze, store_silver
 from tillhouse.plans.upsert import upsert
-from tillhouse.runtime import checkpoint, concurrently, new_workspace
+from tillhouse.runtime import checkpoint, new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
 from tillhouse.sources.tables import Table
 
 
-def new_lakehouse(spark: SparkSession) -> Lakehouse:
-    """An empty lakehouse in the session's shared scratch space."""
-    return Lakehouse.at(spark, new_workspace(spark, "lakehouse"))
-
-
-def store_bronze(data: DataFolder, lake: Lakehouse) -> None:
-    """Store a data folder's raw tables as the bronze layer."""
-    concurrently(lake.spark, lambda each: lake.bronze(each).overwrite(data.raw(each)), DATASETS)
-
-
-def store_silver(
-    data: DataFolder,
-    lake: Lakehouse,
-    datasets: Sequence[Dataset] = DATASETS,
-    sales_before: str | None = None,
-) -> None:
-    """Clean a data folder's raw tables into silver, with only the sales known before a day."""
-
-    def store(dataset: Dataset) -> None:
-        raw = data.raw(dataset)
-        if dataset is SALES:
-            raw = raw.where(received_between(None, sales_before))
-        lake.silver(dataset).overwrite(stamp_load_time(clean(raw, dataset), LOAD_TIME))
-
-    concurrently(lake.spark, store, datasets)
-
-
-def received_between(start: str | None, end: str | None) -> Column:
-    """Whether a row arrived from one day up to, but not on, another. None leaves an end open."""
-    within = F.lit(True)
-    if start is not None:
-        within &= F.col("received_at") >= F.lit(start).cast("timestamp_ntz")
-    if end is not None:
-        within &= F.col("received_at") < F.lit(end).cast("timestamp_ntz")
-    return within
-
-
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stored bronze into silver and account for every removed row."""
     lake = new_lakehouse(spark)

@@ -22,33 +22,11 @@ def upsert(
     The table ends up as if it had been cleaned from all its rows at once. So repeating an
     upsert, also one that was stopped, or reordering several, leaves the same rows.
     """
-    changes = materialise(plan_upsert(table, raw, dataset))
-    apply_changes(table, changes, dataset, loaded_at)
-    return changes
-
-
-def plan_upsert(table: Table, raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The changes that raw rows would make to a silver table.
-
-    A correction may concern a sale of any month. Those months are found from the key column
-    alone, and only their rows are then compared in full.
-    """
-    table.recover()
-    current = None
-    if table.exists():
-        current = table.read()
-        if table.partition_by:
-            contested = current.join(raw.select(dataset.key), dataset.key, "left_semi")
-            current = table.read(table.partitions_of(contested))
-    return find_changes(current, clean(raw, dataset), dataset)
-
-
-def apply_changes(
-    table: Table, changes: DataFrame, dataset: Dataset, loaded_at: datetime | None = None
-) -> None:
-    """Write stored changes into a silver table. Applying them again leaves the same rows."""
+    table.finish_write()
+    changes = materialise(_plan_upsert(table, raw, dataset))
     rows = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
     replace_rows(table, rows, changes, [dataset.key])
+    return changes
 
 
 def replace_rows(table: Table, rows: DataFrame, affected: DataFrame, keys: Sequence[str]) -> None:
@@ -61,10 +39,24 @@ def replace_rows(table: Table, rows: DataFrame, affected: DataFrame, keys: Seque
     def merged(stored: DataFrame) -> DataFrame:
         return stored.join(affected.select(*keys), list(keys), "left_anti").unionByName(rows)
 
-    table.recover()
     if not table.exists():
         table.overwrite(rows)
     elif not table.partition_by:
         table.overwrite(merged(table.read()))
     elif partitions := table.partitions_of(affected):
         table.overwrite_partitions(merged(table.read(partitions)), partitions)
+
+
+def _plan_upsert(table: Table, raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The changes that raw rows would make to a silver table.
+
+    A correction may concern a sale of any month. Those months are found from the key column
+    alone, and only their rows are then compared in full.
+    """
+    current = None
+    if table.exists():
+        current = table.read()
+        if table.partition_by:
+            contested = current.join(raw.select(dataset.key), dataset.key, "left_semi")
+            current = table.read(table.partitions_of(contested))
+    return find_changes(current, clean(raw, dataset), dataset)

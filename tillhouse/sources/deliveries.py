@@ -16,6 +16,7 @@ from tillhouse.functions.text import empty_to_null, lower_ascii, matches, trim_a
 # A CSV field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -93,10 +94,13 @@ def scan_json(files: DataFrame, dataset: Dataset) -> DataFrame:
         .transform(_numbered_lines)
         .where(trim_ascii(F.col("line")) != "")
     )
-    # from_json ignores whatever follows the first value. So the line is read as the first item
+    # from_json would take a number through a double, so 1.50 is quoted to keep every digit.
+    number_member = rf'("(?:{"|".join(dataset.columns)})"\s*+:\s*+)({_JSON_NUMBER})'
+    record = F.regexp_replace("line", number_member, '$1"$2"')
+    # It also ignores whatever follows the first value. So the line is read as the first item
     # of an array, and is whole only if the seal that is put behind it comes out as the second.
     seal = F.xxhash64("line").cast("string")
-    sealed = F.concat(F.lit("["), "line", F.lit(f',{{"{dataset.key}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), record, F.lit(f',{{"{dataset.key}":"'), seal, F.lit('"}]'))
     members = T.StructType([T.StructField(name, TEXT) for name in dataset.columns])
     whole = (F.size("items") == 2) & (F.get("items", 1)[dataset.key] == seal)
     parsed = lines.withColumn(

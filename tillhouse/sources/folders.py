@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.datasets import Dataset
+from tillhouse.functions.dates import epoch
 
 # RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -53,11 +55,12 @@ def read_landing(
         case "csv":
             rows = read_csv(spark, folder, infer_types=infer_types)
         case "json":
-            rows = spark.read.json(folder, schema=None if infer_types else dataset.raw_schema)
+            as_text = ", ".join(f"{name} string" for name in dataset.raw_schema.names)
+            rows = spark.read.json(folder, None if infer_types else as_text, mode="FAILFAST")
         case _:
             raise ValueError(f"landing files must be csv or json, not {file_format}")
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    arrival = F.convert_timezone(None, F.lit("UTC"), modified)
+    since_epoch = F.unix_seconds("_metadata.file_modification_time") * F.expr("INTERVAL 1 SECOND")
+    arrival = (epoch() + since_epoch).cast("string")
     if "received_at" in rows.columns:
-        arrival = F.coalesce("received_at", arrival.cast(rows.schema["received_at"].dataType))
+        arrival = F.coalesce(F.col("received_at").cast("string"), arrival)
     return rows.withColumn("received_at", arrival)

@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillhouse.sources.storage import Storage
 
-_DESCRIPTION = "_table.json"
+_PROPERTIES = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -74,23 +73,43 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._storage.exists(self._readable_folder())
+        return self._storage.exists(self._newest_folder())
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given :meth:`partitions_of`."""
-        reader = self.spark.read.format(self.file_format)
-        if schema := self._description().get("schema"):
-            fields = T.StructType.fromJson(schema)
-            rows = reader.schema(fields).load(self._readable_folder()).to(_nullable(fields))
-        else:
-            rows = reader.load(self._readable_folder())
-        return rows if partitions is None else rows.where(self.belongs_in(partitions))
+    def properties(self) -> dict:
+        """What the last write recorded: its ``schema``, a unique ``version`` and any notes.
+
+        Empty for a table that is absent or that another tool wrote.
+        """
+        for folder in (self._ready_table, self._ready_partitions, self.path):
+            if self._storage.exists(f"{folder}/{_PROPERTIES}"):
+                return json.loads(self._storage.read_text(f"{folder}/{_PROPERTIES}"))
+        return {}
 
     def includes_batch(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, was the last to be written."""
-        self.recover()
-        last = self._description().get("batch_id")
-        return last is not None and last >= batch_id
+        """Whether the last write noted this ``batch_id`` or a later one. For the writer only."""
+        self.finish_write()
+        return self.properties().get("batch_id", -1) >= batch_id
+
+    def schema(self) -> T.StructType:
+        """The stored columns."""
+        if recorded := self.properties().get("schema"):
+            return T.StructType.fromJson(recorded)
+        return self.spark.read.format(self.file_format).load(self.path).schema
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or only those of the given :meth:`partitions_of`.
+
+        A write that was stopped while it moved folders is read as if it had finished.
+        """
+        schema, newest = self.schema(), self._newest_folder()
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        rows = reader.load(newest)
+        if newest == self._ready_partitions:
+            replaced = self.belongs_in(self._partitions_in(newest))
+            rows = rows.unionByName(reader.load(self.path).where(~replaced))
+        if partitions is not None:
+            rows = rows.where(self.belongs_in(partitions))
+        return _in_order_of(schema, rows)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions, such as ``year=2024/month=1``, in which the rows belong."""
@@ -101,29 +120,32 @@ class Table:
         """Whether a row belongs in one of the given partitions."""
         return self._partition().isin(list(partitions))
 
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def overwrite(self, rows: DataFrame, **notes: str | int | None) -> None:
         """Replace the whole table. The rows may be derived from the table itself.
 
-        ``batch_id`` is stored in the same step as the rows, for :meth:`includes_batch`.
+        The notes become :meth:`properties` in the same step as the rows become visible.
 
         Raises:
             SchemaMismatch: If column names or types differ from the stored table's.
         """
-        with self._staged(rows, batch_id) as folder:
-            self._storage.move(folder, self._ready_table)
+        self._storage.move(self._stage(rows, notes), self._ready_table)
+        self.finish_write()
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Sequence[str], batch_id: int | None = None
+        self, rows: DataFrame, partitions: Sequence[str], **notes: str | int | None
     ) -> None:
         """Replace the given partitions by the rows; those left without rows disappear."""
-        with self._staged(rows, batch_id) as folder:
-            for partition in partitions:
-                self._storage.make_folder(f"{folder}/{partition}")
-            ready = self._ready_partitions if self.exists() else self._ready_table
-            self._storage.move(folder, ready)
-
-    def recover(self) -> None:
-        """Move completely staged rows into place, finishing a write that was stopped."""
+        if not self.exists():
+            self.overwrite(rows, **notes)
+            return
+        staged = self._stage(rows, notes)
+        for partition in partitions:
+            self._storage.make_folder(f"{staged}/{partition}")
+        self._storage.move(staged, self._ready_partitions)
+        self.finish_write()
+
+    def finish_write(self) -> None:
+        """Move completely staged rows into place, if any. Each step can be repeated after a stop."""
         storage = self._storage
         retired = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         if storage.exists(self._ready_table):
@@ -134,43 +156,37 @@ class Table:
                 self._retire(f"{self.path}/{partition}", f"{retired}/{partition}")
                 if storage.names(f"{ready}/{partition}"):
                     storage.move(f"{ready}/{partition}", f"{self.path}/{partition}")
-            if storage.exists(f"{ready}/{_DESCRIPTION}"):
-                self._retire(f"{self.path}/{_DESCRIPTION}", f"{retired}/{_DESCRIPTION}")
-                storage.move(f"{ready}/{_DESCRIPTION}", f"{self.path}/{_DESCRIPTION}")
+            if storage.exists(f"{ready}/{_PROPERTIES}"):
+                self._retire(f"{self.path}/{_PROPERTIES}", f"{retired}/{_PROPERTIES}")
+                storage.move(f"{ready}/{_PROPERTIES}", f"{self.path}/{_PROPERTIES}")
             storage.move(ready, f"{retired}/_finished")
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, batch_id: int | None) -> Iterator[str]:
-        """Check and write rows aside; once the caller has marked them ready, publish them."""
-        self.recover()
+    def _stage(self, rows: DataFrame, notes: dict) -> str:
+        """Check the rows, write them to a new folder, and return it."""
         if self.exists():
-            stored = self.read().schema
+            stored = self.schema()
             if differences := schema_differences(stored, rows.schema):
                 raise SchemaMismatch("; ".join(differences))
-            rows = rows.to(stored)
+            rows = _in_order_of(stored, rows)
+        version = uuid.uuid4().hex
+        properties = {**notes, "schema": rows.schema.jsonValue(), "version": version}
         if self.partition_by:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"{self._staging}/{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(folder)
-        description = {"schema": rows.schema.jsonValue(), "batch_id": batch_id}
-        self._storage.write_text(f"{folder}/{_DESCRIPTION}", json.dumps(description))
-        yield folder
-        self.recover()
+        staged = f"{self._staging}/{version}"
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staged)
+        self._storage.write_text(f"{staged}/{_PROPERTIES}", json.dumps(properties))
+        # A stopped earlier write is finished only now, because the rows may have read from it.
+        self.finish_write()
+        return staged
 
     def _retire(self, path: str, target: str) -> None:
         if self._storage.exists(path):
             self._storage.move(path, target)
 
-    def _readable_folder(self) -> str:
-        """The table's folder, or its replacement if a write stopped between the two moves."""
-        stopped = not self._storage.exists(self.path) and self._storage.exists(self._ready_table)
-        return self._ready_table if stopped else self.path
-
-    def _description(self) -> dict:
-        """The recorded schema and batch; empty for a folder that another tool wrote."""
-        path = f"{self._readable_folder()}/{_DESCRIPTION}"
-        return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else {}
+    def _newest_folder(self) -> str:
+        waiting = filter(self._storage.exists, (self._ready_table, self._ready_partitions))
+        return next(waiting, self.path)
 
     def _partition(self) -> Column:
         levels = [
@@ -228,5 +244,7 @@ class BatchLog:
         return f"{self.path}/batch_id={batch_id}"
 
 
-def _nullable(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(field.name, field.dataType) for field in schema])
+def _in_order_of(schema: T.StructType, rows: DataFrame) -> DataFrame:
+    if rows.columns == schema.names:
+        return rows
+    return rows.select(*(f"`{name}`" for name in schema.names))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import seconds_between
+from tillhouse.functions.dates import epoch, seconds_between
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.storage import Storage
 
@@ -49,7 +49,7 @@ def replay(
     storage = Storage(spark, workspace)
     waiting, inbox = f"{workspace}/waiting", f"{workspace}/inbox"
 
-    arrival = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
+    arrival = seconds_between(epoch(), F.col("received_at"))
     first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()
     span = F.width_bucket(arrival, F.lit(first), F.lit(last), batches)
     if first is None:

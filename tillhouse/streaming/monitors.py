@@ -58,8 +58,9 @@ def monitor_quality(raw_sales: DataFrame, periods: Table) -> DataStreamWriter:
 def track_feed_sessions(raw_sales: DataFrame, sessions: Table) -> DataStreamWriter:
     """Keep each store's spells of deliveries that are at most 72 hours apart, open ones too.
 
-    Rows must come in order of ``received_at``, as they do when that is stamped on arrival. A
-    batch is first reduced to one spell per store and day, so a busy store is no large group.
+    Rows must come in order of ``received_at``, as they do when that is stamped on arrival; one
+    from inside a stored session fails the batch, because its delivery may already be counted.
+    A batch is first reduced to one spell per store and day, so a busy store is no large group.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -112,8 +113,10 @@ def _join_spells(spells: DataFrame) -> DataFrame:
     start, previous = F.col("first_received"), F.col("previous_end")
     # A delivery that was split over two batches ends one spell and starts the next.
     split_deliveries = F.count_if(start == previous)
+    overlap = F.raise_error(F.concat(F.lit("rows arrived out of order for store "), "store_id"))
+    checked_end = F.when(start < previous_end, overlap).otherwise(previous_end)
     return (
-        spells.withColumn("previous_end", previous_end)
+        spells.withColumn("previous_end", checked_end)
         .withColumn("session", F.count(F.when(start - previous > SESSION_GAP, 1)).over(in_order))
         .groupBy("store_id", "session")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import SALES
 from tillhouse.functions.money import as_report
-from tillhouse.plans.queries import new_lakehouse
+from tillhouse.plans.seeding import new_lakehouse
 from tillhouse.runtime import materialise, new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
 from tillhouse.sources.tables import BatchLog, Table

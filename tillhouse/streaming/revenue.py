@@ -36,7 +36,7 @@ def maintain_store_revenue(raw_sales: DataFrame, stores: DataFrame, mart: Table)
         named = totals.join(stores, "store_id", "left")
         mart.overwrite(
             named.select(*keys, "store_name", "total_revenue", "transactions", average_ticket()),
-            batch_id,
+            batch_id=batch_id,
         )
 
     return raw_sales.writeStream.foreachBatch(update)
@@ -67,7 +67,8 @@ def maintain_top_products(
         changed = totals.partitions_of(changes)
         if not totals.includes_batch(batch_id):
             stored = totals.read(changed) if totals.exists() else None
-            totals.overwrite_partitions(_moved_totals(stored, changes, keys), changed, batch_id)
+            moved = _moved_totals(stored, changes, keys)
+            totals.overwrite_partitions(moved, changed, batch_id=batch_id)
 
         best = top_per_group(totals.read(changed), ["week_start"], best_first("product_id"), count)
         ranked = best.join(products, "product_id", "left").select(
@@ -76,7 +77,7 @@ def maintain_top_products(
         if rankings.exists():
             published = rankings.read().withColumn("quarter", quarter)
             ranked = ranked.unionByName(published.where(~totals.belongs_in(changed)).drop("quarter"))
-        rankings.overwrite(ranked, batch_id)
+        rankings.overwrite(ranked, batch_id=batch_id)
 
     return raw_sales.writeStream.foreachBatch(update)
 
