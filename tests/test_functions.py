@@ -29,7 +29,7 @@ def number_like_texts() -> list[str | None]:
     dice = random.Random(1)
     symbols = "0123456789" * 2 + "...++--eE \t\x00\x7f,٣"
     scrambled = ["".join(dice.choices(symbols, k=dice.randint(1, 9))) for _ in range(6000)]
-    extremes = ["1e-999999999", "1e999999999", "0e99", "2147483647.9", "-2147483648.9"]
+    extremes = ["1e-999999999", "1e999999999", "0e99", "-.0E+77777", "5e-00001", "2147483647.9", "-2147483648.9"]
     return [*ODD_NUMBERS, *scrambled, *extremes, "2.99999999999999999999", "0" * 60 + "1.5"]
 
 

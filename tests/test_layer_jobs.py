@@ -165,7 +165,7 @@ def test_stopped_and_replayed_batches_equal_a_rebuild(spark, lake, rebuilt, step
 
 def test_batches_in_any_order_move_the_marts_without_a_rebuild(spark, lake, rebuilt, monkeypatch):
     build_gold(fill_silver(lake))
-    monkeypatch.delattr("tillhouse.plans.gold.build_gold")
+    monkeypatch.delattr("tillhouse.plans.gold.rebuild_marts")
     apply_sales_batch(lake, 2, raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
     apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:3]), LOADED_AT)
     assert sales_and_marts(lake) == rebuilt
@@ -177,5 +177,7 @@ def test_a_rebuild_after_a_stopped_batch_does_not_count_it_twice(spark, lake, re
         apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
     build_gold(lake)
     apply_sales_batch(lake, 2, raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
+    assert applied_batches(lake) == [2]
+    apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
     assert applied_batches(lake) == [1, 2]
     assert sales_and_marts(lake) == rebuilt

@@ -13,9 +13,13 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.text import empty_to_null, matches, trim_ascii
 
+_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 WHOLE_NUMBER = r"[+-]?+\d++"
-NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_PLAIN_NUMBER = r"\d++\.?+\d*+"
+NUMBER = rf"{_MANTISSA}(?:[eE]{WHOLE_NUMBER})?+"
+# A decimal cast takes time in proportion to the exponent, so it only gets those of four digits.
+# Beyond that a number either overflows or is as good as zero.
+_CASTABLE = rf"[0-9.]++|\s*+{_MANTISSA}(?:[eE][+-]?+0*\d{{1,4}})?+\s*+"
+_VANISHING = rf"\s*+(?=[+-]?+[0.]++[eE]|[^eE]++[eE]-0*+\d{{5}}){NUMBER}\s*+"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 _TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -27,19 +31,14 @@ _UNROUNDED_INT = T.DecimalType(38, 28)
 
 def parse_decimal(text: Column, decimal: T.DecimalType) -> Column:
     """Read a number such as ``3.49``, ``.5`` or ``1.25E+01``; halves round away from zero."""
-    value = text.try_cast(decimal)
-    # Rescaling a decimal takes time in proportion to its exponent, so absurd ones stop here.
-    magnitude = F.abs(text.try_cast("double"))
-    bounded = F.when(magnitude < 1e-40, F.lit(0).cast(decimal)).when(magnitude < 1e40, value)
-    return F.when(matches(text, _PLAIN_NUMBER), value).when(
-        matches(text, rf"\s*+{NUMBER}\s*+"), bounded
-    )
+    value = F.when(matches(text, _CASTABLE), text.try_cast(decimal))
+    return F.coalesce(value, F.when(matches(text, _VANISHING), F.lit(0).cast(decimal)))
 
 
 def parse_int(text: Column) -> Column:
     """Read a number and cut it toward zero, so ``450.7`` gives 450."""
     cut = parse_decimal(text, _UNROUNDED_INT).cast("long").try_cast("int")
-    return F.when(matches(text, r"\d++"), text.try_cast("int")).otherwise(cut)
+    return F.when(matches(text, "[0-9]++"), text.try_cast("int")).otherwise(cut)
 
 
 def parse_date(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_report
 from tillhouse.governance import catalog, dictionary
-from tillhouse.plans.gold import build_gold
+from tillhouse.plans.gold import rebuild_marts
 from tillhouse.plans.seeding import new_lakehouse, store_silver
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.raw import DataFolder
@@ -52,5 +52,5 @@ def dictionary_validation(spark: SparkSession, data_dir: str, path: str | None =
 def _publish(spark: SparkSession, data_dir: str) -> None:
     lake = new_lakehouse(spark)
     store_silver(DataFolder(spark, data_dir), lake)
-    build_gold(lake)
+    rebuild_marts(lake)
     catalog.register_catalog(lake)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null
@@ -16,18 +16,35 @@ def revenue_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Da
     """Revenue, transactions, units and distinct products at all eight grains.
 
     ``grouped_by`` names the grain, and so tells a subtotal from a real null. The cube expands
-    totals per product, not sales, which keeps the exact distinct count affordable.
+    totals per product, not sales. A product has one category, so marking one of its rows per
+    year, per format and overall turns the exact distinct count into a plain sum.
     """
     with_format = lookup(sales, stores.select("store_id", "format"), "store_id")
     per_product = with_category(totals_by(with_format, "product_id", "year", "format"), products)
-    grain = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
-    cube = per_product.cube(*DIMENSIONS).agg(
+    marked = per_product.withColumns(
+        {"in_year": _one_per("year"), "in_format": _one_per("format"), "overall": _one_per()}
+    )
+    by = {name: F.grouping(name) == 0 for name in DIMENSIONS}
+    grain = F.concat_ws(",", *(F.when(is_kept, name) for name, is_kept in by.items()))
+    products_sold = (
+        F.when(by["year"] & by["format"], F.count("product_id"))
+        .when(by["year"], F.count_if("in_year"))
+        .when(by["format"], F.count_if("in_format"))
+        .otherwise(F.count_if("overall"))
+    )
+    cube = marked.cube(*DIMENSIONS).agg(
         F.coalesce(empty_to_null(grain), F.lit("total")).alias("grouped_by"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("transactions").alias("transactions"),
         F.sum("units_sold").alias("units_sold"),
-        F.count_distinct("product_id").alias("products_sold"),
+        products_sold.alias("products_sold"),
     )
     return cube.select(
         "grouped_by", *DIMENSIONS, "total_revenue", "transactions", "units_sold", "products_sold"
     )
+
+
+def _one_per(*dimensions: str) -> Column:
+    """True on exactly one row of each product and value of the dimensions."""
+    rows = Window.partitionBy("product_id", *dimensions).orderBy("year")
+    return (F.row_number().over(rows) == 1) & F.isnotnull("product_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENT_METHODS
-from tillhouse.functions.money import net_revenue, ratio
+from tillhouse.functions.money import ratio
 from tillhouse.functions.text import lower_ascii, trim_ascii
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialise
@@ -24,6 +24,8 @@ _PRIOR_SALES = 50
 _BAND_LIMIT = 40
 _NOT_POSITIVE = 98
 _MISSING = 99
+# Booked revenue this close to the unrounded amount due is taken as right.
+_ROUNDING_EUR = 0.016
 
 
 class _Aspect(NamedTuple):
@@ -70,16 +72,18 @@ def sales_anomaly_scores(sales: DataFrame, stores: DataFrame, products: DataFram
 
 
 def _aspects() -> list[_Aspect]:
-    price, quantity, discount, revenue = map(
-        F.col, ("unit_price_eur", "quantity", "discount_pct", "revenue_eur")
+    price, quantity, discount, revenue = (
+        F.col(name).cast("double")
+        for name in ("unit_price_eur", "quantity", "discount_pct", "revenue_eur")
     )
-    due = net_revenue(price, quantity, discount)
-    booked = F.when(F.abs(revenue - due) <= 0.01, 0).otherwise(_log_band(ratio(revenue, due), 8))
+    due = price * quantity * (1 - discount)
+    as_due = F.abs(revenue - due) < _ROUNDING_EUR
+    booked = F.when(as_due, 0).otherwise(_log_band(ratio(revenue, due), 8))
     method = lower_ascii(trim_ascii(F.col("payment_method")))
     return [
         _Aspect("price", "in_category", _log_band(ratio(price, F.col("price_eur")), 2)),
         _Aspect("quantity", "in_category", _log_band(quantity, 1)),
-        _Aspect("discount", "in_store", _limited(F.round(discount * 20))),
+        _Aspect("discount", "in_store", F.when(discount.isNotNull(), _limited(discount * 20))),
         _Aspect("payment", "in_store", F.array_position(F.lit(list(PAYMENT_METHODS)), method)),
         _Aspect("revenue", "in_chain", booked),
         _Aspect("store", "in_chain", F.col("store_found")),
@@ -87,12 +91,12 @@ def _aspects() -> list[_Aspect]:
 
 
 def _log_band(value: Column, bands_per_doubling: int) -> Column:
-    band = _limited(F.rint(F.log2(value) * bands_per_doubling))
-    return F.when(value <= 0, _NOT_POSITIVE).otherwise(band)
+    band = _limited(F.log2(value) * bands_per_doubling)
+    return F.when(value > 0, band).when(value <= 0, _NOT_POSITIVE)
 
 
 def _limited(band: Column) -> Column:
-    return F.signum(band) * F.least(F.abs(band), F.lit(_BAND_LIMIT))
+    return F.greatest(F.least(F.rint(band), F.lit(_BAND_LIMIT)), F.lit(-_BAND_LIMIT))
 
 
 def _learn_surprises(banded: DataFrame, aspects: list[_Aspect]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalise_name
-from tillhouse.runtime import materialise
+from tillhouse.runtime import checkpoint, materialise, spread
 
 # Each feature's counts start from this many imagined products, spread like the categories are.
 _PRIOR_PRODUCTS = 1.0
@@ -21,9 +21,10 @@ _AFFIX_LENGTH = 4
 
 def predict_product_category(products: DataFrame) -> DataFrame:
     """Every product's recorded category beside the predicted one and its ``confidence``."""
-    features = materialise(
-        products.select("product_id", "category", F.explode(_features()).alias("feature"))
+    described = checkpoint(
+        spread(products, "product_id").select("product_id", "category", _features().alias("all"))
     )
+    features = described.select("product_id", "category", F.explode("all").alias("feature"))
     counts = materialise(
         features.dropna(subset="category")
         .groupBy("feature", F.col("category").alias("label"))
@@ -53,8 +54,7 @@ def predict_product_category(products: DataFrame) -> DataFrame:
             (1 / F.sum("odds")).alias("confidence"),
         )
     )
-    every_product = features.where(F.col("feature") == _ANY_PRODUCT).drop("feature")
-    return every_product.join(predictions, "product_id", "left")
+    return described.drop("all").join(predictions, "product_id", "left")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -21,24 +21,23 @@ def find_changes(current: DataFrame | None, incoming: DataFrame, dataset: Datase
     made. A new key is 'inserted'. A copy that beats the stored one is 'updated', and the stored
     one 'withdrawn'. Any other copy changes nothing, so the order of arrival doesn't matter.
     """
-    values = [*dataset.attributes, "received_at"]
+    attributes = [name for name in dataset.attributes if name in incoming.columns]
+    values = [*attributes, "received_at"]
     if current is None:
         inserted = incoming.select(dataset.key, *values, F.lit(INSERTED).alias("action"))
         return with_calendar(inserted, dataset)
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(
-            dataset.key,
-            F.struct(*values).alias(side),
-            preference(list(dataset.attributes)).alias(f"{side}_preference"),
-        )
-
-    pairs = packed(incoming, "new").join(packed(current, "old"), dataset.key, "left")
-    winners = pairs.where(F.isnull("old") | (F.col("new_preference") < F.col("old_preference")))
-    entering = F.col("new").withField("action", F.when(F.isnull("old"), INSERTED).otherwise(UPDATED))
-    leaving = F.col("old").withField("action", F.lit(WITHDRAWN))
-    moves = F.when(F.isnull("old"), F.array(entering)).otherwise(F.array(entering, leaving))
-    return with_calendar(winners.select(dataset.key, F.inline(moves)), dataset)
+    new = incoming.select(dataset.key, F.struct(*values).alias("new"))
+    old = current.select(dataset.key, F.struct(*values).alias("old"))
+    is_new_key = F.isnull("old")
+    # Cleaning leaves the incoming rows partitioned and sorted by key, ready for a merge join.
+    winners = new.join(old.hint("merge"), dataset.key, "left").where(
+        is_new_key | (preference(attributes, "new.") < preference(attributes, "old."))
+    )
+    actions = F.when(is_new_key, F.lit([INSERTED])).otherwise(F.lit([UPDATED, WITHDRAWN]))
+    row = F.when(F.col("action") == WITHDRAWN, F.col("old")).otherwise(F.col("new"))
+    changes = winners.withColumn("action", F.explode(actions)).withColumn("row", row)
+    return with_calendar(changes.select(dataset.key, "row.*", "action"), dataset)
 
 
 def entering_rows(changes: DataFrame) -> DataFrame:

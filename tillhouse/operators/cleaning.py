@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.dates import calendar_parts, epoch
+from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.ranking import top_per_group
 
@@ -58,12 +58,14 @@ def keep_latest(rows: DataFrame, dataset: Dataset, per: Sequence[str] = ()) -> D
     return kept.drop("sort_position")
 
 
-def preference(attributes: Sequence[str]) -> Column:
-    """The order of :func:`keep_latest` as one comparable value: the smaller copy wins."""
-    fields = [(epoch() - F.col("received_at")).alias("age")]
-    for name in attributes:
-        fields += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
-    return F.struct(*fields)
+def preference(attributes: Sequence[str], prefix: str = "") -> Column:
+    """The order of :func:`keep_latest` as one comparable value: the smaller copy wins.
+
+    ``prefix`` is put before each column name, to reach into a struct or a joined table.
+    """
+    age = f"TIMESTAMP_NTZ '1970-01-01' - {prefix}received_at AS age"
+    values = (f"isnull({prefix}{name}) AS no_{name}, {prefix}{name}" for name in attributes)
+    return F.expr(f"struct({age}, {', '.join(values)})")
 
 
 def with_calendar(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import materialise
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join unaggregated facts, in which one key may be hot, to a table with one row per key.
@@ -34,30 +36,27 @@ def lookup_as_of(
         day: Name of the date column on both sides.
         value: Name of the column to add.
 
-    Each key's timeline is cut into months, and only months with facts are opened with the value
-    carried in from before. That makes it an equi-join in which a fact meets at most 32 periods,
-    however long the history, and a hot key spreads over its months.
+    A key's changes are packed into one sorted row, which the calendar keeps short. Each fact
+    meets that one row and finds its day by binary search. A range join would compare it with
+    every change, and a window over the facts would put a hot key in a single task.
     """
-    facts_by_month = facts.withColumn("_month", F.trunc(day, "month"))
-    openings = facts_by_month.select(key, F.col("_month").alias(day)).dropna().distinct()
-    timeline = changes.select(key, day, F.struct(value).alias("change")).unionByName(
-        openings, allowMissingColumns=True
-    )
-    in_order = Window.partitionBy(key).orderBy(day, F.isnull("change"))
-    periods = timeline.select(
-        F.col(key).alias("_key"),
-        F.trunc(day, "month").alias("_period_month"),
-        F.col(day).alias("_from"),
-        F.lead(day).over(in_order).alias("_until"),
-        F.last("change", ignorenulls=True).over(in_order)[value].alias(value),
-    )
-    in_force = (
-        (F.col(key) == F.col("_key"))
-        & (F.col("_month") == F.col("_period_month"))
-        & (F.col(day) >= F.col("_from"))
-        & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+    timeline = F.sort_array(F.collect_list(F.struct(day, value)))
+    timelines = materialise(
+        changes.groupBy(key).agg(timeline[day].alias("_days"), timeline[value].alias("_values"))
     )
-    return facts_by_month.join(periods, in_force, "left").select(*facts.columns, value)
+    longest = timelines.agg(F.max(F.size("_days"))).first()[0] or 0
+    found = lookup(facts, timelines, key).withColumn("_index", F.lit(-1))
+    for bit in reversed(range(longest.bit_length())):
+        probe = F.col("_index") + (1 << bit)
+        has_begun = F.get("_days", probe) <= F.col(day)
+        found = found.withColumn("_index", F.when(has_begun, probe).otherwise(F.col("_index")))
+    return found.select(*facts.columns, F.get("_values", F.col("_index")).alias(value))
+
+
+def narrow_to_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key occurs in ``others``. Only hashes of those keys are moved."""
+    hashes = others.select(F.xxhash64(key).alias("_key_hash"))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

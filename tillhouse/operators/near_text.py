@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialise
+from tillhouse.runtime import materialise, spread
 
 
 def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str])
         text: The column to compare, whole.
         within: Columns that must be equal for two rows to be linked.
     """
-    blocks = materialise(_blocks(rows, node, text, within))
+    blocks = materialise(_blocks(spread(rows, node), node, text, within))
     shared = blocks.groupBy("context").count().where(F.col("count") > 1).select("context")
     block, cut, skipped = F.col("block"), F.col("cut"), F.col("skipped")
     patterns = (

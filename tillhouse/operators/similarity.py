@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import materialise
+from tillhouse.runtime import materialise, parallelism
 
 # Together these bound a task's dense matrix: two tiles of profiles by one shard of features.
 _PROFILES_PER_TILE = 1024
 _FEATURES_PER_SHARD = 16384
+# A narrower shard would emit more partial products than it has cells.
+_LEAST_FEATURES_PER_SHARD = 2048
 
 
 def cosine_similarities(
@@ -38,7 +40,8 @@ def cosine_similarities(
     )
     profiles, features = cells.agg(*map(F.approx_count_distinct, ("profile", "feature"))).first()
     tiles = max(1, math.ceil(profiles / tile_size))
-    shards = max(1, math.ceil(features / _FEATURES_PER_SHARD))
+    tasks = parallelism(entries.sparkSession)
+    shards = max(min(tasks, features // _LEAST_FEATURES_PER_SHARD), features // _FEATURES_PER_SHARD) + 1
 
     placed = cells.withColumns(
         {
@@ -48,7 +51,8 @@ def cosine_similarities(
         }
     ).withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     products = (
-        placed.groupBy("shard", "low", "high")
+        placed.repartition(tasks, "shard", "low", "high")
+        .groupBy("shard", "low", "high")
         .applyInArrow(_multiplier(), "profile string, peer string, dot double, shared long")
         .groupBy("profile", "peer")
         .agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))

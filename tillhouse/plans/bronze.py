@@ -15,7 +15,15 @@ from tillhouse.sources.folders import read_landing
 def ingest_bronze(
     landing_dir: str, lake: Lakehouse, file_format: str = "csv", infer_types: bool = False
 ) -> DataFrame:
-    """Replace the three bronze tables and return the columns and row count of each.
+    """Run :func:`load_landing` and return the columns and row count of each written table."""
+    load_landing(landing_dir, lake, file_format, infer_types)
+    return stack(_describe_columns(lake.bronze(each).read(), each) for each in DATASETS)
+
+
+def load_landing(
+    landing_dir: str, lake: Lakehouse, file_format: str = "csv", infer_types: bool = False
+) -> None:
+    """Replace the three bronze tables by the files in the landing zone.
 
     Args:
         landing_dir: Holds the folders ``stores``, ``products`` and ``sales``; it is only read.
@@ -25,25 +33,24 @@ def ingest_bronze(
             text, so ``007`` keeps its zeros and one odd value cannot change a table's schema.
     """
 
-    def ingest(dataset: Dataset) -> DataFrame:
+    def load(dataset: Dataset) -> None:
         folder = f"{landing_dir}/{dataset.name}"
-        table = lake.bronze(dataset)
-        table.overwrite(read_landing(lake.spark, folder, dataset, file_format, infer_types))
-        return _describe_columns(table.read(), dataset)
+        rows = read_landing(lake.spark, folder, dataset, file_format, infer_types)
+        lake.bronze(dataset).overwrite(rows)
 
-    return stack(concurrently(lake.spark, ingest, DATASETS))
+    concurrently(lake.spark, load, DATASETS)
 
 
 def _describe_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(dataset.name).alias("dataset"),
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(kind).alias("bronze_type"),
-            F.count("*").alias("row_count"),
-            F.count(F.col(f"`{name}`")).alias("filled"),
-        )
-        for position, (name, kind) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    names, kinds = map(list, zip(*rows.dtypes, strict=True))
+    filled = F.array(*(F.count(f"`{name}`") for name in names))
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("counts"))
+    index = F.col("index")
+    return counts.select("row_count", F.posexplode("counts").alias("index", "filled")).select(
+        F.lit(dataset.name).alias("dataset"),
+        F.lit(names)[index].alias("column_name"),
+        (index + 1).alias("column_position"),
+        F.lit(kinds)[index].alias("bronze_type"),
+        "row_count",
+        "filled",
+    )

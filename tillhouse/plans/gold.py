@@ -27,9 +27,14 @@ _CONTROL_TOTALS = {"total_revenue": TOTAL, "transactions": "long", "units_sold":
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the four marts from the stored silver tables and return their control totals."""
+    rebuild_marts(lake)
+    return control_totals(lake)
+
+
+def rebuild_marts(lake: Lakehouse) -> None:
+    """Replace the running totals and the four marts from all silver sales."""
     every_sale = lake.silver(SALES).read().withColumn("action", F.lit(INSERTED))
     _publish(lake, _totals(every_sale))
-    return control_totals(lake)
 
 
 def is_current(lake: Lakehouse) -> bool:

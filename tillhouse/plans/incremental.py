@@ -32,7 +32,7 @@ def apply_sales_batch(
     if was_current:
         gold.update_gold(lake, changes)
     else:
-        gold.build_gold(lake)
+        gold.rebuild_marts(lake)
     Storage(lake.spark, lake.gold_dir).write_text(f"{_applied_folder(lake)}/{batch_id}")
 
 

@@ -14,13 +14,18 @@ MARTS = ("revenue_by_store", "revenue_by_category", "revenue_by_month", "revenue
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The folders of the three layers, which may lie on different storage."""
+    """The folders of the three layers, which may lie on different storage.
+
+    ``bronze_naming`` turns a dataset's name into that of its bronze table, so that raw tables
+    which are already columnar can serve as bronze where they lie.
+    """
 
     spark: SparkSession
     bronze_dir: str
     silver_dir: str
     gold_dir: str
     file_format: str = "parquet"
+    bronze_naming: str = "{}"
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, file_format: str = "parquet") -> Lakehouse:
@@ -29,7 +34,7 @@ class Lakehouse:
 
     def bronze(self, dataset: Dataset) -> Table:
         """A dataset's rows as delivered."""
-        return self._table(f"{self.bronze_dir}/{dataset.name}")
+        return self._table(f"{self.bronze_dir}/{self.bronze_naming.format(dataset.name)}")
 
     def silver(self, dataset: Dataset) -> Table:
         """A dataset's clean rows. Sales are stored by month."""

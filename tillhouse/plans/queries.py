@@ -16,7 +16,7 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.deliveries import merge_deliveries, with_merge_action
 from tillhouse.plans.history import version_history
 from tillhouse.plans.incremental import apply_sales_batch, month_changes
-from tillhouse.plans.seeding import new_lakehouse, received_between, store_bronze, store_silver
+from tillhouse.plans.seeding import lakehouse_over, new_lakehouse, received_between, store_silver
 from tillhouse.plans.upsert import upsert
 from tillhouse.runtime import checkpoint, new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
@@ -25,9 +25,7 @@ from tillhouse.sources.tables import Table
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stored bronze into silver and account for every removed row."""
-    lake = new_lakehouse(spark)
-    store_bronze(DataFolder(spark, data_dir), lake)
-    return silver.build_silver(lake, LOAD_TIME)
+    return silver.build_silver(lakehouse_over(DataFolder(spark, data_dir)), LOAD_TIME)
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def refresh_gold_incrementally(
     """
     data, lake = DataFolder(spark, data_dir), new_lakehouse(spark)
     store_silver(data, lake, sales_before=batch_starts[0])
-    gold.build_gold(lake)
+    gold.rebuild_marts(lake)
     previous = checkpoint(gold.revenue_per_group(lake))
     for batch_id, (start, end) in enumerate(pairwise([*batch_starts, None])):
         batch = data.raw(SALES).where(received_between(start, end))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import SALES
 from tillhouse.functions.money import TOTAL
 from tillhouse.operators.joins import stack
-from tillhouse.plans.bronze import ingest_bronze
-from tillhouse.plans.gold import build_gold
+from tillhouse.plans.bronze import load_landing
+from tillhouse.plans.gold import rebuild_marts
 from tillhouse.plans.layers import MARTS, Lakehouse
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.storage import Storage
@@ -45,11 +45,11 @@ def refresh(
         raise ValueError(f"unknown stages: {sorted(unknown)}")
 
     def build_reconciled_gold() -> None:
-        build_gold(lake)
+        rebuild_marts(lake)
         check_revenue(lake)
 
     steps = {
-        "bronze": (lake.bronze_dir, lambda: ingest_bronze(landing_dir, lake)),
+        "bronze": (lake.bronze_dir, lambda: load_landing(landing_dir, lake)),
         "silver": (lake.silver_dir, lambda: build_silver(lake, loaded_at)),
         "gold": (lake.gold_dir, build_reconciled_gold),
     }
@@ -68,6 +68,8 @@ def check_revenue(lake: Lakehouse) -> None:
     """Raise :class:`RevenueMismatch` unless all marts add up to silver's revenue to the cent."""
     tables = [("silver", lake.silver(SALES)), *(("gold", lake.gold(mart)) for mart in MARTS)]
     summaries = stack(_summarise(layer, table) for layer, table in tables).collect()
+    for summary in summaries:
+        log.info("%s %s: %s rows, revenue %s", *summary)
     totals = {row.table_name: row.total_revenue for row in summaries}
     if len(set(totals.values())) > 1:
         raise RevenueMismatch(f"revenue differs between tables: {totals}")

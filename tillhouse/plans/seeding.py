@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillhouse.datasets import DATASETS, SALES, Dataset
 from tillhouse.operators.cleaning import clean, stamp_load_time
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import concurrently, new_workspace
-from tillhouse.sources.raw import LOAD_TIME, DataFolder
+from tillhouse.sources.raw import LOAD_TIME, RAW_TABLE_NAMING, DataFolder
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -19,9 +20,9 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse.at(spark, new_workspace(spark, "lakehouse"))
 
 
-def store_bronze(data: DataFolder, lake: Lakehouse) -> None:
-    """Store a data folder's raw tables as the bronze layer."""
-    concurrently(lake.spark, lambda each: lake.bronze(each).overwrite(data.raw(each)), DATASETS)
+def lakehouse_over(data: DataFolder) -> Lakehouse:
+    """A new lakehouse whose bronze layer is a data folder's raw tables, without copying them."""
+    return replace(new_lakehouse(data.spark), bronze_dir=data.path, bronze_naming=RAW_TABLE_NAMING)
 
 
 def store_silver(

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.operators.changes import entering_rows, find_changes
+from tillhouse.operators.changes import WITHDRAWN, entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, stamp_load_time
+from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.runtime import materialise
 from tillhouse.sources.tables import Table
 
@@ -23,40 +25,35 @@ def upsert(
     upsert, also one that was stopped, or reordering several, leaves the same rows.
     """
     table.finish_write()
-    changes = materialise(_plan_upsert(table, raw, dataset))
-    rows = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
-    replace_rows(table, rows, changes, [dataset.key])
+    incoming = clean(raw, dataset)
+    if not table.exists():
+        table.overwrite(stamp_load_time(incoming, loaded_at))
+        return find_changes(None, incoming, dataset)
+
+    current = table.read()
+    if table.partition_by:
+        # A correction may concern any month. The key column alone tells which ones to compare.
+        current = table.read(table.partitions_of(narrow_to_keys(current, raw, dataset.key)))
+    changes = materialise(find_changes(current, incoming, dataset))
+    entering = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
+    replace_rows(table, changes.where(F.col("action") == WITHDRAWN), entering, [dataset.key])
     return changes
 
 
-def replace_rows(table: Table, rows: DataFrame, affected: DataFrame, keys: Sequence[str]) -> None:
-    """Drop the stored rows whose keys are ``affected``, and add ``rows``.
+def replace_rows(
+    table: Table, leaving: DataFrame, entering: DataFrame, keys: Sequence[str]
+) -> None:
+    """Drop the stored rows that have the keys of ``leaving``, and add ``entering``.
 
-    ``affected`` must carry the partition columns of every row that leaves or enters. The files
-    of all other partitions stay untouched.
+    Both carry the table's partition columns. The files of all other partitions stay untouched.
     """
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(affected.select(*keys), list(keys), "left_anti").unionByName(rows)
+        return stored.join(leaving.select(*keys), list(keys), "left_anti").unionByName(entering)
 
     if not table.exists():
-        table.overwrite(rows)
+        table.overwrite(entering)
     elif not table.partition_by:
         table.overwrite(merged(table.read()))
-    elif partitions := table.partitions_of(affected):
+    elif partitions := table.partitions_of(leaving, entering):
         table.overwrite_partitions(merged(table.read(partitions)), partitions)
-
-
-def _plan_upsert(table: Table, raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The changes that raw rows would make to a silver table.
-
-    A correction may concern a sale of any month. Those months are found from the key column
-    alone, and only their rows are then compared in full.
-    """
-    current = None
-    if table.exists():
-        current = table.read()
-        if table.partition_by:
-            contested = current.join(raw.select(dataset.key), dataset.key, "left_semi")
-            current = table.read(table.partitions_of(contested))
-    return find_changes(current, clean(raw, dataset), dataset)

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, TEXT
 from tillhouse.functions.parsing import NUMBER, WHOLE_NUMBER, is_unreadable, parse_date
 from tillhouse.functions.text import lower_ascii, matches
-from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.deliveries import (
-    data_lines,
-    is_malformed,
-    scan_csv,
-    split_fields,
-    with_header,
-)
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.deliveries import data_lines, is_malformed, split_fields, with_header
+
+_TARGETS_TYPE = "map<string, array<struct<name: string, kind: string>>>"
 
 # The types that a column can be inferred to have, narrowest first, each with its bit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
@@ -80,9 +78,17 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def schema_check(files: DataFrame) -> DataFrame:
     """How each file differs from its dataset: missing, unexpected, repeated or mistyped columns."""
-    return _header_differences(files).unionByName(
-        _type_differences(files), allowMissingColumns=True
+    known = files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
+    targets = {
+        dataset.name: [{"name": name, "kind": kind.simpleString()} for name, kind in dataset.types.items()]
+        for dataset in DATASETS
+    }
+    target_of = F.from_json(F.lit(json.dumps(targets)), _TARGETS_TYPE)
+    headed = with_header(known).withColumns(
+        {"header": F.transform("header", lower_ascii), "target": target_of[F.col("dataset")]}
     )
+    mistyped = _type_differences(headed)
+    return _header_differences(headed).unionByName(mistyped, allowMissingColumns=True)
 
 
 def _fitting_types(value: Column) -> Column:
@@ -102,21 +108,17 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def _header_differences(files: DataFrame) -> DataFrame:
-    target = F.coalesce(
-        *(F.when(F.col("dataset") == each.name, F.lit(each.columns)) for each in DATASETS)
-    )
-    headed = with_header(files.where(F.col("dataset").isin([each.name for each in DATASETS])))
+def _header_differences(headed: DataFrame) -> DataFrame:
     names = headed.withColumn("delivered", F.size("header")).select(
         "file_id",
         "dataset",
         "delivered",
-        F.posexplode(F.concat("header", target)).alias("index", "name"),
+        F.posexplode(F.concat("header", "target.name")).alias("index", "column_name"),
     )
     in_header = F.col("index") < F.col("delivered")
-    counts = names.groupBy(
-        "file_id", "dataset", lower_ascii(F.col("name")).alias("column_name")
-    ).agg(F.count_if(in_header).alias("times"), F.bool_or(~in_header).alias("expected"))
+    counts = names.groupBy("file_id", "dataset", "column_name").agg(
+        F.count_if(in_header).alias("times"), F.bool_or(~in_header).alias("expected")
+    )
     differences = F.array(
         F.when(F.col("times") == 0, "missing"),
         F.when(~F.col("expected"), "unexpected"),
@@ -127,24 +129,24 @@ def _header_differences(files: DataFrame) -> DataFrame:
     ).where(F.isnotnull("difference"))
 
 
-def _type_differences(files: DataFrame) -> DataFrame:
-    scans = []
-    for dataset in DATASETS:
-        unreadable = [
-            F.when(~F.col("malformed") & is_unreadable(F.col(name), kind), name)
-            for name, kind in dataset.attributes.items()
-            if kind != TEXT
-        ]
-        scans.append(
-            scan_csv(files, dataset).select(
-                "file_id",
-                F.lit(dataset.name).alias("dataset"),
-                F.explode(F.array(*unreadable)).alias("column_name"),
-            )
-        )
+def _type_differences(headed: DataFrame) -> DataFrame:
+    def located(column: Column) -> Column:
+        return column.withField("index", F.array_position("header", column["name"]).cast("int") - 1)
+
+    typed = F.filter("target", lambda column: column["kind"] != TEXT.simpleString())
+    lines = data_lines(headed.withColumn("typed", F.transform(typed, located)))
+    values = lines.select(
+        "file_id", "dataset", "fields", F.inline(F.when(~F.col("malformed"), F.col("typed")))
+    )
+    value = F.get("fields", F.col("index"))
+    kinds = dict.fromkeys(kind for dataset in DATASETS for kind in dataset.types.values())
+    tests = [
+        F.when(F.col("kind") == kind.simpleString(), is_unreadable(value, kind))
+        for kind in kinds
+        if kind != TEXT
+    ]
     return (
-        stack(scans)
-        .where(F.isnotnull("column_name"))
-        .groupBy("file_id", "dataset", "column_name")
+        values.where(F.coalesce(*tests))
+        .groupBy("file_id", "dataset", F.col("name").alias("column_name"))
         .agg(F.lit("type").alias("difference"), F.count("*").alias("bad_values"))
     )

@@ -63,6 +63,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a heavy step should have at least."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows over all cores ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, and would leave such a step to too few of them.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), key)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,6 +13,7 @@ from tillhouse.operators.cleaning import clean, stamp_load_time
 # The load time that ready-made queries stamp unless told otherwise, so reruns agree.
 LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
+RAW_TABLE_NAMING = "raw_{}.parquet"
 JSON_FILES_SCHEMA = "file_id long, file_path string, received_at timestamp_ntz, file_text string"
 CSV_FILES_SCHEMA = f"{JSON_FILES_SCHEMA}, dataset string"
 
@@ -27,13 +28,10 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def location(self, dataset: Dataset) -> str:
-        """Where a dataset's raw table lies."""
-        return f"{self.path}/raw_{dataset.name}.parquet"
-
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every delivered row of a dataset, as text."""
-        return self.spark.read.schema(dataset.raw_schema).parquet(self.location(dataset))
+        table = RAW_TABLE_NAMING.format(dataset.name)
+        return self.spark.read.schema(dataset.raw_schema).parquet(f"{self.path}/{table}")
 
     def silver(self, dataset: Dataset, loaded_at: datetime = LOAD_TIME) -> DataFrame:
         """A dataset's clean rows with their load time."""

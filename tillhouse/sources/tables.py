@@ -13,11 +13,13 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.operators.joins import stack
 from tillhouse.sources.storage import Storage
 
 _PROPERTIES = "_table.json"
@@ -111,14 +113,14 @@ class Table:
             rows = rows.where(self.belongs_in(partitions))
         return _in_order_of(schema, rows)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, *rows: DataFrame) -> list[str]:
         """The partitions, such as ``year=2024/month=1``, in which the rows belong."""
-        values = rows.select(*self.partition_by).distinct()
-        return sorted(row[0] for row in values.select(self._partition()).collect())
+        values = stack(each.select(*self.partition_by) for each in rows).distinct()
+        return sorted(row[0] for row in values.select(self._partition).collect())
 
     def belongs_in(self, partitions: Sequence[str]) -> Column:
         """Whether a row belongs in one of the given partitions."""
-        return self._partition().isin(list(partitions))
+        return self._partition.isin(list(partitions))
 
     def overwrite(self, rows: DataFrame, **notes: str | int | None) -> None:
         """Replace the whole table. The rows may be derived from the table itself.
@@ -188,6 +190,7 @@ class Table:
         waiting = filter(self._storage.exists, (self._ready_table, self._ready_partitions))
         return next(waiting, self.path)
 
+    @cached_property
     def _partition(self) -> Column:
         levels = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
@@ -213,6 +216,7 @@ class BatchLog:
         self.spark = spark
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
+        self._reader = spark.read
 
     def batch_ids(self) -> list[int]:
         """The batches that have been appended, in order."""
@@ -224,15 +228,12 @@ class BatchLog:
             staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
             rows.write.parquet(staged)
             self._storage.move(staged, self._folder(batch_id))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(batch_id))
+        self._reader = self.spark.read.schema(rows.schema)
+        return self._reader.parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
-        return self.spark.read.parquet(self.path)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.spark.read.parquet(self._folder(batch_id))
+        return self._reader.parquet(self.path)
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The rows of all earlier batches, or None if there are no earlier batches."""

@@ -79,7 +79,7 @@ def track_feed_sessions(raw_sales: DataFrame, sessions: Table) -> DataStreamWrit
         )
         if sessions.exists():
             spells = spells.unionByName(sessions.read().drop("silence_seconds"))
-        sessions.overwrite(_join_spells(spells), batch_id)
+        sessions.overwrite(_join_spells(spells), batch_id=batch_id)
 
     return raw_sales.writeStream.foreachBatch(update)
 

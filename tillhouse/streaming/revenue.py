@@ -19,6 +19,7 @@ from tillhouse.functions.money import TOTAL
 from tillhouse.marts.revenue import average_ticket, best_first
 from tillhouse.operators.changes import entering_rows, find_changes, sign, signed
 from tillhouse.operators.cleaning import clean, keep_latest
+from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.tables import BatchLog, Table
 
@@ -86,9 +87,9 @@ def _post(ledger: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's changes to the ledger, once, and return them."""
     current = None
     if (earlier := ledger.read_before(batch_id)) is not None:
-        contested = entering_rows(earlier).join(batch.select(SALES.key), SALES.key, "left_semi")
-        current = keep_latest(contested, SALES)
-    return ledger.append(batch_id, find_changes(current, clean(batch, SALES), SALES))
+        current = keep_latest(narrow_to_keys(entering_rows(earlier), batch, SALES.key), SALES)
+    incoming = clean(batch, SALES, through="revenue_eur")
+    return ledger.append(batch_id, find_changes(current, incoming, SALES))
 
 
 def _moved_totals(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
