@@ -120,7 +120,8 @@ def _sale(dice: random.Random, number: int) -> dict:
 
 def _reversal(dice: random.Random, sale: dict) -> dict:
     delay = timedelta(hours=dice.choice([-1, 0, 5, 720]), microseconds=dice.choice([0, 1]))
-    return sale | {"revenue_eur": f"-{sale['revenue_eur']}", "received_at": sale["received_at"] + delay}
+    opposite = f"-{sale['revenue_eur']}"
+    return sale | {"revenue_eur": opposite, "received_at": sale["received_at"] + delay}
 
 
 def _spoil(dice: random.Random, dataset: Dataset, row: dict) -> dict:

@@ -29,8 +29,9 @@ def number_like_texts() -> list[str | None]:
     dice = random.Random(1)
     symbols = "0123456789" * 2 + "...++--eE \t\x00\x7f,٣"
     scrambled = ["".join(dice.choices(symbols, k=dice.randint(1, 9))) for _ in range(6000)]
-    extremes = ["1e-999999999", "1e999999999", "0e99", "-.0E+77777", "5e-00001", "2147483647.9", "-2147483648.9"]
-    return [*ODD_NUMBERS, *scrambled, *extremes, "2.99999999999999999999", "0" * 60 + "1.5"]
+    exponents = ["1e-999999999", "1e999999999", "0e99", "-.0E+77777", "5e-00001"]
+    edges = ["2147483647.9", "-2147483648.9", "2.99999999999999999999", "0" * 60 + "1.5"]
+    return [*ODD_NUMBERS, *scrambled, *exponents, *edges]
 
 
 def read_number(value: str | None) -> Decimal | None:
@@ -110,7 +111,7 @@ def test_net_revenue_rounds_halves_away_from_zero(spark):
 
 
 def test_weeks_run_from_monday_to_sunday(spark):
-    days = [start + timedelta(n) for start in (date(1969, 12, 25), date(2024, 12, 25)) for n in range(15)]
+    days = [date(year, 12, 25) + timedelta(n) for year in (1969, 2024) for n in range(15)]
     mondays = {day: day - timedelta(day.weekday()) for day in days}
     complete = {day: mondays[day] - timedelta(0 if day.weekday() == 6 else 7) for day in days}
     assert_maps(spark, lambda day: dates.monday_of(dates.week_number(day)), mondays, "date")

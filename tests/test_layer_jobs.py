@@ -19,6 +19,7 @@ from tillhouse.plans.refresh import RevenueMismatch, check_revenue, layer_summar
 from tillhouse.plans.silver import build_silver
 from tillhouse.plans.upsert import upsert
 from tillhouse.runtime import local_rows
+from tillhouse.sources.folders import LandingZone
 from tillhouse.sources.raw import CSV_FILES_SCHEMA
 
 LOADED_AT = datetime(2024, 6, 2, tzinfo=UTC)
@@ -53,13 +54,14 @@ def landing(tmp_path):
         folder = tmp_path / "landing" / dataset.name
         folder.mkdir(parents=True)
         (folder / "delivery.csv").write_text(text, newline="\r\n")
-    return str(tmp_path / "landing")
+    return LandingZone(str(tmp_path / "landing"))
 
 
 def fill_silver(lake: Lakehouse, more_sales=()) -> Lakehouse:
     for dataset in DATASETS:
-        rows = [*shop(dataset), *(more_sales if dataset is SALES else ())]
-        lake.silver(dataset).overwrite(stamp_load_time(silver(lake.spark, dataset, rows), LOADED_AT))
+        delivered = [*shop(dataset), *(more_sales if dataset is SALES else ())]
+        rows = silver(lake.spark, dataset, delivered)
+        lake.silver(dataset).overwrite(stamp_load_time(rows, LOADED_AT))
     return lake
 
 
@@ -94,6 +96,12 @@ def test_a_repeated_refresh_leaves_the_same_rows(landing, lake):
     assert tuples(layer_summary(lake)) == SUMMARY
 
 
+def test_inferred_bronze_types_give_the_same_gold(landing, lake):
+    refresh(LandingZone(landing.path, infer_types=True), lake)
+    assert dict(lake.bronze(SALES).read().dtypes)["revenue_eur"] == "double"
+    assert tuples(layer_summary(lake)) == SUMMARY
+
+
 def test_a_stopped_refresh_goes_on_where_it_stopped(landing, lake):
     with stopped_before_moving_to("silver/sales"):
         refresh(landing, lake, run_id="monday")

@@ -110,4 +110,5 @@ def test_product_mart_and_its_top(sales, products):
         ("PR9998", 3.0, 3),
         (None, 1.0, 1),
     ]
-    assert tuples(as_report(dashboard.top_products(mart, 1))) == [(1, "Milk", "Dairy", 2.0, 10.0, 5)]
+    best = as_report(dashboard.top_products(mart, 1))
+    assert tuples(best) == [(1, "Milk", "Dairy", 2.0, 10.0, 5)]

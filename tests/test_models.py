@@ -102,14 +102,16 @@ def test_baseline_settles_when_months_are_barely_connected(spark):
 
 
 def test_baseline_without_newton_steps_agrees(spark):
-    sales = months_of_sales(spark, [("a", 1, 5), ("a", 2, 1), ("b", 1, 2), ("b", 2, 7), ("c", 2, 1)])
+    cells = [("a", 1, 5), ("a", 2, 1), ("b", 1, 2), ("b", 2, 7), ("c", 2, 1)]
+    sales = months_of_sales(spark, cells)
     scaled = baseline.product_month_baseline(sales, newton_months=0)
     assert_same_rows(scaled, baseline.product_month_baseline(sales))
 
 
 def test_every_store_is_nearest_to_its_own_centre(spark, data_dir):
     revenue = defaultdict(Counter)
-    for row in select(data_dir, "SELECT * FROM enrich_sales SEMI JOIN silver_stores USING (store_id)"):
+    in_known_stores = "SELECT * FROM enrich_sales SEMI JOIN silver_stores USING (store_id)"
+    for row in select(data_dir, in_known_stores):
         if row["category"] and row["revenue_eur"]:
             revenue[row["store_id"]][row["category"]] += row["revenue_eur"]
     axes = sorted({category for amounts in revenue.values() for category in amounts})
@@ -156,7 +158,9 @@ def test_a_prediction_ignores_the_products_own_label_and_ascii_case(spark, small
 
     def prediction(label, spell=F.col):
         relabelled = F.when(is_probe, F.lit(label)).otherwise(F.col("category"))
-        changed = products.withColumns({"category": relabelled, "product_name": spell("product_name")})
+        changed = products.withColumns(
+            {"category": relabelled, "product_name": spell("product_name")}
+        )
         return categories.predict_product_category(changed).where(is_probe).drop("category")
 
     unlabelled = prediction(None).toArrow()
@@ -207,7 +211,8 @@ def test_recommendations_find_hidden_products_better_than_popularity(data):
     is_hidden = F.pmod(F.xxhash64("store_id", "product_id"), F.lit(5)) == 0
     sales = data.sales().dropna(subset=["store_id", "product_id"]).withColumn("hidden", is_hidden)
     hidden, sold, popularity = Counter(), set(), Counter()
-    for store, product, amount, hide in tuples(sales, "store_id", "product_id", "revenue_eur", "hidden"):
+    rows = tuples(sales, "store_id", "product_id", "revenue_eur", "hidden")
+    for store, product, amount, hide in rows:
         if hide:
             hidden[store, product] += amount
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from datetime import date, datetime
@@ -15,7 +16,7 @@ from tillhouse.datasets import PRODUCTS, SALES, STORES
 from tillhouse.runtime import local_rows
 from tillhouse.sources import synthetic
 from tillhouse.sources.deliveries import scan_csv, scan_json
-from tillhouse.sources.folders import read_csv, read_landing, write_csv
+from tillhouse.sources.folders import LandingZone, read_csv, write_csv
 from tillhouse.sources.raw import CSV_FILES_SCHEMA
 
 
@@ -26,7 +27,9 @@ def delivered(spark, text: str):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     dice = random.Random(5)
     symbols = '"",,\\\r\n\t #a\x00\ufeff😀'
-    texts = [*ODD_TEXT, *("".join(dice.choices(symbols, k=dice.randint(1, 5))) for _ in range(5000))]
+    # The garbled text is made up for the test.
+    texts = ["".join(dice.choices(symbols, k=dice.randint(1, 5))) for _ in range(5000)]
+    texts += ODD_TEXT
     rows = [(text or None, number, text or None) for number, text in enumerate(texts)]
     table = local_rows(spark, rows, "first string, number int, last string").repartition(3)
     write_csv(table.limit(5), str(tmp_path / "export"))
@@ -42,30 +45,35 @@ def test_exports_are_written_as_other_systems_expect(spark, tmp_path):
     assert part.read_text() == 'day,amount,nothing,note\n2024-01-05,2.50,,"a ""b"", c"\n'
 
 
-def test_landing_rows_without_arrival_take_their_file_time(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text(STORES_CSV, newline="\r\n")
-    os.utime(tmp_path / "stores.csv", (0, 1_720_000_000))
-    rows = read_landing(spark, str(tmp_path), STORES)
+@pytest.fixture
+def stores_folder(tmp_path):
+    (tmp_path / "stores").mkdir()
+    return tmp_path / "stores"
+
+
+def test_landing_rows_without_arrival_take_their_file_time(spark, tmp_path, stores_folder):
+    text = STORES_CSV.replace("floor_area_m2", "m2")
+    (stores_folder / "all.csv").write_text(text, newline="\r\n")
+    os.utime(stores_folder / "all.csv", (0, 1_720_000_000))
+    rows = LandingZone(str(tmp_path), renames={"m2": "floor_area_m2"}).read(spark, STORES)
     assert tuples(rows, "floor_area_m2", "received_at")[0] == ("3000", "2024-07-03 09:46:40")
-    inferred = read_landing(spark, str(tmp_path), STORES, infer_types=True)
-    assert dict(inferred.dtypes)["floor_area_m2"] == "double"
 
 
-def test_json_landing_files(spark, tmp_path):
-    line = '{"store_id": "ST001", "floor_area_m2": 450, "received_at": "2024-01-02T03:04:05"}'
-    (tmp_path / "stores.json").write_text(line)
-    rows = read_landing(spark, str(tmp_path), STORES, "json")
+def test_json_landing_files(spark, tmp_path, stores_folder):
+    line = '{"store_id": "ST001", "m2": 450, "received_at": "2024-01-02T03:04:05"}'
+    (stores_folder / "all.json").write_text(line)
+    rows = LandingZone(str(tmp_path), "json", renames={"m2": "floor_area_m2"}).read(spark, STORES)
     arrival = rows.received_at.cast("timestamp_ntz")
     assert tuples(rows, "store_id", "city", "floor_area_m2", arrival) == [
         ("ST001", None, "450", datetime(2024, 1, 2, 3, 4, 5))
     ]
 
 
-def test_landing_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("store_id,city\nST001,Alder\n")
-    (tmp_path / "two.csv").write_text("city,store_id\nBirch,ST002\n")
+def test_landing_files_with_different_headers_are_not_mixed_up(spark, tmp_path, stores_folder):
+    (stores_folder / "one.csv").write_text("store_id,city\nST001,Alder\n")
+    (stores_folder / "two.csv").write_text("city,store_id\nBirch,ST002\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_landing(spark, str(tmp_path), STORES).collect()
+        LandingZone(str(tmp_path)).read(spark, STORES).collect()
 
 
 def test_a_delivered_csv_file_is_read_by_its_own_header(spark):
@@ -103,6 +111,26 @@ def test_a_delivered_json_line_must_be_exactly_one_object(spark):
     ]
 
 
+def test_damaged_json_lines_are_judged_as_python_judges_them(spark):
+    def damaged(line: str) -> str:
+        start = dice.randrange(len(line))
+        return line[:start] + dice.choice('{}[]",:\\\t 0.e-x') + line[start + dice.randrange(4) :]
+
+    def reading(line: str) -> tuple:
+        try:
+            return json.loads(line, parse_int=str, parse_float=str).get("quantity") or None, False
+        except (ValueError, AttributeError):
+            return None, True
+
+    # The damage is made up for the test.
+    dice = random.Random(6)
+    sound = '{"quantity":-1.50,"till":{"no":[3,"a"]},"product_id":"P\\n","store_id":"S1"}'
+    lines = [dice.choice([damaged, str])(damaged(sound)) for _ in range(20_000)]
+    scanned = scan_json(delivered(spark, "\n".join(lines)), SALES)
+    found = {line: tuple(rest) for line, *rest in tuples(scanned, "line", "quantity", "malformed")}
+    assert [(line, found[line]) for line in lines if found[line] != reading(line)] == []
+
+
 def test_json_numbers_keep_their_spelling(spark):
     line = '{"store_id": 1.50, "revenue_eur": 2.00499999999999999999, "product_id": {"n": 1.5}}'
     scanned = scan_json(delivered(spark, line), SALES)

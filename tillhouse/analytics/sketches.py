@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # at 0.45 percent then keeps every product with 0.5 percent, and none with under 0.4.
 _TRACKED_PRODUCTS = 6000
 BEST_SELLER_SHARE = 0.0045
+# Sketches are merged this many at a time, so that no task gets those of a whole cluster.
+_SKETCHES_PER_MERGE = 256
 
 
 def product_summaries(sales: DataFrame) -> DataFrame:
@@ -33,9 +37,14 @@ def products_sold(summaries: DataFrame) -> DataFrame:
     """Distinct products per store and month, store, month and overall, from summaries alone."""
     keys = ["store_id", "year", "month"]
     by_store, by_month = F.grouping("store_id") == 0, F.grouping("month") == 0
-    grain = F.when(by_store & by_month, "store_month").when(by_store, "store").when(by_month, "month")
+    grain = (
+        F.when(by_store & by_month, "store_month")
+        .when(by_store, "store")
+        .when(by_month, "month")
+        .otherwise("total")
+    )
     estimates = summaries.groupingSets([keys, ["store_id"], ["year", "month"], []], *keys).agg(
-        grain.otherwise("total").alias("grain"),
+        grain.alias("grain"),
         F.sum("transactions").alias("transactions"),
         F.hll_sketch_estimate(F.hll_union_agg("products")).alias("products_estimate"),
     )
@@ -59,15 +68,20 @@ def ticket_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def best_sellers(sales: DataFrame) -> DataFrame:
-    """The products with about half a percent of a month's sales or more, by frequent-item sketch."""
-    most = int(1 / BEST_SELLER_SHARE) + 50
-    sketch = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(most), F.lit(_TRACKED_PRODUCTS)
-    )
+    """The products with about half a percent of a month's sales or more, from frequent items."""
+    tracked, listed = F.lit(_TRACKED_PRODUCTS), F.lit(math.ceil(1 / BEST_SELLER_SHARE))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     months = (
         sales.dropna(subset=["order_date", "product_id"])
+        .withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("year", "month", "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("transactions"))
         .groupBy("year", "month")
-        .agg(sketch.alias("frequent"), F.count("*").alias("month_transactions"))
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, listed).alias("frequent"),
+            F.sum("transactions").alias("month_transactions"),
+        )
     )
     frequent = F.inline("frequent").alias("product_id", "transactions_estimate")
     return months.select("year", "month", frequent, "month_transactions").where(

@@ -116,7 +116,8 @@ def price_volume_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     chain = Window.partitionBy("year")
     traded = (F.max("sold_now").over(chain) > 0) & (F.max("sold_then").over(chain) > 0)
-    return bridge.withColumn("traded", traded).where("traded").drop("sold_now", "sold_then", "traded")
+    comparable_years = bridge.withColumn("traded", traded).where("traded")
+    return comparable_years.drop("sold_now", "sold_then", "traded")
 
 
 def _growth(current: Column, earlier: Column) -> Column:

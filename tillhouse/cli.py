@@ -14,6 +14,7 @@ from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.refresh import STAGES, refresh
 from tillhouse.quality.health import health_summary, table_health
 from tillhouse.registry import ready_made_queries
+from tillhouse.sources.folders import LandingZone
 from tillhouse.sources.synthetic import SEED, write_synthetic_landing
 from tillhouse.sources.tables import Table
 
@@ -39,7 +40,9 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build bronze, silver and gold from a landing zone."""
     lake = Lakehouse.at(spark, options.lakehouse)
-    refresh(options.landing, lake, options.stage or STAGES, options.loaded_at, options.run_id)
+    renames = dict(options.rename or [])
+    landing = LandingZone(options.landing, options.format, options.infer_types, renames)
+    refresh(landing, lake, options.stage or STAGES, options.loaded_at, options.run_id)
 
 
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -93,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=SEED)
 
     rebuild = command("refresh", _refresh, "landing", "lakehouse")
+    rebuild.add_argument("--format", choices=["csv", "json"], default="csv")
+    rebuild.add_argument("--infer-types", action="store_true", help="default: bronze is text")
+    rebuild.add_argument("--rename", nargs=2, metavar=("THEIRS", "OURS"), action="append")
     rebuild.add_argument("--stage", choices=STAGES, action="append", help="default: all stages")
     rebuild.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now")
     rebuild.add_argument("--run-id", help="restart under the same id to skip finished stages")

@@ -57,9 +57,9 @@ def average_ticket() -> Column:
 
 def store_mart(store_totals: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, transactions and average ticket of every store id that has sales."""
-    return store_totals.join(stores, "store_id", "left").select(
-        "store_id", "store_name", "city", "format", "total_revenue", "transactions", average_ticket()
-    )
+    store = ["store_id", "store_name", "city", "format"]
+    described = store_totals.join(stores, "store_id", "left")
+    return described.select(*store, "total_revenue", "transactions", average_ticket())
 
 
 def category_mart(product_totals: DataFrame, products: DataFrame) -> DataFrame:

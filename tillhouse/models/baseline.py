@@ -32,10 +32,11 @@ def product_month_baseline(sales: DataFrame, newton_months: int = _MOST_NEWTON_M
     period = month_number(F.col("order_date")).alias("period")
     cells = totals_by(sales.dropna(subset=["order_date", "product_id"]), "product_id", period)
     cell = F.struct("period", F.col("total_revenue").alias("revenue"))
+    total = F.sum("total_revenue").cast("double")
     products = materialise(
         cells.where(F.col("total_revenue") > 0)
         .groupBy("product_id")
-        .agg(F.collect_list(cell).alias("cells"), F.sum("total_revenue").cast("double").alias("total"))
+        .agg(F.collect_list(cell).alias("cells"), total.alias("total"))
     )
     first, factors = _fit_month_factors(products, newton_months)
 

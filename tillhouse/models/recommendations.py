@@ -51,7 +51,8 @@ def assortment_recommendations(
         "selling_stores",
         (F.col("total_revenue") * F.col("share")).alias("expected_revenue"),
     )
-    best = top_per_group(scored, ["store_id"], [F.desc("expected_revenue"), F.asc("product_id")], count)
+    order = [F.desc("expected_revenue"), F.asc("product_id")]
+    best = top_per_group(scored, ["store_id"], order, count)
     return best.join(products.select("product_id", "product_name"), "product_id").select(
         "store_id",
         "sort_position",
@@ -64,7 +65,7 @@ def assortment_recommendations(
 
 
 def _category_shares(sold: DataFrame, shelf: DataFrame) -> DataFrame:
-    """Each store's smoothed ``share`` of each category it sells, and that category's first place."""
+    """Each store's smoothed ``share`` of each category it sells, with its first place."""
     categories = shelf.groupBy(F.col("category").alias("of_category")).agg(
         F.sum("transactions").alias("category_sales"), F.min("place").alias("first_place")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
@@ -71,7 +71,8 @@ def store_segments(
 
 def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each known store's revenue, and every category's fraction of it as ``profile``."""
-    categorised = lookup(sales, products.select("product_id", "category").dropna(), "product_id", "inner")
+    categories = products.select("product_id", "category").dropna()
+    categorised = lookup(sales, categories, "product_id", "inner")
     cells = checkpoint(
         totals_by(categorised, "store_id", "category")
         .where(F.col("total_revenue") > 0)
@@ -84,8 +85,11 @@ def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataF
         .groupBy("store_id")
         .agg(revenues.alias("revenues"), F.sum("total_revenue").alias("total_revenue"))
     )
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(axes.count()).cast("long")),
-        lambda axis: F.coalesce(ratio(F.col("revenues")[axis], F.col("total_revenue")), F.lit(0.0)),
-    )
+
+    def share(axis: Column) -> Column:
+        # Whole cents are exact as doubles, so equal mixes give identical profiles.
+        cents = F.coalesce(F.col("revenues")[axis], F.lit(0)) * 100
+        return ratio(cents, F.col("total_revenue") * 100)
+
+    profile = F.transform(F.sequence(F.lit(1), F.lit(axes.count()).cast("long")), share)
     return per_store.select("store_id", "total_revenue", profile.alias("profile"))

@@ -57,7 +57,8 @@ def _blocks(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> Dat
     size = F.ceil(F.sqrt(length)).cast("int")
     start = F.col("start")
     suffix_length = F.greatest(length - start - size, F.lit(0))
-    context = _digest(*map(F.col, within), length, F.left(whole, start), F.right(whole, suffix_length))
+    prefix, suffix = F.left(whole, start), F.right(whole, suffix_length)
+    context = _digest(*map(F.col, within), length, prefix, suffix)
     return (
         rows.withColumn("skipped", F.explode(F.lit([0, 1])))
         .where(length > 0)

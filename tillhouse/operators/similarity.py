@@ -41,7 +41,8 @@ def cosine_similarities(
     profiles, features = cells.agg(*map(F.approx_count_distinct, ("profile", "feature"))).first()
     tiles = max(1, math.ceil(profiles / tile_size))
     tasks = parallelism(entries.sparkSession)
-    shards = max(min(tasks, features // _LEAST_FEATURES_PER_SHARD), features // _FEATURES_PER_SHARD) + 1
+    shard_size = min(max(features // tasks, _LEAST_FEATURES_PER_SHARD), _FEATURES_PER_SHARD)
+    shards = max(1, math.ceil(features / shard_size))
 
     placed = cells.withColumns(
         {

@@ -9,34 +9,20 @@ from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.operators.joins import stack
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import concurrently
-from tillhouse.sources.folders import read_landing
+from tillhouse.sources.folders import LandingZone
 
 
-def ingest_bronze(
-    landing_dir: str, lake: Lakehouse, file_format: str = "csv", infer_types: bool = False
-) -> DataFrame:
-    """Run :func:`load_landing` and return the columns and row count of each written table."""
-    load_landing(landing_dir, lake, file_format, infer_types)
+def ingest_bronze(landing: LandingZone, lake: Lakehouse) -> DataFrame:
+    """Replace the three bronze tables and return the columns and row count of each."""
+    load_landing(landing, lake)
     return stack(_describe_columns(lake.bronze(each).read(), each) for each in DATASETS)
 
 
-def load_landing(
-    landing_dir: str, lake: Lakehouse, file_format: str = "csv", infer_types: bool = False
-) -> None:
-    """Replace the three bronze tables by the files in the landing zone.
-
-    Args:
-        landing_dir: Holds the folders ``stores``, ``products`` and ``sales``; it is only read.
-        lake: Where bronze lies.
-        file_format: ``csv`` or ``json``.
-        infer_types: Guess column types in an extra pass over the files. By default values stay
-            text, so ``007`` keeps its zeros and one odd value cannot change a table's schema.
-    """
+def load_landing(landing: LandingZone, lake: Lakehouse) -> None:
+    """Replace the three bronze tables by the files in the landing zone."""
 
     def load(dataset: Dataset) -> None:
-        folder = f"{landing_dir}/{dataset.name}"
-        rows = read_landing(lake.spark, folder, dataset, file_format, infer_types)
-        lake.bronze(dataset).overwrite(rows)
+        lake.bronze(dataset).overwrite(landing.read(lake.spark, dataset))
 
     concurrently(lake.spark, load, DATASETS)
 

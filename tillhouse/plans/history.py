@@ -60,7 +60,8 @@ def _chain_days(candidates: DataFrame, key: str) -> DataFrame:
         F.min(F.when(place > 1, F.col("valid_from"))).alias("second_time"),
     )
     forward = Window.partitionBy(key).orderBy("day")
-    later = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(key).orderBy(F.desc("day"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.col("opening").eqNullSafe(F.lag("closing").over(forward)).cast("int")
     versions = F.col("candidates") - F.col("carried")
     first_start = F.when(F.col("carried") == 0, F.col("first_time")).otherwise(F.col("second_time"))

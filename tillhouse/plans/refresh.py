@@ -16,6 +16,7 @@ from tillhouse.plans.bronze import load_landing
 from tillhouse.plans.gold import rebuild_marts
 from tillhouse.plans.layers import MARTS, Lakehouse
 from tillhouse.plans.silver import build_silver
+from tillhouse.sources.folders import LandingZone
 from tillhouse.sources.storage import Storage
 from tillhouse.sources.tables import Table
 
@@ -29,7 +30,7 @@ class RevenueMismatch(RuntimeError):
 
 
 def refresh(
-    landing_dir: str,
+    landing: LandingZone,
     lake: Lakehouse,
     stages: Collection[str] = STAGES,
     loaded_at: datetime | None = None,
@@ -49,7 +50,7 @@ def refresh(
         check_revenue(lake)
 
     steps = {
-        "bronze": (lake.bronze_dir, lambda: load_landing(landing_dir, lake)),
+        "bronze": (lake.bronze_dir, lambda: load_landing(landing, lake)),
         "silver": (lake.silver_dir, lambda: build_silver(lake, loaded_at)),
         "gold": (lake.gold_dir, build_reconciled_gold),
     }

@@ -56,8 +56,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     headed = with_header(files)
     columns = headed.select("file_id", F.posexplode("header").alias("index", "column_name"))
     # A filter would be pushed down and split every line again; exploding null drops them too.
-    sound_fields = F.when(~F.col("malformed"), F.col("fields"))
-    values = data_lines(headed).select("file_id", F.posexplode(sound_fields).alias("index", "value"))
+    sound_fields = F.posexplode(F.when(~F.col("malformed"), F.col("fields")))
+    values = data_lines(headed).select("file_id", sound_fields.alias("index", "value"))
     fits = (
         values.where(F.col("value") != "")
         .groupBy("file_id", "index")
@@ -80,7 +80,9 @@ def schema_check(files: DataFrame) -> DataFrame:
     """How each file differs from its dataset: missing, unexpected, repeated or mistyped columns."""
     known = files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
     targets = {
-        dataset.name: [{"name": name, "kind": kind.simpleString()} for name, kind in dataset.types.items()]
+        dataset.name: [
+            {"name": name, "kind": kind.simpleString()} for name, kind in dataset.types.items()
+        ]
         for dataset in DATASETS
     }
     target_of = F.from_json(F.lit(json.dumps(targets)), _TARGETS_TYPE)

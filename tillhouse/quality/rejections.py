@@ -107,8 +107,8 @@ def month_restatement(raw_sales: DataFrame) -> DataFrame:
     standing = keep_latest(copies, SALES, per=["known"]).withColumns(
         {"dated": month_number(F.col("order_date")), "replaced": F.lead("known").over(in_order)}
     )
-    is_final = F.isnull("replaced")
-    at_close = (F.col("known") <= F.col("dated")) & (is_final | (F.col("dated") < F.col("replaced")))
+    dated, is_final = F.col("dated"), F.isnull("replaced")
+    at_close = (F.col("known") <= dated) & (is_final | (dated < F.col("replaced")))
     sales = (
         standing.where(F.isnotnull("dated") & (at_close | is_final))
         .groupBy("transaction_id", "dated")

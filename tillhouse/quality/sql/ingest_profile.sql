@@ -10,6 +10,6 @@ SELECT file_id, dataset,
        coalesce(len(fields), 0)::INTEGER AS column_count,
        coalesce(data_lines, 0) AS row_count,
        coalesce(bad_lines, 0) AS malformed_rows,
-       CASE WHEN data_lines > 0 THEN nullif(first_value(file_id) OVER copies, file_id) END AS copy_of
+       if(data_lines > 0, nullif(first_value(file_id) OVER copies, file_id), NULL) AS copy_of
 FROM csv_files LEFT JOIN headers USING (file_id) LEFT JOIN counts USING (file_id)
 WINDOW copies AS (PARTITION BY dataset, file_text ORDER BY received_at, file_id)

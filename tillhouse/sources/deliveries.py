@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillhouse.datasets import TEXT, Dataset
+from tillhouse.datasets import Dataset
 from tillhouse.functions.text import empty_to_null, lower_ascii, matches, trim_ascii
 
 # A CSV field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 _JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 
 def split_lines(text: Column) -> Column:
@@ -94,20 +97,27 @@ def scan_json(files: DataFrame, dataset: Dataset) -> DataFrame:
         .transform(_numbered_lines)
         .where(trim_ascii(F.col("line")) != "")
     )
+    values = [empty_to_null(F.col("record")[name]).alias(name) for name in dataset.columns]
+    parsed = _with_json_record(lines, dataset).withColumn("malformed", F.isnull("record"))
+    return _scanned(parsed, values)
+
+
+def _with_json_record(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add each line's members as text in ``record``; null unless it is exactly one object."""
     # from_json would take a number through a double, so 1.50 is quoted to keep every digit.
-    number_member = rf'("(?:{"|".join(dataset.columns)})"\s*+:\s*+)({_JSON_NUMBER})'
-    record = F.regexp_replace("line", number_member, '$1"$2"')
-    # It also ignores whatever follows the first value. So the line is read as the first item
-    # of an array, and is whole only if the seal that is put behind it comes out as the second.
+    names = "|".join(dataset.columns)
+    exact = F.regexp_replace("line", rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+
+    # It also ignores whatever follows the first value. So the line is read as the first item of
+    # an array, and is whole only if the seal that is put behind it comes out as the second.
     seal = F.xxhash64("line").cast("string")
-    sealed = F.concat(F.lit("["), record, F.lit(f',{{"{dataset.key}":"'), seal, F.lit('"}]'))
-    members = T.StructType([T.StructField(name, TEXT) for name in dataset.columns])
-    whole = (F.size("items") == 2) & (F.get("items", 1)[dataset.key] == seal)
-    parsed = lines.withColumn(
-        "items", F.from_json(sealed, T.ArrayType(members), _STRICT_JSON)
-    ).withColumn("record", F.when(whole, F.get("items", 0)))
-    values = [empty_to_null(F.col("record")[name]).alias(name) for name in dataset.columns]
-    return _scanned(parsed.withColumn("malformed", F.isnull("record")), values)
+    sealed = F.concat(F.lit('{"items":['), exact, F.lit(f',{{"{dataset.key}":'), seal, F.lit("}]}"))
+    members = ", ".join(f"{name}: string" for name in dataset.columns)
+    parsed = F.from_json(sealed, f"items array<struct<{members}>>, error string", _STRICT_JSON)
+
+    items = F.col("parsed.items")
+    whole = F.isnull("parsed.error") & (F.size(items) == 2) & (F.get(items, 1)[dataset.key] == seal)
+    return lines.withColumn("parsed", parsed).withColumn("record", F.when(whole, F.get(items, 0)))
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.datasets import Dataset
+from tillhouse.datasets import TEXT, Dataset
 from tillhouse.functions.dates import epoch
 
 # RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
@@ -40,27 +43,42 @@ def read_csv(
     return reader.csv(folder, schema=schema, inferSchema=infer_types)
 
 
-def read_landing(
-    spark: SparkSession,
-    folder: str,
-    dataset: Dataset,
-    file_format: str = "csv",
-    infer_types: bool = False,
-) -> DataFrame:
-    """Read one dataset's landing folder of ``csv`` or ``json`` files, cleaning nothing.
+@dataclass(frozen=True)
+class LandingZone:
+    """Where source systems drop their files: the folders ``stores``, ``products`` and ``sales``.
 
-    Rows that don't say when they were received get their file's modification time, in UTC.
+    Attributes:
+        path: The folder above those three. It is only ever read.
+        file_format: ``csv``, or ``json`` for files of one object per line.
+        infer_types: Guess column types in an extra pass over the files. By default values stay
+            text, so ``007`` keeps its zeros and one odd value cannot change a table's schema.
+        renames: The library's name for each column that the files call something else.
     """
-    match file_format:
-        case "csv":
-            rows = read_csv(spark, folder, infer_types=infer_types)
-        case "json":
-            as_text = ", ".join(f"{name} string" for name in dataset.raw_schema.names)
-            rows = spark.read.json(folder, None if infer_types else as_text, mode="FAILFAST")
-        case _:
-            raise ValueError(f"landing files must be csv or json, not {file_format}")
-    since_epoch = F.unix_seconds("_metadata.file_modification_time") * F.expr("INTERVAL 1 SECOND")
-    arrival = (epoch() + since_epoch).cast("string")
-    if "received_at" in rows.columns:
-        arrival = F.coalesce(F.col("received_at").cast("string"), arrival)
-    return rows.withColumn("received_at", arrival)
+
+    path: str
+    file_format: str = "csv"
+    infer_types: bool = False
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        """One dataset's rows, with nothing cleaned.
+
+        Rows that don't say when they were received get their file's modification time, in UTC.
+        """
+        rows = self._read_files(spark, dataset).withColumnsRenamed(dict(self.renames))
+        modified = F.unix_seconds("_metadata.file_modification_time")
+        arrival = (epoch() + modified * F.expr("INTERVAL 1 SECOND")).cast("string")
+        if "received_at" in rows.columns:
+            arrival = F.coalesce(F.col("received_at").cast("string"), arrival)
+        return rows.withColumn("received_at", arrival)
+
+    def _read_files(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        folder = f"{self.path}/{dataset.name}"
+        if self.file_format == "csv":
+            return read_csv(spark, folder, infer_types=self.infer_types)
+        if self.file_format == "json":
+            theirs = {ours: name for name, ours in self.renames.items()}
+            names = [theirs.get(name, name) for name in dataset.raw_schema.names]
+            as_text = T.StructType([T.StructField(name, TEXT) for name in names])
+            return spark.read.json(folder, None if self.infer_types else as_text, mode="FAILFAST")
+        raise ValueError(f"landing files must be csv or json, not {self.file_format}")

@@ -12,7 +12,7 @@ from tillhouse.runtime import new_workspace
 from tillhouse.sources import synthetic
 from tillhouse.sources.deliveries import scan_csv, scan_json
 from tillhouse.sources.folders import read_csv, write_csv
-from tillhouse.sources.raw import DataFolder
+from tillhouse.sources.raw import RAW_TABLE_NAMING, DataFolder
 from tillhouse.sources.tables import Table
 
 EXPORT_COLUMNS = (
@@ -51,6 +51,11 @@ def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return as_report(read_csv(spark, folder, exported.schema))
 
 
+def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales read as a stored table, by location alone, with the schema in their files."""
+    return Table(spark, f"{data_dir}/{RAW_TABLE_NAMING.format(SALES.name)}").read()
+
+
 def stored_products(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the clean products as a table, replacing what it held, and read it back."""
     table = Table(spark, path or f"{new_workspace(spark, 'table')}/products")

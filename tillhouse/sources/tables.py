@@ -147,7 +147,7 @@ class Table:
         self.finish_write()
 
     def finish_write(self) -> None:
-        """Move completely staged rows into place, if any. Each step can be repeated after a stop."""
+        """Move any fully staged rows into place. Each step can be repeated after a stop."""
         storage = self._storage
         retired = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         if storage.exists(self._ready_table):

@@ -24,7 +24,9 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.tables import BatchLog, Table
 
 
-def maintain_store_revenue(raw_sales: DataFrame, stores: DataFrame, mart: Table) -> DataStreamWriter:
+def maintain_store_revenue(
+    raw_sales: DataFrame, stores: DataFrame, mart: Table
+) -> DataStreamWriter:
     """Keep a mart of revenue per store and month current. Its ledger is stored beside it."""
     keys = ["store_id", "year", "month"]
     ledger = BatchLog(mart.spark, f"{mart.path}_ledger")
@@ -77,7 +79,8 @@ def maintain_top_products(
         )
         if rankings.exists():
             published = rankings.read().withColumn("quarter", quarter)
-            ranked = ranked.unionByName(published.where(~totals.belongs_in(changed)).drop("quarter"))
+            unchanged = published.where(~totals.belongs_in(changed)).drop("quarter")
+            ranked = ranked.unionByName(unchanged)
         rankings.overwrite(ranked, batch_id=batch_id)
 
     return raw_sales.writeStream.foreachBatch(update)
