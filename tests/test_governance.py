@@ -48,6 +48,13 @@ def test_registering_twice_changes_nothing(spark, built):
     )
 
 
+@pytest.mark.usefixtures("built")
+def test_every_registered_column_is_explained(spark):
+    for entry in catalog.ENTRIES:
+        columns = spark.catalog.listColumns(f"{entry.schema}.{entry.name}")
+        assert all(column.description for column in columns)
+
+
 def test_an_entry_learns_of_new_and_emptied_months(spark, lake):
     entry = catalog.CatalogEntry("default", "moving_sales", "A \\ and a '", ("auditor",))
     for day in ("2024-02-01", "2024-01-01"):

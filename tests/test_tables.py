@@ -102,7 +102,7 @@ def test_a_batch_is_appended_once(spark, tmp_path, months):
     assert tuples(log.append(0, months(NEW))) == OLD
     log.append(10, months(NEW))
     assert log.batch_ids() == [0, 10]
-    assert tuples(log.read_before(10)) == OLD
+    assert tuples(log.read_before(10), "month", "name") == OLD
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

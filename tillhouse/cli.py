@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.governance.catalog import list_tables, register_catalog, run_query
+from tillhouse.plans.deliveries import merge_inbox
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.refresh import STAGES, refresh
 from tillhouse.quality.health import health_summary, table_health
@@ -45,6 +46,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh(landing, lake, options.stage or STAGES, options.loaded_at, options.run_id)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge newly delivered CSV and JSON files into silver and gold."""
+    merge_inbox(options.inbox, Lakehouse.at(spark, options.lakehouse))
+
+
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check all ten tables; exit with 1 if one is missing or unreadable."""
     checks = table_health(spark, Lakehouse.at(spark, options.lakehouse).tables())
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now")
     rebuild.add_argument("--run-id", help="restart under the same id to skip finished stages")
 
+    command("merge", _merge, "inbox", "lakehouse")
     command("health", _health, "lakehouse")
     command("register", _register, "lakehouse")
 

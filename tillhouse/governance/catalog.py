@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.datasets import DATASETS
+from tillhouse.governance.dictionary import COLUMN_MEANINGS
 from tillhouse.operators.joins import stack
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.sources.tables import Table
@@ -80,7 +82,7 @@ def create_schemas(spark: SparkSession) -> None:
 
 
 def register_table(entry: CatalogEntry, table: Table) -> None:
-    """Register a stored table by its location; no row is copied.
+    """Register a stored table by its location, with column comments; no row is copied.
 
     An entry made earlier follows the table if it has moved, and learns of new or emptied
     partitions.
@@ -100,7 +102,7 @@ def register_table(entry: CatalogEntry, table: Table) -> None:
     partitions = f"PARTITIONED BY ({', '.join(map(_identifier, table.partition_by))})"
     roles = ",".join(sorted(entry.reader_roles))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.read().schema.toDDL()})"
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, table.schema()))})"
         f" USING {table.file_format} {partitions if table.partition_by else ''}"
         f" LOCATION {_literal(table.path)} COMMENT {_literal(entry.description)}"
         f" TBLPROPERTIES ({_ROLES_PROPERTY} = {_literal(roles)})"
@@ -143,6 +145,12 @@ def _reader_roles(spark: SparkSession, name: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_ROLES_PROPERTY)
 
 
+def _column(field: T.StructField) -> str:
+    meaning = COLUMN_MEANINGS.get(field.name)
+    comment = f" COMMENT {_literal(meaning)}" if meaning else ""
+    return f"{_identifier(field.name)} {field.dataType.simpleString()}{comment}"
+
+
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 

@@ -1,4 +1,4 @@
-"""The data dictionary's rules, checked against the silver tables."""
+"""The data dictionary: what each column means, and rules that silver is checked against."""
 
 from __future__ import annotations
 
@@ -13,6 +13,37 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime import local_rows, materialise
 from tillhouse.sources.tables import Table
 
+COLUMN_MEANINGS = {
+    "store_id": "The store's key, such as ST001",
+    "store_name": "Chain, city and district; not unique",
+    "city": "The store's city, as recorded",
+    "format": f"One of {', '.join(STORE_FORMATS)}",
+    "opening_year": "The year in which the store opened",
+    "floor_area_m2": "Sales floor in square metres",
+    "product_id": "The product's key, such as PR0001",
+    "product_name": "Brand and description; not unique",
+    "category": "The product's category; null if it has none or is unknown",
+    "price_eur": "The current list price",
+    "is_private_label": "Whether the product is of the chain's own brand",
+    "weight_gram": "Weight of one unit",
+    "transaction_id": "The sale's key, such as TX000001; a sale has one product",
+    "order_date": "The day of the sale; null if it could not be read",
+    "quantity": "Units sold",
+    "unit_price_eur": "Price charged per unit, before discount",
+    "discount_pct": "Discount as a fraction from 0 to 1",
+    "revenue_eur": "Amount booked, after discount; never negative",
+    "payment_method": f"One of {', '.join(PAYMENT_METHODS)}",
+    "year": "Year of the order date",
+    "month": "Month of the order date, from 1 to 12",
+    "received_at": "When the kept copy of the row arrived, in UTC",
+    "ingested_at": "When the row was loaded into silver",
+    "total_revenue": "Exact sum of the sales' revenue",
+    "transactions": "Number of sales, those of zero euros included",
+    "avg_ticket": "Revenue per sale, in whole cents",
+    "units_sold": "Sum of the known quantities",
+    "products_sold": "Number of distinct products that sold",
+}
+
 
 class Rule(NamedTuple):
     """A test on one column. Rows in which the column is null neither pass nor fail."""

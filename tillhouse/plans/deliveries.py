@@ -7,14 +7,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import Dataset
+from tillhouse.datasets import DATASETS, SALES, Dataset
 from tillhouse.operators.changes import INSERTED, UNCHANGED, UPDATED, WITHDRAWN
 from tillhouse.operators.joins import stack
+from tillhouse.plans import gold
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.quality.rejections import rejection_reason
 from tillhouse.runtime import materialise
 from tillhouse.sources.deliveries import scan_csv, scan_json
+from tillhouse.sources.folders import read_whole_files
+
+
+def merge_inbox(inbox: str, lake: Lakehouse, loaded_at: datetime | None = None) -> None:
+    """Merge the CSV and JSON files in an inbox's dataset folders into silver, then update gold."""
+    gold_was_current = gold.is_current(lake)
+    changes = {}
+    for dataset in DATASETS:
+        files = [read_whole_files(lake.spark, inbox, dataset, kind) for kind in ("csv", "json")]
+        if any(each is not None for each in files):
+            changes[dataset] = merge_deliveries(lake, dataset, *files, loaded_at)
+    if gold_was_current and SALES in changes:
+        gold.update_gold(lake, changes[SALES])
+    else:
+        gold.rebuild_marts(lake)
 
 
 def merge_deliveries(
@@ -44,6 +60,7 @@ def merge_deliveries(
     rejected = lines.where(F.isnotnull("reason")).select(
         "source",
         "file_id",
+        "file_path",
         "line_no",
         "line",
         "reason",

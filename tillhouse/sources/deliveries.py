@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.functions.text import empty_to_null, lower_ascii, matches, trim_ascii
 
+# What a scanned line carries along so that it can be merged, or traced if it is rejected.
+PROVENANCE = ("received_at", "file_path", "line")
+
 # A CSV field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -126,4 +129,4 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
 
 
 def _scanned(lines: DataFrame, values: list[Column]) -> DataFrame:
-    return lines.select("file_id", "line_no", *values, "malformed", "received_at", "line")
+    return lines.select("file_id", "line_no", *values, "malformed", *PROVENANCE)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tillhouse.datasets import TEXT, Dataset
 from tillhouse.functions.dates import epoch
+from tillhouse.sources.storage import Storage
 
 # RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
 _CSV_DIALECT = {
@@ -33,13 +34,14 @@ def read_csv(
     folder: str,
     schema: T.StructType | None = None,
     infer_types: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files by their header: with a declared schema, inferred types, or as text.
 
-    Quoted values may span lines, so each file is read by one task; deliver large tables as many
-    files. A file with another header fails the read instead of filling the wrong columns.
+    A file with another header fails the read instead of filling the wrong columns. With
+    ``multi_line``, quoted values may span lines, at the price that a file is read by one task.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
     return reader.csv(folder, schema=schema, inferSchema=infer_types)
 
 
@@ -53,12 +55,15 @@ class LandingZone:
         infer_types: Guess column types in an extra pass over the files. By default values stay
             text, so ``007`` keeps its zeros and one odd value cannot change a table's schema.
         renames: The library's name for each column that the files call something else.
+        multi_line: Whether CSV values may hold line breaks. Turn it off for very large files,
+            which Spark can then split over many tasks.
     """
 
     path: str
     file_format: str = "csv"
     infer_types: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = True
 
     def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         """One dataset's rows, with nothing cleaned.
@@ -66,8 +71,7 @@ class LandingZone:
         Rows that don't say when they were received get their file's modification time, in UTC.
         """
         rows = self._read_files(spark, dataset).withColumnsRenamed(dict(self.renames))
-        modified = F.unix_seconds("_metadata.file_modification_time")
-        arrival = (epoch() + modified * F.expr("INTERVAL 1 SECOND")).cast("string")
+        arrival = _modification_time().cast("string")
         if "received_at" in rows.columns:
             arrival = F.coalesce(F.col("received_at").cast("string"), arrival)
         return rows.withColumn("received_at", arrival)
@@ -75,10 +79,38 @@ class LandingZone:
     def _read_files(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         folder = f"{self.path}/{dataset.name}"
         if self.file_format == "csv":
-            return read_csv(spark, folder, infer_types=self.infer_types)
+            return read_csv(spark, folder, infer_types=self.infer_types, multi_line=self.multi_line)
         if self.file_format == "json":
             theirs = {ours: name for name, ours in self.renames.items()}
             names = [theirs.get(name, name) for name in dataset.raw_schema.names]
             as_text = T.StructType([T.StructField(name, TEXT) for name in names])
             return spark.read.json(folder, None if self.infer_types else as_text, mode="FAILFAST")
         raise ValueError(f"landing files must be csv or json, not {self.file_format}")
+
+
+def read_whole_files(
+    spark: SparkSession, inbox: str, dataset: Dataset, extension: str
+) -> DataFrame | None:
+    """One row per file in a dataset's folder, for reading each by its own header.
+
+    A file counts as received when it was last modified. None if there is no such file.
+    """
+    folder = f"{inbox}/{dataset.name}"
+    if not Storage(spark, folder).exists(folder):
+        return None
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}")
+    if files.isEmpty():
+        return None
+    return files.select(
+        F.xxhash64("_metadata.file_path", _modification_time()).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_path"),
+        _modification_time().alias("received_at"),
+        F.col("value").alias("file_text"),
+        F.lit(dataset.name).alias("dataset"),
+    )
+
+
+def _modification_time() -> Column:
+    """When a row's file was last written, in UTC whatever the session's zone."""
+    microseconds = F.unix_micros("_metadata.file_modification_time")
+    return epoch() + microseconds * F.expr("INTERVAL 1 MICROSECOND")

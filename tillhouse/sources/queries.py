@@ -10,7 +10,7 @@ from tillhouse.marts.revenue import enrich_sales
 from tillhouse.operators.cleaning import cast_columns
 from tillhouse.runtime import new_workspace
 from tillhouse.sources import synthetic
-from tillhouse.sources.deliveries import scan_csv, scan_json
+from tillhouse.sources.deliveries import PROVENANCE, scan_csv, scan_json
 from tillhouse.sources.folders import read_csv, write_csv
 from tillhouse.sources.raw import RAW_TABLE_NAMING, DataFolder
 from tillhouse.sources.tables import Table
@@ -32,13 +32,13 @@ EXPORT_COLUMNS = (
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the delivered sales CSV files, as text, with malformed ones flagged."""
-    return scan_csv(DataFolder(spark, data_dir).csv_files(), SALES).drop("received_at", "line")
+    return scan_csv(DataFolder(spark, data_dir).csv_files(), SALES).drop(*PROVENANCE)
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered sales JSON files, typed, with malformed ones flagged."""
     lines = scan_json(DataFolder(spark, data_dir).json_files(), SALES)
-    return as_report(cast_columns(lines, SALES).drop("received_at", "line"))
+    return as_report(cast_columns(lines, SALES).drop(*PROVENANCE))
 
 
 def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -236,10 +236,10 @@ class BatchLog:
         return self._reader.parquet(self.path)
 
     def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches, or None if there are no earlier batches."""
+        """Like :meth:`read`, for earlier batches only; None if there are no earlier batches."""
         if not any(earlier < batch_id for earlier in self.batch_ids()):
             return None
-        return self.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self.read().where(F.col("batch_id") < batch_id)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

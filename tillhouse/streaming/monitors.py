@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -88,7 +88,8 @@ def match_reversals(raw_sales: DataFrame, pairs: BatchLog) -> DataStreamWriter:
     """Append each booking and the opposite amount that follows within 30 days, once per pair.
 
     Either half may arrive first and any time later, so no watermark could ever clear the state of
-    a stream-stream join. Amounts seen so far are kept in a table beside the pairs instead.
+    a stream-stream join. Amounts seen so far are kept in a table beside the pairs instead, and a
+    batch reads back only those that lie within 30 days of it.
     """
     seen = BatchLog(pairs.spark, f"{pairs.path}_amounts")
 
@@ -97,10 +98,14 @@ def match_reversals(raw_sales: DataFrame, pairs: BatchLog) -> DataStreamWriter:
         new = seen.append(
             batch_id, amounts.select("transaction_id", "received_at", "revenue_eur").distinct()
         )
-        found = _reversed_bookings(bookings=new, reversals=seen.read())
+        first, last = _reach(new)
+        within_reach = F.col("received_at").between(first, last)
+        found = _reversed_bookings(bookings=new, reversals=seen.read().where(within_reach))
         if (earlier := seen.read_before(batch_id)) is not None:
-            found = found.unionByName(_reversed_bookings(bookings=earlier, reversals=new))
-            found = found.join(pairs.read_before(batch_id), found.columns, "left_anti")
+            stored = pairs.read_before(batch_id).where(F.col("booked_at").between(first, last))
+            found = found.unionByName(
+                _reversed_bookings(bookings=earlier.where(within_reach), reversals=new)
+            ).join(stored, found.columns, "left_anti")
         pairs.append(batch_id, found.distinct())
 
     return raw_sales.writeStream.foreachBatch(update)
@@ -130,6 +135,14 @@ def _join_spells(spells: DataFrame) -> DataFrame:
     )
 
 
+def _reach(amounts: DataFrame) -> tuple[Column, Column]:
+    """The span in which these rows' other halves can lie, as constants that a scan can skip by."""
+    time = F.col("received_at")
+    ends = [F.min(time) - REVERSAL_TERM, F.max(time) + REVERSAL_TERM]
+    first, last = amounts.agg(*(end.cast("string") for end in ends)).first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+
+
 def _reversed_bookings(bookings: DataFrame, reversals: DataFrame) -> DataFrame:
     """Join on id, amount and 30-day term, so only rows that are close in time are compared."""
     amount, time = F.col("revenue_eur"), F.col("received_at")

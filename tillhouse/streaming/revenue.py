@@ -90,6 +90,9 @@ def _post(ledger: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's changes to the ledger, once, and return them."""
     current = None
     if (earlier := ledger.read_before(batch_id)) is not None:
+        # The key column alone tells which earlier batches have to be read in full.
+        concerned = narrow_to_keys(earlier, batch, SALES.key).select("batch_id").distinct()
+        earlier = earlier.where(F.col("batch_id").isin([row[0] for row in concerned.collect()]))
         current = keep_latest(narrow_to_keys(entering_rows(earlier), batch, SALES.key), SALES)
     incoming = clean(batch, SALES, through="revenue_eur")
     return ledger.append(batch_id, find_changes(current, incoming, SALES))
