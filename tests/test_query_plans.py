@@ -14,6 +14,7 @@ from tillhouse.marts.revenue import join_products
 from tillhouse.plans.seeding import store_silver
 from tillhouse.quality import queries as quality
 from tillhouse.sources import queries as sources
+from tillhouse.sources.deliveries import LARGE_FILE_BYTES
 from tillhouse.sources.raw import DataFolder
 
 
@@ -50,8 +51,11 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, small_dir, plan):
 
 
 @pytest.mark.parametrize("scan", [sources.csv_scan, sources.json_scan])
-def test_files_are_parsed_without_shuffle_or_python(spark, small_dir, plan, scan):
-    assert not re.search("Exchange|Python", plan(scan(spark, small_dir)))
+def test_files_are_parsed_in_the_jvm_and_only_large_ones_are_shuffled(spark, small_dir, plan, scan):
+    text = plan(scan(spark, small_dir))
+    in_place, shuffled = text.split("Exchange")
+    assert f"<= {LARGE_FILE_BYTES}" in in_place and f"> {LARGE_FILE_BYTES}" in shuffled
+    assert "Python" not in text
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

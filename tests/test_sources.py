@@ -9,6 +9,7 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import ODD_TEXT
 from tests.rows import ARRIVAL, STORES_CSV, tuples
@@ -100,6 +101,14 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert tuples(scan_csv(delivered(spark, text), SALES), "payment_method") == [('x",' * 200_000,)]
 
 
+def test_a_large_file_is_read_whole_by_many_tasks(spark):
+    keys = [f"TX{number:09}" for number in range(100_000)]
+    scanned = scan_csv(delivered(spark, "\n".join(["transaction_id", *keys])), SALES)
+    rows = tuples(scanned, "line_no", "transaction_id", F.spark_partition_id())
+    assert [row[:2] for row in rows] == list(enumerate(keys, start=2))
+    assert len({row[2] for row in rows}) >= 8
+
+
 def test_a_delivered_json_line_must_be_exactly_one_object(spark):
     lines = ['{"quantity": 3, "till": {"quantity": 4}}', " ", '{"quantity": 3} 1', "[{}]", "{},{}"]
     scanned = scan_json(delivered(spark, "\n".join(lines)), SALES)

@@ -11,7 +11,8 @@ from tillhouse.datasets import DATASETS, TEXT
 from tillhouse.functions.parsing import NUMBER, WHOLE_NUMBER, is_unreadable, parse_date
 from tillhouse.functions.text import lower_ascii, matches
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.deliveries import data_lines, is_malformed, split_fields, with_header
+from tillhouse.runtime import checkpoint
+from tillhouse.sources.deliveries import data_lines, with_header
 
 _TARGETS_TYPE = "map<string, array<struct<name: string, kind: string>>>"
 
@@ -24,30 +25,38 @@ def ingest_profile(files: DataFrame) -> DataFrame:
 
     Copies are found by a SHA-256 of the text, so no file's text is ever shuffled.
     """
-    fingerprinted = files.withColumn("content", F.concat(F.sha2("file_text", 256), "dataset"))
-    originals = fingerprinted.groupBy("content").agg(
-        F.min(F.struct("received_at", "file_id"))["file_id"].alias("original")
-    )
-    header, body = F.col("header"), F.col("body")
-    malformed = F.filter(body, lambda line: is_malformed(split_fields(line), header))
-    profiles = (
-        with_header(fingerprinted)
-        .withColumn("body", F.slice(F.array_remove("lines", ""), 2, F.size("lines")))
-        .select(
+    header = F.col("header")
+    described = checkpoint(
+        with_header(files).select(
             "file_id",
             "dataset",
+            "received_at",
             F.when(F.size(header) > 0, F.array_join(header, "|")).alias("column_names"),
             F.size(header).alias("column_count"),
-            F.size(body).cast("long").alias("row_count"),
-            F.size(malformed).cast("long").alias("malformed_rows"),
-            "content",
+            F.concat(F.sha2("file_text", 256), "dataset").alias("content"),
         )
     )
-    is_copy = (F.col("original") != F.col("file_id")) & (F.col("row_count") > 0)
+    originals = described.groupBy("content").agg(
+        F.min_by("file_id", F.struct("received_at", "file_id")).alias("original")
+    )
+    counts = (
+        data_lines(with_header(files))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("lines"), F.count_if("malformed").alias("malformed"))
+    )
+    is_copy = (F.col("original") != F.col("file_id")) & (F.col("lines") > 0)
     return (
-        lookup(profiles, originals, "content")
-        .withColumn("copy_of", F.when(is_copy, F.col("original")))
-        .drop("content", "original")
+        lookup(described, originals, "content")
+        .join(counts, "file_id", "left")
+        .select(
+            "file_id",
+            "dataset",
+            "column_names",
+            "column_count",
+            F.coalesce("lines", F.lit(0)).alias("row_count"),
+            F.coalesce("malformed", F.lit(0)).alias("malformed_rows"),
+            F.when(is_copy, F.col("original")).alias("copy_of"),
+        )
     )
 
 

@@ -1,7 +1,8 @@
 """Delivered files that lie in a table, one whole file per row.
 
 Every file is read by its own header, which Spark's file readers cannot do, and a bad line is
-flagged instead of ending the read. It all runs in Spark's own expressions without a shuffle.
+flagged instead of ending the read. It all runs in Spark's own expressions, and only the lines of
+very large files are shuffled.
 """
 
 from __future__ import annotations
@@ -10,11 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.text import empty_to_null, lower_ascii, matches, trim_ascii
+from tillhouse.functions.text import empty_to_null, lower_ascii, matches
+from tillhouse.runtime import spread
 
 # What a scanned line carries along so that it can be merged, or traced if it is rejected.
 PROVENANCE = ("received_at", "file_path", "line")
 
+# The lines of a file larger than this are spread over the cluster before they are parsed.
+LARGE_FILE_BYTES = 1 << 20
+
+# How a file starts: maybe a byte-order mark, any empty lines (1), then the first real line (2).
+_FILE_START = r"\A\x{FEFF}?+((?:\r?+\n)*+)([^\n]*?)(?:\r?\n|\z)"
+
 # A CSV field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -26,54 +34,27 @@ _STRICT_JSON = {
 }
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a file, ended by LF or CRLF, without a leading byte-order mark."""
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
-
-
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a CSV line; none at all if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return (
-        F.when(~line.contains('"'), F.split(line, ","))
-        .when(matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), F.transform(quoted, unquote))
-        .otherwise(F.array().cast("array<string>"))
-    )
-
-
-def is_malformed(fields: Column, header: Column) -> Column:
-    """Whether a line is broken or has more or fewer fields than the header."""
-    return (F.size(fields) == 0) | (F.size(fields) != F.size(header))
-
-
 def with_header(files: DataFrame) -> DataFrame:
-    """Add each CSV file's ``lines`` and the fields of its first non-empty one, as ``header``."""
-    first_line = F.get(F.array_remove("lines", ""), 0)
-    return (
-        files.withColumn("lines", split_lines(F.col("file_text")))
-        .withColumn("header_line", first_line)
-        .withColumn("header", split_fields(F.col("header_line")))
-    )
+    """Add the fields of each CSV file's first non-empty line as ``header``, and its line number."""
+    empty_lines, first_line = (F.regexp_extract("file_text", _FILE_START, n) for n in (1, 2))
+    header_no = F.regexp_count(empty_lines, F.lit(r"\n")) + 1
+    header = _split_fields(empty_to_null(first_line))
+    return files.withColumns({"header": header, "header_no": header_no})
 
 
 def data_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with ``line_no``, ``fields``, ``malformed``.
 
-    The files must come from :func:`with_header`.
+    The files must come from :func:`with_header`. A line is malformed if it is broken, or has more
+    or fewer fields than the header.
     """
-    lines = (
-        files.withColumn("header_no", F.array_position("lines", F.col("header_line")))
-        .transform(_numbered_lines)
-        .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
-        .withColumn("fields", split_fields(F.col("line")))
+    lines = _numbered_lines(files.withColumn("width", F.size("header")))
+    width = F.size("fields")
+    return (
+        lines.where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+        .withColumn("fields", _split_fields(F.col("line")))
+        .withColumn("malformed", (width == 0) | (width != F.col("width")))
     )
-    return lines.withColumn("malformed", is_malformed(F.col("fields"), F.col("header")))
 
 
 def scan_csv(files: DataFrame, dataset: Dataset) -> DataFrame:
@@ -95,11 +76,7 @@ def scan_csv(files: DataFrame, dataset: Dataset) -> DataFrame:
 
 def scan_json(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The lines of files with one JSON object per line, as text under the dataset's columns."""
-    lines = (
-        files.withColumn("lines", split_lines(F.col("file_text")))
-        .transform(_numbered_lines)
-        .where(trim_ascii(F.col("line")) != "")
-    )
+    lines = _numbered_lines(files).where(F.col("line").rlike(r"\S"))
     values = [empty_to_null(F.col("record")[name]).alias(name) for name in dataset.columns]
     parsed = _with_json_record(lines, dataset).withColumn("malformed", F.isnull("record"))
     return _scanned(parsed, values)
@@ -123,9 +100,35 @@ def _with_json_record(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return lines.withColumn("parsed", parsed).withColumn("record", F.when(whole, F.get(items, 0)))
 
 
+def _split_lines(text: Column) -> Column:
+    """The lines of a file, ended by LF or CRLF, without a leading byte-order mark."""
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _split_fields(line: Column) -> Column:
+    """The unquoted fields of a CSV line; none at all if its quoting is broken."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), F.transform(quoted, unquote))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    lines = files.select("*", F.posexplode("lines").alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1).drop("lines", "file_text")
+    def lines_of(some: DataFrame) -> DataFrame:
+        numbered = F.posexplode(_split_lines(F.col("file_text"))).alias("line_no", "line")
+        return some.select("*", numbered).drop("file_text")
+
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    small, large = lines_of(files.where(~is_large)), lines_of(files.where(is_large))
+    return small.union(spread(large, "line_no")).withColumn("line_no", F.col("line_no") + 1)
 
 
 def _scanned(lines: DataFrame, values: list[Column]) -> DataFrame:
