@@ -16,7 +16,6 @@ from tillhouse.runtime import checkpoint, materialise, spread
 _PRIOR_PRODUCTS = 1.0
 # The feature that every product has. Its counts are the category sizes.
 _ANY_PRODUCT = "any product"
-_AFFIX_LENGTH = 4
 
 
 def predict_product_category(products: DataFrame) -> DataFrame:
@@ -66,21 +65,16 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """A product's words, their starts and ends (which survive typos), and its attributes."""
+    """A product's distinct words, its price band, and its other attributes."""
     name = normalise_name(F.coalesce("product_name", F.lit("")))
     words = F.array_remove(F.split(name, " "), "")
-
-    def spellings(word: Column) -> Column:
-        size = F.lit(_AFFIX_LENGTH)
-        return F.array(word, _tag("starts", F.left(word, size)), _tag("ends", F.right(word, size)))
-
     attributes = F.array(
         F.lit(_ANY_PRODUCT),
         _tag("price", F.floor(F.log2("price_eur") * 2)),
         _tag("own brand", F.col("is_private_label")),
         _tag("weight", F.col("weight_gram")),
     )
-    return F.array_compact(F.array_union(F.flatten(F.transform(words, spellings)), attributes))
+    return F.array_compact(F.array_union(words, attributes))
 
 
 def _tag(kind: str, value: Column) -> Column:

@@ -1,15 +1,13 @@
-"""Joins from facts to master data."""
+"""Ways to combine tables that hold up when one key is hot."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import materialise
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join unaggregated facts, in which one key may be hot, to a table with one row per key.
@@ -41,21 +39,22 @@ def lookup_as_of(
     every change, and a window over the facts would put a hot key in a single task.
     """
     timeline = F.sort_array(F.collect_list(F.struct(day, value)))
-    timelines = materialise(
-        changes.groupBy(key).agg(timeline[day].alias("_days"), timeline[value].alias("_values"))
+    timelines = changes.groupBy(key).agg(
+        timeline[day].alias("_days"), timeline[value].alias("_values")
     )
-    longest = timelines.agg(F.max(F.size("_days"))).first()[0] or 0
-    found = lookup(facts, timelines, key).withColumn("_index", F.lit(-1))
-    for bit in reversed(range(longest.bit_length())):
-        probe = F.col("_index") + (1 << bit)
-        has_begun = F.get("_days", probe) <= F.col(day)
-        found = found.withColumn("_index", F.when(has_begun, probe).otherwise(F.col("_index")))
-    return found.select(*facts.columns, F.get("_values", F.col("_index")).alias(value))
+
+    def advance(index: Column, power: Column) -> Column:
+        probe = index + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get("_days", probe) <= F.col(day), probe).otherwise(index)
+
+    powers = F.sequence(F.ceil(F.log2(F.size("_days"))).cast("int"), F.lit(0))
+    in_force = F.get("_values", F.aggregate(powers, F.lit(-1), advance))
+    return lookup(facts, timelines, key).select(*facts.columns, in_force.alias(value))
 
 
 def narrow_to_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """At least the rows whose key occurs in ``others``. Only hashes of those keys are moved."""
-    hashes = others.select(F.xxhash64(key).alias("_key_hash"))
+    hashes = others.select(F.xxhash64(key).alias("_key_hash")).distinct()
     return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 

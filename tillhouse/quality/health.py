@@ -63,7 +63,7 @@ def health_summary(checks: DataFrame) -> DataFrame:
 def _inspect(table: Table) -> _Finding:
     try:
         if not table.exists():
-            return _Finding("ERROR", detail="the table's folder does not exist")
+            return _Finding("ERROR", detail="the table's folder is missing or holds no files")
         rows = table.read()
         is_stamped_sales = table.name == SALES.name and "ingested_at" in rows.columns
         latest = F.max("ingested_at") if is_stamped_sales else F.lit(None)

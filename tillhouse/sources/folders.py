@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tillhouse.datasets import TEXT, Dataset
 from tillhouse.functions.dates import epoch
 from tillhouse.sources.storage import Storage
+from tillhouse.sources.tables import Table
 
 # RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
 _CSV_DIALECT = {
@@ -25,8 +26,13 @@ _CSV_DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows as UTF-8 CSV files with headers, in place of an earlier export."""
-    rows.write.options(**_CSV_DIALECT, lineSep="\n").csv(folder, mode="overwrite")
+    """Write rows as UTF-8 CSV files with headers, in place of an earlier export.
+
+    As with any stored table, the earlier export stays until the new one is complete, and the
+    columns that its readers rely on cannot change.
+    """
+    export = Table(rows.sparkSession, folder, file_format="csv", lineSep="\n", **_CSV_DIALECT)
+    export.overwrite(rows)
 
 
 def read_csv(

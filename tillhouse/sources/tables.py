@@ -1,4 +1,4 @@
-"""Stored tables: plain folders of columnar files that any Spark job can read.
+"""Stored tables: plain folders of files that any Spark job can read.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job destroys the table.
 Here new rows are written to ``_staging`` beside the table and only moved into place once they
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ class Table:
         spark: The session to read and write with.
         path: The table's folder.
         partition_by: Integer or date columns to split the folder by.
-        file_format: A columnar Spark file format.
+        file_format: One of Spark's file formats.
+        options: Reader and writer options for that format.
     """
 
     def __init__(
@@ -61,10 +62,12 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        **options: str | bool,
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self._options = options
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
         parent, self.name = posixpath.split(self.path)
@@ -74,8 +77,8 @@ class Table:
         self._ready_partitions = f"{self._staging}/ready-partitions"
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return self._storage.exists(self._newest_folder())
+        """Whether the table has been written; an empty folder is not yet a table."""
+        return bool(self.properties() or self._storage.names(self.path))
 
     def properties(self) -> dict:
         """What the last write recorded: its ``schema``, a unique ``version`` and any notes.
@@ -96,7 +99,7 @@ class Table:
         """The stored columns."""
         if recorded := self.properties().get("schema"):
             return T.StructType.fromJson(recorded)
-        return self.spark.read.format(self.file_format).load(self.path).schema
+        return self._reader().load(self.path).schema
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or only those of the given :meth:`partitions_of`.
@@ -104,7 +107,7 @@ class Table:
         A write that was stopped while it moved folders is read as if it had finished.
         """
         schema, newest = self.schema(), self._newest_folder()
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self._reader().schema(schema)
         rows = reader.load(newest)
         if newest == self._ready_partitions:
             replaced = self.belongs_in(self._partitions_in(newest))
@@ -136,7 +139,7 @@ class Table:
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Sequence[str], **notes: str | int | None
     ) -> None:
-        """Replace the given partitions by the rows; those left without rows disappear."""
+        """Replace partitions by rows that all belong in them; those left empty disappear."""
         if not self.exists():
             self.overwrite(rows, **notes)
             return
@@ -176,12 +179,15 @@ class Table:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         staged = f"{self._staging}/{version}"
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staged)
+        rows.write.partitionBy(*self.partition_by).save(staged, self.file_format, **self._options)
         self._storage.write_text(f"{staged}/{_PROPERTIES}", json.dumps(properties))
         # A stopped earlier write is finished only now, because the rows may have read from it.
         self.finish_write()
         return staged
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**self._options)
+
     def _retire(self, path: str, target: str) -> None:
         if self._storage.exists(path):
             self._storage.move(path, target)
@@ -216,7 +222,7 @@ class BatchLog:
         self.spark = spark
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
-        self._reader = spark.read
+        self._schema: T.StructType | None = None
 
     def batch_ids(self) -> list[int]:
         """The batches that have been appended, in order."""
@@ -228,12 +234,12 @@ class BatchLog:
             staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
             rows.write.parquet(staged)
             self._storage.move(staged, self._folder(batch_id))
-        self._reader = self.spark.read.schema(rows.schema)
-        return self._reader.parquet(self._folder(batch_id))
+        self._schema = rows.schema
+        return self.spark.read.load(self._folder(batch_id), "parquet", self._schema)
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
-        return self._reader.parquet(self.path)
+        return self.spark.read.load(self.path, "parquet", self._schema)
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """Like :meth:`read`, for earlier batches only; None if there are no earlier batches."""
