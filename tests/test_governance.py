@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC
-from pathlib import Path
 
 import pytest
 
@@ -107,16 +106,14 @@ def test_every_violation_is_stored(spark, tmp_path):
 
 
 def test_health_goes_on_after_broken_tables(spark, built, tmp_path):
-    missing, corrupt, hollow, empty = (
-        Table(spark, str(tmp_path / name)) for name in ("missing", "corrupt", "hollow", "empty")
-    )
-    corrupt.overwrite(spark.range(5))
+    Table(spark, str(tmp_path / "corrupt")).overwrite(spark.range(5))
     # The damage is made up for the test.
-    next(Path(tmp_path, "corrupt").glob("*.parquet")).write_text("scribbles")
+    next((tmp_path / "corrupt").glob("*.parquet")).write_text("scribbles")
     (tmp_path / "hollow").mkdir()
-    empty.overwrite(spark.range(0))
+    Table(spark, str(tmp_path / "empty")).overwrite(spark.range(0))
 
-    faulty = [("bronze", missing), ("silver", corrupt), ("silver", hollow), ("gold", empty)]
+    layers = {"missing": "bronze", "corrupt": "silver", "hollow": "silver", "empty": "gold"}
+    faulty = [(layer, name, Table(spark, str(tmp_path / name))) for name, layer in layers.items()]
     checks = table_health(spark, [*faulty, *built.tables()])
     found = checks.collect()
     assert [row.status for row in found] == ["ERROR"] * 3 + ["EMPTY"] + ["OK"] * 10

@@ -17,7 +17,7 @@ from tillhouse.analytics.assortment import duplicate_product_groups
 from tillhouse.datasets import PRODUCTS
 from tillhouse.operators import quantiles, ranking
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_as_of
+from tillhouse.operators.joins import key_filter, lookup_as_of
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.series import fill_gaps
 from tillhouse.operators.similarity import cosine_similarities
@@ -104,6 +104,15 @@ def test_as_of_lookup_takes_the_latest_change_even_if_null(spark, dice):
     assert Counter(tuples(joined)) == Counter((*fact, in_force(*fact)) for fact in facts)
 
 
+@pytest.mark.parametrize(("copies", "join"), [(3, "BroadcastHashJoin"), (300_000, "SortMergeJoin")])
+def test_batch_keys_are_broadcast_only_while_they_are_few(spark, capsys, copies, join):
+    batch = spark.range(copies).select((F.col("id") % 3 * 2).alias("id"))
+    kept = spark.range(10).transform(key_filter(batch, "id"))
+    kept.explain()
+    assert join in capsys.readouterr().out
+    assert tuples(kept) == [(0,), (2,), (4,)]
+
+
 def test_components_follow_long_chains_and_wide_stars(spark, dice):
     chain = dice.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(800, 900)), (7, 7), (500, 500)]

@@ -9,7 +9,7 @@ from tillhouse.functions.money import ratio, total_where
 from tillhouse.functions.text import empty_to_null, normalise_name
 from tillhouse.marts.revenue import best_first, totals_by
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, never_broadcast
 from tillhouse.operators.near_text import one_edit_links
 from tillhouse.operators.ranking import running_sum, with_preceding
 from tillhouse.runtime import checkpoint, materialise
@@ -109,7 +109,8 @@ def assortment_gaps(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
         .transform(lookup, format_sizes, "format", "inner")
         .where(F.col("selling_stores") * 2 >= F.col("format_stores"))
     )
-    gaps = popular.join(trading, "format").join(sold, ["store_id", "product_id"], "left_anti")
+    offers = popular.join(trading, "format")
+    gaps = offers.join(never_broadcast(sold), ["store_id", "product_id"], "left_anti")
     return gaps.select(
         "store_id",
         "product_id",

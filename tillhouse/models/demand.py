@@ -18,6 +18,8 @@ _WEEKS_PER_YEAR = 52
 _WEEKLY_DECAY = 0.5 ** (1 / 13)
 # Units added to both sides of a seasonal index, which pulls thin categories toward no season.
 _SEASON_PRIOR_UNITS = 40.0
+# A seasonal index is only trusted against a level of at least this many weeks.
+_LEAST_SEASON_WEEKS = 8
 # Below this spread of log prices, a category's prices count as constant.
 _LEAST_PRICE_VARIATION = 1e-9
 
@@ -106,31 +108,19 @@ def demand_forecast(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
         .agg(F.sum("quantity").alias("units"), F.max("order_date").alias("last_day"))
         .join(stores, "store_id", "left_semi")
     )
-    last_training_week = weekly.agg(last_complete_week(F.max("last_day")) - FORECAST_WEEKS).first()
-    origin = F.lit(last_training_week[0]).cast("int")
-    aged = weekly.withColumn("age", origin - F.col("week"))
-    horizons = range(1, FORECAST_WEEKS + 1)
+    last_week = weekly.agg(last_complete_week(F.max("last_day"))).first()[0]
+    last_training_week = F.lit(last_week).cast("int") - FORECAST_WEEKS
+    aged = weekly.withColumn("age", last_training_week - F.col("week"))
 
-    levels = _levels(aged, ["store_id", "category"], since=["store_id"]).select(
-        "store_id", "category", "level", "last_units", F.posexplode("next_units")
+    test_weeks = _levels(aged, ["store_id", "category"], since=["store_id"]).select(
+        "*", F.posexplode("next_units").alias("ahead", "actual_units")
     )
-    last_year = _levels(
-        aged.withColumn("age", F.col("age") - _WEEKS_PER_YEAR), ["category"], since=["category"]
-    )
-    indices = [
-        (F.col("next_units")[horizon - 1] + _SEASON_PRIOR_UNITS)
-        / (F.col("level") + _SEASON_PRIOR_UNITS)
-        for horizon in horizons
-    ]
-    seasons = last_year.where(F.col("history") >= 2 * FORECAST_WEEKS).select(
-        "category", F.array(*indices).alias("season")
-    )
-    season = F.coalesce(F.get("season", F.col("pos")), F.lit(1.0))
-    return levels.join(seasons, "category", "left").select(
+    season = F.coalesce(F.get("season", F.col("ahead")), F.lit(1.0))
+    return test_weeks.join(_seasons(aged), "category", "left").select(
         "store_id",
         "category",
-        monday_of(origin + F.col("pos") + 1).alias("week_start"),
-        F.col("col").alias("actual_units"),
+        monday_of(last_training_week + 1 + F.col("ahead")).alias("week_start"),
+        "actual_units",
         F.col("last_units").alias("naive_units"),
         (F.col("level") * season).alias("forecast_units"),
     )
@@ -146,6 +136,19 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _seasons(weekly: DataFrame) -> DataFrame:
+    """How each category's forecast weeks compared with its level a year before, where known."""
+    a_year_before = weekly.withColumn("age", F.col("age") - _WEEKS_PER_YEAR)
+    levels = _levels(a_year_before, ["category"], since=["category"])
+
+    def index(units: Column) -> Column:
+        return (units + _SEASON_PRIOR_UNITS) / (F.col("level") + _SEASON_PRIOR_UNITS)
+
+    return levels.where(F.col("history") >= _LEAST_SEASON_WEEKS).select(
+        "category", F.transform("next_units", index).alias("season")
+    )
+
+
 def _levels(weekly: DataFrame, keys: list[str], since: list[str]) -> DataFrame:
     """Each series' weighted mean up to ``age`` 0, its units then, and those of the weeks after.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.assortment import store_ranges
 from tillhouse.marts.revenue import best_first
+from tillhouse.operators.joins import never_broadcast
 from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.runtime import materialise
 
@@ -88,12 +89,12 @@ def _first_unstocked(stocked: DataFrame, shares: DataFrame, count: int) -> DataF
     A run of free places starts at a category's top or just after a stocked place. The first
     ``count`` free places lie in the first ``count`` runs, and within ``count`` of a run's start.
     """
-    keys = ["store_id", "place"]
+    keys, taken = ["store_id", "place"], never_broadcast(stocked)
     starts = (
         stocked.withColumn("place", F.col("place") + 1)
         .union(shares.select("store_id", "category", "first_place"))
-        .join(stocked, keys, "left_anti")
+        .join(taken, keys, "left_anti")
     )
     runs = top_per_group(starts, ["store_id", "category"], [F.asc("place")], count)
     places = F.explode(F.sequence("place", F.col("place") + count - 1)).alias("place")
-    return runs.select("store_id", places).distinct().join(stocked, keys, "left_anti")
+    return runs.select("store_id", places).distinct().join(taken, keys, "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.cleaning import preference, with_calendar
+from tillhouse.operators.joins import never_broadcast
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -30,8 +31,8 @@ def find_changes(current: DataFrame | None, incoming: DataFrame, dataset: Datase
     new = incoming.select(dataset.key, F.struct(*values).alias("new"))
     old = current.select(dataset.key, F.struct(*values).alias("old"))
     is_new_key = F.isnull("old")
-    # Cleaning leaves the incoming rows partitioned and sorted by key, ready for a merge join.
-    winners = new.join(old.hint("merge"), dataset.key, "left").where(
+    # Cleaning leaves the incoming rows partitioned and sorted by key, so only the old ones move.
+    winners = new.join(never_broadcast(old), dataset.key, "left").where(
         is_new_key | (preference(attributes, "new.") < preference(attributes, "old."))
     )
     actions = F.when(is_new_key, F.lit([INSERTED])).otherwise(F.lit([UPDATED, WITHDRAWN]))

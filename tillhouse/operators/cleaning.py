@@ -16,8 +16,9 @@ from tillhouse.operators.ranking import top_per_group
 
 
 def cast_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Give the business columns their types. Other columns, and all rows, stay."""
-    return raw.withColumns(_parsers(dataset))
+    """Give the business columns that are present their types. All rows and columns stay."""
+    parsers = _parsers(dataset)
+    return raw.withColumns({name: parsers[name] for name in raw.columns if name in parsers})
 
 
 @cache

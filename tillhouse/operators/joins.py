@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_KEYS = 250_000
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join unaggregated facts, in which one key may be hot, to a table with one row per key.
@@ -52,10 +54,24 @@ def lookup_as_of(
     return lookup(facts, timelines, key).select(*facts.columns, in_force.alias(value))
 
 
-def narrow_to_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """At least the rows whose key occurs in ``others``. Only hashes of those keys are moved."""
-    hashes = others.select(F.xxhash64(key).alias("_key_hash")).distinct()
-    return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle, because they grow with the facts.
+
+    Spark judges size by compressed files, and can take millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least those rows of a table whose key occurs in a batch.
+
+    Only hashes of the batch's keys are moved. They are broadcast if a count shows that they are
+    few, which spares the table a shuffle, and shuffled otherwise.
+    """
+    hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
+    is_small = batch.count() <= _MOST_BROADCAST_KEYS
+    hashes = F.broadcast(hashes) if is_small else never_broadcast(hashes.distinct())
+    return lambda rows: rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -33,7 +33,7 @@ def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str])
     shared = blocks.groupBy("context").count().where(F.col("count") > 1).select("context")
     block, cut, skipped = F.col("block"), F.col("cut"), F.col("skipped")
     patterns = (
-        lookup(blocks, shared, "context", "inner")
+        lookup(blocks, shared, "context", "left_semi")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(block) - skipped)))
         .withColumn("rest", F.concat(F.left(block, cut), F.substr(block, cut + skipped + 1)))
     )

@@ -48,12 +48,12 @@ class Lakehouse:
         """One of the marts, or another table of the gold layer."""
         return self._table(f"{self.gold_dir}/{name}")
 
-    def tables(self) -> list[tuple[str, Table]]:
-        """The ten tables that a full refresh publishes, each with the name of its layer."""
+    def tables(self) -> list[tuple[str, str, Table]]:
+        """The ten tables that a full refresh publishes, as ``(layer, name, table)``."""
         return [
-            *(("bronze", self.bronze(dataset)) for dataset in DATASETS),
-            *(("silver", self.silver(dataset)) for dataset in DATASETS),
-            *(("gold", self.gold(mart)) for mart in MARTS),
+            *(("bronze", dataset.name, self.bronze(dataset)) for dataset in DATASETS),
+            *(("silver", dataset.name, self.silver(dataset)) for dataset in DATASETS),
+            *(("gold", mart, self.gold(mart)) for mart in MARTS),
         ]
 
     def _table(self, path: str, *partition_by: str) -> Table:

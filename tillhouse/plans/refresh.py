@@ -67,8 +67,9 @@ def refresh(
 
 def check_revenue(lake: Lakehouse) -> None:
     """Raise :class:`RevenueMismatch` unless all marts add up to silver's revenue to the cent."""
-    tables = [("silver", lake.silver(SALES)), *(("gold", lake.gold(mart)) for mart in MARTS)]
-    summaries = stack(_summarise(layer, table) for layer, table in tables).collect()
+    sales = _summarise("silver", SALES.name, lake.silver(SALES))
+    marts = [_summarise("gold", mart, lake.gold(mart)) for mart in MARTS]
+    summaries = stack([sales, *marts]).collect()
     for summary in summaries:
         log.info("%s %s: %s rows, revenue %s", *summary)
     totals = {row.table_name: row.total_revenue for row in summaries}
@@ -78,16 +79,16 @@ def check_revenue(lake: Lakehouse) -> None:
 
 def layer_summary(lake: Lakehouse) -> DataFrame:
     """The row count of all ten tables, and the revenue of the silver sales and the marts."""
-    return stack(_summarise(layer, table) for layer, table in lake.tables())
+    return stack(_summarise(*entry) for entry in lake.tables())
 
 
-def _summarise(layer: str, table: Table) -> DataFrame:
+def _summarise(layer: str, name: str, table: Table) -> DataFrame:
     rows = table.read()
     amount = {"silver": "revenue_eur", "gold": "total_revenue"}.get(layer)
     revenue = F.sum(amount) if amount in rows.columns else F.lit(None)
     return rows.agg(
         F.lit(layer).alias("layer"),
-        F.lit(table.name).alias("table_name"),
+        F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         revenue.cast(TOTAL).alias("total_revenue"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.operators.changes import WITHDRAWN, entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, stamp_load_time
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import key_filter
 from tillhouse.runtime import materialise
 from tillhouse.sources.tables import Table
 
@@ -33,7 +33,8 @@ def upsert(
     current = table.read()
     if table.partition_by:
         # A correction may concern any month. The key column alone tells which ones to compare.
-        current = table.read(table.partitions_of(narrow_to_keys(current, raw, dataset.key)))
+        contested = current.transform(key_filter(raw, dataset.key))
+        current = table.read(table.partitions_of(contested))
     changes = materialise(find_changes(current, incoming, dataset))
     entering = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
     replace_rows(table, changes.where(F.col("action") == WITHDRAWN), entering, [dataset.key])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import DATASETS, TEXT
 from tillhouse.functions.parsing import NUMBER, WHOLE_NUMBER, is_unreadable, parse_date
 from tillhouse.functions.text import lower_ascii, matches
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, never_broadcast
 from tillhouse.runtime import checkpoint
 from tillhouse.sources.deliveries import data_lines, with_header
 
@@ -76,7 +76,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         *(F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()),
         F.lit("string"),
     )
-    return columns.join(fits, ["file_id", "index"], "left").select(
+    return columns.join(never_broadcast(fits), ["file_id", "index"], "left").select(
         "file_id",
         (F.col("index") + 1).alias("column_position"),
         "column_name",

@@ -29,16 +29,16 @@ class _Finding(NamedTuple):
     detail: str = ""
 
 
-def table_health(spark: SparkSession, tables: Iterable[tuple[str, Table]]) -> DataFrame:
-    """Inspect each ``(layer, table)`` and report it as OK, EMPTY or ERROR.
+def table_health(spark: SparkSession, tables: Iterable[tuple[str, str, Table]]) -> DataFrame:
+    """Inspect each ``(layer, name, table)`` and report it as OK, EMPTY or ERROR.
 
     Every table gets a job of its own, so a broken one doesn't hide the state of the others.
     Nothing is written.
     """
 
-    def check(entry: tuple[str, Table]) -> tuple:
-        layer, table = entry
-        return (layer, table.name, *_inspect(table))
+    def check(entry: tuple[str, str, Table]) -> tuple:
+        layer, name, table = entry
+        return (layer, name, *_inspect(name, table))
 
     return local_rows(spark, concurrently(spark, check, tables), _CHECK_SCHEMA)
 
@@ -46,26 +46,22 @@ def table_health(spark: SparkSession, tables: Iterable[tuple[str, Table]]) -> Da
 def health_summary(checks: DataFrame) -> DataFrame:
     """The checks summed up per layer and for ``all``. An empty table is no failure."""
     status = F.col("status")
-    counts = checks.rollup(F.col("layer").alias("checked_layer")).agg(
+    counts = checks.rollup("layer").agg(
         F.count("*").alias("checks"),
         F.count_if(status == "OK").alias("ok_tables"),
         F.count_if(status == "EMPTY").alias("empty_tables"),
         F.count_if(status == "ERROR").alias("error_tables"),
         F.sum("row_count").alias("total_rows"),
     )
-    return (
-        counts.withColumnRenamed("checked_layer", "layer")
-        .fillna({"layer": "all"})
-        .withColumn("healthy", F.col("error_tables") == 0)
-    )
+    return counts.fillna({"layer": "all"}).withColumn("healthy", F.col("error_tables") == 0)
 
 
-def _inspect(table: Table) -> _Finding:
+def _inspect(name: str, table: Table) -> _Finding:
     try:
         if not table.exists():
             return _Finding("ERROR", detail="the table's folder is missing or holds no files")
         rows = table.read()
-        is_stamped_sales = table.name == SALES.name and "ingested_at" in rows.columns
+        is_stamped_sales = name == SALES.name and "ingested_at" in rows.columns
         latest = F.max("ingested_at") if is_stamped_sales else F.lit(None)
         row_count, latest_load = rows.agg(F.count("*"), latest).first()
     except (PySparkException, Py4JJavaError, ValueError) as error:

@@ -54,7 +54,7 @@ def conflicting_duplicates(raw_sales: DataFrame) -> DataFrame:
     attributes = list(SALES.attributes)
     counts = raw_sales.groupBy("transaction_id").count()
     repeated = counts.where(F.col("count") > 1).select("transaction_id")
-    copies = lookup(valid_rows(raw_sales, SALES), repeated, "transaction_id", "inner")
+    copies = lookup(valid_rows(raw_sales, SALES), repeated, "transaction_id", "left_semi")
     versions = copies.groupBy("transaction_id", *attributes).agg(
         F.count("*").alias("copies"), F.max("received_at").alias("received_at")
     )

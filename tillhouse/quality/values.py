@@ -129,7 +129,8 @@ def unusual_quantities(sales: DataFrame, least_sales: int = 10, deviations: int
         accumulate(centred, keys, "distance")
         .withColumn("median_deviation", group_median(keys, "distance"))
         .where(F.col("distance") > deviations * F.greatest("median_deviation", F.lit(1.0)))
+        .select("product_id", "quantity", "median_quantity", "median_deviation")
     )
-    return counted.join(unusual, ["product_id", "quantity"]).select(
+    return counted.join(materialise(unusual), ["product_id", "quantity"]).select(
         *counted.columns, "median_quantity", "median_deviation"
     )

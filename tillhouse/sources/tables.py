@@ -70,9 +70,9 @@ class Table:
         self._options = options
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
-        parent, self.name = posixpath.split(self.path)
-        self._staging = f"{parent}/_staging/{self.name}"
-        self._history = f"{parent}/_history/{self.name}"
+        parent, name = posixpath.split(self.path)
+        self._staging = f"{parent}/_staging/{name}"
+        self._history = f"{parent}/_history/{name}"
         self._ready_table = f"{self._staging}/ready-table"
         self._ready_partitions = f"{self._staging}/ready-partitions"
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.datasets import SALES
 from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.cleaning import cast_columns, has_key, meets_rule
+from tillhouse.operators.joins import never_broadcast
 from tillhouse.sources.tables import BatchLog, Table
 
 PERIOD_HOURS = 24
@@ -158,7 +159,7 @@ def _reversed_bookings(bookings: DataFrame, reversals: DataFrame) -> DataFrame:
     )
     delay = F.col("reversed_at") - F.col("booked_at")
     return (
-        booked.join(undone, ["transaction_id", "amount", "term"])
+        booked.join(never_broadcast(undone), ["transaction_id", "amount", "term"])
         .where(delay.between(F.lit(timedelta(0)), F.lit(REVERSAL_TERM)))
         .select("transaction_id", "booked_at", "reversed_at", "amount")
     )

@@ -47,23 +47,30 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into reject rates and alerts per sliding day."""
     periods = _new_table(spark, "quality")
-    replay(DataFolder(spark, data_dir).raw(SALES), monitors.monitor_quality, periods)
+    sales = _raw_sales(spark, data_dir, "transaction_id", "order_date", "revenue_eur")
+    replay(sales, monitors.monitor_quality, periods)
     return periods.read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into each store's spells of regular deliveries."""
     sessions = _new_table(spark, "feed_sessions")
-    replay(DataFolder(spark, data_dir).raw(SALES), monitors.track_feed_sessions, sessions)
+    replay(_raw_sales(spark, data_dir, "store_id"), monitors.track_feed_sessions, sessions)
     return sessions.read()
 
 
 def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into pairs of a booking and the row that reverses it."""
     pairs = BatchLog(spark, f"{new_workspace(spark, 'stream')}/reversals")
-    replay(DataFolder(spark, data_dir).raw(SALES), monitors.match_reversals, pairs)
+    sales = _raw_sales(spark, data_dir, "transaction_id", "revenue_eur")
+    replay(sales, monitors.match_reversals, pairs)
     return as_report(pairs.read().drop("batch_id"))
 
 
+def _raw_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """All raw sales rows, with only the columns that a job reads, so that a replay copies less."""
+    return DataFolder(spark, data_dir).raw(SALES).select(*columns, "received_at")
+
+
 def _new_table(spark: SparkSession, name: str) -> Table:
     return Table(spark, f"{new_workspace(spark, 'stream')}/{name}")

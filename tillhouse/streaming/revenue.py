@@ -19,7 +19,7 @@ from tillhouse.functions.money import TOTAL
 from tillhouse.marts.revenue import average_ticket, best_first
 from tillhouse.operators.changes import entering_rows, find_changes, sign, signed
 from tillhouse.operators.cleaning import clean, keep_latest
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import key_filter
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.tables import BatchLog, Table
 
@@ -90,10 +90,10 @@ def _post(ledger: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's changes to the ledger, once, and return them."""
     current = None
     if (earlier := ledger.read_before(batch_id)) is not None:
+        contested = entering_rows(earlier).transform(key_filter(batch, SALES.key))
         # The key column alone tells which earlier batches have to be read in full.
-        concerned = narrow_to_keys(earlier, batch, SALES.key).select("batch_id").distinct()
-        earlier = earlier.where(F.col("batch_id").isin([row[0] for row in concerned.collect()]))
-        current = keep_latest(narrow_to_keys(entering_rows(earlier), batch, SALES.key), SALES)
+        concerned = [row.batch_id for row in contested.select("batch_id").distinct().collect()]
+        current = keep_latest(contested.where(F.col("batch_id").isin(concerned)), SALES)
     incoming = clean(batch, SALES, through="revenue_eur")
     return ledger.append(batch_id, find_changes(current, incoming, SALES))
 
