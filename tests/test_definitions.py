@@ -45,9 +45,10 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(results, data_dir, name):
+def test_query_matches_its_definition(results, data_dir, awkward_dir, name):
     actual = results[name].result().drop_columns(FREE_WORDING.get(name, []))
     assert_same_rows(actual, run_sql(data_dir, definition(name)))
+    assert actual.num_rows > 0 or data_dir != awkward_dir, "the comparison proves nothing"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

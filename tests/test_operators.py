@@ -22,6 +22,7 @@ from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.series import fill_gaps
 from tillhouse.operators.similarity import cosine_similarities
 from tillhouse.runtime import local_rows
+from tillhouse.sources.raw import DataFolder
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -45,6 +46,23 @@ def within_one_edit(one: str, other: str) -> bool:
     return long[same + 1 :] in (short[same:], short[same + 1 :])
 
 
+def assert_duplicate_groups(products) -> None:
+    listings = {}
+    for product in products.collect():
+        name = b" ".join((product.product_name or "").encode().lower().split()).decode()
+        if name and product.category and product.weight_gram is not None:
+            listings[product.product_id] = (product.category, product.weight_gram, name)
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(listings.items(), 2)
+        if a[:2] == b[:2] and within_one_edit(a[2], b[2])
+    ]
+    expected = sorted((key, min(group), len(group)) for key, group in components_of(links).items())
+    groups = duplicate_product_groups(products)
+    assert tuples(groups, "product_id", "group_id", "group_size") == expected
+    assert 0.05 * len(listings) < len(expected) < len(listings)
+
+
 def test_positions_and_running_totals_cross_partitions(spark, dice):
     rows = sorted((dice.choice([5, dice.randrange(100)]), key) for key in range(500))
     table = local_rows(spark, dice.sample(rows, len(rows)), "amount int, key int").repartition(5)
@@ -138,22 +156,11 @@ def test_duplicate_products_match_comparing_all_pairs(spark, dice):
         }
         for number, name in enumerate(dice.sample([*names, None, " ", "\t"], len(names) + 3))
     ]
+    assert_duplicate_groups(silver(spark, PRODUCTS, products))
 
-    listings = {}
-    for product in products:
-        name = " ".join((product["product_name"] or "").encode().lower().decode().split())
-        if all(listing := (product["category"], product["weight_gram"], name)):
-            listings[product["product_id"]] = listing
-    links = [
-        (one, other)
-        for (one, a), (other, b) in combinations(listings.items(), 2)
-        if a[:2] == b[:2] and within_one_edit(a[2], b[2])
-    ]
-    expected = sorted((key, min(group), len(group)) for key, group in components_of(links).items())
 
-    groups = duplicate_product_groups(silver(spark, PRODUCTS, products))
-    assert tuples(groups, "product_id", "group_id", "group_size") == expected
-    assert 50 < len(expected) < len(listings)
+def test_duplicate_products_in_the_supplied_catalogue(spark, medium_dir):
+    assert_duplicate_groups(DataFolder(spark, medium_dir).products())
 
 
 @pytest.mark.parametrize("tile_size", [3, 100])
