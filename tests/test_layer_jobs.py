@@ -189,3 +189,10 @@ def test_a_rebuild_after_a_stopped_batch_does_not_count_it_twice(spark, lake, re
     apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
     assert applied_batches(lake) == [1, 2]
     assert sales_and_marts(lake) == rebuilt
+
+
+def test_batches_can_be_applied_again_after_silver_is_rebuilt(spark, lake, rebuilt):
+    for _ in range(2):
+        assert applied_batches(fill_silver(lake)) == []
+        apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS), LOADED_AT)
+    assert sales_and_marts(lake) == rebuilt

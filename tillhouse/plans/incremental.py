@@ -57,4 +57,5 @@ def month_changes(sales_after: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _applied_folder(lake: Lakehouse) -> str:
-    return f"{lake.gold_dir}/_applied_batches"
+    """A full rebuild of silver drops what batches had added, so it starts a new record."""
+    return f"{lake.gold_dir}/_applied_batches/{lake.silver(SALES).properties().get('origin')}"

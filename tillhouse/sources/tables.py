@@ -83,7 +83,8 @@ class Table:
     def properties(self) -> dict:
         """What the last write recorded: its ``schema``, a unique ``version`` and any notes.
 
-        Empty for a table that is absent or that another tool wrote.
+        ``origin`` is the version that last replaced the table as a whole. There are no
+        properties for a table that is absent or that another tool wrote.
         """
         for folder in (self._ready_table, self._ready_partitions, self.path):
             if self._storage.exists(f"{folder}/{_PROPERTIES}"):
@@ -143,7 +144,7 @@ class Table:
         if not self.exists():
             self.overwrite(rows, **notes)
             return
-        staged = self._stage(rows, notes)
+        staged = self._stage(rows, {**notes, "origin": self.properties().get("origin")})
         for partition in partitions:
             self._storage.make_folder(f"{staged}/{partition}")
         self._storage.move(staged, self._ready_partitions)
@@ -174,7 +175,7 @@ class Table:
                 raise SchemaMismatch("; ".join(differences))
             rows = _in_order_of(stored, rows)
         version = uuid.uuid4().hex
-        properties = {**notes, "schema": rows.schema.jsonValue(), "version": version}
+        properties = dict(schema=rows.schema.jsonValue(), version=version, origin=version) | notes
         if self.partition_by:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
