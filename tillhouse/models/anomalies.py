@@ -77,7 +77,8 @@ def _aspects() -> list[_Aspect]:
         for name in ("unit_price_eur", "quantity", "discount_pct", "revenue_eur")
     )
     due = price * quantity * (1 - discount)
-    as_due = F.abs(revenue - due) < _ROUNDING_EUR
+    # A missing price, quantity or discount already counts under its own aspect.
+    as_due = due.isNull() | (F.abs(revenue - due) < _ROUNDING_EUR)
     booked = F.when(as_due, 0).otherwise(_log_band(ratio(revenue, due), 8))
     method = lower_ascii(trim_ascii(F.col("payment_method")))
     return [

@@ -24,7 +24,8 @@ from tillhouse.runtime import materialise
 _MOST_NEWTON_MONTHS = 600
 _MOST_PASSES = 2000
 _SETTLED_STEP = 1e-6
-_SETTLED_TOTALS = 1e-13
+# A relative difference this small is rounding noise.
+_NOISE = 1e-13
 
 
 def product_month_baseline(sales: DataFrame, newton_months: int = _MOST_NEWTON_MONTHS) -> DataFrame:
@@ -72,7 +73,7 @@ def _fit_month_factors(products: DataFrame, newton_months: int) -> tuple[int, li
     factors = targets / targets.max()
     for _ in range(_MOST_PASSES):
         fitted, overlap = _spread_revenue(products, periods, factors, use_newton)
-        if np.abs(fitted / targets - 1).max() < _SETTLED_TOTALS:
+        if np.abs(fitted / targets - 1).max() < _NOISE:
             break
         step = _newton_step(targets, fitted, overlap) if use_newton else np.log(targets / fitted)
         factors = factors * np.exp(step)
@@ -91,7 +92,7 @@ def _newton_step(targets: np.ndarray, fitted: np.ndarray, overlap: np.ndarray) -
     scale = 1 / np.sqrt(fitted)
     curvatures, directions = np.linalg.eigh(np.eye(len(fitted)) - overlap * np.outer(scale, scale))
     # Scaling all months of a connected group alike changes nothing; those directions are flat.
-    curved = curvatures > _SETTLED_TOTALS
+    curved = curvatures > _NOISE
     slopes = directions[:, curved].T @ ((targets - fitted) * scale)
     step = scale * (directions[:, curved] @ (slopes / curvatures[curved]))
     length = np.ptp(step)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,36 +27,15 @@ def store_segments(
     empty, and segments are numbered by their smallest store id.
     """
     profiles = checkpoint(_profiles(sales, stores, products))
-    # Equal profiles become one weighted point, so that k never exceeds the number of points.
-    points = profiles.groupBy("profile").agg(F.count("*").alias("stores"))
-    distinct = points.count()
-    if distinct == 0:
+    if profiles.isEmpty():
         nothing = [F.lit(0).alias("segment"), F.lit(0.0).alias("distance")]
         return profiles.select("store_id", "total_revenue", *nothing)
 
-    features = {"features": array_to_vector("profile")}
-    # The starting centres are sampled, so a fixed layout is needed for reruns to agree.
-    arranged = points.repartition(distinct // _PROFILES_PER_PARTITION + 2, "profile")
-    training = checkpoint(arranged.sortWithinPartitions("profile").withColumns(features))
-    wanted = min(segments, distinct)
-    for start in range(_MOST_STARTS):
-        model = KMeans(
-            k=max(wanted, 2),
-            initMode="random",
-            tol=1e-12,
-            maxIter=_MOST_ITERATIONS,
-            seed=seed + start,
-            weightCol="stores",
-        ).fit(training)
-        assigned = model.transform(profiles.withColumns(features))
-        founders = dict(assigned.groupBy("prediction").agg(F.min("store_id")).collect())
-        if len(founders) == wanted:
-            break
-    else:
-        raise RuntimeError(f"every one of {_MOST_STARTS} starts left a segment empty")
-
-    found = model.clusterCenters()
+    model = _fit(profiles, segments, seed)
+    assigned = model.transform(_with_features(profiles))
+    founders = dict(assigned.groupBy("prediction").agg(F.min("store_id")).collect())
     numbered = enumerate(sorted(founders, key=founders.get), start=1)
+    found = model.clusterCenters()
     centres = local_rows(
         sales.sparkSession,
         [(cluster, number, found[cluster].tolist()) for number, cluster in numbered],
@@ -69,6 +48,30 @@ def store_segments(
     )
 
 
+def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """A converged model in which no segment is empty."""
+    # Equal profiles become one weighted point, so that k never exceeds the number of points.
+    points = profiles.groupBy("profile").agg(F.count("*").alias("stores"))
+    distinct = points.count()
+    # The starting centres are sampled, so a fixed layout is needed for reruns to agree.
+    arranged = points.repartition(distinct // _PROFILES_PER_PARTITION + 2, "profile")
+    training = checkpoint(_with_features(arranged.sortWithinPartitions("profile")))
+
+    wanted = min(segments, distinct)
+    kmeans = KMeans(k=max(wanted, 2), tol=1e-12, maxIter=_MOST_ITERATIONS, weightCol="stores")
+    for start in range(_MOST_STARTS):
+        # The default start is the better one, but among very few points it may find too few.
+        kmeans.setInitMode("random" if start else "k-means||").setSeed(seed + start)
+        model = kmeans.fit(training)
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            return model
+    raise RuntimeError(f"every one of {_MOST_STARTS} starts left a segment empty")
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector("profile"))
+
+
 def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each known store's revenue, and every category's fraction of it as ``profile``."""
     categories = products.select("product_id", "category").dropna()

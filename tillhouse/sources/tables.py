@@ -118,7 +118,10 @@ class Table:
         return _in_order_of(schema, rows)
 
     def partitions_of(self, *rows: DataFrame) -> list[str]:
-        """The partitions, such as ``year=2024/month=1``, in which the rows belong."""
+        """The partitions, such as ``year=2024/month=1``, in which the rows belong.
+
+        Only their names are collected, one for each folder.
+        """
         values = stack(each.select(*self.partition_by) for each in rows).distinct()
         return sorted(row[0] for row in values.select(self._partition).collect())
 
