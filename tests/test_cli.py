@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-import pytest
-
+from tests.rows import raw, sale
 from tillhouse.cli import main
-
-pytestmark = pytest.mark.usefixtures("spark")
+from tillhouse.datasets import SALES
 
 
-def test_generate_refresh_merge_check_and_ask(tmp_path, capsys):
+def test_generate_refresh_update_check_and_ask(spark, tmp_path, capsys):
     landing, lakehouse = str(tmp_path / "landing"), str(tmp_path / "lakehouse")
     assert main(["health", lakehouse]) == 1
     assert main(["generate", landing]) == 0
-    assert main(["refresh", landing, lakehouse, "--loaded-at", "2025-01-01T00:00Z"]) == 0
+    assert main(["refresh", landing, lakehouse, "--split-files", "--loaded-at", "2025-01-01"]) == 0
 
     delivered = tmp_path / "inbox" / "sales"
     delivered.mkdir(parents=True)
     (delivered / "a.csv").write_text("revenue_eur,transaction_id,order_date\n2,TX9,2025-01-02\n")
     (delivered / "b.json").write_text('{"transaction_id": "TX000001", "revenue_eur": 1}')
     assert main(["merge", str(tmp_path / "inbox"), lakehouse]) == 0
+
+    for number in (8001, 8002):
+        raw(spark, SALES, [sale(number)]).write.parquet(str(tmp_path / "feed" / str(number)))
+        assert main(["stream", str(tmp_path / "feed"), lakehouse]) == 0
     assert main(["health", lakehouse]) == 0
 
     question = "SELECT count(*) || ' months, ' || sum(transactions) FROM analytics.revenue_by_month"
     assert main(["sql", lakehouse, question]) == 0
-    assert "14 months, 5001" in capsys.readouterr().out
+    assert "14 months, 5003" in capsys.readouterr().out
 
 
 def test_a_query_result_can_be_stored(spark, small_dir, tmp_path):

@@ -11,7 +11,7 @@ from tests.rows import ARRIVAL, SHOP, raw, sale, shop, silver, tuples
 from tillhouse.datasets import DATASETS, SALES, STORES
 from tillhouse.operators.cleaning import stamp_load_time
 from tillhouse.plans.bronze import ingest_bronze
-from tillhouse.plans.deliveries import merge_deliveries
+from tillhouse.plans.deliveries import merge_deliveries, merge_inbox
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.incremental import applied_batches, apply_sales_batch
 from tillhouse.plans.layers import MARTS, Lakehouse
@@ -155,6 +155,16 @@ def test_a_stopped_merge_finishes_and_quarantines_each_bad_line_once(spark, lake
     ]
 
 
+def test_a_delivered_product_change_reaches_the_marts(lake, tmp_path):
+    build_gold(fill_silver(lake))
+    delivered = tmp_path / "inbox" / "products"
+    delivered.mkdir(parents=True)
+    (delivered / "moved.csv").write_text("product_id,category\nPR0002,Dairy\n")
+    merge_inbox(str(tmp_path / "inbox"), lake)
+    categories = lake.gold("revenue_by_category").read()
+    assert tuples(categories, "category", "total_revenue") == [(None, 8), ("Dairy", 20)]
+
+
 @pytest.mark.parametrize(
     "step",
     ["ready-partitions", "sales/year=2024/month=3", "gold/running_totals", "gold/revenue_by_month"],
@@ -163,36 +173,36 @@ def test_stopped_and_replayed_batches_equal_a_rebuild(spark, lake, rebuilt, step
     build_gold(fill_silver(lake))
     batch = raw(spark, SALES, CORRECTIONS)
     with stopped_before_moving_to(step):
-        apply_sales_batch(lake, 1, batch, LOADED_AT)
+        apply_sales_batch(lake, "first", batch, LOADED_AT)
     assert applied_batches(lake) == []
     for _ in range(2):
-        apply_sales_batch(lake, 1, batch, LOADED_AT)
-    assert applied_batches(lake) == [1]
+        apply_sales_batch(lake, "first", batch, LOADED_AT)
+    assert applied_batches(lake) == ["first"]
     assert sales_and_marts(lake) == rebuilt
 
 
 def test_batches_in_any_order_move_the_marts_without_a_rebuild(spark, lake, rebuilt, monkeypatch):
     build_gold(fill_silver(lake))
     monkeypatch.delattr("tillhouse.plans.gold.rebuild_marts")
-    apply_sales_batch(lake, 2, raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
-    apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:3]), LOADED_AT)
+    apply_sales_batch(lake, "second", raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
+    apply_sales_batch(lake, "first", raw(spark, SALES, CORRECTIONS[:3]), LOADED_AT)
     assert sales_and_marts(lake) == rebuilt
 
 
 def test_a_rebuild_after_a_stopped_batch_does_not_count_it_twice(spark, lake, rebuilt):
     build_gold(fill_silver(lake))
     with stopped_before_moving_to("running_totals/ready-table"):
-        apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
+        apply_sales_batch(lake, "first", raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
     build_gold(lake)
-    apply_sales_batch(lake, 2, raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
-    assert applied_batches(lake) == [2]
-    apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
-    assert applied_batches(lake) == [1, 2]
+    apply_sales_batch(lake, "second", raw(spark, SALES, CORRECTIONS[2:]), LOADED_AT)
+    assert applied_batches(lake) == ["second"]
+    apply_sales_batch(lake, "first", raw(spark, SALES, CORRECTIONS[:2]), LOADED_AT)
+    assert applied_batches(lake) == ["first", "second"]
     assert sales_and_marts(lake) == rebuilt
 
 
 def test_batches_can_be_applied_again_after_silver_is_rebuilt(spark, lake, rebuilt):
     for _ in range(2):
         assert applied_batches(fill_silver(lake)) == []
-        apply_sales_batch(lake, 1, raw(spark, SALES, CORRECTIONS), LOADED_AT)
+        apply_sales_batch(lake, "first", raw(spark, SALES, CORRECTIONS), LOADED_AT)
     assert sales_and_marts(lake) == rebuilt

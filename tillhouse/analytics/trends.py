@@ -6,7 +6,7 @@ rows than the calendar has, however many sales a store or category makes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_parts
@@ -27,7 +27,7 @@ def store_daily_trend(sales: DataFrame, stores: DataFrame) -> DataFrame:
     in_store = Window.partitionBy("store_id").orderBy("order_date")
     in_year = Window.partitionBy("store_id", F.year("order_date")).orderBy("order_date")
 
-    def so_far(window) -> Column:
+    def so_far(window: WindowSpec) -> Column:
         return F.sum("revenue").over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     def trailing(days: int) -> Column:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import SALES
 from tillhouse.governance.catalog import list_tables, register_catalog, run_query
 from tillhouse.plans.deliveries import merge_inbox
 from tillhouse.plans.layers import Lakehouse
@@ -18,6 +19,8 @@ from tillhouse.registry import ready_made_queries
 from tillhouse.sources.folders import LandingZone
 from tillhouse.sources.synthetic import SEED, write_synthetic_landing
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.feeds import drain, read_feed
+from tillhouse.streaming.layers import maintain_gold
 
 _ROWS_SHOWN = 50
 
@@ -41,8 +44,13 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build bronze, silver and gold from a landing zone."""
     lake = Lakehouse.at(spark, options.lakehouse)
-    renames = dict(options.rename or [])
-    landing = LandingZone(options.landing, options.format, options.infer_types, renames)
+    landing = LandingZone(
+        options.landing,
+        options.format,
+        infer_types=options.infer_types,
+        renames=dict(options.rename or []),
+        multi_line=not options.split_files,
+    )
     refresh(landing, lake, options.stage or STAGES, options.loaded_at, options.run_id)
 
 
@@ -51,6 +59,13 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge_inbox(options.inbox, Lakehouse.at(spark, options.lakehouse))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the Parquet files of raw sales that reached a feed since the last run."""
+    sales = read_feed(spark, options.feed, SALES.raw_schema)
+    job = maintain_gold(sales, Lakehouse.at(spark, options.lakehouse), options.name)
+    drain(job, f"{options.lakehouse}/_checkpoints/{options.name}")
+
+
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check all ten tables; exit with 1 if one is missing or unreadable."""
     checks = table_health(spark, Lakehouse.at(spark, options.lakehouse).tables())
@@ -88,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail lakehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for positional in positionals:
@@ -104,12 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("refresh", _refresh, "landing", "lakehouse")
     rebuild.add_argument("--format", choices=["csv", "json"], default="csv")
     rebuild.add_argument("--infer-types", action="store_true", help="default: bronze is text")
+    rebuild.add_argument("--split-files", action="store_true", help="if no value spans lines")
     rebuild.add_argument("--rename", nargs=2, metavar=("THEIRS", "OURS"), action="append")
     rebuild.add_argument("--stage", choices=STAGES, action="append", help="default: all stages")
     rebuild.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now")
     rebuild.add_argument("--run-id", help="restart under the same id to skip finished stages")
 
     command("merge", _merge, "inbox", "lakehouse")
+    stream = command("stream", _stream, "feed", "lakehouse")
+    stream.add_argument("--name", default="sales", help="tells the feeds of one lakehouse apart")
     command("health", _health, "lakehouse")
     command("register", _register, "lakehouse")
 

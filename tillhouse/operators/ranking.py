@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import checkpoint
@@ -81,5 +81,5 @@ def _carried_over(slices: DataFrame, columns: dict[str, Running]) -> DataFrame:
     return F.broadcast(totals.withColumns(inherited))
 
 
-def _strictly_before(window):
+def _strictly_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

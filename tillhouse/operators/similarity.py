@@ -8,6 +8,7 @@ and only those partial products are shuffled and summed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def cosine_similarities(
     )
 
 
-def _multiplier():
+def _multiplier() -> Callable[[pa.Table], pa.Table]:
     """The task function, as a closure so that workers don't need this package installed."""
 
     def multiply(cells: pa.Table) -> pa.Table:

@@ -27,10 +27,12 @@ def merge_inbox(inbox: str, lake: Lakehouse, loaded_at: datetime | None = None)
         files = [read_whole_files(lake.spark, inbox, dataset, kind) for kind in ("csv", "json")]
         if any(each is not None for each in files):
             changes[dataset] = merge_deliveries(lake, dataset, *files, loaded_at)
-    if gold_was_current and SALES in changes:
+    if not gold_was_current:
+        gold.rebuild_marts(lake)
+    elif SALES in changes:
         gold.update_gold(lake, changes[SALES])
     else:
-        gold.rebuild_marts(lake)
+        gold.publish_marts(lake)
 
 
 def merge_deliveries(

@@ -34,7 +34,8 @@ def build_gold(lake: Lakehouse) -> DataFrame:
 def rebuild_marts(lake: Lakehouse) -> None:
     """Replace the running totals and the four marts from all silver sales."""
     every_sale = lake.silver(SALES).read().withColumn("action", F.lit(INSERTED))
-    _publish(lake, _totals(every_sale))
+    _store_totals(lake, _totals(every_sale))
+    publish_marts(lake)
 
 
 def is_current(lake: Lakehouse) -> bool:
@@ -50,7 +51,23 @@ def update_gold(lake: Lakehouse, changes: DataFrame) -> None:
         F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
         *(F.sum(name).alias(name) for name in ("transactions", "units", "sales_with_units")),
     )
-    _publish(lake, totals.where(F.col("transactions") > 0))
+    _store_totals(lake, totals.where(F.col("transactions") > 0))
+    publish_marts(lake)
+
+
+def publish_marts(lake: Lakehouse) -> None:
+    """Replace the four marts from the running totals and the current stores and products."""
+    units_sold = F.when(F.col("sales_with_units") > 0, F.col("units"))
+    totals = lake.gold(_RUNNING_TOTALS).read().withColumn("units_sold", units_sold)
+    per = {grain: totals.where(F.col("grain") == grain) for grain in _GRAINS}
+    stores, products = lake.silver(STORES).read(), lake.silver(PRODUCTS).read()
+    marts = {
+        "revenue_by_store": revenue.store_mart(per["store"], stores),
+        "revenue_by_category": revenue.category_mart(per["product"], products),
+        "revenue_by_month": revenue.month_mart(per["month"]),
+        "revenue_by_product": revenue.product_mart(per["product"], products),
+    }
+    concurrently(lake.spark, lambda name: lake.gold(name).overwrite(marts[name]), marts)
 
 
 def control_totals(lake: Lakehouse) -> DataFrame:
@@ -102,19 +119,6 @@ def _totals(changes: DataFrame) -> DataFrame:
     )
 
 
-def _publish(lake: Lakehouse, running_totals: DataFrame) -> None:
-    """Store the running totals and the four marts that follow from them."""
-    table = lake.gold(_RUNNING_TOTALS)
-    table.overwrite(running_totals, sales_version=lake.silver(SALES).properties().get("version"))
-
-    units_sold = F.when(F.col("sales_with_units") > 0, F.col("units"))
-    totals = table.read().withColumn("units_sold", units_sold)
-    per = {grain: totals.where(F.col("grain") == grain) for grain in _GRAINS}
-    stores, products = lake.silver(STORES).read(), lake.silver(PRODUCTS).read()
-    marts = {
-        "revenue_by_store": revenue.store_mart(per["store"], stores),
-        "revenue_by_category": revenue.category_mart(per["product"], products),
-        "revenue_by_month": revenue.month_mart(per["month"]),
-        "revenue_by_product": revenue.product_mart(per["product"], products),
-    }
-    concurrently(lake.spark, lambda name: lake.gold(name).overwrite(marts[name]), marts)
+def _store_totals(lake: Lakehouse, totals: DataFrame) -> None:
+    sales_version = lake.silver(SALES).properties().get("version")
+    lake.gold(_RUNNING_TOTALS).overwrite(totals, sales_version=sales_version)

@@ -17,7 +17,7 @@ from tillhouse.sources.storage import Storage
 
 
 def apply_sales_batch(
-    lake: Lakehouse, batch_id: int, raw: DataFrame, loaded_at: datetime | None = None
+    lake: Lakehouse, batch_name: str, raw: DataFrame, loaded_at: datetime | None = None
 ) -> None:
     """Apply a batch of raw sales to the stored silver sales and to all four marts.
 
@@ -25,7 +25,7 @@ def apply_sales_batch(
     because an earlier batch was stopped between the two or another job changed silver, is it
     rebuilt instead. Batches may come in any order, and one that is recorded as applied is skipped.
     """
-    if batch_id in applied_batches(lake):
+    if batch_name in applied_batches(lake):
         return
     was_current = gold.is_current(lake)
     changes = upsert(lake.silver(SALES), raw, SALES, loaded_at)
@@ -33,13 +33,12 @@ def apply_sales_batch(
         gold.update_gold(lake, changes)
     else:
         gold.rebuild_marts(lake)
-    Storage(lake.spark, lake.gold_dir).write_text(f"{_applied_folder(lake)}/{batch_id}")
+    Storage(lake.spark, lake.gold_dir).write_text(f"{_applied_folder(lake)}/{batch_name}")
 
 
-def applied_batches(lake: Lakehouse) -> list[int]:
-    """The ids of the batches that have reached silver and every mart."""
-    names = Storage(lake.spark, lake.gold_dir).names(_applied_folder(lake))
-    return sorted(int(name) for name in names)
+def applied_batches(lake: Lakehouse) -> list[str]:
+    """The names of the batches that have reached silver and every mart."""
+    return Storage(lake.spark, lake.gold_dir).names(_applied_folder(lake))
 
 
 def month_changes(sales_after: DataFrame, changes: DataFrame) -> DataFrame:

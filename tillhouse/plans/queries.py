@@ -76,9 +76,9 @@ def refresh_gold_incrementally(
     store_silver(data, lake, sales_before=batch_starts[0])
     gold.rebuild_marts(lake)
     previous = checkpoint(gold.revenue_per_group(lake))
-    for batch_id, (start, end) in enumerate(pairwise([*batch_starts, None])):
+    for start, end in pairwise([*batch_starts, None]):
         batch = data.raw(SALES).where(received_between(start, end))
-        apply_sales_batch(lake, batch_id, batch, LOAD_TIME)
+        apply_sales_batch(lake, start, batch, LOAD_TIME)
     return as_report(gold.with_previous_revenue(gold.revenue_per_group(lake), previous))
 
 

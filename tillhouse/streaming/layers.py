@@ -1,4 +1,4 @@
-"""Keeping the bronze and silver layers current from streams."""
+"""Keeping the bronze, silver and gold layers current from streams."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.datasets import DATASETS, SALES, Dataset
 from tillhouse.operators.joins import stack
+from tillhouse.plans.incremental import apply_sales_batch
+from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import upsert
 from tillhouse.runtime import concurrently
 from tillhouse.sources.deliveries import scan_csv
@@ -68,3 +70,15 @@ def maintain_silver(
         upsert(silver, batch, SALES, loaded_at)
 
     return raw_sales.writeStream.foreachBatch(merge)
+
+
+def maintain_gold(raw_sales: DataFrame, lake: Lakehouse, feed_name: str) -> DataStreamWriter:
+    """Apply each batch of raw sales to the silver sales and the four marts of a built lakehouse.
+
+    Batches are recorded under the feed's name, so every checkpoint needs a name of its own.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_sales_batch(lake, f"{feed_name}-{batch_id}", batch)
+
+    return raw_sales.writeStream.foreachBatch(apply)
