@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +26,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +73,41 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, module in _modules(resources.files(__package__), __package__):
+                archive.writestr(name, module.read_bytes())
+        path = f"{new_workspace(spark, 'code')}/{__package__}-modules.zip"
+        Storage(spark, path).write_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a heavy step should have at least."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -59,8 +59,12 @@ class Storage:
 
     def write_text(self, path: str, text: str = "") -> None:
         """Write a new small UTF-8 file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new small file."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
