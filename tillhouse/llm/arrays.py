@@ -1,4 +1,4 @@
-"""NumPy idioms for runs of equal values and for ranges of differing lengths."""
+"""NumPy idioms that several operators share."""
 
 from __future__ import annotations
 
@@ -34,3 +34,8 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the half-open intervals."""
     opened = np.bincount(starts, minlength=size)[:size] - np.bincount(ends, minlength=size)[:size]
     return np.cumsum(opened) > 0
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as chances, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -84,7 +84,8 @@ def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each."""
-    return numbers(pc.list_flatten(column)).reshape(len(column), -1)
+    values = numbers(pc.list_flatten(column))
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 def to_blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:

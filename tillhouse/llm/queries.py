@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import END_ID, read_table, tokenizer_path
+from tillhouse.llm.corpus import END_ID, is_held_out, read_table, tokenizer_path, training_labels
 from tillhouse.llm.exact_dedup import find_exact_copies
+from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.llm.mixing import schedule_sources
+from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import score_quality
 from tillhouse.llm.simhash import find_near_copies
 from tillhouse.llm.substring_dedup import remove_repeated_passages
+from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+
+_QUALITY_THRESHOLD = 0.3
+_QUERY_ID_STEP = 50
+_NEIGHBOURS = 5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, judged by the common threshold and by that of its language."""
+    docs = read_table(spark, data_dir, "documents")
+    flagged = flag_toxic(docs, training_labels(spark, data_dir, "toxic"))
+    return flagged.select(*_verdict("toxic", DEFAULT_THRESHOLD), "lang", "threshold", "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is good enough to train on."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_quality(docs, training_labels(spark, data_dir, "quality"))
+    return scores.select(*_verdict("quality", _QUALITY_THRESHOLD))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % _QUERY_ID_STEP == 0)
+    return nearest_neighbours(vectors, queries, _NEIGHBOURS)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +77,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def _verdict(label: str, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), is_held_out(label).alias("held_out"), F.col("score"), predicted]
