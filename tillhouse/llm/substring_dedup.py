@@ -20,16 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import covered, offsets, over_runs, ranges, run_starts
-from tillhouse.llm.batches import (
-    Batches,
-    Columns,
-    by_bytes,
-    from_blobs,
-    map_batches,
-    map_groups,
-    numbers,
-    to_blobs,
-)
+from tillhouse.llm.batches import Batches, Columns, by_bytes, map_batches, map_groups, numbers
 from tillhouse.llm.documents import doc_id, row_key, text_bytes
 from tillhouse.llm.words import Words, mix
 from tillhouse.operators.joins import lookup
@@ -66,7 +57,10 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    texts = docs.select(doc_id(), row_key(), text_bytes())
+    # Every window names its row. A key that is not needed for that is left zero, and costs nothing.
+    shared_ids = docs.select(doc_id()).dropna().groupBy("doc_id").count().where("count > 1")
+    variant = F.lit(0).cast("long") if shared_ids.isEmpty() else row_key()
+    texts = docs.select(doc_id(), variant.alias("row_key"), text_bytes())
     key = F.struct("doc_id", "row_key").alias("key")
     repeated = _repeated_windows(texts.dropna(subset="doc_id"), window_words, bucket_bytes)
     with releasing_shuffles(docs.sparkSession):
@@ -95,15 +89,18 @@ def _repeated_windows(texts: DataFrame, length: int, bucket_bytes: int) -> DataF
     """The words of all repeated windows, as intervals that may still overlap."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(parallelism(texts.sparkSession), total_bytes // (bucket_bytes * _BUCKETS_PER_TASK))
-    deal = partial(_deal_windows, length=length, buckets=tasks * _BUCKETS_PER_TASK)
+    buckets = tasks * _BUCKETS_PER_TASK
+    deal = partial(_deal_windows, length=length, buckets=buckets, bytes_at_once=bucket_bytes)
     dealt = map_batches(texts, deal, "bucket long, windows binary")
     schema = "doc_id long, row_key long, start int, end int"
     return map_groups(dealt, ["bucket"], partial(_count_bucket, length=length), schema, tasks)
 
 
-def _deal_windows(batches: Batches, length: int, buckets: int) -> Iterator[Columns]:
+def _deal_windows(
+    batches: Batches, length: int, buckets: int, bytes_at_once: int
+) -> Iterator[Columns]:
     """Pack windows by bucket. Those already known to be repeats go to negative buckets."""
-    for batch in by_bytes(batches, "text", BUCKET_BYTES):
+    for batch in by_bytes(batches, "text", bytes_at_once):
         words = Words(batch["text"].to_pylist())
         rows, starts = ranges(0, np.maximum(words.counts - length + 1, 0))
         places, symbols = offsets(words.counts)[rows] + starts, words.hashes()
@@ -114,18 +111,31 @@ def _deal_windows(batches: Batches, length: int, buckets: int) -> Iterator[Colum
         windows["row_key"] = numbers(batch["row_key"])[rows]
 
         by_content = mix(rolling_hashes(symbols, length, _BUCKET_BASE)[places]) % np.uint64(buckets)
-        by_document = ~(windows["row_key"] % buckets)
-        bucket = np.where(_are_repeats(windows), by_document, by_content.view(np.int64))
+        by_document = ~(mix(windows["doc_id"].view(np.uint64)) % np.uint64(buckets))
+        repeats = _are_repeats(windows)
+        windows["hash"][repeats] = 0
+        bucket = np.where(repeats, by_document, by_content).view(np.int64)
         order = np.argsort(bucket, kind="stable")
         firsts = run_starts(bucket[order])
-        yield bucket[order[firsts]], to_blobs(windows.take(order), firsts)
+        packed = [_pack(windows.take(own)) for own in np.split(order, firsts)[1:]]
+        yield bucket[order[firsts]], packed
+
+
+def _pack(windows: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, so that high bytes compress to nothing."""
+    return windows.view(np.uint8).reshape(len(windows), -1).tobytes(order="F")
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(each, np.uint8).reshape(_WINDOW.itemsize, -1) for each in packed]
+    return np.concatenate(planes, axis=1).ravel(order="F").view(_WINDOW)
 
 
 def _count_bucket(batches: Batches, length: int) -> Iterator[Columns]:
     """Report a bucket's repeats. Only the earliest windows of each hash are held on to."""
     held, size, limit = [], 0, _WINDOWS_AT_ONCE
     for batch in batches:
-        windows = from_blobs(batch["windows"], _WINDOW)
+        windows = _unpack(batch["windows"].to_pylist())
         if batch["bucket"][0].as_py() < 0:
             yield _as_intervals(windows, length)
             continue
