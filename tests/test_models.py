@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -86,26 +88,44 @@ def test_expected_revenue_is_that_of_alternate_scaling(spark, data_dir):
 
 
 def months_of_sales(spark, cells):
+    def first_day(month: int) -> str:
+        return f"{1800 + month // 12}-{month % 12 + 1:02}-01"
+
     rows = [
-        sale(number, product_id=product, order_date=f"2024-{month:02}-01", revenue_eur=amount)
+        sale(number, product_id=product, order_date=first_day(month), revenue_eur=amount)
         for number, (product, month, amount) in enumerate(cells)
     ]
     return silver(spark, SALES, rows)
 
 
-def test_baseline_settles_when_months_are_barely_connected(spark):
+@pytest.fixture
+def passes():
+    """Counts the baseline's passes over the products."""
+    one_pass = baseline._Spread._sum_over_products
+    with mock.patch.object(baseline._Spread, one_pass.__name__, autospec=True) as spy:
+        spy.side_effect = one_pass
+        yield spy
+
+
+@pytest.mark.parametrize("strays", [0, 1000])
+def test_baseline_settles_when_months_are_barely_connected(spark, passes, strays):
     # Without a cycle of products and months, the only solution is the revenue itself.
     chain = [(f"link{m}", m + step, (0.01, 0.9)[step]) for m in range(1, 9) for step in (0, 1)]
     cells = [*chain, *((f"giant{m}", m, 10 ** (m % 5 + 1)) for m in range(1, 13))]
+    cells += [(f"stray{m}", 20 + 2 * m, 2) for m in range(strays)]
     found = baseline.product_month_baseline(months_of_sales(spark, cells))
     assert [row.performance for row in found.collect()] == pytest.approx([1] * len(cells), rel=1e-7)
+    assert passes.call_count <= 48
 
 
-def test_baseline_without_newton_steps_agrees(spark):
-    cells = [("a", 1, 5), ("a", 2, 1), ("b", 1, 2), ("b", 2, 7), ("c", 2, 1)]
-    sales = months_of_sales(spark, cells)
-    scaled = baseline.product_month_baseline(sales, newton_months=0)
-    assert_same_rows(scaled, baseline.product_month_baseline(sales))
+def test_baseline_meets_both_sums_when_stray_months_share_the_real_products(spark, passes):
+    cells = [(f"P{p}", m, 50 + p * m % 37) for p in range(20) for m in range(p % 5, 24)]
+    cells += [(f"P{m * k % 20}", 30 + m, 1 + m % 3) for m in range(700) for k in (1, 7)]
+    found = baseline.product_month_baseline(months_of_sales(spark, cells)).toPandas()
+    for margin in (["product_id"], ["year", "month"]):
+        sums = found.astype({"revenue": float}).groupby(margin).sum(numeric_only=True)
+        assert list(sums.expected_revenue) == pytest.approx(list(sums.revenue), rel=1e-10)
+    assert passes.call_count <= 60
 
 
 def test_every_store_is_nearest_to_its_own_centre(spark, data_dir):
@@ -147,6 +167,13 @@ def test_few_distinct_profiles_give_as_many_segments(spark, sold, expected):
     assert [row[2:] for row in tuples(found)] == [(segment, 0) for segment in expected]
 
 
+def test_segments_that_have_not_settled_are_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_MOST_STARTS", 2)
+    with pytest.raises(RuntimeError, match="settled"):
+        queries.store_segments(spark, small_dir)
+
+
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.7), ("sf0.1", 0.85)])
 def test_category_accuracy_on_held_out_labels(spark, data_root, scale, least):
     assert queries.category_accuracy(spark, f"{data_root}/{scale}").first().accuracy >= least
@@ -176,7 +203,11 @@ def test_predictions_are_null_only_when_there_is_nothing_to_learn_from(spark):
     ]
 
 
-def test_recommendations_are_the_best_of_all_unsold_products(spark, data_dir):
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "medium_dir"])
+def test_recommendations_are_the_best_of_all_unsold_products(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    formats = {row["store_id"]: row["format"] for row in select(data_dir, "FROM silver_stores")}
+    catalogue = select(data_dir, "SELECT product_id, category FROM silver_products")
     rows = select(
         data_dir,
         """SELECT store_id, product_id, category, revenue_eur
@@ -188,19 +219,22 @@ def test_recommendations_are_the_best_of_all_unsold_products(spark, data_dir):
     in_store, in_category = (Counter(row[key] for row in rows) for key in ("store_id", "category"))
     revenue = Counter()
     for row in rows:
-        revenue[row["product_id"], row["category"]] += row["revenue_eur"]
+        revenue[row["product_id"]] += row["revenue_eur"]
 
-    def expected_revenue(store, product, category) -> float:
-        share = in_store[store] / len(rows)
-        taste = (in_cell[store, category] + 10) / (share * in_category[category] + 10)
-        return float(revenue[product, category]) * (share * taste)
+    @cache
+    def category_share(store, category) -> float:
+        peers = [peer for peer in in_store if formats[store] and formats[peer] == formats[store]]
+        like = [store] if store in in_store else peers or list(in_store)
+        share = sum(in_store[peer] for peer in like) / len(like) / len(rows)
+        observed = sum(in_cell[peer, category] for peer in like) / len(like)
+        return share * ((observed + 10) / (share * in_category[category] + 10))
 
     expected = []
-    for store in sorted(in_store):
+    for store in sorted(formats):
         scores = [
-            (-expected_revenue(store, product, category), product)
-            for product, category in revenue
-            if (store, category) in in_cell and (store, product) not in sold
+            (-float(revenue[product]) * category_share(store, category), product)
+            for product, category in map(dict.values, catalogue)
+            if (store, product) not in sold
         ]
         expected += [(store, n, product) for n, (_, product) in enumerate(sorted(scores)[:10], 1)]
     found = queries.assortment_recommendations(spark, data_dir)

@@ -17,7 +17,7 @@ from tillhouse.analytics.assortment import duplicate_product_groups
 from tillhouse.datasets import PRODUCTS
 from tillhouse.operators import quantiles, ranking
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import key_filter, lookup_as_of
+from tillhouse.operators.joins import join_groups, key_filter, lookup_as_of
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.series import fill_gaps
 from tillhouse.operators.similarity import cosine_similarities
@@ -194,3 +194,10 @@ def test_samples_have_exact_sizes_and_ignore_row_order(spark, dice):
         (stratum, sizes[stratum] / count): count for stratum, count in drawn.items()
     }
     assert draw(42) == sample != draw(43)
+
+
+@pytest.mark.parametrize("hot", [0, 1, 5])
+def test_a_join_to_groups_is_a_left_join_however_many_are_broadcast(spark, hot):
+    rows = local_rows(spark, [(1,), (1,), (1,), (2,), (3,), (None,)], "key int")
+    groups = local_rows(spark, [(1, 3), (2, 1), (4, 1)], "key int, group_size long")
+    assert tuples(join_groups(rows, groups, "key", hot)) == tuples(rows.join(groups, "key", "left"))

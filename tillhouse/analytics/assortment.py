@@ -9,7 +9,7 @@ from tillhouse.functions.money import ratio, total_where
 from tillhouse.functions.text import empty_to_null, normalise_name
 from tillhouse.marts.revenue import best_first, totals_by
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, never_broadcast
+from tillhouse.operators.joins import broadcast_if_few, lookup, never_broadcast
 from tillhouse.operators.near_text import one_edit_links
 from tillhouse.operators.ranking import running_sum, with_preceding
 from tillhouse.runtime import checkpoint, materialise
@@ -106,10 +106,10 @@ def assortment_gaps(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
             F.count("*").alias("selling_stores"),
             ratio(F.sum("total_revenue"), F.count("*")).alias("revenue_per_selling_store"),
         )
-        .transform(lookup, format_sizes, "format", "inner")
+        .join(broadcast_if_few(format_sizes), "format")
         .where(F.col("selling_stores") * 2 >= F.col("format_stores"))
     )
-    offers = popular.join(trading, "format")
+    offers = popular.join(broadcast_if_few(trading), "format")
     gaps = offers.join(never_broadcast(sold), ["store_id", "product_id"], "left_anti")
     return gaps.select(
         "store_id",

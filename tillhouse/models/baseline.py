@@ -4,31 +4,33 @@ Expected revenue is a product factor times a month factor, such that it adds up
 revenue of every product and every month. Given the month factors, each product simply spreads
 its revenue over its months in proportion to them. That leaves one unknown per month, found with
 Newton's method: a few passes over the data, where alternate scaling can need thousands.
+
+Each Newton step is solved by conjugate gradients, so no matrix of all months by all months is
+ever built. Its diagonal blocks serve as the preconditioner. Months are ordered by revenue, which
+puts the real ones in one block however many stray dates there are.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_parts
 from tillhouse.marts.revenue import totals_by
-from tillhouse.runtime import materialise
+from tillhouse.runtime import local_rows, materialise
 
-# Newton's method needs a matrix of months by months. Beyond fifty years, plain scaling takes over.
-_MOST_NEWTON_MONTHS = 600
-_MOST_PASSES = 2000
+_BLOCK_MONTHS = 64
+_MOST_STEPS = 500
 _SETTLED_STEP = 1e-6
 # A relative difference this small is rounding noise.
 _NOISE = 1e-13
 
 
-def product_month_baseline(sales: DataFrame, newton_months: int = _MOST_NEWTON_MONTHS) -> DataFrame:
+def product_month_baseline(sales: DataFrame) -> DataFrame:
     """Each product's revenue per month, what was to be expected, and the ratio of the two."""
     period = month_number(F.col("order_date")).alias("period")
     cells = totals_by(sales.dropna(subset=["order_date", "product_id"]), "product_id", period)
@@ -39,90 +41,117 @@ def product_month_baseline(sales: DataFrame, newton_months: int = _MOST_NEWTON_M
         .groupBy("product_id")
         .agg(F.collect_list(cell).alias("cells"), total.alias("total"))
     )
-    first, factors = _fit_month_factors(products, newton_months)
+    # Years have four digits, so there are never more than 120,000 of these rows.
+    factors = local_rows(sales.sparkSession, _month_factors(products), "period int, factor double")
 
-    factor_of = F.from_json(F.lit(json.dumps(factors)), "array<double>")
-    scale = F.aggregate(
-        F.col("cells.period"), F.lit(0.0), lambda total, each: total + factor_of[each - first]
-    )
-    expected = F.col("strength") * factor_of[F.col("period") - first]
+    scale = F.sum("factor").over(Window.partitionBy("product_id"))
     return (
-        products.withColumn("strength", F.col("total") / scale)
-        .select("product_id", "strength", F.inline("cells"))
+        products.select("product_id", "total", F.inline("cells"))
+        .join(F.broadcast(factors), "period")
         .withColumns(month_parts(F.col("period")))
-        .select(
-            "product_id",
-            "year",
-            "month",
-            "revenue",
-            expected.alias("expected_revenue"),
-            (F.col("revenue") / expected).alias("performance"),
-        )
+        .withColumn("expected_revenue", F.col("total") * F.col("factor") / scale)
+        .select("product_id", "year", "month", "revenue", "expected_revenue")
+        .withColumn("performance", F.col("revenue") / F.col("expected_revenue"))
     )
 
 
-def _fit_month_factors(products: DataFrame, newton_months: int) -> tuple[int, list[float]]:
-    """The first month's number, and a factor for it and each later month."""
-    months = sorted(products.select(F.inline("cells")).groupBy("period").sum("revenue").collect())
+def _month_factors(products: DataFrame) -> list[tuple[int, float]]:
+    """Each month's number and its factor."""
+    revenue = F.sum("revenue").cast("double")
+    months = products.select(F.inline("cells")).groupBy("period").agg(revenue).collect()
     if not months:
-        return 0, []
-    periods = np.array([period for period, _ in months])
-    targets = np.array([float(revenue) for _, revenue in months])
-    use_newton = len(months) <= newton_months
+        return []
+    periods, targets = map(np.array, zip(*sorted(months, key=lambda row: (-row[1], row[0]))))
 
     factors = targets / targets.max()
-    for _ in range(_MOST_PASSES):
-        fitted, overlap = _spread_revenue(products, periods, factors, use_newton)
-        if np.abs(fitted / targets - 1).max() < _NOISE:
-            break
-        step = _newton_step(targets, fitted, overlap) if use_newton else np.log(targets / fitted)
-        factors = factors * np.exp(step)
-        if use_newton and np.ptp(step) < _SETTLED_STEP:
-            break
-    else:
-        raise RuntimeError(f"the month factors did not settle in {_MOST_PASSES} passes")
-
-    calendar = np.ones(periods[-1] - periods[0] + 1)
-    calendar[periods - periods[0]] = factors
-    return int(periods[0]), calendar.tolist()
-
-
-def _newton_step(targets: np.ndarray, fitted: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """The change in log factors, shortened so that a long step cannot overshoot."""
-    scale = 1 / np.sqrt(fitted)
-    curvatures, directions = np.linalg.eigh(np.eye(len(fitted)) - overlap * np.outer(scale, scale))
-    # Scaling all months of a connected group alike changes nothing; those directions are flat.
-    curved = curvatures > _NOISE
-    slopes = directions[:, curved].T @ ((targets - fitted) * scale)
-    step = scale * (directions[:, curved] @ (slopes / curvatures[curved]))
-    length = np.ptp(step)
-    return step if length < 0.5 else step * np.log1p(length) / length
-
-
-def _spread_revenue(
-    products: DataFrame, periods: np.ndarray, factors: np.ndarray, with_overlap: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the revenue that the factors give each month, and how much two months share."""
-    count = len(periods)
-    width = 1 + count * with_overlap
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count, width))
-        for batch in batches:
-            owners = np.repeat(np.arange(len(batch)), batch["period"].value_lengths())
-            months = np.searchsorted(periods, batch["period"].flatten())
-            totals = batch["total"].to_numpy()
-            shares = factors[months] / np.bincount(owners, factors[months])[owners]
-            sums[:, 0] += np.bincount(months, shares * totals[owners], count)
-            if with_overlap:
-                spread = np.zeros((len(batch), count))
-                spread[owners, months] = shares
-                sums[:, 1:] += spread.T @ (spread * totals[:, None])
-        yield pa.record_batch({"index": np.arange(sums.size), "value": sums.ravel()})
-
-    parts = products.select("cells.period", "total").mapInArrow(
-        sum_partition, "index long, value double"
-    )
-    entries = sorted(parts.groupBy("index").sum("value").collect())
-    sums = np.array([value for _, value in entries]).reshape(count, width)
-    return sums[:, 0], sums[:, 1:]
+    for _ in range(_MOST_STEPS):
+        step = _Spread(products, periods, factors).newton_step(targets)
+        length = np.ptp(step)
+        # A long step is shortened, so that it cannot overshoot.
+        factors = factors * np.exp(step if length < 0.5 else step * np.log1p(length) / length)
+        if length < _SETTLED_STEP:
+            return list(zip(periods.tolist(), factors.tolist(), strict=True))
+    raise RuntimeError(f"the month factors did not settle in {_MOST_STEPS} steps")
+
+
+class _Spread:
+    """The products' revenue as some factors spread it over the months."""
+
+    def __init__(self, products: DataFrame, periods: np.ndarray, factors: np.ndarray):
+        self._products, self._periods, self._factors = products, periods, factors
+
+    def newton_step(self, targets: np.ndarray) -> np.ndarray:
+        """The change in log factors that would, to first order, give each month its target."""
+        fitted, precondition = self._linearise()
+        residual = targets - fitted * (targets.sum() / fitted.sum())
+        step, direction = np.zeros_like(fitted), precondition(residual)
+        error = first_error = residual @ direction
+        for _ in fitted:
+            if np.abs(residual / fitted).max() < _NOISE or error <= _NOISE * first_error:
+                break
+            response = self._response_to(direction)
+            length = error / (direction @ response)
+            step, residual = step + length * direction, residual - length * response
+            corrected = precondition(residual)
+            error, last_error = residual @ corrected, error
+            direction = corrected + error / last_error * direction
+        return step
+
+    def _linearise(self) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """Each month's fitted revenue, and a solver that heeds only links within a block."""
+        size, count = _BLOCK_MONTHS, len(self._periods)
+        blocks = -(-count // size)
+
+        def add(sums, owners, months, shares, totals) -> None:
+            np.add.at(sums[:, 0], months, shares * totals[owners])
+            for block in np.unique(months // size):
+                inside = months // size == block
+                present, rows = np.unique(owners[inside], return_inverse=True)
+                spread = np.zeros((len(present), size))
+                spread[rows, months[inside] % size] = shares[inside]
+                sums[block * size :][:size, 1:] += spread.T @ (spread * totals[present, None])
+
+        sums = self._sum_over_products((blocks * size, 1 + size), add)
+        fitted = sums[:count, 0]
+        scale = np.pad(1 / np.sqrt(fitted), (0, len(sums) - count)).reshape(blocks, size, 1)
+        overlap = sums[:, 1:].reshape(blocks, size, size) * scale * scale.mT
+        curvatures, directions = np.linalg.eigh(np.eye(size) - overlap)
+        # Scaling all months of a connected group alike changes nothing; those directions are flat.
+        yielding = 1 / np.where(curvatures > _NOISE, curvatures, np.inf)[..., None]
+
+        def precondition(residual: np.ndarray) -> np.ndarray:
+            padded = np.pad(residual, (0, len(sums) - count)).reshape(scale.shape)
+            slopes = directions.mT @ (padded * scale)
+            return (scale * (directions @ (slopes * yielding))).ravel()[:count]
+
+        return fitted, precondition
+
+    def _response_to(self, change: np.ndarray) -> np.ndarray:
+        """How each month's fitted revenue moves with a small change in the log factors."""
+
+        def add(sums, owners, months, shares, totals) -> None:
+            relative = change[months] - np.bincount(owners, shares * change[months])[owners]
+            sums += np.bincount(months, shares * totals[owners] * relative, len(sums))
+
+        return self._sum_over_products(change.shape, add)
+
+    def _sum_over_products(self, shape: tuple[int, ...], add: Callable[..., None]) -> np.ndarray:
+        """One pass. ``add`` gets the sums, each cell's product, month and share, and the totals."""
+        periods, factors, by_period = self._periods, self._factors, np.argsort(self._periods)
+
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                owners = np.repeat(np.arange(len(batch)), batch["period"].value_lengths())
+                found = np.searchsorted(periods, batch["period"].flatten(), sorter=by_period)
+                months = by_period[found]
+                shares = factors[months] / np.bincount(owners, factors[months])[owners]
+                add(sums, owners, months, shares, batch["total"].to_numpy())
+            yield pa.record_batch({"index": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+        cells = self._products.select("cells.period", "total")
+        parts = cells.mapInArrow(sum_partition, "index long, value double")
+        indices, values = parts.groupBy("index").sum("value").toArrow().columns
+        sums = np.zeros(shape)
+        sums.flat[indices.to_numpy()] = values.to_numpy()
+        return sums

@@ -2,6 +2,9 @@
 
 The model is nothing but counts. Taking a product's own label out of it is a subtraction, so
 every labelled product is predicted by a model that never saw its label, at the cost of one fit.
+
+The prior, the attributes and the commonest words are shared by large parts of the catalogue. Their
+counts are broadcast, so only the rarer words of a product take part in a shuffle.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalise_name
+from tillhouse.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, join_groups
 from tillhouse.runtime import checkpoint, materialise, spread
 
 # Each feature's counts start from this many imagined products, spread like the categories are.
@@ -24,22 +28,26 @@ def predict_product_category(products: DataFrame) -> DataFrame:
         spread(products, "product_id").select("product_id", "category", _features().alias("all"))
     )
     features = described.select("product_id", "category", F.explode("all").alias("feature"))
-    counts = materialise(
-        features.dropna(subset="category")
-        .groupBy("feature", F.col("category").alias("label"))
-        .count()
-    )
-    sizes = counts.where(F.col("feature") == _ANY_PRODUCT).select(
+    counts = materialise(features.groupBy("feature", F.col("category").alias("label")).count())
+    sizes = counts.where((F.col("feature") == _ANY_PRODUCT) & F.isnotnull("label")).select(
         "label", F.col("count").alias("size")
     )
-    labelled = sizes.agg(F.sum("size")).first()[0] or 0
+    labels, labelled = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    per_label = F.collect_list(F.when(F.isnotnull("label"), F.struct("label", "count", "size")))
+    model = checkpoint(
+        counts.join(broadcast_if_few(sizes), "label", "left")
+        .groupBy("feature")
+        .agg(per_label.alias("per_label"), F.sum("count").alias("group_size"))
+    )
+    common_features = MOST_BROADCAST_ROWS // max(labels, 1)
 
     own = F.col("category").eqNullSafe(F.col("label")).cast("int")
     prior = (F.col("size") - own) / (labelled - F.isnotnull("category").cast("int"))
     # Relative to a feature that the category never had, so only seen features need a row.
     evidence = F.log1p((F.col("count") - own) / (_PRIOR_PRODUCTS * prior))
     scores = (
-        features.join(counts.join(sizes, "label"), "feature")
+        join_groups(features, model, "feature", common_features)
+        .select("product_id", "category", F.inline("per_label"))
         .where(F.col("count") > own)
         .groupBy("product_id", "label")
         .agg((F.max(F.ln(prior)) + F.sum(evidence.cast("decimal(18,12)"))).alias("score"))

@@ -2,7 +2,7 @@
 
 A product's expected revenue in a store is its revenue in the chain, times the store's share of
 the chain's sales in that category. A store with few sales in the category is assumed to be
-close to its share of all sales.
+close to its share of all sales, and a store without sales to be like others of its format.
 
 Every store thus ranks the products of one category alike. So the exact best products for a store
 are among the first that it lacks in each category, and no table of all stores by all products is
@@ -11,14 +11,14 @@ ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.assortment import store_ranges
 from tillhouse.marts.revenue import best_first
 from tillhouse.operators.joins import never_broadcast
 from tillhouse.operators.ranking import number_rows, top_per_group
-from tillhouse.runtime import materialise
+from tillhouse.runtime import checkpoint, materialise
 
 # The number of sales at which a store's own taste for a category weighs as much as the chain's.
 _PRIOR_SALES = 10
@@ -27,19 +27,17 @@ _PRIOR_SALES = 10
 def assortment_recommendations(
     sales: DataFrame, stores: DataFrame, products: DataFrame, count: int = 10
 ) -> DataFrame:
-    """Each known store's most promising new products, within the categories that it carries."""
-    sold = materialise(store_ranges(sales, stores, products).drop("format", "units_sold"))
-    chain = sold.groupBy("product_id", "category").agg(
+    """Each known store's most promising products, out of all that it has not sold."""
+    sold = materialise(store_ranges(sales, stores, products).drop("units_sold"))
+    chain = sold.groupBy("product_id").agg(
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("transactions").alias("transactions"),
         F.count("*").alias("selling_stores"),
     )
-    shelf = materialise(
-        number_rows(chain, [F.asc("category"), *best_first("product_id")]).withColumnRenamed(
-            "sort_position", "place"
-        )
-    )
-    shares = materialise(_category_shares(sold, shelf))
+    catalogue = products.select("product_id", "category").join(chain, "product_id", "left")
+    ranked = number_rows(catalogue.fillna(0), [F.asc("category"), *best_first("product_id")])
+    shelf = materialise(ranked.withColumnRenamed("sort_position", "place"))
+    shares = materialise(_category_shares(sold, shelf, stores))
     stocked = sold.join(shelf.select("product_id", "place"), "product_id")
     candidates = _first_unstocked(stocked.select("store_id", "category", "place"), shares, count)
 
@@ -65,21 +63,45 @@ def assortment_recommendations(
     )
 
 
-def _category_shares(sold: DataFrame, shelf: DataFrame) -> DataFrame:
-    """Each store's smoothed ``share`` of each category it sells, with its first place."""
-    categories = shelf.groupBy(F.col("category").alias("of_category")).agg(
+def _category_shares(sold: DataFrame, shelf: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every store's smoothed ``share`` of every category, with the category's first place."""
+    # Wrapped in a struct, the null category joins like any other.
+    section = F.struct("category").alias("section")
+    categories = shelf.groupBy(section).agg(
         F.sum("transactions").alias("category_sales"), F.min("place").alias("first_place")
     )
-    cells = sold.groupBy("store_id", "category").agg(F.sum("transactions").alias("observed"))
-    chain_sales = shelf.agg(F.sum("transactions")).scalar()
+    cells = checkpoint(
+        sold.groupBy("store_id", "format", section).agg(F.sum("transactions").alias("observed"))
+    )
     sizes = cells.groupBy("store_id").agg(F.sum("observed").alias("store_sales"))
-    overall_share = F.col("store_sales") / chain_sales
-    expected = overall_share * F.col("category_sales")
-    taste = (F.col("observed") + _PRIOR_SALES) / (expected + _PRIOR_SALES)
+    formats = cells.groupBy("format").agg(
+        F.sum("observed").alias("format_sales"), F.count_distinct("store_id").alias("peers")
+    )
+    format_cells = cells.groupBy("format", "section").agg(F.sum("observed").alias("in_format"))
+    chain_sales, trading = cells.agg(F.sum("observed"), F.count_distinct("store_id")).first()
+
+    def own_or_typical(own: str, of_format: str, of_chain: Column) -> Column:
+        return (
+            F.when(F.isnotnull("store_sales"), F.zeroifnull(own))
+            .when(F.isnotnull("peers"), F.zeroifnull(of_format) / F.col("peers"))
+            .otherwise(of_chain / max(trading, 1))
+        )
+
+    size = own_or_typical("store_sales", "format_sales", F.lit(chain_sales or 0))
+    observed = own_or_typical("observed", "in_format", F.col("category_sales"))
+    overall_share = size / (chain_sales or 1)
+    taste = (observed + _PRIOR_SALES) / (overall_share * F.col("category_sales") + _PRIOR_SALES)
+
+    numbered = number_rows(stores.select("store_id", "format"), [F.asc("store_id")])
+    described = numbered.join(sizes, "store_id", "left").join(formats, "format", "left")
+    every_store = F.explode(F.sequence(F.lit(0), F.lit(numbered.count())))
     return (
-        cells.join(sizes, "store_id")
-        .join(categories, F.col("category").eqNullSafe(F.col("of_category")))
-        .select("store_id", "category", "first_place", (overall_share * taste).alias("share"))
+        categories.withColumn("sort_position", every_store)
+        .join(described, "sort_position")
+        .join(cells.drop("format"), ["store_id", "section"], "left")
+        .join(format_cells, ["format", "section"], "left")
+        .withColumn("share", overall_share * taste)
+        .select("store_id", "section.category", "first_place", "share")
     )
 
 

@@ -63,9 +63,10 @@ def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
         # The default start is the better one, but among very few points it may find too few.
         kmeans.setInitMode("random" if start else "k-means||").setSeed(seed + start)
         model = kmeans.fit(training)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+        has_settled = model.summary.numIter < _MOST_ITERATIONS
+        if has_settled and sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model
-    raise RuntimeError(f"every one of {_MOST_STARTS} starts left a segment empty")
+    raise RuntimeError(f"none of {_MOST_STARTS} starts settled with every segment filled")
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:

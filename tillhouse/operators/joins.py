@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MOST_BROADCAST_KEYS = 250_000
+from tillhouse.runtime import checkpoint
+
+MOST_BROADCAST_ROWS = 250_000
+
+_KEY_RANGES = 64
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -24,6 +29,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return joined.select(*facts.columns, *(name for name in dimension.columns if name != key))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, hot: int = 10_000) -> DataFrame:
+    """Left-join rows to their groups, of which any may hold a large share of them.
+
+    ``groups`` has one row per ``key``, with its ``group_size``. The ``hot`` largest are broadcast,
+    so their rows are never shuffled, and each of the others has under ``1 / hot`` of the rows.
+    Both inputs are read twice and should be stored.
+    """
+    largest = checkpoint(groups.orderBy(F.desc("group_size"), key).limit(hot))
+    others = rows.join(F.broadcast(largest.select(key)), key, "left_anti")
+    return lookup(others, groups, key).unionByName(rows.join(F.broadcast(largest), key))
+
+
 def lookup_as_of(
     facts: DataFrame, changes: DataFrame, key: str, day: str, value: str
 ) -> DataFrame:
@@ -62,16 +79,31 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Have a join broadcast these narrow rows if a count shows them to be few, else shuffle."""
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps at least those rows of a table whose key occurs in a batch.
 
-    Only hashes of the batch's keys are moved. They are broadcast if a count shows that they are
-    few, which spares the table a shuffle, and shuffled otherwise.
+    Its first step is a few ranges of keys, one for each way of spelling them. These reach the file
+    scan, which skips whatever its statistics rule out; files sorted by key gain the most.
+
+    Then only hashes of the batch's keys are moved. They are broadcast if a count shows that they
+    are few, which spares the table a shuffle, and shuffled otherwise.
     """
-    hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
-    is_small = batch.count() <= _MOST_BROADCAST_KEYS
+    spelling = F.pmod(F.hash(F.length(key), F.left(key, F.lit(3))), F.lit(_KEY_RANGES))
+    keyed = batch.dropna(subset=key)
+    ranges = keyed.groupBy(spelling).agg(F.min(key), F.max(key), F.count("*")).collect()
+    within = (F.col(key).between(low, high) for _, low, high, _ in ranges)
+    in_range = reduce(or_, within, F.lit(False))
+
+    hashes = keyed.select(F.xxhash64(key).alias("_key_hash"))
+    is_small = sum(count for *_, count in ranges) <= MOST_BROADCAST_ROWS
     hashes = F.broadcast(hashes) if is_small else never_broadcast(hashes.distinct())
-    return lambda rows: rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    has_hash = F.xxhash64(key) == F.col("_key_hash")
+    return lambda rows: rows.where(in_range).join(hashes, has_hash, "left_semi")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
