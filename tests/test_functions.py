@@ -31,7 +31,9 @@ def number_like_texts() -> list[str | None]:
     scrambled = ["".join(dice.choices(symbols, k=dice.randint(1, 9))) for _ in range(6000)]
     exponents = ["1e-999999999", "1e999999999", "0e99", "-.0E+77777", "5e-00001"]
     edges = ["2147483647.9", "-2147483648.9", "2.99999999999999999999", "0" * 60 + "1.5"]
-    return [*ODD_NUMBERS, *scrambled, *exponents, *edges]
+    nines = "9" * 40
+    almost_whole = [f"2.{nines}", f"-0.{nines}", f"2{nines}e-40", f" .002{nines}E+3 ", f"0{nines}"]
+    return [*ODD_NUMBERS, *scrambled, *exponents, *edges, *almost_whole, f"2147483647.{nines}"]
 
 
 def read_number(value: str | None) -> Decimal | None:

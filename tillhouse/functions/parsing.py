@@ -27,6 +27,8 @@ _FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 # Room for every int, with all remaining digits behind the point.
 _UNROUNDED_INT = T.DecimalType(38, 28)
+# Any digit of a mantissa after its first twelve significant ones, with what precedes it (1).
+_SURPLUS_DIGIT = r"(\A[^1-9eE]*+(?:\d\.?+){12}|\G(?!\A)\.?+)\d"
 
 
 def parse_decimal(text: Column, decimal: T.DecimalType) -> Column:
@@ -37,7 +39,9 @@ def parse_decimal(text: Column, decimal: T.DecimalType) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Read a number and cut it toward zero, so ``450.7`` gives 450."""
-    cut = parse_decimal(text, _UNROUNDED_INT).cast("long").try_cast("int")
+    # Surplus digits cannot change an int, and are zeroed so that the cast cannot round them up.
+    shortened = F.regexp_replace(text, _SURPLUS_DIGIT, r"$1\0")
+    cut = parse_decimal(shortened, _UNROUNDED_INT).cast("long").try_cast("int")
     return F.when(matches(text, "[0-9]++"), text.try_cast("int")).otherwise(cut)
 
 
