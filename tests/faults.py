@@ -14,12 +14,16 @@ _MESSAGE = "stopped for the test"
 
 
 @contextmanager
-def stopped_before_moving_to(ending: str) -> Iterator[None]:
-    """Expect the job to be stopped as it moves something to a path with this ending."""
-    move = Storage.move
+def stopped_before_moving_to(ending: str, for_good: bool = True) -> Iterator[None]:
+    """Expect the job to be stopped as it moves something to a path with this ending.
+
+    Stopped ``for_good``, it can move nothing more and so cannot tidy up. Otherwise one move fails.
+    """
+    move, stops = Storage.move, []
 
     def move_or_stop(storage: Storage, source: str, target: str) -> None:
-        if target.endswith(ending):
+        if for_good if stops else target.endswith(ending):
+            stops.append(target)
             raise OSError(_MESSAGE)
         move(storage, source, target)
 

@@ -1,4 +1,4 @@
-"""Synthetic stores, products and sales of any size, for demos and load tests.
+"""Stores, products and sales of any size, made up for tests.
 
 Every value is drawn from a hash of the seed, the field and the row's id. Unlike ``rand``, that
 gives the same rows for any partitioning and after any task retry.

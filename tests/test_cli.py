@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from tests.rows import raw, sale
+from tests.synthetic import write_synthetic_landing
 from tillhouse.cli import main
 from tillhouse.datasets import SALES
 
 
-def test_generate_refresh_update_check_and_ask(spark, tmp_path, capsys):
+def test_refresh_update_check_and_ask(spark, tmp_path, capsys):
     landing, lakehouse = str(tmp_path / "landing"), str(tmp_path / "lakehouse")
     assert main(["health", lakehouse]) == 1
-    assert main(["generate", landing]) == 0
-    assert main(["refresh", landing, lakehouse, "--split-files", "--loaded-at", "2025-01-01"]) == 0
+    write_synthetic_landing(spark, landing, stores=10, products=30, sales=5000)
+    assert main(["refresh", landing, lakehouse, "--loaded-at", "2025-01-01"]) == 0
 
     delivered = tmp_path / "inbox" / "sales"
     delivered.mkdir(parents=True)
@@ -21,13 +22,24 @@ def test_generate_refresh_update_check_and_ask(spark, tmp_path, capsys):
 
     for number in (8001, 8002):
         raw(spark, SALES, [sale(number)]).write.parquet(str(tmp_path / "feed" / str(number)))
-        assert main(["stream", str(tmp_path / "feed"), lakehouse]) == 0
+        assert main(["stream", str(tmp_path / "feed"), lakehouse, "--keep-versions", "0"]) == 0
     assert main(["health", lakehouse]) == 0
 
     question = "SELECT count(*) || ' months, ' || sum(transactions) FROM analytics.revenue_by_month"
     assert main(["sql", lakehouse, question]) == 0
     assert "14 months, 5003" in capsys.readouterr().out
 
+    assert main(["roll-back", lakehouse, "2024-06-01", "2024-06-02"]) == 0
+    assert main(["dashboard", f"{lakehouse}/gold"]) == 0
+    assert "5001.0" in capsys.readouterr().out
+
+
+def test_extra_columns_can_be_carried_to_silver(spark, tmp_path):
+    (tmp_path / "landing" / "stores").mkdir(parents=True)
+    (tmp_path / "landing" / "stores" / "a.csv").write_text("store_id,Region\nST001,north\n")
+    assert main(["carry", *(str(tmp_path / name) for name in ("landing", "bronze", "silver"))]) == 0
+    assert spark.read.parquet(str(tmp_path / "silver" / "stores")).first().region == "north"
+
 
 def test_a_query_result_can_be_stored(spark, small_dir, tmp_path):
     assert main(["query", "top_products", small_dir, "--output", str(tmp_path / "top")]) == 0

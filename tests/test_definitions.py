@@ -12,7 +12,7 @@ from tillhouse.registry import ready_made_queries
 
 QUERIES = ready_made_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
-SHARING_THE_CATALOG = ("register_catalog", "sql_over_marts")
+SHARING_THE_CATALOG = ("register_catalog", "sql_over_marts", "nightly_delivery_run")
 FREE_WORDING = {"register_catalog": ["description"]}
 
 

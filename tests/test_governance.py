@@ -126,3 +126,14 @@ def test_health_goes_on_after_broken_tables(spark, built, tmp_path):
         ("gold", 5, 4, 1, 0, 15, True),
         ("silver", 5, 3, 0, 2, 12, False),
     ]
+
+
+def test_damaged_pages_under_a_sound_footer_are_an_error(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "worn"))
+    table.overwrite(spark.range(0, 1000, numPartitions=1))
+    (part,) = (tmp_path / "worn").glob("*.parquet")
+    # The damage is made up for the test. The copy has no checksum file that would give it away.
+    content = part.read_bytes()
+    part.with_name("copy.parquet").write_bytes(content[:4] + b"\xff" * 500 + content[504:])
+    assert table.read().count() == 2000
+    assert table_health(spark, [("silver", "worn", table)]).first().status == "ERROR"

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
 from tests.faults import stopped_before_moving_to
-from tests.rows import ARRIVAL, SHOP, raw, sale, shop, silver, tuples
-from tillhouse.datasets import DATASETS, SALES, STORES
-from tillhouse.operators.cleaning import stamp_load_time
+from tests.lakes import fill_silver, sales_and_marts
+from tests.rows import ARRIVAL, LATER, LOADED_AT, SHOP, raw, sale, tuples
+from tillhouse.datasets import SALES, STORES
 from tillhouse.plans.bronze import ingest_bronze
-from tillhouse.plans.deliveries import merge_deliveries, merge_inbox
+from tillhouse.plans.deliveries import merge_deliveries
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.incremental import applied_batches, apply_sales_batch
 from tillhouse.plans.layers import MARTS, Lakehouse
@@ -22,8 +22,6 @@ from tillhouse.runtime import local_rows
 from tillhouse.sources.folders import LandingZone
 from tillhouse.sources.raw import CSV_FILES_SCHEMA
 
-LOADED_AT = datetime(2024, 6, 2, tzinfo=UTC)
-LATER = ARRIVAL + timedelta(days=1)
 SUMMARY = [
     ("bronze", "products", 5, None),
     ("bronze", "sales", 11, None),
@@ -57,18 +55,6 @@ def landing(tmp_path):
     return LandingZone(str(tmp_path / "landing"))
 
 
-def fill_silver(lake: Lakehouse, more_sales=()) -> Lakehouse:
-    for dataset in DATASETS:
-        delivered = [*shop(dataset), *(more_sales if dataset is SALES else ())]
-        rows = silver(lake.spark, dataset, delivered)
-        lake.silver(dataset).overwrite(stamp_load_time(rows, LOADED_AT))
-    return lake
-
-
-def sales_and_marts(lake: Lakehouse) -> list:
-    return [tuples(table.read()) for table in (lake.silver(SALES), *map(lake.gold, MARTS))]
-
-
 @pytest.fixture(scope="module")
 def rebuilt(spark, tmp_path_factory):
     lake = fill_silver(Lakehouse.at(spark, str(tmp_path_factory.mktemp("rebuilt"))), CORRECTIONS)
@@ -88,6 +74,25 @@ def test_each_stage_reports_on_its_tables(landing, lake, caplog):
     assert ("revenue_by_store", 3, 28, 6, None) in tuples(build_gold(lake))
 
 
+def test_damaged_landing_lines_are_set_aside_and_all_others_loaded(landing, lake, tmp_path, caplog):
+    # The damage is made up for the test: an unclosed quote, decimal commas and a cut-off line.
+    lines = [",".join(map(str, sale(number).values())) for number in range(100)]
+    lines[9], lines[20] = lines[9].replace("ST", '"ST'), lines[20].replace("2.00", "3,49")
+    lines[30], lines[40] = lines[30].replace("PR", '"PR'), lines[40][:20]
+    delivery = tmp_path / "landing" / "sales" / "delivery.csv"
+    delivery.write_text("\n".join([",".join(SALES.columns), *lines]))
+    ingest_bronze(landing, lake)
+    assert lake.bronze(SALES).read().where("revenue_eur = '2.00'").count() == 96
+    damaged = tuples(lake.damaged(SALES).read(), "damaged_line", "damaged_file")
+    assert [line for line, _ in damaged] == [lines[number] for number in (9, 20, 30, 40)]
+    assert all(path.endswith("sales/delivery.csv") for _, path in damaged)
+    assert "4 damaged lines of sales" in caplog.text
+
+    delivery.write_text(SHOP[SALES])
+    ingest_bronze(landing, lake)
+    assert lake.damaged(SALES).read().isEmpty()
+
+
 def test_a_repeated_refresh_leaves_the_same_rows(landing, lake):
     refresh(landing, lake, loaded_at=LOADED_AT)
     first = sales_and_marts(lake)
@@ -140,7 +145,7 @@ def test_a_stopped_merge_finishes_and_quarantines_each_bad_line_once(spark, lake
     json = files(1, '{"transaction_id": "TX000021", "revenue_eur": 5}\n{"revenue_eur": 1}')
     fill_silver(lake)
     merge_deliveries(lake, SALES, json_files=json)
-    with stopped_before_moving_to("sales/year=2024/month=1"):
+    with stopped_before_moving_to("opened/year=2024/month=1"):
         merge_deliveries(lake, SALES, csv)
     assert lake.silver(SALES).read().count() == 7
     merge_deliveries(lake, SALES, csv)
@@ -155,19 +160,8 @@ def test_a_stopped_merge_finishes_and_quarantines_each_bad_line_once(spark, lake
     ]
 
 
-def test_a_delivered_product_change_reaches_the_marts(lake, tmp_path):
-    build_gold(fill_silver(lake))
-    delivered = tmp_path / "inbox" / "products"
-    delivered.mkdir(parents=True)
-    (delivered / "moved.csv").write_text("product_id,category\nPR0002,Dairy\n")
-    merge_inbox(str(tmp_path / "inbox"), lake)
-    categories = lake.gold("revenue_by_category").read()
-    assert tuples(categories, "category", "total_revenue") == [(None, 8), ("Dairy", 20)]
-
-
 @pytest.mark.parametrize(
-    "step",
-    ["ready-partitions", "sales/year=2024/month=3", "gold/running_totals", "gold/revenue_by_month"],
+    "step", ["ready-partitions", "2024/month=3", "gold/running_totals", "gold/revenue_by_month"]
 )
 def test_stopped_and_replayed_batches_equal_a_rebuild(spark, lake, rebuilt, step):
     build_gold(fill_silver(lake))

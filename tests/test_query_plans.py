@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import raw, sale
 from tillhouse.analytics import queries as analytics
 from tillhouse.datasets import SALES
 from tillhouse.marts import queries as marts
 from tillhouse.marts.revenue import join_products
+from tillhouse.models.categories import predict_product_category
+from tillhouse.operators.joins import key_filter
 from tillhouse.plans.seeding import store_silver
 from tillhouse.quality import queries as quality
 from tillhouse.sources import queries as sources
-from tillhouse.sources.deliveries import LARGE_FILE_BYTES
 from tillhouse.sources.raw import DataFolder
 
 
@@ -50,14 +54,31 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, small_dir, plan):
     assert "row_number(), 11, Partial" in plan(analytics.top_products_per_store(spark, small_dir))
 
 
-@pytest.mark.parametrize("scan", [sources.csv_scan, sources.json_scan])
-def test_files_are_parsed_in_the_jvm_and_only_large_ones_are_shuffled(spark, small_dir, plan, scan):
+@pytest.mark.parametrize(
+    "scan", [sources.csv_scan, sources.json_scan, quality.infer_column_types, quality.schema_check]
+)
+def test_files_are_read_once_and_parsed_in_the_jvm(spark, small_dir, plan, scan):
     text = plan(scan(spark, small_dir))
-    in_place, shuffled = text.split("Exchange")
-    assert f"<= {LARGE_FILE_BYTES}" in in_place and f"> {LARGE_FILE_BYTES}" in shuffled
+    assert text.count("FileScan") == 1
     assert "Python" not in text
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_common_features_leave_the_category_model_before_its_shuffle(spark, small_dir, plan):
+    text = plan(predict_product_category(DataFolder(spark, small_dir).products()))
+    assert re.search(r"Exchange hashpartitioning\(_key_hash.*\n.*\n.*BroadcastHash.*LeftAnti", text)
+    assert re.search(r"BroadcastHashJoin \[feature.*Inner", text)
+
+
+def test_a_batch_of_new_keys_skips_the_stored_files(spark, small_dir, lake, plan):
+    store_silver(DataFolder(spark, small_dir), lake, [SALES])
+    batch = raw(spark, SALES, [sale(900_001), sale(900_009)])
+    text = plan(key_filter(batch, SALES.key)(lake.silver(SALES).read()))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_id,TX900001\)", text)
+    keys = pq.read_table(urlparse(lake.silver(SALES).read().inputFiles()[0]).path)[SALES.key]
+    assert keys.to_pylist() == sorted(keys.to_pylist())
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "query", [marts.enrich_sales, marts.revenue_cube, analytics.sales_at_list_price]

@@ -1,4 +1,4 @@
-"""CSV and JSON in and out, and the synthetic tables."""
+"""CSV and JSON in and out."""
 
 from __future__ import annotations
 
@@ -6,16 +6,15 @@ import json
 import os
 import random
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import ODD_TEXT
 from tests.rows import ARRIVAL, STORES_CSV, tuples
-from tillhouse.datasets import PRODUCTS, SALES, STORES
+from tillhouse.datasets import SALES, STORES
 from tillhouse.runtime import local_rows
-from tillhouse.sources import synthetic
 from tillhouse.sources.deliveries import scan_csv, scan_json
 from tillhouse.sources.folders import LandingZone, read_csv, write_csv
 from tillhouse.sources.raw import CSV_FILES_SCHEMA
@@ -25,12 +24,13 @@ def delivered(spark, text: str):
     return local_rows(spark, [(1, "landing/1", ARRIVAL, text, "sales")], CSV_FILES_SCHEMA)
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", ["\r\n", ""])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, line_breaks):
     dice = random.Random(5)
-    symbols = '"",,\\\r\n\t #a\x00\ufeff😀'
+    symbols = '"",,\\\t #a\x00\ufeff😀' + line_breaks
     # The garbled text is made up for the test.
     texts = ["".join(dice.choices(symbols, k=dice.randint(1, 5))) for _ in range(5000)]
-    texts += ODD_TEXT
+    texts += ODD_TEXT if line_breaks else []
     rows = [(text or None, number, text or None) for number, text in enumerate(texts)]
     table = local_rows(spark, rows, "first string, number int, last string").repartition(3)
     write_csv(table.limit(5), str(tmp_path / "export"))
@@ -60,6 +60,25 @@ def test_landing_rows_without_arrival_take_their_file_time(spark, tmp_path, stor
     assert tuples(rows, "floor_area_m2", "received_at")[0] == ("3000", "2024-07-03 09:46:40")
 
 
+def test_an_unreadable_arrival_falls_back_to_the_file_time(spark, tmp_path, stores_folder):
+    (stores_folder / "all.CSV").write_text("store_id,received_at\nST001,soon\nST002,2024-01-02\n")
+    os.utime(stores_folder / "all.CSV", (0, 1_720_000_000))
+    rows = LandingZone(str(tmp_path)).read(spark, STORES)
+    assert tuples(rows, "received_at") == [("2024-01-02",), ("2024-07-03 09:46:40",)]
+
+
+def test_a_large_landing_file_is_split_beside_one_with_line_breaks(
+    spark, tmp_path, stores_folder, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    lines = "".join(f'ST{number},"a, ""b"""\n' for number in range(10_000))
+    (stores_folder / "large.csv").write_text(f"store_id,city\n{lines}")
+    (stores_folder / "two lines.csv").write_text('store_id,city\nST,"Port\nBirch"\n')
+    rows = tuples(LandingZone(str(tmp_path)).read(spark, STORES), "city", F.spark_partition_id())
+    assert [city for city, _ in rows] == ["Port\nBirch", *['a, "b"'] * 10_000]
+    assert len({task for _, task in rows}) >= 8
+
+
 def test_json_landing_files(spark, tmp_path, stores_folder):
     line = '{"store_id": "ST001", "m2": 450, "received_at": "2024-01-02T03:04:05"}'
     (stores_folder / "all.json").write_text(line)
@@ -148,34 +167,16 @@ def test_json_numbers_keep_their_spelling(spark):
     ]
 
 
-@pytest.fixture(scope="module")
-def chain(spark):
-    def build(partitions: int, seed: int = synthetic.SEED):
-        def keys(dataset, count):
-            return synthetic.numbered_keys(spark, dataset, count).repartition(partitions)
-
-        stores = synthetic.synthetic_stores(keys(STORES, 10), seed)
-        products = synthetic.synthetic_products(keys(PRODUCTS, 30), seed)
-        sales = synthetic.synthetic_sales(keys(SALES, 5000), stores, products, seed=seed)
-        return [sorted(table.collect()) for table in (stores, products, sales)]
-
-    return build
-
-
-def test_synthetic_rows_depend_on_the_seed_and_not_on_partitioning(chain):
-    assert chain(1) == chain(7) != chain(7, seed=1)
+def test_nested_json_values_stay_as_they_are(spark):
+    line = '{"product_id":{"quantity":3},"store_id":[{"quantity":4}],"quantity":1.50}'
+    scanned = scan_json(delivered(spark, line), SALES)
+    assert tuples(scanned, "product_id", "store_id", "quantity") == [
+        ('{"quantity":3}', '[{"quantity":4}]', "1.50")
+    ]
 
 
-def test_synthetic_sales_are_consistent_and_spread_as_declared(chain):
-    stores, products, sales = chain(2)
-    prices = {product.product_id: product.price_eur for product in products}
-    assert all(1995 <= store.opening_year <= 2020 for store in stores)
-    assert all(Decimal("0.79") <= price <= Decimal("8.99") for price in prices.values())
-    assert {sale.store_id for sale in sales} == {store.store_id for store in stores}
-    assert {sale.quantity for sale in sales} == set(range(1, 11))
-    assert len({sale.order_date for sale in sales}) == 366
-    assert sum(sale.payment_method == "pin" for sale in sales) == pytest.approx(3000, abs=150)
-    assert sum(sale.discount_pct == 0 for sale in sales) == pytest.approx(2500, abs=150)
-    for sale in sales:
-        due = prices[sale.product_id] * sale.quantity * (1 - sale.discount_pct)
-        assert sale.revenue_eur == due.quantize(Decimal("0.01"), ROUND_HALF_UP)
+def test_a_json_line_cannot_pass_for_an_object_by_closing_brackets(spark):
+    # The broken lines are made up for the test.
+    lines = ['{}],"items":[{"transaction_id":"TX1","revenue_eur":5}', '{}],"items":[{},{}', "{}]}"]
+    scanned = scan_json(delivered(spark, "\n".join(lines)), SALES)
+    assert tuples(scanned, "transaction_id", "malformed") == [(None, True)] * 3

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopped_before_moving_to
+from tests.rows import ARRIVAL, raw, sale, tuples
 from tillhouse.datasets import SALES
 from tillhouse.definitions import definition
 from tillhouse.functions.money import as_report
+from tillhouse.operators.changes import signed
 from tillhouse.sources.raw import CSV_FILES_SCHEMA, DataFolder
 from tillhouse.sources.tables import BatchLog, Table
 from tillhouse.streaming import layers, monitors, revenue
 from tillhouse.streaming.feeds import drain, read_feed
+from tillhouse.streaming.ledger import SalesLedger
 
 
 class Feed:
@@ -71,7 +75,7 @@ def test_each_file_reaches_bronze_once(spark, tmp_path, awkward_dir):
 
 def test_silver(feed, lake):
     job = layers.maintain_silver(feed.stream, lake.silver(SALES))
-    feed.deliver(job, feed.shuffled(), "sales/year=2024/month=1")
+    feed.deliver(job, feed.shuffled(), "opened/year=2024/month=1")
     feed.assert_gives("stream_clean_sales", lake.silver(SALES).read().drop("ingested_at"))
 
 
@@ -89,6 +93,29 @@ def test_top_products(feed, data, table, step):
     feed.assert_gives("stream_top_products", table.read())
 
 
+def test_a_ledger_gives_the_same_changes_across_snapshots_and_replays(spark, tmp_path):
+    ledger = SalesLedger(spark, str(tmp_path / "ledger"), batches=2)
+    copies = [(1, 5), (2, 5), (1, 7), (1, 6), (2, 9)]
+    expected = [[5], [5], [-5, 7], [], [-5, 9]]
+    for batch_id, (number, hours) in enumerate(copies):
+        row = sale(number, revenue_eur=hours, received_at=ARRIVAL + timedelta(hours=hours))
+        for _ in range(2):
+            changes = ledger.post(raw(spark, SALES, [row]), batch_id)
+            amounts = tuples(changes, signed(changes.revenue_eur))
+            assert [amount for (amount,) in amounts] == expected[batch_id]
+    assert tuples(spark.read.parquet(f"{tmp_path}/ledger_snapshot"), "revenue_eur") == [(5,), (7,)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, feed):
+    for number, batch in enumerate(feed.shuffled()):
+        pq.write_table(batch, feed.inbox / f"{number}.parquet")
+    sizes = []
+    stream = read_feed(spark, str(feed.inbox), SALES.raw_schema, batch_bytes=1)
+    job = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    drain(job, feed.checkpoint)
+    assert (len(sizes), sum(sizes)) == (3, len(feed.rows))
+
+
 def test_quality_monitor(feed, table):
     feed.deliver(monitors.monitor_quality(feed.stream, table), feed.shuffled(), "out/result")
     feed.assert_gives("stream_quality_monitor", table.read())

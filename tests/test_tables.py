@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.faults import stopped_before_moving_to
 from tests.rows import tuples
-from tillhouse.runtime import local_rows, new_workspace, shared_folder
+from tillhouse.runtime import (
+    concurrently,
+    local_rows,
+    materialise,
+    new_workspace,
+    releasing_scratch,
+    shared_folder,
+)
+from tillhouse.sources.retention import Retention
 from tillhouse.sources.tables import BatchLog, SchemaMismatch, Table
 
 OLD = [(None, "undated"), (1, "january"), (2, "february"), (3, "march")]
 NEW = [(2, "leap"), (4, "april")]
 REPLACED = ["month=2", "month=3", "month=4"]
+SWAP_STEPS = ["opened/month=2", "/month=3", "opened/_table.json", "_finished", "lake/months"]
 
 
 @pytest.fixture
@@ -60,11 +71,27 @@ def test_rows_that_do_not_fit_are_refused(table, months, columns, complaint):
     assert tuples(table.read()) == OLD
 
 
-def test_a_failed_write_leaves_the_old_rows(table):
+def test_a_failed_write_leaves_the_old_rows(table, tmp_path):
     failing = F.when(F.col("month") == 3, F.raise_error("disk full")).otherwise("new")
     with pytest.raises(Exception, match="disk full"):
         table.overwrite(table.read().withColumn("name", failing))
     assert tuples(table.read()) == OLD
+    assert not list(tmp_path.glob("*/_staging/months/*/*.json"))
+
+
+@pytest.mark.parametrize(
+    ("partitions", "step"),
+    [(None, "lake/months"), *((REPLACED, step) for step in SWAP_STEPS)],
+)
+def test_a_failed_move_is_undone_for_every_reader(table, months, partitions, step):
+    with stopped_before_moving_to(step, for_good=False):
+        if partitions:
+            table.overwrite_partitions(months(NEW), partitions)
+        else:
+            table.overwrite(months(NEW))
+    assert not table.has_unfinished_write()
+    assert tuples(table.read()) == OLD
+    assert tuples(table.spark.read.parquet(table.path), "month", "name") == OLD
 
 
 def test_a_write_stopped_between_its_moves_stays_readable(table, months):
@@ -82,17 +109,36 @@ def test_only_the_named_partitions_are_replaced(table, months, tmp_path):
     assert not list(tmp_path.glob("*/months/month=3"))
 
 
-@pytest.mark.parametrize(
-    "step", ["months/month=2", "/month=3", "months/month=4", "months/_table.json", "_finished"]
-)
+@pytest.mark.parametrize("step", SWAP_STEPS)
 def test_a_stopped_partition_swap_is_finished_later(table, months, step):
     with stopped_before_moving_to(step):
         table.overwrite_partitions(months(NEW), REPLACED, batch_id=1)
     assert tuples(table.read()) == OLD[:2] + NEW
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        table.spark.read.parquet(table.path)
     assert table.includes_batch(1)
     assert tuples(table.spark.read.parquet(table.path), "month", "name") == OLD[:2] + NEW
 
 
+def test_retention_removes_only_what_the_same_run_wrote(spark, table, months, tmp_path):
+    hourly = Table(spark, table.path, ["month"], retention=Retention(1))
+    for hour in range(5):
+        hourly.overwrite_partitions(months([(3, f"hour {hour}")]), ["month=3"])
+    history = spark.read.parquet(*map(str, tmp_path.glob("*/_history/months/*/month=3/*.parquet")))
+    assert tuples(history, "name") == [("hour 3",), ("march",)]
+    assert tuples(hourly.read()) == [*OLD[:3], (3, "hour 4")]
+
+
+def test_a_block_releases_what_it_materialised(spark, months):
+    outside = materialise(months(OLD))
+    with releasing_scratch(spark):
+        (inside,) = concurrently(spark, materialise, [months(NEW)])
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert tuples(outside) == OLD
+
+
 def test_a_batch_is_appended_once(spark, tmp_path, months):
     log = BatchLog(spark, str(tmp_path / "log"))
     assert log.read_before(0) is None

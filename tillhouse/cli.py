@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import SALES
 from tillhouse.governance.catalog import list_tables, register_catalog, run_query
-from tillhouse.plans.deliveries import merge_inbox
+from tillhouse.marts.serving import serve_dashboard
+from tillhouse.plans.extras import load_with_extras
 from tillhouse.plans.layers import Lakehouse
+from tillhouse.plans.nightly import run_inbox
 from tillhouse.plans.refresh import STAGES, refresh
+from tillhouse.plans.rollback import roll_back_load
 from tillhouse.quality.health import health_summary, table_health
 from tillhouse.registry import ready_made_queries
 from tillhouse.sources.folders import LandingZone
-from tillhouse.sources.synthetic import SEED, write_synthetic_landing
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.retention import Retention
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.feeds import drain, read_feed
 from tillhouse.streaming.layers import maintain_gold
@@ -34,13 +38,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.run(spark, options) or 0
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fill a landing zone with a made-up chain."""
-    write_synthetic_landing(
-        spark, options.landing, options.stores, options.products, options.sales, options.seed
-    )
-
-
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build bronze, silver and gold from a landing zone."""
     lake = Lakehouse.at(spark, options.lakehouse)
@@ -49,23 +46,40 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.format,
         infer_types=options.infer_types,
         renames=dict(options.rename or []),
-        multi_line=not options.split_files,
     )
     refresh(landing, lake, options.stage or STAGES, options.loaded_at, options.run_id)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge newly delivered CSV and JSON files into silver and gold."""
-    merge_inbox(options.inbox, Lakehouse.at(spark, options.lakehouse))
+    """Take the waiting CSV and JSON files through all layers; list those that were not loaded."""
+    _deliver(run_inbox(options.inbox, Lakehouse.at(spark, options.lakehouse)))
+
+
+def _carry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build bronze and silver from CSV files, with the columns that their sources added."""
+    lake = Lakehouse(spark, options.bronze, options.silver, gold_dir="")
+    load_with_extras(Inbox(spark, options.landing).csv_files(), lake)
+
+
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw the sales received from one time up to another, in UTC."""
+    window = map(datetime.fromisoformat, (options.start, options.end))
+    roll_back_load(Lakehouse.at(spark, options.lakehouse), *window)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the Parquet files of raw sales that reached a feed since the last run."""
-    sales = read_feed(spark, options.feed, SALES.raw_schema)
-    job = maintain_gold(sales, Lakehouse.at(spark, options.lakehouse), options.name)
+    retention = None if options.keep_versions is None else Retention(options.keep_versions)
+    lake = Lakehouse.at(spark, options.lakehouse, retention=retention)
+    job = maintain_gold(read_feed(spark, options.feed, SALES.raw_schema), lake, options.name)
     drain(job, f"{options.lakehouse}/_checkpoints/{options.name}")
 
 
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer the five dashboard panels from the stored gold marts."""
+    _deliver(serve_dashboard(spark, options.gold), options.output)
+
+
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check all ten tables; exit with 1 if one is missing or unreadable."""
     checks = table_health(spark, Lakehouse.at(spark, options.lakehouse).tables())
@@ -110,30 +124,27 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    generate = command("generate", _generate, "landing")
-    generate.add_argument("--stores", type=int, default=10)
-    generate.add_argument("--products", type=int, default=30)
-    generate.add_argument("--sales", type=int, default=5000)
-    generate.add_argument("--seed", type=int, default=SEED)
-
     rebuild = command("refresh", _refresh, "landing", "lakehouse")
     rebuild.add_argument("--format", choices=["csv", "json"], default="csv")
     rebuild.add_argument("--infer-types", action="store_true", help="default: bronze is text")
-    rebuild.add_argument("--split-files", action="store_true", help="if no value spans lines")
     rebuild.add_argument("--rename", nargs=2, metavar=("THEIRS", "OURS"), action="append")
     rebuild.add_argument("--stage", choices=STAGES, action="append", help="default: all stages")
     rebuild.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now")
     rebuild.add_argument("--run-id", help="restart under the same id to skip finished stages")
 
     command("merge", _merge, "inbox", "lakehouse")
+    command("carry", _carry, "landing", "bronze", "silver")
+    command("roll-back", _roll_back, "lakehouse", "start", "end")
     stream = command("stream", _stream, "feed", "lakehouse")
     stream.add_argument("--name", default="sales", help="tells the feeds of one lakehouse apart")
+    stream.add_argument("--keep-versions", type=int, help="of what this run replaces; default: all")
     command("health", _health, "lakehouse")
     command("register", _register, "lakehouse")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data_dir")
-    for answering in (command("sql", _sql, "lakehouse", "text"), query):
+    sql = command("sql", _sql, "lakehouse", "text")
+    for answering in (sql, query, command("dashboard", _dashboard, "gold")):
         answering.add_argument("--output", help="store the whole result here instead of showing it")
     return parser

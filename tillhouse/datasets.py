@@ -56,6 +56,11 @@ class Dataset:
         """The columns derived from the date, by which the silver table is also stored."""
         return ("year", "month") if self.dated_by else ()
 
+    @property
+    def silver_columns(self) -> list[str]:
+        """All columns of a clean, stamped row."""
+        return [*self.columns, "received_at", *self.calendar_columns, "ingested_at"]
+
     @property
     def raw_schema(self) -> T.StructType:
         """A delivered row: every business column as text, and the time it arrived."""

@@ -62,3 +62,13 @@ def epoch() -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one zoneless timestamp to another."""
     return (end - start).cast("long")
+
+
+def received_between(start: str | None, end: str | None) -> Column:
+    """Whether a row arrived from one time up to, but not at, another. None leaves an end open."""
+    within = F.lit(True)
+    if start is not None:
+        within &= F.col("received_at") >= F.lit(start).cast("timestamp_ntz")
+    if end is not None:
+        within &= F.col("received_at") < F.lit(end).cast("timestamp_ntz")
+    return within

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from tillhouse.datasets import DATASETS
 from tillhouse.governance.dictionary import COLUMN_MEANINGS
 from tillhouse.operators.joins import stack
-from tillhouse.plans.layers import Lakehouse
-from tillhouse.sources.tables import Table
+from tillhouse.plans.layers import SCHEMA_OF, Lakehouse
+from tillhouse.sources.registration import WITHHELD_SUFFIX, Registration, identifier
+from tillhouse.sources.tables import Table, schema_differences
 
 _ROLES_PROPERTY = "reader_roles"
 
@@ -33,38 +34,27 @@ class CatalogEntry:
     reader_roles: tuple[str, ...]
 
 
-# The access matrix: which roles may read which table.
+# Each table's description, and the access matrix: which roles may read it.
 _MART_READERS = ("data_engineer", "data_analyst", "management")
-ENTRIES = (
-    CatalogEntry("retail", "sales", "One clean row per transaction", ("data_engineer",)),
-    CatalogEntry(
-        "retail",
-        "stores",
+_OFFERED = {
+    "sales": ("One clean row per transaction", ("data_engineer",)),
+    "stores": (
         "Each store's place, format and floor area",
         ("data_engineer", "data_analyst", "logistics"),
     ),
-    CatalogEntry(
-        "products",
-        "products",
+    "products": (
         "Each product's category, list price and weight",
         ("data_engineer", "data_analyst", "category_manager"),
     ),
-    CatalogEntry(
-        "analytics", "revenue_by_store", "Revenue and average ticket per store", _MART_READERS
-    ),
-    CatalogEntry(
-        "analytics", "revenue_by_category", "Revenue and units per category", _MART_READERS
-    ),
-    CatalogEntry(
-        "analytics", "revenue_by_month", "Revenue and transactions per month", _MART_READERS
-    ),
-    CatalogEntry(
-        "analytics",
-        "revenue_by_product",
+    "revenue_by_store": ("Revenue and average ticket per store", _MART_READERS),
+    "revenue_by_category": ("Revenue and units per category", _MART_READERS),
+    "revenue_by_month": ("Revenue and transactions per month", _MART_READERS),
+    "revenue_by_product": (
         "Revenue and units of every product sold",
         (*_MART_READERS, "category_manager"),
     ),
-)
+}
+ENTRIES = tuple(CatalogEntry(SCHEMA_OF[name], name, *about) for name, about in _OFFERED.items())
 
 
 def register_catalog(lake: Lakehouse) -> None:
@@ -78,28 +68,34 @@ def register_catalog(lake: Lakehouse) -> None:
 def create_schemas(spark: SparkSession) -> None:
     """Create the three schemas with their comments, if absent."""
     for schema, comment in SCHEMAS.items():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} COMMENT {_literal(comment)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} COMMENT {_literal(comment)}")
 
 
 def register_table(entry: CatalogEntry, table: Table) -> None:
     """Register a stored table by its location, with column comments; no row is copied.
 
-    An entry made earlier follows the table if it has moved, and learns of new or emptied
-    partitions.
+    An entry made earlier follows the table if it has moved or has other columns, and learns of
+    new or emptied partitions.
 
     Raises:
         ValueError: If the name is taken by a table that was not registered here.
+        RuntimeError: If a write to the table is under way, or was stopped and needs a rerun.
     """
-    spark, name = table.spark, _identifier(entry.schema, entry.name)
-    if spark.catalog.tableExists(name):
-        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if details["Type"] != "EXTERNAL" or _reader_roles(spark, name) is None:
-            raise ValueError(f"{name} already exists and belongs to something else")
-        if Table(spark, details["Location"]).path != table.path:
+    spark, name = table.spark, identifier(entry.schema, entry.name)
+    if table.has_unfinished_write():
+        raise RuntimeError(f"a write to {table.path} is unfinished; run its job again first")
+    registration = Registration(spark, entry.schema, entry.name)
+    registration.release(table.path, bool(table.partition_by))
+    for taken in filter(spark.catalog.tableExists, (name, registration.withheld_name)):
+        is_external = spark.catalog.getTable(taken).tableType == "EXTERNAL"
+        if not is_external or _reader_roles(spark, taken) is None:
+            raise ValueError(f"{taken} already exists and belongs to something else")
+        has_moved = not registration.stands_for(taken, table.path)
+        if has_moved or schema_differences(spark.table(taken).schema, table.schema()):
             # Dropping an external table forgets its entry and leaves its files alone.
-            spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"DROP TABLE {taken}")
 
-    partitions = f"PARTITIONED BY ({', '.join(map(_identifier, table.partition_by))})"
+    partitions = f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})"
     roles = ",".join(sorted(entry.reader_roles))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, table.schema()))})"
@@ -116,7 +112,7 @@ def list_tables(spark: SparkSession) -> DataFrame:
     """The registered tables as the catalog knows them, with their roles and row counts."""
 
     def describe(schema: str, table_name: str, description: str) -> DataFrame:
-        name = _identifier(schema, table_name)
+        name = identifier(schema, table_name)
         return spark.table(name).agg(
             F.lit(schema).alias("schema_name"),
             F.lit(table_name).alias("table_name"),
@@ -129,7 +125,7 @@ def list_tables(spark: SparkSession) -> DataFrame:
         describe(schema, table.name, table.description)
         for schema in SCHEMAS
         for table in spark.catalog.listTables(schema)
-        if not table.isTemporary
+        if not table.isTemporary and not table.name.endswith(WITHHELD_SUFFIX)
     )
 
 
@@ -148,11 +144,7 @@ def _reader_roles(spark: SparkSession, name: str) -> str | None:
 def _column(field: T.StructField) -> str:
     meaning = COLUMN_MEANINGS.get(field.name)
     comment = f" COMMENT {_literal(meaning)}" if meaning else ""
-    return f"{_identifier(field.name)} {field.dataType.simpleString()}{comment}"
-
-
-def _identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    return f"{identifier(field.name)} {field.dataType.simpleString()}{comment}"
 
 
 def _literal(text: str) -> str:

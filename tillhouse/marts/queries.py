@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import SALES
 from tillhouse.functions.money import as_report
-from tillhouse.marts import cube, dashboard, revenue
+from tillhouse.marts import cube, dashboard, revenue, serving
+from tillhouse.plans.gold import rebuild_marts
+from tillhouse.plans.seeding import new_lakehouse, store_silver
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
 
 
@@ -82,6 +84,14 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(dashboard.top_products(_product_mart(spark, data_dir)))
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the gold marts, and answer all five dashboard panels from them alone."""
+    lake = new_lakehouse(spark)
+    store_silver(DataFolder(spark, data_dir), lake)
+    rebuild_marts(lake)
+    return serving.serve_dashboard(spark, lake.gold_dir)
+
+
 def labelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole product mart under the dashboard's labels."""
     return as_report(dashboard.label_products(_product_mart(spark, data_dir), "product_id"))

@@ -31,7 +31,6 @@ def find_changes(current: DataFrame | None, incoming: DataFrame, dataset: Datase
     new = incoming.select(dataset.key, F.struct(*values).alias("new"))
     old = current.select(dataset.key, F.struct(*values).alias("old"))
     is_new_key = F.isnull("old")
-    # Cleaning leaves the incoming rows partitioned and sorted by key, so only the old ones move.
     winners = new.join(never_broadcast(old), dataset.key, "left").where(
         is_new_key | (preference(attributes, "new.") < preference(attributes, "old."))
     )

@@ -46,15 +46,17 @@ def valid_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return cast_columns(keyed, dataset).where(meets_rule(dataset))
 
 
-def keep_latest(rows: DataFrame, dataset: Dataset, per: Sequence[str] = ()) -> DataFrame:
+def keep_latest(
+    rows: DataFrame, dataset: Dataset, per: Sequence[str] = (), then: Sequence[str] = ()
+) -> DataFrame:
     """Keep one whole typed row per key, or per key and ``per`` columns.
 
-    The latest arrival wins. Ties go to the smallest values in column order, nulls last, so the
-    result never depends on row order. Each input partition is reduced before the shuffle, so a
-    key with any number of copies sends one row per partition.
+    The latest arrival wins. Ties go to the smallest values in column order, nulls last, and
+    after those in the columns ``then``, so the result never depends on row order. Each input
+    partition is reduced before the shuffle, so a key with any number of copies sends one row each.
     """
     present = set(rows.columns)
-    order = [F.asc_nulls_last(name) for name in dataset.attributes if name in present]
+    order = [F.asc_nulls_last(name) for name in (*dataset.attributes, *then) if name in present]
     kept = top_per_group(rows, [dataset.key, *per], [F.desc("received_at"), *order], 1)
     return kept.drop("sort_position")
 
@@ -94,6 +96,6 @@ def clean(raw: DataFrame, dataset: Dataset, through: str | None = None) -> DataF
     columns = dataset.columns
     if through is not None:
         columns = columns[: columns.index(through) + 1]
-    arrival = F.col("received_at").cast("timestamp_ntz")
+    arrival = F.col("received_at").try_cast("timestamp_ntz")
     rows = valid_rows(raw, dataset).select(*columns, arrival)
     return with_calendar(keep_latest(rows, dataset), dataset)

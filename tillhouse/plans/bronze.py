@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DATASETS, Dataset
+from tillhouse.datasets import DATASETS, SALES, Dataset
+from tillhouse.functions.dates import received_between
 from tillhouse.operators.joins import stack
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import concurrently
-from tillhouse.sources.folders import LandingZone
+from tillhouse.sources.folders import DAMAGED_FILE, DAMAGED_LINE, LandingZone
+
+log = logging.getLogger(__name__)
 
 
 def ingest_bronze(landing: LandingZone, lake: Lakehouse) -> DataFrame:
@@ -19,14 +26,42 @@ def ingest_bronze(landing: LandingZone, lake: Lakehouse) -> DataFrame:
 
 
 def load_landing(landing: LandingZone, lake: Lakehouse) -> None:
-    """Replace the three bronze tables by the files in the landing zone."""
+    """Replace the three bronze tables by the files in the landing zone.
+
+    Lines whose fields do not fit would put values in the wrong columns. They are kept with their
+    file's name in :meth:`Lakehouse.damaged` instead, and their number is logged.
+    """
 
     def load(dataset: Dataset) -> None:
-        lake.bronze(dataset).overwrite(landing.read(lake.spark, dataset))
+        lines, is_damaged = landing.read(lake.spark, dataset), F.isnotnull(DAMAGED_LINE)
+        seen, damaged = Observation(), lake.damaged(dataset)
+        sound = lines.observe(seen, F.count_if(is_damaged).alias("damaged")).where(~is_damaged)
+        lake.bronze(dataset).overwrite(sound.drop(DAMAGED_LINE, DAMAGED_FILE))
+        if count := seen.get["damaged"]:
+            log.warning("%s damaged lines of %s are kept in %s", count, dataset.name, damaged.path)
+        if count or damaged.exists():
+            damaged.recreate(lines.where(is_damaged & F.lit(count > 0)))
 
     concurrently(lake.spark, load, DATASETS)
 
 
+def standing_rows(lake: Lakehouse, dataset: Dataset) -> DataFrame:
+    """What silver is made from: the full load and later sound lines, without withdrawn loads."""
+    parts = [lake.bronze(dataset).read()]
+    if (deliveries := lake.deliveries(dataset)).exists():
+        parts.append(deliveries.read().where(~F.col("malformed")))
+    as_raw = [F.col(field.name).try_cast(field.dataType) for field in dataset.raw_schema]
+    return stack(rows.select(*as_raw) for rows in parts).where(~is_withdrawn(lake, dataset))
+
+
+def is_withdrawn(lake: Lakehouse, dataset: Dataset) -> Column:
+    """Whether a row arrived in a window that has been rolled back. Never null."""
+    if dataset is not SALES or not lake.withdrawals().exists():
+        return F.lit(False)
+    windows = lake.withdrawals().read().selectExpr("string(start)", "string(end)").collect()
+    return reduce(or_, (received_between(*window) for window in windows)).eqNullSafe(True)
+
+
 def _describe_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
     names, kinds = map(list, zip(*rows.dtypes, strict=True))
     filled = F.array(*(F.count(f"`{name}`") for name in names))

@@ -7,32 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DATASETS, SALES, Dataset
+from tillhouse.datasets import Dataset
 from tillhouse.operators.changes import INSERTED, UNCHANGED, UPDATED, WITHDRAWN
 from tillhouse.operators.joins import stack
-from tillhouse.plans import gold
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.quality.rejections import rejection_reason
 from tillhouse.runtime import materialise
 from tillhouse.sources.deliveries import scan_csv, scan_json
-from tillhouse.sources.folders import read_whole_files
 
-
-def merge_inbox(inbox: str, lake: Lakehouse, loaded_at: datetime | None = None) -> None:
-    """Merge the CSV and JSON files in an inbox's dataset folders into silver, then update gold."""
-    gold_was_current = gold.is_current(lake)
-    changes = {}
-    for dataset in DATASETS:
-        files = [read_whole_files(lake.spark, inbox, dataset, kind) for kind in ("csv", "json")]
-        if any(each is not None for each in files):
-            changes[dataset] = merge_deliveries(lake, dataset, *files, loaded_at)
-    if not gold_was_current:
-        gold.rebuild_marts(lake)
-    elif SALES in changes:
-        gold.update_gold(lake, changes[SALES])
-    else:
-        gold.publish_marts(lake)
+LINE_KEY = ("source", "file_id", "line_no")
 
 
 def merge_deliveries(
@@ -47,6 +31,15 @@ def merge_deliveries(
     Malformed and invalid lines go to the dataset's quarantine table first, with their file, line
     number and reason. Merging a file again changes neither table.
     """
+    lines = judge_deliveries(dataset, csv_files, json_files)
+    quarantine_lines(lake, dataset, lines)
+    return upsert(lake.silver(dataset), lines.where(F.isnull("reason")), dataset, loaded_at)
+
+
+def judge_deliveries(
+    dataset: Dataset, csv_files: DataFrame | None, json_files: DataFrame | None
+) -> DataFrame:
+    """The data lines of a dataset's files. A bad one has a ``reason``, and keeps its ``line``."""
     sources = {"csv": (scan_csv, csv_files), "json": (scan_json, json_files)}
     scans = [
         scan(files, dataset).withColumn("source", F.lit(source))
@@ -57,8 +50,11 @@ def merge_deliveries(
         raise ValueError("give csv_files, json_files or both")
     reason = F.when(F.col("malformed"), "malformed").otherwise(rejection_reason(dataset))
     judged = stack(scans).withColumn("reason", reason)
-    lines = materialise(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    return materialise(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
 
+def quarantine_lines(lake: Lakehouse, dataset: Dataset, lines: DataFrame) -> None:
+    """Store the bad ones of some judged lines, each once."""
     rejected = lines.where(F.isnotnull("reason")).select(
         "source",
         "file_id",
@@ -69,8 +65,7 @@ def merge_deliveries(
         "received_at",
         F.trunc(F.to_date("received_at"), "month").alias("arrival_month"),
     )
-    replace_rows(lake.quarantine(dataset), rejected, rejected, ["source", "file_id", "line_no"])
-    return upsert(lake.silver(dataset), lines.where(F.isnull("reason")), dataset, loaded_at)
+    replace_rows(lake.quarantine(dataset), rejected, rejected, LINE_KEY)
 
 
 def with_merge_action(merged: DataFrame, changes: DataFrame, dataset: Dataset) -> DataFrame:

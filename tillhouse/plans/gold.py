@@ -7,6 +7,9 @@ them without a second look at old sales.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,14 @@ def update_gold(lake: Lakehouse, changes: DataFrame) -> None:
     publish_marts(lake)
 
 
+def catch_up(lake: Lakehouse, was_current: bool, changes: DataFrame) -> None:
+    """Follow some changes to the silver sales; rebuild if gold was behind even before them."""
+    if was_current:
+        update_gold(lake, changes)
+    else:
+        rebuild_marts(lake)
+
+
 def publish_marts(lake: Lakehouse) -> None:
     """Replace the four marts from the running totals and the current stores and products."""
     units_sold = F.when(F.col("sales_with_units") > 0, F.col("units"))
@@ -86,22 +97,32 @@ def control_totals(lake: Lakehouse) -> DataFrame:
 
 def revenue_per_group(lake: Lakehouse) -> DataFrame:
     """The revenue of all four stored marts, stacked by ``mart`` and ``group_key``."""
+    marts = stack_marts({mart: lake.gold(mart).read() for mart in MARTS})
+    return marts.select("mart", "group_key", "total_revenue")
+
+
+def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Named marts in one table, by ``mart`` and ``group_key``; null where one lacks a column."""
     keys = {
         "revenue_by_store": F.col("store_id"),
         "revenue_by_category": F.col("category"),
         "revenue_by_month": year_month_label(F.col("year"), F.col("month")),
         "revenue_by_product": F.col("product_id"),
     }
-    marts = {mart: lake.gold(mart).read() for mart in MARTS}
-    return stack(
-        rows.select(F.lit(mart).alias("mart"), keys[mart].alias("group_key"), "total_revenue")
+    keyed = (
+        rows.withColumns({"mart": F.lit(mart), "group_key": keys[mart]})
         for mart, rows in marts.items()
     )
+    label = F.coalesce("store_name", "product_name").alias("label")
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
+    return stacked.select("mart", "group_key", label, "price_eur", *_CONTROL_TOTALS)
 
 
 def with_previous_revenue(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Set an earlier :func:`revenue_per_group` beside a later one; null for new groups."""
-    earlier = previous.toDF("previous_mart", "previous_key", "previous_revenue")
+    earlier = previous.select("mart", "group_key", "total_revenue").toDF(
+        "previous_mart", "previous_key", "previous_revenue"
+    )
     same_mart = F.col("mart") == F.col("previous_mart")
     same_key = F.col("group_key").eqNullSafe(F.col("previous_key"))
     return current.join(earlier, same_mart & same_key, "left").drop("previous_mart", "previous_key")

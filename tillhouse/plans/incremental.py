@@ -13,6 +13,7 @@ from tillhouse.operators.changes import sign, signed
 from tillhouse.plans import gold
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import upsert
+from tillhouse.runtime import releasing_scratch
 from tillhouse.sources.storage import Storage
 
 
@@ -28,11 +29,8 @@ def apply_sales_batch(
     if batch_name in applied_batches(lake):
         return
     was_current = gold.is_current(lake)
-    changes = upsert(lake.silver(SALES), raw, SALES, loaded_at)
-    if was_current:
-        gold.update_gold(lake, changes)
-    else:
-        gold.rebuild_marts(lake)
+    with releasing_scratch(lake.spark):
+        gold.catch_up(lake, was_current, upsert(lake.silver(SALES), raw, SALES, loaded_at))
     Storage(lake.spark, lake.gold_dir).write_text(f"{_applied_folder(lake)}/{batch_name}")
 
 

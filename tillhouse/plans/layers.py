@@ -7,17 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillhouse.datasets import DATASETS, Dataset
+from tillhouse.sources.registration import Registration
+from tillhouse.sources.retention import Retention
 from tillhouse.sources.tables import Table
 
 MARTS = ("revenue_by_store", "revenue_by_category", "revenue_by_month", "revenue_by_product")
 
+# The catalog schema of each table that is offered to analysts.
+SCHEMA_OF = {"stores": "retail", "sales": "retail", "products": "products"}
+SCHEMA_OF |= dict.fromkeys(MARTS, "analytics")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
     """The folders of the three layers, which may lie on different storage.
 
     ``bronze_naming`` turns a dataset's name into that of its bronze table, so that raw tables
-    which are already columnar can serve as bronze where they lie.
+    which are already columnar can serve as bronze where they lie. Tables that are registered in
+    the catalog stay current there through every write.
     """
 
     spark: SparkSession
@@ -26,19 +33,48 @@ class Lakehouse:
     gold_dir: str
     file_format: str = "parquet"
     bronze_naming: str = "{}"
+    retention: Retention | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, file_format: str = "parquet") -> Lakehouse:
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        retention: Retention | None = None,
+    ) -> Lakehouse:
         """A lakehouse with all three layers under one folder."""
-        return cls(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", file_format)
+        layers = (f"{root}/{layer}" for layer in ("bronze", "silver", "gold"))
+        return cls(spark, *layers, file_format, retention=retention)
 
     def bronze(self, dataset: Dataset) -> Table:
         """A dataset's rows as delivered."""
         return self._table(f"{self.bronze_dir}/{self.bronze_naming.format(dataset.name)}")
 
+    def deliveries(self, dataset: Dataset) -> Table:
+        """The bronze table of the lines delivered since the full load, by day of arrival."""
+        return self._table(f"{self.bronze_dir}/{dataset.name}_deliveries", "arrival_date")
+
+    def damaged(self, dataset: Dataset) -> Table:
+        """The lines of the full load that could not be split into the right fields."""
+        return self._table(f"{self.bronze_dir}/{dataset.name}_damaged")
+
+    def unloaded_files(self) -> Table:
+        """The files that were waiting at the last delivery run and gave no sound line."""
+        return self._table(f"{self.bronze_dir}/unloaded_files")
+
     def silver(self, dataset: Dataset) -> Table:
-        """A dataset's clean rows. Sales are stored by month."""
-        return self._table(f"{self.silver_dir}/{dataset.name}", *dataset.calendar_columns)
+        """A dataset's clean rows, with each file sorted by key. Sales are stored by month."""
+        return self._table(
+            f"{self.silver_dir}/{dataset.name}",
+            *dataset.calendar_columns,
+            sort_by=[dataset.key],
+            registration=self._registration(dataset.name),
+        )
+
+    def withdrawals(self) -> Table:
+        """The windows of arrival time whose sales must stay out of silver."""
+        return self._table(f"{self.silver_dir}/withdrawn_loads")
 
     def quarantine(self, dataset: Dataset) -> Table:
         """The delivered lines that could not be merged into silver, by month of arrival."""
@@ -46,7 +82,7 @@ class Lakehouse:
 
     def gold(self, name: str) -> Table:
         """One of the marts, or another table of the gold layer."""
-        return self._table(f"{self.gold_dir}/{name}")
+        return self._table(f"{self.gold_dir}/{name}", registration=self._registration(name))
 
     def tables(self) -> list[tuple[str, str, Table]]:
         """The ten tables that a full refresh publishes, as ``(layer, name, table)``."""
@@ -56,5 +92,10 @@ class Lakehouse:
             *(("gold", mart, self.gold(mart)) for mart in MARTS),
         ]
 
-    def _table(self, path: str, *partition_by: str) -> Table:
-        return Table(self.spark, path, partition_by, self.file_format)
+    def _registration(self, name: str) -> Registration | None:
+        return Registration(self.spark, SCHEMA_OF[name], name) if name in SCHEMA_OF else None
+
+    def _table(self, path: str, *partition_by: str, **settings) -> Table:
+        return Table(
+            self.spark, path, partition_by, self.file_format, retention=self.retention, **settings
+        )

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, PRODUCTS, SALES
+from tillhouse.functions.dates import received_between
 from tillhouse.functions.money import as_report
+from tillhouse.governance.catalog import register_catalog
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.joins import stack
-from tillhouse.plans import gold, silver
+from tillhouse.plans import extras, gold, rollback, silver
 from tillhouse.plans.deliveries import merge_deliveries, with_merge_action
 from tillhouse.plans.history import version_history
 from tillhouse.plans.incremental import apply_sales_batch, month_changes
-from tillhouse.plans.seeding import lakehouse_over, new_lakehouse, received_between, store_silver
+from tillhouse.plans.layers import MARTS, SCHEMA_OF
+from tillhouse.plans.nightly import run_deliveries
+from tillhouse.plans.seeding import lakehouse_over, new_lakehouse, store_bronze, store_silver
 from tillhouse.plans.upsert import upsert
-from tillhouse.runtime import checkpoint, new_workspace
+from tillhouse.runtime import checkpoint, materialise, new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
 from tillhouse.sources.tables import Table
 
@@ -93,6 +98,48 @@ def reload_changed_months(
     return as_report(month_changes(lake.silver(SALES).read(), changes))
 
 
+def nightly_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting files into a registered lakehouse, and ask its catalog before and after."""
+    data, lake = DataFolder(spark, data_dir), new_lakehouse(spark)
+    store_bronze(data, lake)
+    store_silver(data, lake)
+    gold.rebuild_marts(lake)
+    register_catalog(lake)
+
+    def as_registered() -> DataFrame:
+        marts = {mart: spark.table(f"{SCHEMA_OF[mart]}.{mart}") for mart in MARTS}
+        return gold.stack_marts(marts)
+
+    previous = checkpoint(as_registered())
+    run_deliveries(lake, data.csv_files(), data.json_files(), LOAD_TIME)
+    return as_report(gold.with_previous_revenue(as_registered(), previous))
+
+
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from the waiting CSV files alone, and list the extras that each record has."""
+    lake = new_lakehouse(spark)
+    extras.load_with_extras(DataFolder(spark, data_dir).csv_files(), lake, LOAD_TIME)
+    return extras.carried_extras(lake)
+
+
+def roll_back_load(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 12, 2),
+    end: datetime = datetime(2024, 12, 9),
+) -> DataFrame:
+    """Withdraw a week of sales deliveries from silver and gold, and show what became of each sale."""
+    data = DataFolder(spark, data_dir)
+    lake = lakehouse_over(data)
+    store_silver(data, lake)
+    gold.rebuild_marts(lake)
+    before = materialise(lake.silver(SALES).read().select(SALES.key, "received_at", "revenue_eur"))
+    rollback.roll_back_load(lake, start, end, LOAD_TIME)
+    shown = ("order_date", "store_id", "product_id", "quantity", "revenue_eur", "received_at")
+    outcomes = rollback.with_rollback_action(before, lake.silver(SALES).read())
+    return as_report(outcomes.select(SALES.key, "rollback_action", *shown, "previous_revenue_eur"))
+
+
 def product_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store every version of every product as a table, replacing an earlier one, and return it."""
     table = Table(spark, path or f"{new_workspace(spark, 'history')}/product_history")

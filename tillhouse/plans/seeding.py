@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tillhouse.datasets import DATASETS, SALES, Dataset
+from tillhouse.functions.dates import received_between
 from tillhouse.operators.cleaning import clean, stamp_load_time
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import concurrently, new_workspace
@@ -25,6 +25,11 @@ def lakehouse_over(data: DataFolder) -> Lakehouse:
     return replace(new_lakehouse(data.spark), bronze_dir=data.path, bronze_naming=RAW_TABLE_NAMING)
 
 
+def store_bronze(data: DataFolder, lake: Lakehouse) -> None:
+    """Copy a data folder's raw tables into a bronze layer that later deliveries can be added to."""
+    concurrently(lake.spark, lambda each: lake.bronze(each).overwrite(data.raw(each)), DATASETS)
+
+
 def store_silver(
     data: DataFolder,
     lake: Lakehouse,
@@ -40,13 +45,3 @@ def store_silver(
         lake.silver(dataset).overwrite(stamp_load_time(clean(raw, dataset), LOAD_TIME))
 
     concurrently(lake.spark, store, datasets)
-
-
-def received_between(start: str | None, end: str | None) -> Column:
-    """Whether a row arrived from one day up to, but not on, another. None leaves an end open."""
-    within = F.lit(True)
-    if start is not None:
-        within &= F.col("received_at") >= F.lit(start).cast("timestamp_ntz")
-    if end is not None:
-        within &= F.col("received_at") < F.lit(end).cast("timestamp_ntz")
-    return within

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.operators.cleaning import cast_columns, clean, has_key, meets_rule, stamp_load_time
+from tillhouse.plans.bronze import standing_rows
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import concurrently, local_rows
 
@@ -24,12 +25,13 @@ _ACCOUNT_SCHEMA = (
 def build_silver(lake: Lakehouse, loaded_at: datetime | None = None) -> DataFrame:
     """Replace the three silver tables and return :func:`account_for_rows` for each.
 
+    Later deliveries in bronze count, and withdrawn loads do not.
     All rows get the same ``ingested_at``: ``loaded_at``, or the start of the run.
     """
     loaded_at = loaded_at or datetime.now(UTC)
 
     def build(dataset: Dataset) -> Row:
-        bronze, silver = lake.bronze(dataset).read(), lake.silver(dataset)
+        bronze, silver = standing_rows(lake, dataset), lake.silver(dataset)
         silver.overwrite(stamp_load_time(clean(bronze, dataset), loaded_at))
         account = account_for_rows(bronze, silver.read(), dataset).first()
         if account.warning:

@@ -22,7 +22,8 @@ def upsert(
     """Merge raw rows into a silver table and return the changes made.
 
     The table ends up as if it had been cleaned from all its rows at once. So repeating an
-    upsert, also one that was stopped, or reordering several, leaves the same rows.
+    upsert, also one that was stopped, or reordering several, leaves the same rows. Only stored
+    rows whose key is in the batch are compared, and files without such keys are skipped.
     """
     table.finish_write()
     incoming = clean(raw, dataset)
@@ -30,12 +31,12 @@ def upsert(
         table.overwrite(stamp_load_time(incoming, loaded_at))
         return find_changes(None, incoming, dataset)
 
-    current = table.read()
+    incoming = materialise(incoming)
+    contested, months = key_filter(incoming, dataset.key), None
     if table.partition_by:
         # A correction may concern any month. The key column alone tells which ones to compare.
-        contested = current.transform(key_filter(raw, dataset.key))
-        current = table.read(table.partitions_of(contested))
-    changes = materialise(find_changes(current, incoming, dataset))
+        months = table.partitions_of(contested(table.read()))
+    changes = materialise(find_changes(contested(table.read(months)), incoming, dataset))
     entering = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
     replace_rows(table, changes.where(F.col("action") == WITHDRAWN), entering, [dataset.key])
     return changes
@@ -50,7 +51,8 @@ def replace_rows(
     """
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(leaving.select(*keys), list(keys), "left_anti").unionByName(entering)
+        staying = stored.join(leaving.select(*keys), list(keys), "left_anti")
+        return staying.unionByName(entering, allowMissingColumns=True)
 
     if not table.exists():
         table.overwrite(entering)

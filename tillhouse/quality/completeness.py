@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import SALES
+from tillhouse.datasets import DATASETS, SALES
 from tillhouse.functions.keys import business_key, key_number
 from tillhouse.functions.money import ratio
 from tillhouse.operators.cleaning import cast_columns, meets_rule, preference
@@ -16,6 +15,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.quantiles import distribution, percentile
 from tillhouse.operators.ranking import running_max, with_preceding
 from tillhouse.operators.series import fill_gaps
+from tillhouse.plans.layers import Lakehouse
 from tillhouse.runtime import checkpoint
 
 # Transaction numbers are checked in blocks of 2 ** 6, one bit of a long for each.
@@ -40,15 +40,12 @@ def orphan_references(sales: DataFrame, stores: DataFrame, products: DataFrame)
     return totals.join(known, ["dimension", "missing_id"], "left_anti")
 
 
-def latest_load_times(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count and latest ``ingested_at`` of each named silver table."""
+def latest_load_times(lake: Lakehouse) -> DataFrame:
+    """The row count and latest ``ingested_at`` of each stored silver table."""
+    figures = (F.count("*").alias("row_count"), F.max("ingested_at").alias("latest_load"))
     return stack(
-        rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.max("ingested_at").alias("latest_load"),
-        )
-        for name, rows in tables.items()
+        lake.silver(dataset).read().agg(F.lit(dataset.name).alias("dataset"), *figures)
+        for dataset in DATASETS
     )
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, TEXT
 from tillhouse.functions.parsing import NUMBER, WHOLE_NUMBER, is_unreadable, parse_date
-from tillhouse.functions.text import lower_ascii, matches
-from tillhouse.operators.joins import lookup, never_broadcast
+from tillhouse.functions.text import empty_to_null, lower_ascii, matches
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpoint
-from tillhouse.sources.deliveries import data_lines, with_header
+from tillhouse.sources.deliveries import judged_lines, with_header
 
 _TARGETS_TYPE = "map<string, array<struct<name: string, kind: string>>>"
+_MENTIONS = ("delivered", "expected", "mistyped")
 
 # The types that a column can be inferred to have, narrowest first, each with its bit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
@@ -23,83 +24,79 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
 def ingest_profile(files: DataFrame) -> DataFrame:
     """Each file's columns, data lines and malformed lines, and the file that it is a copy of.
 
-    Copies are found by a SHA-256 of the text, so no file's text is ever shuffled.
+    Copies are found by a SHA-256 of the text, so files are never compared with each other.
     """
     header = F.col("header")
+    traits = {
+        "column_names": F.when(F.size(header) > 0, F.array_join(header, "|")),
+        "column_count": F.size(header),
+        "content": F.concat(F.sha2("file_text", 256), "dataset"),
+    }
     described = checkpoint(
-        with_header(files).select(
-            "file_id",
-            "dataset",
-            "received_at",
-            F.when(F.size(header) > 0, F.array_join(header, "|")).alias("column_names"),
-            F.size(header).alias("column_count"),
-            F.concat(F.sha2("file_text", 256), "dataset").alias("content"),
-        )
+        judged_lines(with_header(files).withColumns(traits))
+        .groupBy("file_id", "dataset", "received_at", *traits)
+        .agg(F.count_if("is_data").alias("row_count"), F.count_if("malformed").alias("malformed"))
     )
     originals = described.groupBy("content").agg(
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("original")
     )
-    counts = (
-        data_lines(with_header(files))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("lines"), F.count_if("malformed").alias("malformed"))
-    )
-    is_copy = (F.col("original") != F.col("file_id")) & (F.col("lines") > 0)
-    return (
-        lookup(described, originals, "content")
-        .join(counts, "file_id", "left")
-        .select(
-            "file_id",
-            "dataset",
-            "column_names",
-            "column_count",
-            F.coalesce("lines", F.lit(0)).alias("row_count"),
-            F.coalesce("malformed", F.lit(0)).alias("malformed_rows"),
-            F.when(is_copy, F.col("original")).alias("copy_of"),
-        )
+    is_copy = (F.col("original") != F.col("file_id")) & (F.col("row_count") > 0)
+    return lookup(described, originals, "content").select(
+        "file_id",
+        "dataset",
+        "column_names",
+        "column_count",
+        "row_count",
+        F.col("malformed").alias("malformed_rows"),
+        F.when(is_copy, F.col("original")).alias("copy_of"),
     )
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values, for every column of every file."""
-    headed = with_header(files)
-    columns = headed.select("file_id", F.posexplode("header").alias("index", "column_name"))
     # A filter would be pushed down and split every line again; exploding null drops them too.
-    sound_fields = F.posexplode(F.when(~F.col("malformed"), F.col("fields")))
-    values = data_lines(headed).select("file_id", sound_fields.alias("index", "value"))
-    fits = (
-        values.where(F.col("value") != "")
-        .groupBy("file_id", "index")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("filled"))
+    no_values = F.array().cast("array<string>")
+    values = F.when(~F.col("is_data"), no_values).when(~F.col("malformed"), F.col("fields"))
+    cells = F.posexplode(F.arrays_zip("header", "values")).alias("index", "cell")
+    value = empty_to_null(F.col("cell.values"))
+    fitting = F.when(F.isnotnull(value), _fitting_types(value))
+    columns = (
+        judged_lines(with_header(files))
+        .withColumn("values", values)
+        .select("file_id", cells)
+        .groupBy("file_id", "index", F.col("cell.header").alias("column_name"))
+        .agg(F.bit_and(fitting).alias("fits"), F.count(value).alias("filled"))
     )
     narrowest = F.coalesce(
         *(F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()),
         F.lit("string"),
     )
-    return columns.join(never_broadcast(fits), ["file_id", "index"], "left").select(
-        "file_id",
-        (F.col("index") + 1).alias("column_position"),
-        "column_name",
-        narrowest.alias("inferred_type"),
-        F.coalesce("filled", F.lit(0)).alias("filled"),
+    position = (F.col("index") + 1).alias("column_position")
+    return columns.select(
+        "file_id", position, "column_name", narrowest.alias("inferred_type"), "filled"
     )
 
 
 def schema_check(files: DataFrame) -> DataFrame:
     """How each file differs from its dataset: missing, unexpected, repeated or mistyped columns."""
     known = files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-    targets = {
-        dataset.name: [
-            {"name": name, "kind": kind.simpleString()} for name, kind in dataset.types.items()
-        ]
-        for dataset in DATASETS
-    }
-    target_of = F.from_json(F.lit(json.dumps(targets)), _TARGETS_TYPE)
-    headed = with_header(known).withColumns(
-        {"header": F.transform("header", lower_ascii), "target": target_of[F.col("dataset")]}
+    headed = with_header(known).withColumn("header", F.transform("header", lower_ascii))
+    counts = (
+        _mentions(headed)
+        .groupBy("file_id", "dataset", "column_name")
+        .agg(*(F.count_if(F.col("mention") == kind).alias(kind) for kind in _MENTIONS))
+    )
+    differences = F.array(
+        F.when(F.col("delivered") == 0, "missing"),
+        F.when(F.col("expected") == 0, "unexpected"),
+        F.when(F.col("delivered") > 1, "repeated"),
+        F.when(F.col("mistyped") > 0, "type"),
+    )
+    return (
+        counts.withColumn("difference", F.explode(F.array_compact(differences)))
+        .withColumn("bad_values", F.when(F.col("difference") == "type", F.col("mistyped")))
+        .drop(*_MENTIONS)
     )
-    mistyped = _type_differences(headed)
-    return _header_differences(headed).unionByName(mistyped, allowMissingColumns=True)
 
 
 def _fitting_types(value: Column) -> Column:
@@ -119,45 +116,35 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def _header_differences(headed: DataFrame) -> DataFrame:
-    names = headed.withColumn("delivered", F.size("header")).select(
-        "file_id",
-        "dataset",
-        "delivered",
-        F.posexplode(F.concat("header", "target.name")).alias("index", "column_name"),
-    )
-    in_header = F.col("index") < F.col("delivered")
-    counts = names.groupBy("file_id", "dataset", "column_name").agg(
-        F.count_if(in_header).alias("times"), F.bool_or(~in_header).alias("expected")
-    )
-    differences = F.array(
-        F.when(F.col("times") == 0, "missing"),
-        F.when(~F.col("expected"), "unexpected"),
-        F.when(F.col("times") > 1, "repeated"),
-    )
-    return counts.select(
-        "file_id", "dataset", "column_name", F.explode(differences).alias("difference")
-    ).where(F.isnotnull("difference"))
-
-
-def _type_differences(headed: DataFrame) -> DataFrame:
-    def located(column: Column) -> Column:
-        return column.withField("index", F.array_position("header", column["name"]).cast("int") - 1)
-
-    typed = F.filter("target", lambda column: column["kind"] != TEXT.simpleString())
-    lines = data_lines(headed.withColumn("typed", F.transform(typed, located)))
-    values = lines.select(
-        "file_id", "dataset", "fields", F.inline(F.when(~F.col("malformed"), F.col("typed")))
-    )
-    value = F.get("fields", F.col("index"))
-    kinds = dict.fromkeys(kind for dataset in DATASETS for kind in dataset.types.values())
-    tests = [
-        F.when(F.col("kind") == kind.simpleString(), is_unreadable(value, kind))
-        for kind in kinds
-        if kind != TEXT
-    ]
+def _mentions(headed: DataFrame) -> DataFrame:
+    """A row for each header name, each expected column and each value that its type cannot hold."""
+    targets = {
+        dataset.name: [
+            {"name": name, "kind": kind.simpleString()} for name, kind in dataset.types.items()
+        ]
+        for dataset in DATASETS
+    }
+    target = F.from_json(F.lit(json.dumps(targets)), _TARGETS_TYPE)[F.col("dataset")]
+
+    def located(name: Column, kind: Column | str) -> Column:
+        index = F.array_position("header", name).cast("int") - 1
+        return F.struct(name.alias("column_name"), F.lit(kind).alias("kind"), index.alias("index"))
+
+    typed = F.filter(target, lambda column: column["kind"] != TEXT.simpleString())
+    per_file = {
+        "typed": F.transform(typed, lambda column: located(column["name"], column["kind"])),
+        "named": F.concat(
+            F.transform("header", lambda name: located(name, "delivered")),
+            F.transform(target, lambda column: located(column["name"], "expected")),
+        ),
+    }
+    subjects = F.when(~F.col("is_data"), F.col("named")).when(~F.col("malformed"), F.col("typed"))
+    value, kind = F.get("fields", F.col("index")), F.col("kind")
+    types = dict.fromkeys(each for dataset in DATASETS for each in dataset.types.values())
+    tests = [F.when(kind == t.simpleString(), is_unreadable(value, t)) for t in types if t != TEXT]
     return (
-        values.where(F.coalesce(*tests))
-        .groupBy("file_id", "dataset", F.col("name").alias("column_name"))
-        .agg(F.lit("type").alias("difference"), F.count("*").alias("bad_values"))
+        judged_lines(headed.withColumns(per_file))
+        .select("file_id", "dataset", "is_data", "fields", F.inline(subjects))
+        .where(F.coalesce(*tests, F.lit(True)))
+        .withColumn("mention", F.when(F.col("is_data"), "mistyped").otherwise(kind))
     )

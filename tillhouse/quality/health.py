@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import SALES
 from tillhouse.runtime import concurrently, local_rows
+from tillhouse.sources.registration import identifier
 from tillhouse.sources.tables import Table
 
 _DETAIL_LENGTH = 80
@@ -33,7 +34,7 @@ def table_health(spark: SparkSession, tables: Iterable[tuple[str, str, Table]])
     """Inspect each ``(layer, name, table)`` and report it as OK, EMPTY or ERROR.
 
     Every table gets a job of its own, so a broken one doesn't hide the state of the others.
-    Nothing is written.
+    Every value is decoded, since a sound footer says nothing about the pages. Nothing is written.
     """
 
     def check(entry: tuple[str, str, Table]) -> tuple:
@@ -60,10 +61,13 @@ def _inspect(name: str, table: Table) -> _Finding:
     try:
         if not table.exists():
             return _Finding("ERROR", detail="the table's folder is missing or holds no files")
+        if table.has_unfinished_write():
+            return _Finding("ERROR", detail="a write is unfinished; run its job again")
         rows = table.read()
         is_stamped_sales = name == SALES.name and "ingested_at" in rows.columns
         latest = F.max("ingested_at") if is_stamped_sales else F.lit(None)
-        row_count, latest_load = rows.agg(F.count("*"), latest).first()
+        decoded = (F.count(identifier(column)) for column in rows.columns)
+        row_count, latest_load, *_ = rows.agg(F.count("*"), latest, *decoded).first()
     except (PySparkException, Py4JJavaError, ValueError) as error:
         return _Finding("ERROR", detail=_describe(error))
     if row_count == 0:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import DATASETS, SALES
 from tillhouse.functions.money import as_report
 from tillhouse.operators.joins import stack
+from tillhouse.plans.seeding import new_lakehouse, store_silver
 from tillhouse.quality import completeness, files, rejections, values
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
@@ -97,9 +98,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count and latest load time of each silver table."""
-    data = DataFolder(spark, data_dir)
-    return completeness.latest_load_times({each.name: data.silver(each) for each in DATASETS})
+    """Build silver, and read the row count and latest load time of each stored table."""
+    lake = new_lakehouse(spark)
+    store_silver(DataFolder(spark, data_dir), lake)
+    return completeness.latest_load_times(lake)
 
 
 def freshness_check(

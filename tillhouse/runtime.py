@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -30,6 +31,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,9 +70,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     the true size before it decides whether to broadcast.
     """
     spark = rows.sparkSession
-    path = f"{new_workspace(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_workspace(spark, "rows")
+    if (scratch := _scratch_folders.get()) is not None:
+        scratch.append(folder)
+    rows.write.parquet(f"{folder}/data")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what it materialised, so that a long job's scratch stays small."""
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            Storage(spark, folder).discard(folder)
 
 
 @contextmanager
@@ -114,12 +131,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all cores ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, and would leave such a step to too few of them.
     """
-    return rows.repartition(parallelism(rows.sparkSession), key)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def concurrently(
@@ -127,7 +144,10 @@ def concurrently(
 ) -> list[Result]:
     """Run an action on each item side by side, so small tables don't wait for large ones."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]
 
 

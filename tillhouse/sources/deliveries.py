@@ -1,8 +1,8 @@
 """Delivered files that lie in a table, one whole file per row.
 
 Every file is read by its own header, which Spark's file readers cannot do, and a bad line is
-flagged instead of ending the read. It all runs in Spark's own expressions, and only the lines of
-very large files are shuffled.
+flagged instead of ending the read. It all runs in Spark's own expressions. Files are read once and
+cut into chunks of lines, which are spread over the cluster, so one large file is parsed by many.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from tillhouse.runtime import spread
 # What a scanned line carries along so that it can be merged, or traced if it is rejected.
 PROVENANCE = ("received_at", "file_path", "line")
 
-# The lines of a file larger than this are spread over the cluster before they are parsed.
-LARGE_FILE_BYTES = 1 << 20
+_CHUNK_LINES = 2048
 
 # How a file starts: maybe a byte-order mark, any empty lines (1), then the first real line (2).
 _FILE_START = r"\A\x{FEFF}?+((?:\r?+\n)*+)([^\n]*?)(?:\r?\n|\z)"
@@ -42,62 +41,94 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumns({"header": header, "header_no": header_no})
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header, with ``line_no``, ``fields``, ``malformed``.
+def judged_lines(files: DataFrame) -> DataFrame:
+    """Each file's non-empty lines after the header, with ``line_no``, ``fields`` and ``malformed``.
 
     The files must come from :func:`with_header`. A line is malformed if it is broken, or has more
-    or fewer fields than the header.
+    or fewer fields than the header. One more row per file, for which ``is_data`` is false and those
+    two columns are null, stands for the file itself.
     """
     lines = _numbered_lines(files.withColumn("width", F.size("header")))
-    width = F.size("fields")
+    width = F.array_size("fields")
     return (
-        lines.where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
-        .withColumn("fields", _split_fields(F.col("line")))
+        lines.withColumn("is_data", (F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+        .where(F.col("is_data") | (F.col("line_no") == 1))
+        .withColumn("fields", F.when(F.col("is_data"), _split_fields(F.col("line"))))
         .withColumn("malformed", (width == 0) | (width != F.col("width")))
     )
 
 
-def scan_csv(files: DataFrame, dataset: Dataset) -> DataFrame:
+def scan_csv(files: DataFrame, dataset: Dataset, with_extras: bool = False) -> DataFrame:
     """The data lines of a dataset's CSV files, as text under the dataset's column names.
 
     A column takes the field under the first header name equal to its own, ignoring ASCII case.
+    ``with_extras`` adds the map ``extras``: the non-empty fields under all other lowered names.
     """
+
+    def position(name: str | Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
     headed = with_header(files.where(F.col("dataset") == dataset.name))
-    positions = [F.array_position("names", name).cast("int") - 1 for name in dataset.columns]
-    located = headed.withColumn("names", F.transform("header", lower_ascii)).withColumn(
-        "positions", F.array(*positions)
+    others = F.array_except("names", F.lit(["", *dataset.silver_columns]))
+    located = headed.withColumn("names", F.transform("header", lower_ascii)).withColumns(
+        {
+            "positions": F.array(*map(position, dataset.columns)),
+            "extra_positions": F.map_from_arrays(others, F.transform(others, position)),
+        }
     )
     values = [
         empty_to_null(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(dataset.columns)
     ]
-    return _scanned(data_lines(located), values)
+    if with_extras:
+        extras = F.transform_values("extra_positions", lambda _, index: F.get("fields", index))
+        values.append(F.map_filter(extras, lambda _, value: value != "").alias("extras"))
+    return _scanned(judged_lines(located).where("is_data"), values)
 
 
 def scan_json(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines of files with one JSON object per line, as text under the dataset's columns."""
-    lines = _numbered_lines(files).where(F.col("line").rlike(r"\S"))
-    values = [empty_to_null(F.col("record")[name]).alias(name) for name in dataset.columns]
-    parsed = _with_json_record(lines, dataset).withColumn("malformed", F.isnull("record"))
-    return _scanned(parsed, values)
-
-
-def _with_json_record(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add each line's members as text in ``record``; null unless it is exactly one object."""
-    # from_json would take a number through a double, so 1.50 is quoted to keep every digit.
-    names = "|".join(dataset.columns)
-    exact = F.regexp_replace("line", rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
-
-    # It also ignores whatever follows the first value. So the line is read as the first item of
-    # an array, and is whole only if the seal that is put behind it comes out as the second.
+    """The lines of a dataset's files of one JSON object per line, as text under its columns."""
+    # from_json would take a number through a double, so 1.50 is quoted to keep every digit. That
+    # also quotes numbers within nested objects, which are therefore read from the untouched line.
+    line, names = F.col("line"), "|".join(dataset.columns)
+    quoted = F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    may_nest = F.locate("{", line, 2) > 0
+    records = {
+        "exact": _json_record(quoted, dataset),
+        "untouched": F.when(may_nest, _json_record(line, dataset)),
+    }
+
+    def value(name: str) -> Column:
+        untouched = F.col("untouched")[name]
+        member = F.when(untouched.contains("{"), untouched).otherwise(F.col("exact")[name])
+        return empty_to_null(member).alias(name)
+
+    lines = _numbered_lines(files.where(F.col("dataset") == dataset.name))
+    lines = lines.where(line.rlike(r"\S")).withColumns(records)
+    judged = lines.withColumn("malformed", F.isnull("exact"))
+    return _scanned(judged, list(map(value, dataset.columns)))
+
+
+def _json_record(line: Column, dataset: Dataset) -> Column:
+    """A line's members as text; null unless it is exactly one object.
+
+    from_json ignores whatever follows the first value. So the line is read between two seals that
+    it cannot forge, and is whole only if the three come out as the items of one array.
+    """
     seal = F.xxhash64("line").cast("string")
-    sealed = F.concat(F.lit('{"items":['), exact, F.lit(f',{{"{dataset.key}":'), seal, F.lit("}]}"))
+    layout = '{"items":[{"%3$s":%1$s},%2$s,{"%3$s":%1$s}]}'
     members = ", ".join(f"{name}: string" for name in dataset.columns)
+    sealed = F.format_string(layout, seal, line, F.lit(dataset.key))
     parsed = F.from_json(sealed, f"items array<struct<{members}>>, error string", _STRICT_JSON)
 
-    items = F.col("parsed.items")
-    whole = F.isnull("parsed.error") & (F.size(items) == 2) & (F.get(items, 1)[dataset.key] == seal)
-    return lines.withColumn("parsed", parsed).withColumn("record", F.when(whole, F.get(items, 0)))
+    def unsealed(result: Column) -> Column:
+        items = result["items"]
+        first, last = (F.get(items, index)[dataset.key] == seal for index in (0, 2))
+        is_whole = F.isnull(result["error"]) & (F.size(items) == 3) & first & last
+        return F.when(is_whole, F.get(items, 1))
+
+    # As the argument of a function, the parsed line is computed once however often it is used.
+    return F.transform(F.array(parsed), unsealed)[0]
 
 
 def _split_lines(text: Column) -> Column:
@@ -122,13 +153,20 @@ def _split_fields(line: Column) -> Column:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    def lines_of(some: DataFrame) -> DataFrame:
-        numbered = F.posexplode(_split_lines(F.col("file_text"))).alias("line_no", "line")
-        return some.select("*", numbered).drop("file_text")
-
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-    small, large = lines_of(files.where(~is_large)), lines_of(files.where(is_large))
-    return small.union(spread(large, "line_no")).withColumn("line_no", F.col("line_no") + 1)
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_CHUNK_LINES))
+    chunks = F.transform(starts, lambda start: F.slice("lines", start, _CHUNK_LINES))
+    # No file is without chunks. The outer form only keeps Spark from splitting it again to check.
+    chunked = (
+        files.withColumn("lines", _split_lines(F.col("file_text")))
+        .select("*", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        .drop("file_text", "lines")
+    )
+    return (
+        spread(chunked, "file_id", "chunk_no")
+        .select("*", F.posexplode_outer("chunk").alias("line_no", "line"))
+        .withColumn("line_no", F.col("chunk_no") * _CHUNK_LINES + F.col("line_no") + 1)
+        .drop("chunk_no", "chunk")
+    )
 
 
 def _scanned(lines: DataFrame, values: list[Column]) -> DataFrame:

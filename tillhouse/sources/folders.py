@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.datasets import TEXT, Dataset
 from tillhouse.functions.dates import epoch
-from tillhouse.sources.storage import Storage
 from tillhouse.sources.tables import Table
 
+DAMAGED_LINE = "damaged_line"
+DAMAGED_FILE = "damaged_file"
+
+_MODIFIED = "_file_time"
+
 # RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
 _CSV_DIALECT = {
     "header": True,
@@ -36,19 +40,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType | None = None,
-    infer_types: bool = False,
-    multi_line: bool = True,
+    spark: SparkSession, folder: str, schema: T.StructType | None = None, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV files by their header: with a declared schema, inferred types, or as text.
 
-    A file with another header fails the read instead of filling the wrong columns. With
-    ``multi_line``, quoted values may span lines, at the price that a file is read by one task.
+    A file with another header, or with a line that does not fit it, fails the read by name.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(folder, schema=schema, inferSchema=infer_types)
+    rows = _scan_csv(spark, folder, schema, infer_types, "FAILFAST")
+    return rows.drop(DAMAGED_LINE, DAMAGED_FILE, _MODIFIED)
 
 
 @dataclass(frozen=True)
@@ -61,62 +60,88 @@ class LandingZone:
         infer_types: Guess column types in an extra pass over the files. By default values stay
             text, so ``007`` keeps its zeros and one odd value cannot change a table's schema.
         renames: The library's name for each column that the files call something else.
-        multi_line: Whether CSV values may hold line breaks. Turn it off for very large files,
-            which Spark can then split over many tasks.
     """
 
     path: str
     file_format: str = "csv"
     infer_types: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
-    multi_line: bool = True
 
     def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """One dataset's rows, with nothing cleaned.
+        """One row for each of a dataset's records, with nothing cleaned.
 
-        Rows that don't say when they were received get their file's modification time, in UTC.
+        A record that cannot be split into the right fields has its text in ``damaged_line`` and
+        its file in ``damaged_file``; both are null otherwise. Rows without a readable time of
+        arrival get their file's modification time, in UTC.
         """
         rows = self._read_files(spark, dataset).withColumnsRenamed(dict(self.renames))
-        arrival = _modification_time().cast("string")
+        arrival = F.col(_MODIFIED).cast("string")
         if "received_at" in rows.columns:
-            arrival = F.coalesce(F.col("received_at").cast("string"), arrival)
-        return rows.withColumn("received_at", arrival)
+            stated = F.col("received_at").cast("string")
+            arrival = F.nvl2(stated.try_cast("timestamp_ntz"), stated, arrival)
+        return rows.withColumn("received_at", arrival).drop(_MODIFIED)
 
     def _read_files(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         folder = f"{self.path}/{dataset.name}"
         if self.file_format == "csv":
-            return read_csv(spark, folder, infer_types=self.infer_types, multi_line=self.multi_line)
+            return _scan_csv(spark, folder, None, self.infer_types, "PERMISSIVE")
         if self.file_format == "json":
             theirs = {ours: name for name, ours in self.renames.items()}
             names = [theirs.get(name, name) for name in dataset.raw_schema.names]
-            as_text = T.StructType([T.StructField(name, TEXT) for name in names])
-            return spark.read.json(folder, None if self.infer_types else as_text, mode="FAILFAST")
+            schema = T.StructType([T.StructField(name, TEXT) for name in names])
+            if self.infer_types:
+                schema = spark.read.json(folder, mode="DROPMALFORMED").schema
+            return _with_origin(_keeping_damage(spark, schema).json(folder))
         raise ValueError(f"landing files must be csv or json, not {self.file_format}")
 
 
-def read_whole_files(
-    spark: SparkSession, inbox: str, dataset: Dataset, extension: str
-) -> DataFrame | None:
-    """One row per file in a dataset's folder, for reading each by its own header.
+def _scan_csv(
+    spark: SparkSession, folder: str, schema: T.StructType | None, infer_types: bool, mode: str
+) -> DataFrame:
+    """Read files in splits. Only one with quoted line breaks has to be read by a single task."""
+    spanning = _files_with_quoted_line_breaks(spark, folder)
+    # Spark notices surplus fields only if it parses all columns.
+    options = {**_CSV_DIALECT, "enforceSchema": False, "columnPruning": False, "mode": mode}
+    if schema is None:
+        guesser = spark.read.options(**options, multiLine=bool(spanning) and infer_types)
+        schema = guesser.csv(folder, inferSchema=infer_types).schema
+
+    def read(multi_line: bool) -> DataFrame:
+        rows = _keeping_damage(spark, schema).options(**options, multiLine=multi_line).csv(folder)
+        return _with_origin(rows.where(F.col("_metadata.file_path").isin(spanning) == multi_line))
+
+    return read(False).union(read(True)) if spanning else read(False)
+
 
-    A file counts as received when it was last modified. None if there is no such file.
+def _files_with_quoted_line_breaks(spark: SparkSession, folder: str) -> list[str]:
+    """The files in which quotes that stay open at a line's end are all closed on later lines.
+
+    A quote that is never closed spoils only its own line, since its file is read line by line.
     """
-    folder = f"{inbox}/{dataset.name}"
-    if not Storage(spark, folder).exists(folder):
-        return None
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}")
-    if files.isEmpty():
-        return None
-    return files.select(
-        F.xxhash64("_metadata.file_path", _modification_time()).alias("file_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        _modification_time().alias("received_at"),
-        F.col("value").alias("file_text"),
-        F.lit(dataset.name).alias("dataset"),
+    line, quote = F.col("value"), F.lit('"')
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    closes = line.rlike(r'\A[^"]*+(?:""[^"]*+)*+"(?:,|\z)')
+    unbalanced = (
+        spark.read.text(folder)
+        .where(line.contains(quote) & (quotes % 2 == 1))
+        .groupBy("_metadata.file_path")
+        .agg(F.count("*").alias("lines"), F.count_if(closes).alias("closing"))
     )
+    paired = (F.col("lines") % 2 == 0) & (2 * F.col("closing") >= F.col("lines"))
+    return [row.file_path for row in unbalanced.where(paired).collect()]
+
+
+def _keeping_damage(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
+    reader = spark.read.schema(T.StructType([*schema, T.StructField(DAMAGED_LINE, TEXT)]))
+    return reader.option("columnNameOfCorruptRecord", DAMAGED_LINE)
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    path = F.when(F.isnotnull(DAMAGED_LINE), F.col("_metadata.file_path"))
+    return rows.withColumns({DAMAGED_FILE: path, _MODIFIED: modification_time()})
 
 
-def _modification_time() -> Column:
+def modification_time() -> Column:
     """When a row's file was last written, in UTC whatever the session's zone."""
     microseconds = F.unix_micros("_metadata.file_modification_time")
     return epoch() + microseconds * F.expr("INTERVAL 1 MICROSECOND")

@@ -1,4 +1,4 @@
-"""Ready-made scans, exports and synthetic tables over a data folder."""
+"""Ready-made scans and exports over a data folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from tillhouse.functions.money import as_report
 from tillhouse.marts.revenue import enrich_sales
 from tillhouse.operators.cleaning import cast_columns
 from tillhouse.runtime import new_workspace
-from tillhouse.sources import synthetic
 from tillhouse.sources.deliveries import PROVENANCE, scan_csv, scan_json
 from tillhouse.sources.folders import read_csv, write_csv
 from tillhouse.sources.raw import RAW_TABLE_NAMING, DataFolder
@@ -61,21 +60,3 @@ def stored_products(spark: SparkSession, data_dir: str, path: str | None = None)
     table = Table(spark, path or f"{new_workspace(spark, 'table')}/products")
     table.overwrite(DataFolder(spark, data_dir).silver(PRODUCTS))
     return as_report(table.read())
-
-
-def synthetic_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the store table: the real ids with made-up attributes."""
-    return synthetic.synthetic_stores(DataFolder(spark, data_dir).stores().select("store_id"))
-
-
-def synthetic_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the product table: the real ids with made-up attributes."""
-    keys = DataFolder(spark, data_dir).products("product_id").select("product_id")
-    return as_report(synthetic.synthetic_products(keys))
-
-
-def synthetic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test as large as the raw sales, drawn from the real stores and products."""
-    data = DataFolder(spark, data_dir)
-    keys = synthetic.numbered_keys(spark, SALES, data.raw(SALES).count())
-    return as_report(synthetic.synthetic_sales(keys, data.stores(), data.products("price_eur")))

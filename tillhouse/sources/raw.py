@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCTS, SALES, STORES, Dataset
 from tillhouse.operators.cleaning import clean, stamp_load_time
@@ -55,4 +56,5 @@ class DataFolder:
 
     def json_files(self) -> DataFrame:
         """One row per JSON sales file that waits to be loaded, with its whole text."""
-        return self.spark.read.schema(JSON_FILES_SCHEMA).parquet(f"{self.path}/json_files.parquet")
+        files = self.spark.read.schema(JSON_FILES_SCHEMA).parquet(f"{self.path}/json_files.parquet")
+        return files.withColumn("dataset", F.lit(SALES.name))

@@ -68,3 +68,8 @@ class Storage:
             stream.write(content)
         finally:
             stream.close()
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder with all it holds. Only for what this same run has written."""
+        self._fs.cancelDeleteOnExit(self._path(folder))
+        self._fs.delete(self._path(folder), True)

@@ -2,16 +2,19 @@
 
 Spark's overwrite mode empties a folder before it writes, so a failed job destroys the table.
 Here new rows are written to ``_staging`` beside the table and only moved into place once they
-are complete. What they replace is kept under ``_history`` and is never deleted. A table has
-one writer at a time, and its storage should rename folders atomically.
+are complete. What they replace is kept under ``_history``. If a move fails, the earlier ones are
+undone. If the job dies among them, the table's folder is either whole or absent, so that no reader
+gets part of it. A table has one writer at a time, and its storage should rename folders atomically.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -20,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.joins import stack
+from tillhouse.sources.registration import Registration, identifier
+from tillhouse.sources.retention import Retention
 from tillhouse.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 _PROPERTIES = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +60,9 @@ class Table:
         path: The table's folder.
         partition_by: Integer or date columns to split the folder by.
         file_format: One of Spark's file formats.
+        sort_by: Columns to sort each file by, so that filters on them can skip most of it.
+        registration: The catalog name to keep in step with every write.
+        retention: How much history to keep; by default all.
         options: Reader and writer options for that format.
     """
 
@@ -62,11 +72,18 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        *,
+        sort_by: Sequence[str] = (),
+        registration: Registration | None = None,
+        retention: Retention | None = None,
         **options: str | bool,
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self._sort_by = tuple(sort_by)
+        self._registration = registration
+        self._retention = retention
         self._options = options
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
@@ -75,6 +92,7 @@ class Table:
         self._history = f"{parent}/_history/{name}"
         self._ready_table = f"{self._staging}/ready-table"
         self._ready_partitions = f"{self._staging}/ready-partitions"
+        self._opened = f"{self._staging}/opened"
 
     def exists(self) -> bool:
         """Whether the table has been written; an empty folder is not yet a table."""
@@ -86,11 +104,15 @@ class Table:
         ``origin`` is the version that last replaced the table as a whole. There are no
         properties for a table that is absent or that another tool wrote.
         """
-        for folder in (self._ready_table, self._ready_partitions, self.path):
+        for folder in (self._ready_table, self._ready_partitions, self._opened, self.path):
             if self._storage.exists(f"{folder}/{_PROPERTIES}"):
                 return json.loads(self._storage.read_text(f"{folder}/{_PROPERTIES}"))
         return {}
 
+    def has_unfinished_write(self) -> bool:
+        """Whether complete new rows are waiting for :meth:`finish_write` to move them into place."""
+        return self._newest_folder() != self.path
+
     def includes_batch(self, batch_id: int) -> bool:
         """Whether the last write noted this ``batch_id`` or a later one. For the writer only."""
         self.finish_write()
@@ -112,7 +134,8 @@ class Table:
         rows = reader.load(newest)
         if newest == self._ready_partitions:
             replaced = self.belongs_in(self._partitions_in(newest))
-            rows = rows.unionByName(reader.load(self.path).where(~replaced))
+            older = self._opened if self._storage.exists(self._opened) else self.path
+            rows = rows.unionByName(reader.load(older).where(~replaced))
         if partitions is not None:
             rows = rows.where(self.belongs_in(partitions))
         return _in_order_of(schema, rows)
@@ -137,8 +160,11 @@ class Table:
         Raises:
             SchemaMismatch: If column names or types differ from the stored table's.
         """
-        self._storage.move(self._stage(rows, notes), self._ready_table)
-        self.finish_write()
+        self.recreate(self._fitted(rows), **notes)
+
+    def recreate(self, rows: DataFrame, **notes: str | int | None) -> None:
+        """Like :meth:`overwrite`, for a table whose columns are meant to follow its data."""
+        self._commit(self._stage(rows, notes), self._ready_table)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Sequence[str], **notes: str | int | None
@@ -147,58 +173,107 @@ class Table:
         if not self.exists():
             self.overwrite(rows, **notes)
             return
-        staged = self._stage(rows, {**notes, "origin": self.properties().get("origin")})
+        origin = self.properties().get("origin")
+        staged = self._stage(self._fitted(rows), {**notes, "origin": origin})
         for partition in partitions:
             self._storage.make_folder(f"{staged}/{partition}")
-        self._storage.move(staged, self._ready_partitions)
-        self.finish_write()
+        self._commit(staged, self._ready_partitions)
 
     def finish_write(self) -> None:
-        """Move any fully staged rows into place. Each step can be repeated after a stop."""
-        storage = self._storage
-        retired = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        if storage.exists(self._ready_table):
-            self._retire(self.path, retired)
-            storage.move(self._ready_table, self.path)
-        elif storage.exists(ready := self._ready_partitions):
-            for partition in self._partitions_in(ready):
-                self._retire(f"{self.path}/{partition}", f"{retired}/{partition}")
-                if storage.names(f"{ready}/{partition}"):
-                    storage.move(f"{ready}/{partition}", f"{self.path}/{partition}")
-            if storage.exists(f"{ready}/{_PROPERTIES}"):
-                self._retire(f"{self.path}/{_PROPERTIES}", f"{retired}/{_PROPERTIES}")
-                storage.move(f"{ready}/{_PROPERTIES}", f"{self.path}/{_PROPERTIES}")
-            storage.move(ready, f"{retired}/_finished")
+        """Move the rows of a stopped write into place. This can itself be stopped and repeated."""
+        if self.has_unfinished_write():
+            with self._closed_to_readers() as move:
+                self._swap(move)
+        elif self._registration:
+            self._registration.release(self.path, bool(self.partition_by))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return rows
+        stored = self.schema()
+        if differences := schema_differences(stored, rows.schema):
+            raise SchemaMismatch("; ".join(differences))
+        return _in_order_of(stored, rows)
 
     def _stage(self, rows: DataFrame, notes: dict) -> str:
-        """Check the rows, write them to a new folder, and return it."""
-        if self.exists():
-            stored = self.schema()
-            if differences := schema_differences(stored, rows.schema):
-                raise SchemaMismatch("; ".join(differences))
-            rows = _in_order_of(stored, rows)
+        """Write the rows to a new folder, which is named after their version, and return it."""
         version = uuid.uuid4().hex
         properties = dict(schema=rows.schema.jsonValue(), version=version, origin=version) | notes
         if self.partition_by:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
         staged = f"{self._staging}/{version}"
-        rows.write.partitionBy(*self.partition_by).save(staged, self.file_format, **self._options)
+        try:
+            writer = rows.write.partitionBy(*self.partition_by)
+            writer.save(staged, self.file_format, **self._options)
+        except Exception:
+            self._storage.discard(staged)
+            raise
         self._storage.write_text(f"{staged}/{_PROPERTIES}", json.dumps(properties))
+        return staged
+
+    def _commit(self, staged: str, ready: str) -> None:
         # A stopped earlier write is finished only now, because the rows may have read from it.
         self.finish_write()
-        return staged
+        change = self._change_by(staged, ready) if self._retention else None
+        with self._closed_to_readers() as move:
+            move(staged, ready)
+            retired = self._swap(move)
+        if change:
+            for folder in self._retention.expired_by(self.path, *change, retired):
+                self._storage.discard(folder)
+
+    def _change_by(self, staged: str, ready: str) -> tuple[tuple, set[str], set[str]]:
+        """The versions before and after a write, and the partitions that leave and enter."""
+        stored, written = (set(self._partitions_in(folder)) for folder in (self.path, staged))
+        replaced = stored if ready == self._ready_table else stored & written
+        return (self.properties().get("version"), posixpath.basename(staged)), replaced, written
+
+    @contextmanager
+    def _closed_to_readers(self) -> Iterator[Callable[[str, str], None]]:
+        if self._registration:
+            self._registration.withhold(self.path)
+        try:
+            with _undone_on_failure(self._storage) as move:
+                yield move
+        finally:
+            if self._registration and not self.has_unfinished_write():
+                self._registration.release(self.path, bool(self.partition_by))
+
+    def _swap(self, move: Callable[[str, str], None]) -> str:
+        """Move whatever is ready into place, and return where the replaced rows went."""
+        storage = self._storage
+        retired = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+        def move_if_there(source: str, target: str) -> None:
+            if storage.exists(source):
+                move(source, target)
+
+        if storage.exists(self._ready_table):
+            move_if_there(self.path, retired)
+            move(self._ready_table, self.path)
+            return retired
+        if storage.exists(ready := self._ready_partitions):
+            move_if_there(self.path, self._opened)
+            for partition in self._partitions_in(ready):
+                move_if_there(f"{self._opened}/{partition}", f"{retired}/{partition}")
+                if storage.names(f"{ready}/{partition}"):
+                    move(f"{ready}/{partition}", f"{self._opened}/{partition}")
+            if storage.exists(f"{ready}/{_PROPERTIES}"):
+                move_if_there(f"{self._opened}/{_PROPERTIES}", f"{retired}/{_PROPERTIES}")
+                move(f"{ready}/{_PROPERTIES}", f"{self._opened}/{_PROPERTIES}")
+            move(ready, f"{retired}/_finished")
+        move(self._opened, self.path)
+        return retired
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self._options)
 
-    def _retire(self, path: str, target: str) -> None:
-        if self._storage.exists(path):
-            self._storage.move(path, target)
-
     def _newest_folder(self) -> str:
-        waiting = filter(self._storage.exists, (self._ready_table, self._ready_partitions))
-        return next(waiting, self.path)
+        waiting = (self._ready_table, self._ready_partitions, self._opened)
+        return next(filter(self._storage.exists, waiting), self.path)
 
     @cached_property
     def _partition(self) -> Column:
@@ -251,11 +326,36 @@ class BatchLog:
             return None
         return self.read().where(F.col("batch_id") < batch_id)
 
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame | None:
+        """The rows of those of some batches that exist, without listing the others."""
+        folders = list(filter(self._storage.exists, map(self._folder, batch_ids)))
+        return self.spark.read.load(folders, "parquet", self._schema) if folders else None
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
 
+@contextmanager
+def _undone_on_failure(storage: Storage) -> Iterator[Callable[[str, str], None]]:
+    """Yields a way to move folders. If the block fails, its moves are taken back, last first."""
+    made = []
+
+    def move(source: str, target: str) -> None:
+        storage.move(source, target)
+        made.append((source, target))
+
+    try:
+        yield move
+    except Exception:
+        try:
+            for source, target in reversed(made):
+                storage.move(target, source)
+        except Exception:
+            log.exception("a failed write could not be undone; the next write will finish it")
+        raise
+
+
 def _in_order_of(schema: T.StructType, rows: DataFrame) -> DataFrame:
     if rows.columns == schema.names:
         return rows
-    return rows.select(*(f"`{name}`" for name in schema.names))
+    return rows.select(*map(identifier, schema.names))

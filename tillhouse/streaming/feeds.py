@@ -17,10 +17,23 @@ from tillhouse.functions.dates import epoch, seconds_between
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.storage import Storage
 
+BATCH_BYTES = 64 << 30
 
-def read_feed(spark: SparkSession, inbox: str, schema: T.StructType | str) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder or its subfolders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+def read_feed(
+    spark: SparkSession,
+    inbox: str,
+    schema: T.StructType | str,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder or its subfolders.
+
+    A backlog is worked off in batches of about ``batch_bytes``, oldest files first.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox)
 
 
 def drain(job: DataStreamWriter, checkpoint_dir: str) -> None:
@@ -58,7 +71,8 @@ def replay(
         rows.withColumn("span", span).write.partitionBy("span").parquet(waiting)
 
     storage.make_folder(inbox)
-    writer = job(read_feed(spark, inbox, rows.schema), *arguments)
+    # The files of a span are in no order of arrival, so each span has to stay one batch.
+    writer = job(read_feed(spark, inbox, rows.schema, batch_bytes=None), *arguments)
     for number in range(1, batches + 1):
         if storage.exists(f"{waiting}/span={number}"):
             storage.move(f"{waiting}/span={number}", f"{inbox}/{number}")

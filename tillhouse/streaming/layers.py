@@ -13,7 +13,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.incremental import apply_sales_batch
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import upsert
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, releasing_scratch
 from tillhouse.sources.deliveries import scan_csv
 from tillhouse.sources.tables import BatchLog, Table
 
@@ -67,7 +67,8 @@ def maintain_silver(
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(silver, batch, SALES, loaded_at)
+        with releasing_scratch(silver.spark):
+            upsert(silver, batch, SALES, loaded_at)
 
     return raw_sales.writeStream.foreachBatch(merge)
 

@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.datasets import SALES
 from tillhouse.functions.dates import monday_of, week_number
 from tillhouse.functions.money import TOTAL
 from tillhouse.marts.revenue import average_ticket, best_first
-from tillhouse.operators.changes import entering_rows, find_changes, sign, signed
-from tillhouse.operators.cleaning import clean, keep_latest
-from tillhouse.operators.joins import key_filter
+from tillhouse.operators.changes import sign, signed
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.sources.tables import BatchLog, Table
+from tillhouse.sources.tables import Table
+from tillhouse.streaming.ledger import SalesLedger
 
 
 def maintain_store_revenue(
@@ -29,12 +27,12 @@ def maintain_store_revenue(
 ) -> DataStreamWriter:
     """Keep a mart of revenue per store and month current. Its ledger is stored beside it."""
     keys = ["store_id", "year", "month"]
-    ledger = BatchLog(mart.spark, f"{mart.path}_ledger")
+    ledger = SalesLedger(mart.spark, f"{mart.path}_ledger")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if mart.includes_batch(batch_id):
             return
-        changes = _post(ledger, batch, batch_id)
+        changes = ledger.post(batch, batch_id)
         totals = _moved_totals(mart.read() if mart.exists() else None, changes, keys)
         named = totals.join(stores, "store_id", "left")
         mart.overwrite(
@@ -54,7 +52,7 @@ def maintain_top_products(
     rankings, by quarter. A batch rewrites and ranks again only the quarters that it changes.
     """
     keys = ["quarter", "week_start", "product_id"]
-    ledger = BatchLog(rankings.spark, f"{rankings.path}_ledger")
+    ledger = SalesLedger(rankings.spark, f"{rankings.path}_ledger")
     totals = Table(rankings.spark, f"{rankings.path}_totals", partition_by=["quarter"])
     quarter = F.trunc("week_start", "quarter")
 
@@ -62,7 +60,7 @@ def maintain_top_products(
         if rankings.includes_batch(batch_id):
             return
         changes = (
-            _post(ledger, batch, batch_id)
+            ledger.post(batch, batch_id)
             .dropna(subset=["order_date", "product_id"])
             .withColumn("week_start", monday_of(week_number(F.col("order_date"))))
             .withColumn("quarter", quarter)
@@ -86,18 +84,6 @@ def maintain_top_products(
     return raw_sales.writeStream.foreachBatch(update)
 
 
-def _post(ledger: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch's changes to the ledger, once, and return them."""
-    current = None
-    if (earlier := ledger.read_before(batch_id)) is not None:
-        contested = entering_rows(earlier).transform(key_filter(batch, SALES.key))
-        # The key column alone tells which earlier batches have to be read in full.
-        concerned = [row.batch_id for row in contested.select("batch_id").distinct().collect()]
-        current = keep_latest(contested.where(F.col("batch_id").isin(concerned)), SALES)
-    incoming = clean(batch, SALES, through="revenue_eur")
-    return ledger.append(batch_id, find_changes(current, incoming, SALES))
-
-
 def _moved_totals(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored totals plus changes. Groups that are left without sales disappear."""
     moves = changes.select(
