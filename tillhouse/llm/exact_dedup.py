@@ -35,8 +35,8 @@ from tillhouse.llm.batches import (
     numbers,
     to_blobs,
 )
-from tillhouse.llm.documents import doc_id, join_groups, keep_rows, row_key, text_bytes
-from tillhouse.operators.joins import key_filter
+from tillhouse.llm.documents import doc_id, keep_rows, row_key, text_bytes
+from tillhouse.operators.joins import join_groups, key_filter
 from tillhouse.runtime import materialise
 
 FAN_IN = 4
@@ -82,7 +82,8 @@ def find_exact_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         "row_key",
     )
     copies = materialise(copies)
-    _compare_texts(key_filter(copies.where(F.col("group_size") > 1), "row_key")(texts))
+    in_groups = key_filter(copies.where(F.col("group_size") > 1), "row_key")
+    _compare_texts(map_batches(in_groups(texts), _signed_texts, "signature binary, text binary"))
     return copies
 
 
@@ -170,12 +171,12 @@ def _send(entries: np.ndarray, parent: int, ranges: int) -> Columns:
     return receivers, np.full(len(starts), parent), to_blobs(entries, starts)
 
 
-def _compare_texts(texts: DataFrame) -> None:
-    def signed_texts(batches: Batches) -> Iterator[Columns]:
-        for batch in by_bytes(batches, "text"):
-            distinct = list({_normalise(text) for text in batch["text"].to_pylist()})
-            yield [_signature(text) for text in distinct], distinct
+def _signed_texts(batches: Batches) -> Iterator[Columns]:
+    for batch in by_bytes(batches, "text"):
+        distinct = list({_normalise(text) for text in batch["text"].to_pylist()})
+        yield [_signature(text) for text in distinct], distinct
+
 
-    variants = map_batches(texts, signed_texts, "signature binary, text binary").distinct()
-    if not variants.groupBy("signature").count().where(F.col("count") > 1).isEmpty():
+def _compare_texts(signed: DataFrame) -> None:
+    if not signed.distinct().groupBy("signature").count().where(F.col("count") > 1).isEmpty():
         raise DigestCollision("different texts share a SHA-256 digest, a length and a check hash")

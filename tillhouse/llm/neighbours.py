@@ -29,10 +29,9 @@ from tillhouse.llm.batches import (
     matrix,
     numbers,
 )
-from tillhouse.llm.documents import join_groups
 from tillhouse.llm.hilbert import ShiftedCurves
 from tillhouse.llm.training import draw_sample
-from tillhouse.operators.joins import lookup, never_broadcast
+from tillhouse.operators.joins import join_groups, lookup, never_broadcast
 from tillhouse.operators.ranking import running_sum, top_per_group, with_preceding
 from tillhouse.runtime import checkpoint, materialise
 

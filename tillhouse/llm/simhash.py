@@ -31,9 +31,10 @@ from tillhouse.llm.batches import (
     map_groups,
     numbers,
 )
-from tillhouse.llm.documents import doc_id, join_groups, keep_rows, row_key, text_bytes
+from tillhouse.llm.documents import doc_id, keep_rows, row_key, text_bytes
 from tillhouse.llm.gray_index import GrayIndex, gray_rank
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import join_groups
 from tillhouse.runtime import materialise, parallelism
 
 SHINGLE_WORDS = 3

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, Columns, by_bytes, map_batches, numbers
-from tillhouse.llm.documents import doc_id, join_groups, keep_rows, row_key, text_bytes
+from tillhouse.llm.documents import doc_id, keep_rows, row_key, text_bytes
 from tillhouse.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from tillhouse.llm.training import draw_sample, one_label_each
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import join_groups, stack
 from tillhouse.runtime import checkpoint, materialise
 
 DEFAULT_THRESHOLD = 0.7
