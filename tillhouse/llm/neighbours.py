@@ -193,14 +193,12 @@ def _search(points: DataFrame, places: DataFrame, reach: int, wanted: int) -> Da
     placed = points.join(never_broadcast(places), "point").select(
         "point", "vector", "first_id", "asked", F.posexplode("places").alias("curve", "place")
     )
-    curve_start = F.col("curve").cast("long") * size
+    curve = F.col("curve").cast("long")
+    along, first_segment = F.col("place") - curve * size, curve * (size // _SEGMENT_VECTORS + 1)
+    window_ends = F.greatest(along - reach, F.lit(0)), F.least(along + reach, F.lit(size))
     home, low, high = (
-        F.call_function("div", place, F.lit(_SEGMENT_VECTORS))
-        for place in (
-            F.col("place"),
-            F.greatest(F.col("place") - reach, curve_start),
-            F.least(F.col("place") + reach, curve_start + size - 1),
-        )
+        first_segment + F.call_function("div", place, F.lit(_SEGMENT_VECTORS))
+        for place in (along, *window_ends)
     )
 
     def visits(segments: Column, guest: bool, condition: Column) -> Column:
