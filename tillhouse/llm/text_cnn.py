@@ -39,8 +39,7 @@ class CnnSettings:
     steps: int = 400
     batch_size: int = 24
     learning_rate: float = 0.01
-    embedding_rate: float = 0.05
-    word_dropout: float = 0.2
+    embedding_rate: float = 0.2
     seed: int = 0
 
 
@@ -69,7 +68,8 @@ class TextCnn:
         rows, starts = self.lay_out(self.rows_of(hashes), counts)
         pooled = np.zeros((len(self.filters), len(texts)), np.float32)
         for at in range(0, len(rows) - self.width + 1, _WINDOWS_AT_ONCE):
-            responses = self.respond(self.windows(rows[at : at + _WINDOWS_AT_ONCE + self.width - 1]))
+            stretch = rows[at : at + _WINDOWS_AT_ONCE + self.width - 1]
+            responses = self.respond(self.windows(stretch))
             first = np.searchsorted(starts, at, side="right") - 1
             met = slice(first, np.searchsorted(starts, at + responses.shape[1]))
             strongest = np.maximum.reduceat(responses, np.maximum(starts[met] - at, 0), axis=1)
@@ -122,7 +122,7 @@ def train_cnn(
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(c, settings.batch_size // 2) for c in classes])
-        shown = [rows[i][random.random(len(rows[i])) >= settings.word_dropout] for i in batch]
+        shown = [rows[text] for text in batch]
         gradients, touched, embedding_gradients = _backpropagate(network, shown, labels[batch])
         gradients[0] *= in_use
         pace = 1 - step / settings.steps
@@ -169,10 +169,10 @@ def _evidence(rows: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.n
     very many labels to find the few words that matter in long texts.
     """
     present = [np.unique(text[text > 0]) for text in rows]
-    documents = np.bincount(np.concatenate(present), minlength=size) + _EVIDENCE_SMOOTHING
     positive = [found for found, label in zip(present, labels) if label]
     texts, _ = ranges(0, np.array([len(found) for found in positive]))
     found, chances = np.concatenate(positive), np.full(size, 1e-3)
+    documents = np.bincount(np.concatenate(present), minlength=size) + _EVIDENCE_SMOOTHING
     for _ in range(_EVIDENCE_PASSES):
         explained = -np.expm1(np.bincount(texts, np.log1p(-chances[found]))) + 1e-9
         chances = np.bincount(found, chances[found] / explained[texts], size) / documents

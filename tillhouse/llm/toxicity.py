@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
 
 def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The ``threshold`` of each ``language``, in hundredths, from rows with ``score`` and ``label``.
+    """The ``threshold`` of each ``language``, in hundredths, from ``score`` and ``label``.
 
     Of the thresholds whose count of mistakes is within one standard error of the lowest, that
     nearest the default is taken, so a few labels cannot drag it far.
