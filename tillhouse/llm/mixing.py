@@ -117,7 +117,7 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of one cycle that its blocks get. Ties go to the earlier source."""
+    """The slots of one cycle that each source's blocks get. Ties go to the earlier source."""
     cycle = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
     waiting = [(0, source) for source, share in enumerate(shares) if share]

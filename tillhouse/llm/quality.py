@@ -28,7 +28,7 @@ _BYTE_CLASSES = (
     b"#$%&*+<=>@\\^_`{|}~",
     bytes(range(128, 256)),
 )
-_IN_CLASS = np.array([[value in members for members in _BYTE_CLASSES] for value in range(256)], float)
+_IN_CLASS = np.array([[value in kind for kind in _BYTE_CLASSES] for value in range(256)], float)
 _NOT_LINE_END = bytes(value not in b"\r\n" for value in range(256))
 
 
@@ -127,4 +127,5 @@ class _Items:
         texts, uses = self._texts[starts], np.diff(starts, append=len(keys))
         most = np.zeros(len(self.counts), np.int64)
         np.maximum.at(most, texts, uses)
-        return np.stack([np.bincount(texts, uses - 1, len(most)), most]) / np.maximum(self.counts, 1)
+        repeats = np.bincount(texts, uses - 1, len(most))
+        return np.stack([repeats, most]) / np.maximum(self.counts, 1)

@@ -24,7 +24,7 @@ from tillhouse.llm.documents import doc_id, text_bytes
 from tillhouse.llm.training import draw_sample
 from tillhouse.llm.trees import Trees, random_forest
 
-TRAINING_FINDINGS = 20_000
+TRAINING_FINDINGS = 10_000
 
 # The published shapes of some providers' credentials, then general shapes. Group 1 is the value.
 _RULES = {

@@ -43,10 +43,10 @@ class Trees(NamedTuple):
 def boost(
     rows: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
-    depth: int = 4,
-    learning_rate: float = 0.2,
-    feature_share: float = 0.5,
+    trees: int = 100,
+    depth: int = 3,
+    learning_rate: float = 0.3,
+    feature_share: float = 0.3,
     seed: int = 0,
 ) -> Trees:
     """Gradient-boosted trees whose total is the log-odds of label 1.
@@ -65,17 +65,22 @@ def boost(
 
 
 def random_forest(
-    rows: np.ndarray, labels: np.ndarray, trees: int = 48, depth: int = 10, seed: int = 0
+    rows: np.ndarray,
+    labels: np.ndarray,
+    trees: int = 32,
+    depth: int = 20,
+    feature_share: float = 0.2,
+    seed: int = 0,
 ) -> Trees:
     """Trees grown on bootstrap samples, whose total is their mean vote for label 1.
 
-    Each split is the best by Gini impurity among about the square root of the number of features.
+    Each split is the best by Gini impurity among a random share of the features.
     With no rows the vote is one half.
     """
     if not len(labels):
         return _leaf(0.5)
     random = np.random.default_rng(seed)
-    grower = _Grower(rows, depth, rows.shape[1] ** -0.5, random, penalty=1e-9)
+    grower = _Grower(rows, depth, feature_share, random, penalty=1e-9)
     draws = (random.integers(len(labels), size=len(labels)) for _ in range(trees))
     weights = (np.bincount(drawn, minlength=len(labels)) for drawn in draws)
     return _side_by_side([grower.grow(weight * labels, weight, 1 / trees) for weight in weights])
@@ -128,9 +133,12 @@ class _Grower:
         tried = self._random.random((width, self._bins.shape[1])).argsort(axis=1)[:, : self._tried]
         cells = (nodes[:, None] * self._tried + np.arange(self._tried)) * _BINS
         cells = (cells + self._bins[rows[:, None], tried[nodes]]).ravel()
-        histograms = (np.bincount(cells, np.repeat(v, self._tried), tried.size * _BINS) for v in sums)
-        target, weight = (h.reshape(width, self._tried, _BINS).cumsum(axis=2) for h in histograms)
 
+        def up_to_each_bin(values: np.ndarray) -> np.ndarray:
+            histogram = np.bincount(cells, np.repeat(values, self._tried), tried.size * _BINS)
+            return histogram.reshape(width, self._tried, _BINS).cumsum(axis=2)
+
+        target, weight = map(up_to_each_bin, sums)
         left = target**2 / (weight + self._penalty)
         right = (target[..., -1:] - target) ** 2 / (weight[..., -1:] - weight + self._penalty)
         gains = left + right - left[..., -1:]
