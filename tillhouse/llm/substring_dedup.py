@@ -91,7 +91,9 @@ def _repeated_windows(texts: DataFrame, length: int, bucket_bytes: int) -> DataF
     tasks = max(parallelism(texts.sparkSession), total_bytes // (bucket_bytes * _BUCKETS_PER_TASK))
     buckets = tasks * _BUCKETS_PER_TASK
     deal = partial(_deal_windows, length=length, buckets=buckets, bytes_at_once=bucket_bytes)
-    dealt = map_batches(texts, deal, "bucket long, windows binary")
+    # In a fixed order, a task that is run again settles the same windows as the first time.
+    in_order = texts.sortWithinPartitions("doc_id", "row_key")
+    dealt = map_batches(in_order, deal, "bucket long, windows binary")
     schema = "doc_id long, row_key long, start int, end int"
     return map_groups(dealt, ["bucket"], partial(_count_bucket, length=length), schema, tasks)
 
