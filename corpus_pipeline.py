@@ -3,17 +3,22 @@
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor costs at most part of one stage. What a stage does with
 nulls, repeated rows and other columns is told by the operator that it calls.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import END_ID, read_table, tokenizer_path, training_labels
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.mixing import mix_sources
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.simhash import drop_near_copies
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.runtime import materialise, releasing_shuffles
@@ -61,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with releasing_shuffles(spark):
             docs = materialise(result)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="must not exist yet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
