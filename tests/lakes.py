@@ -12,7 +12,9 @@ from tillhouse.plans.layers import MARTS, Lakehouse
 from tillhouse.runtime import concurrently
 
 
-def fill_silver(lake: Lakehouse, more_sales: Sequence[dict] = (), bronze: bool = False) -> Lakehouse:
+def fill_silver(
+    lake: Lakehouse, more_sales: Sequence[dict] = (), bronze: bool = False
+) -> Lakehouse:
     """Store the chain's clean rows, and if asked its raw ones."""
 
     def fill(dataset: Dataset) -> None:

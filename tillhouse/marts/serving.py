@@ -44,7 +44,7 @@ def serve_dashboard(spark: SparkSession, gold_dir: str, file_format: str = "parq
     index, revenue = F.col("index"), F.col("total_revenue")
     month = year_month_label(F.col("year"), F.col("period"))
     shares = sort_by_revenue(dashboard.category_share(categories), "category")
-    best = dashboard.top_products(products)
+    best, details = dashboard.top_products(products), ("category", "price", "sold")
     return stack(
         [
             _panel(
@@ -56,7 +56,7 @@ def serve_dashboard(spark: SparkSession, gold_dir: str, file_format: str = "parq
             _panel("month", dashboard.monthly_series(months), month, revenue),
             _panel("category", shares, F.col("category"), revenue, "share"),
             _panel("store", dashboard.store_ranking(stores), F.col("store_name"), revenue),
-            _panel("product", best, F.col("product"), F.col("revenue"), "category", "price", "sold"),
+            _panel("product", best, F.col("product"), F.col("revenue"), *details),
         ]
     )
 

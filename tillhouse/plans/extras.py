@@ -75,7 +75,7 @@ def carried_extras(lake: Lakehouse) -> DataFrame:
 
 
 def _extra_columns(rows: DataFrame, fixed: Sequence[str]) -> list[Column]:
-    """One column per extra. A name that is taken, in any case, gets underscores until it is free."""
+    """One column per extra. A name that is taken, in any case, gets underscores added."""
     found = rows.select(F.explode(F.map_keys("extras")).alias("name")).distinct()
     names = [row.name for row in found.orderBy("name").limit(MOST_EXTRA_COLUMNS + 1).collect()]
     if len(names) > MOST_EXTRA_COLUMNS:

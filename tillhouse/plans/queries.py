@@ -128,7 +128,7 @@ def roll_back_load(
     start: datetime = datetime(2024, 12, 2),
     end: datetime = datetime(2024, 12, 9),
 ) -> DataFrame:
-    """Withdraw a week of sales deliveries from silver and gold, and show what became of each sale."""
+    """Withdraw a week of deliveries from silver and gold, and show what became of each sale."""
     data = DataFolder(spark, data_dir)
     lake = lakehouse_over(data)
     store_silver(data, lake)

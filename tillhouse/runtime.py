@@ -79,7 +79,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of a block what it materialised, so that a long job's scratch stays small."""
+    """Remove at the end of a block what it materialised, so a long job's scratch stays small."""
     folders: list[str] = []
     outer = _scratch_folders.set(folders)
     try:
@@ -92,7 +92,7 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -110,7 +110,7 @@ class Table:
         return {}
 
     def has_unfinished_write(self) -> bool:
-        """Whether complete new rows are waiting for :meth:`finish_write` to move them into place."""
+        """Whether complete new rows wait for :meth:`finish_write` to move them into place."""
         return self._newest_folder() != self.path
 
     def includes_batch(self, batch_id: int) -> bool:
