@@ -69,6 +69,8 @@ def lake(spark, tmp_path) -> Lakehouse:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sf0.001, sf0.01 and sf0.1 data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
