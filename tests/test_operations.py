@@ -84,7 +84,7 @@ def test_a_stopped_and_repeated_nightly_run_loads_or_reports_every_file(spark, l
         (3, "TX000021"),
         (4, "trailer"),
     ]
-    assert tuples(lake.quarantine(SALES).read(), "line_no") == [(3,), (4,)]
+    assert tuples(lake.quarantine(SALES).read(), "line_no") == [(1,), (3,), (4,)]
 
     merged = sales_and_marts(lake)
     build_silver(lake, LOADED_AT)
