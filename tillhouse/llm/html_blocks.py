@@ -120,7 +120,8 @@ class _BlockParser(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._open[-1]
             is_menu = element.zone == Zone.UNMARKED and 2 * self._linked > len(text)
-            self.blocks.append(Block(text, element.slot, Zone.FURNITURE if is_menu else element.zone))
+            zone = Zone.FURNITURE if is_menu else element.zone
+            self.blocks.append(Block(text, element.slot, zone))
         self._pieces, self._linked = [], 0
 
 

@@ -29,8 +29,9 @@ from tillhouse.llm.html_blocks import Block, Zone, text_blocks
 from tillhouse.llm.suffix_array import pages_sharing
 from tillhouse.llm.words import Words, mix
 
-GROUP_BYTES = 1 << 20
+GROUP_PAGES = 128
 
+_MOST_GROUP_BYTES = 4 << 20
 _SPLIT_HOSTS = 100_000
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -42,7 +43,7 @@ class Repetition:
     Attributes:
         tokens: The length of the shortest substring that counts. A block's two ends are tokens too.
         covered_share: How much of a block, and of its slot, such substrings must cover.
-        host_share: On what share of a group's pages they must be to count inside a declared article.
+        host_share: On what share of a group's pages they must be to count in a declared article.
         least_pages: And on how many pages at least.
     """
 
@@ -53,7 +54,7 @@ class Repetition:
 
 
 def extract_main_text(
-    pages: DataFrame, repetition: Repetition = Repetition(), group_bytes: int = GROUP_BYTES
+    pages: DataFrame, repetition: Repetition = Repetition(), group_pages: int = GROUP_PAGES
 ) -> DataFrame:
     """The article of every page, as its blocks in order with a line break between them.
 
@@ -65,19 +66,20 @@ def extract_main_text(
     Args:
         pages: ``page_id``, ``url`` and ``html``.
         repetition: When repeated text goes.
-        group_bytes: About how much of a host's HTML shares a suffix array.
+        group_pages: About how many of a host's pages share a suffix array; fewer if they are huge.
 
     Returns:
         ``page_id``, ``url``, ``text`` and ``n_chars``.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
+    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
+    pages = pages.select(page_id, url, html.alias("html"))
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     draw = F.xxhash64("page_id", "url", "html")
     pages = pages.withColumns({"host": F.nvl2(host, F.xxhash64(host), draw), "draw": draw})
 
-    # The largest hosts are dealt over many tasks. No other can have over 0.001% of the bytes.
-    shards = F.ceil(F.sum(F.octet_length("html") + 1) / group_bytes).alias("shards")
+    # The largest hosts are dealt over many tasks. No other can have over 0.001% of the pages.
+    shards = F.ceil(F.count("*") / group_pages).alias("shards")
     split = pages.groupBy("host").agg(shards).where(F.col("shards") > 1)
     split = split.orderBy(F.desc("shards"), "host").limit(_SPLIT_HOSTS)
     sharded = pages.join(F.broadcast(split), "host", "left").withColumn(
@@ -86,7 +88,7 @@ def extract_main_text(
     parsed = map_batches(
         sharded, _parse, "shard long, draw long, page_id long, url string, size long, blocks binary"
     )
-    extract = partial(_extract_shard, repetition=repetition, most_bytes=2 * group_bytes)
+    extract = partial(_extract_shard, repetition=repetition)
     texts = map_groups(parsed, ["shard", "draw"], extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
@@ -112,8 +114,8 @@ def _parse(batches: Batches) -> Iterator[Columns]:
         )
 
 
-def _extract_shard(batches: Batches, repetition: Repetition, most_bytes: int) -> Iterator[Columns]:
-    for rows in _bounded_groups(batches, most_bytes):
+def _extract_shard(batches: Batches, repetition: Repetition) -> Iterator[Columns]:
+    for rows in _bounded_groups(batches, _MOST_GROUP_BYTES):
         decoded = (json.loads(zlib.decompress(page)) for page in rows["blocks"].to_pylist())
         pages = [[Block(*block) for block in page] for page in decoded]
         yield rows["page_id"], rows["url"], main_texts(pages, repetition)
@@ -159,7 +161,8 @@ def _is_boilerplate(pages: Sequence[Sequence[Block]], rule: Repetition) -> np.nd
     marked = mostly_repeated(everywhere, blocks) | (in_template & (np.array(zones) < Zone.ARTICLE))
 
     # An article that would lose half its words, or a page nearly all, is a near copy of another.
-    lost, words = (np.bincount(page_of[block_of], is_word & flags) for flags in (marked[block_of], 1))
+    lost = np.bincount(page_of[block_of], is_word & marked[block_of])
+    words = np.bincount(page_of[block_of], is_word)
     most_lost = np.where(np.array(zones) == Zone.ARTICLE, 0.5, 0.95)
     return marked & ((lost / words)[page_of] <= most_lost)
 
