@@ -79,7 +79,7 @@ def test_tempering_shrinks_large_sources_but_no_tiny_one_empties_the_mixture():
 
 def test_weights_become_whole_shares():
     assert mixing.whole_shares([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
-    assert mixing.whole_shares([1, 1e-9]) == [mixing.LONGEST_CYCLE, 1]
+    assert mixing.whole_shares([1, 1e-9]) == [mixing.LONGEST_CYCLE - 1, 1]
 
 
 def test_bad_weights_and_too_many_sources_are_refused(spark, monkeypatch):
@@ -89,3 +89,11 @@ def test_bad_weights_and_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(source_queues, "MOST_SOURCES", 1)
     with pytest.raises(ValueError, match="at most 1 sources"):
         mixing.schedule_sources(docs)
+
+
+def test_a_source_too_light_for_the_cycle_does_not_end_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LONGEST_CYCLE", 20)
+    sources = ["a"] * 401 + ["b"] * 307 + ["tiny"]
+    docs = documents(spark, [(number, "", source) for number, source in enumerate(sources)])
+    mixed = Counter(row.source for row in mixing.mix_sources(docs, Counter(sources), 1).collect())
+    assert mixed["tiny"] == 1 and mixed.total() > 0.95 * len(sources)

@@ -105,15 +105,16 @@ def tempered_weights(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Weights as slots per cycle: exact if ``LONGEST_CYCLE`` slots allow, else rounded.
+    """Weights as slots per cycle: exact if ``LONGEST_CYCLE`` slots allow, else rounded down.
 
-    A positive weight gets at least one slot.
+    A positive weight too small for one slot still gets one. Such a source is thus served sooner
+    than it asks, and when it runs out the mixture goes on without it.
     """
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     parts = [weight / total for weight in exact]
     cycle = min(math.lcm(*(part.denominator for part in parts)), LONGEST_CYCLE)
-    return [max(round(part * cycle), 1) if part else 0 for part in parts]
+    return [max(math.floor(part * cycle), 1) if part else 0 for part in parts]
 
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
@@ -175,12 +176,12 @@ def _schedule(rows: DataFrame, weights: Weights | None, block_size: int, seed: i
 def _first_empty_slot(
     slots: Sequence[Sequence[int]], blocks: Sequence[int], weights: Sequence[float]
 ) -> int:
-    """Where the first source runs out. One that does so early through rounding does not count."""
+    """Where the first source runs out, of those whose weight is worth a slot of the cycle."""
     cycle, total = sum(map(len, slots)), sum(weights)
     ends = (
-        max(count // len(own) * cycle + own[count % len(own)], int(count * total / weight))
+        count // len(own) * cycle + own[count % len(own)]
         for own, count, weight in zip(slots, blocks, weights)
-        if own
+        if own and weight * LONGEST_CYCLE >= total
     )
     return min(ends, default=0)
 
