@@ -62,7 +62,7 @@ def test_a_substring_counts_once_for_each_page_that_has_it(pages):
         ("<title>t</title><style>p{}</style>a<script>'</p>x'</script>b<!-- c -->", "ab"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><footer>f</footer>", "a"),
         ("<p>a</p><form>f<button>b</button></form><div hidden>h</div><p class=cookie-note>c", "a"),
-        ("<ul><li><a>Home</a><li><a>News</a></ul><p>See <a>this</a> page", "See this page"),
+        ("<li><a href=/>Home</a></li><a name=x><p>See <a href=/a>this</a> page", "See this page"),
         ("x<article><header><h1>a</h1></header><p>b<div class=ad>c</div></article>y", "a\nb"),
         ("<article>a</article><div id=comments><article>reply</article></div>", "a"),
         ("<form><div class='with-sidebar sidebar-left'><main>a</main></div></form>", "a"),

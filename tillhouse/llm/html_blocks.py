@@ -58,6 +58,7 @@ class _Element(NamedTuple):
     zone: Zone = Zone.UNMARKED
     shut_out: bool = False
     hidden: bool = False
+    linked: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -99,7 +100,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].hidden:
             self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
+            self._linked += len(data.strip()) if self._open[-1].linked else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do. The standard parser may raise on it."""
@@ -137,8 +138,9 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS)
     style = (attributes.get("style") or "").replace(" ", "").lower()
     hidden = parent.hidden or tag in _NOT_TEXT or "hidden" in attributes or "display:none" in style
+    linked = parent.linked or (tag == "a" and "href" in attributes)
     if tag in _INLINE:
-        return _Element(tag, parent.slot, parent.zone, parent.shut_out, hidden)
+        return _Element(tag, parent.slot, parent.zone, parent.shut_out, hidden, linked)
 
     shut_out = parent.shut_out or (tag in _FURNITURE and tag != "form")
     shut_out |= is_named_furniture and (
@@ -157,4 +159,4 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
     slot = parent.slot
     if named or tag not in _FLOW:
         slot = zlib.crc32(f"{tag}{named[:1]}".encode(), slot)
-    return _Element(tag, slot, zone, shut_out, hidden)
+    return _Element(tag, slot, zone, shut_out, hidden, linked)
