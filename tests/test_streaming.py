@@ -104,6 +104,7 @@ def test_a_ledger_gives_the_same_changes_across_snapshots_and_replays(spark, tmp
             amounts = tuples(changes, signed(changes.revenue_eur))
             assert [amount for (amount,) in amounts] == expected[batch_id]
     assert tuples(spark.read.parquet(f"{tmp_path}/ledger_snapshot"), "revenue_eur") == [(5,), (7,)]
+    assert BatchLog(spark, str(tmp_path / "ledger")).batch_ids() == [4]
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, feed):

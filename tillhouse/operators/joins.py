@@ -32,11 +32,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, hot: int = 10_000) -> DataFrame:
     """Left-join rows to their groups, of which any may hold a large share of them.
 
-    ``groups`` has one row per ``key``, with its ``group_size``. The ``hot`` largest are broadcast,
-    so their rows are never shuffled, and each of the others has under ``1 / hot`` of the rows.
+    ``groups`` has one row per ``key``, with its ``group_size``. Those with over ``1 / hot`` of the
+    rows, of which there must be fewer than ``hot``, are broadcast, so their rows are not shuffled.
     Both inputs are read twice and should be stored.
     """
-    largest = checkpoint(groups.orderBy(F.desc("group_size"), key).limit(hot))
+    total = groups.agg(F.sum("group_size")).scalar()
+    largest = checkpoint(groups.where(F.col("group_size") * hot > total))
     others = rows.join(F.broadcast(largest.select(key)), key, "left_anti")
     return lookup(others, groups, key).unionByName(rows.join(F.broadcast(largest), key))
 

@@ -59,7 +59,8 @@ def is_withdrawn(lake: Lakehouse, dataset: Dataset) -> Column:
     if dataset is not SALES or not lake.withdrawals().exists():
         return F.lit(False)
     windows = lake.withdrawals().read().selectExpr("string(start)", "string(end)").collect()
-    return reduce(or_, (received_between(*window) for window in windows)).eqNullSafe(True)
+    in_a_window = reduce(or_, (received_between(*window) for window in windows))
+    return F.isnotnull("received_at") & in_a_window
 
 
 def _describe_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:

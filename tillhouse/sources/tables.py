@@ -302,6 +302,7 @@ class BatchLog:
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
         self._schema: T.StructType | None = None
+        self._written_here: list[int] = []
 
     def batch_ids(self) -> list[int]:
         """The batches that have been appended, in order."""
@@ -313,6 +314,7 @@ class BatchLog:
             staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
             rows.write.parquet(staged)
             self._storage.move(staged, self._folder(batch_id))
+            self._written_here.append(batch_id)
         self._schema = rows.schema
         return self.spark.read.load(self._folder(batch_id), "parquet", self._schema)
 
@@ -331,6 +333,11 @@ class BatchLog:
         folders = list(filter(self._storage.exists, map(self._folder, batch_ids)))
         return self.spark.read.load(folders, "parquet", self._schema) if folders else None
 
+    def release_before(self, batch_id: int) -> None:
+        """Remove those of the earlier batches that this very object has written."""
+        while self._written_here and self._written_here[0] < batch_id:
+            self._storage.discard(self._folder(self._written_here.pop(0)))
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

@@ -49,3 +49,4 @@ class SalesLedger:
         if (copies := self._copies_before(batch_id)) is not None:
             current = keep_latest(copies, SALES).orderBy(SALES.key)
             self._snapshot.overwrite(current, batch_id=batch_id - 1)
+            self._log.release_before(batch_id)
