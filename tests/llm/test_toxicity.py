@@ -59,13 +59,11 @@ def test_rejected_rows_go_and_the_others_stay_whole(spark, odd_corpus, network):
     assert Counter(kept.collect()) == Counter(clean)
 
 
-def test_the_training_sample_keeps_to_its_bounds(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(toxicity, "train_cnn", lambda texts, labels, _: (texts, labels))
+def test_the_training_sample_keeps_to_its_bounds(spark, small_dir):
     tables = read_table(spark, small_dir, "documents"), training_labels(spark, small_dir, "toxic")
-    _, labels = toxicity.train_toxicity_model(*tables, rows_per_label=3)
-    assert Counter(labels.tolist()) == {0: 3, 1: 3}
-    texts, _ = toxicity.train_toxicity_model(*tables, most_bytes=20_000)
-    assert 0 < sum(map(len, texts)) <= 20_000
+    assert tuples(toxicity.training_texts(*tables, 3, 10**9), "label") == [(0,)] * 3 + [(1,)] * 3
+    sample = toxicity.training_texts(*tables, 1000, 20_000).collect()
+    assert 0 < sum(len(row.text) for row in sample) <= 20_000
 
 
 def test_one_word_counts_anywhere_in_a_very_long_text(network):

@@ -126,12 +126,11 @@ def pack_documents(
         raise ValueError("window must be positive")
     check_weights(weights or {})
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    stored_as = np.min_scalar_type(max(text_encoder(definition).vocabulary_size - 1, end_id))
     text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
     tokenized = materialise(
         map_batches(
             docs.select(doc_id(), source_name(), row_key(), text),
-            partial(_tokenize, definition=definition, end_id=end_id, stored_as=stored_as),
+            partial(_tokenize, definition=definition, end_id=end_id),
             "doc_id long, source string, tie_break long, size long, ids binary",
         )
     )
@@ -140,7 +139,7 @@ def pack_documents(
     schedule = DeficitRoundRobin(list(sizes.values()), targets, window)
     return map_batches(
         line_up(tokenized, list(sizes), sum(sizes.values()) // _TOKENS_PER_STRETCH, seed),
-        partial(_cut_pieces, schedule=schedule, window=window, stored_as=stored_as),
+        partial(_cut_pieces, schedule=schedule, window=window),
         "doc_id long, source string, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary",
     )
@@ -155,19 +154,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _tokenize(
-    batches: Batches, definition: str, end_id: int, stored_as: np.dtype
-) -> Iterator[Columns]:
+def _tokenize(batches: Batches, definition: str, end_id: int) -> Iterator[Columns]:
+    """Each document's ids, in the narrowest unsigned type that the vocabulary allows."""
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
-        ids, ends = text_encoder(definition).encode(batch["text"])
+        encoder = text_encoder(definition)
+        stored_as = np.min_scalar_type(max(encoder.vocabulary_size - 1, end_id))
+        ids, ends = encoder.encode(batch["text"])
         sizes = np.diff(ends, prepend=0).astype(np.int64) + 1
         ended = to_blobs(np.insert(ids.astype(stored_as), ends, end_id), offsets(sizes))
         yield batch["doc_id"], batch["source"], batch["row_key"], sizes, ended
 
 
-def _cut_pieces(
-    batches: Batches, schedule: DeficitRoundRobin, window: int, stored_as: np.dtype
-) -> Iterator[Columns]:
+def _cut_pieces(batches: Batches, schedule: DeficitRoundRobin, window: int) -> Iterator[Columns]:
     """Cut documents where their queue's turns end, and those parts where windows end."""
     for queue, slices in by_key(by_bytes(batches, "ids"), "queue"):
         for batch in slices:
@@ -183,7 +181,8 @@ def _cut_pieces(
             part, sequence = ranges(begin // window, windows)
             begin = np.maximum(begin[part], sequence * window)
             lengths = np.minimum(end[part], (sequence + 1) * window) - begin
-            doc, ids = doc[part], from_blobs(batch["ids"], stored_as).astype("<u4")
+            doc, stored = doc[part], from_blobs(batch["ids"], np.uint8)
+            ids = stored.view(f"u{len(stored) // sizes.sum()}").astype("<u4")
             yield (
                 batch["doc_id"].take(doc),
                 batch["source"].take(doc),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, Columns, by_bytes, map_batches, numbers
 from tillhouse.llm.documents import doc_id, keep_rows, row_key, text_bytes
 from tillhouse.llm.text_cnn import CnnSettings, TextCnn, train_cnn
-from tillhouse.llm.training import draw_sample, one_label_each
+from tillhouse.llm.training import draw_sample, fit_in_a_task, one_label_each
 from tillhouse.operators.joins import join_groups, stack
 from tillhouse.runtime import checkpoint, materialise
 
@@ -79,11 +80,20 @@ def train_toxicity_model(
     Null and disagreeing labels are ignored. Without toxic labels every text scores 0, and with
     only those every text scores 1.
     """
+
+    def fit(sample: pa.Table) -> TextCnn:
+        sample = sample.sort_by("draw")
+        return train_cnn(sample["text"].to_pylist(), numbers(sample["label"]), settings)
+
+    return fit_in_a_task(training_texts(docs, labels, rows_per_label, most_bytes), fit)
+
+
+def training_texts(
+    docs: DataFrame, labels: DataFrame, rows_per_label: int, most_bytes: int
+) -> DataFrame:
+    """A sample of ``text`` and ``label`` within both bounds, with a random ``draw`` to order it."""
     usable = checkpoint(one_label_each(labels).join(docs.select(doc_id()), "doc_id", "left_semi"))
-    chosen = stack(
-        draw_sample(usable.where(F.col("label") == label), rows_per_label, settings.seed)
-        for label in (0, 1)
-    )
+    chosen = stack(draw_sample(usable.where(F.col("label") == n), rows_per_label) for n in (0, 1))
     examples = checkpoint(
         docs.select(doc_id(), text_bytes())
         .join(F.broadcast(chosen), "doc_id")
@@ -93,8 +103,7 @@ def train_toxicity_model(
     )
     filled = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
     fitting = examples.select("draw", filled.alias("filled")).where(F.col("filled") <= most_bytes)
-    sample = examples.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-    return train_cnn(sample["text"].to_pylist(), numbers(sample["label"]), settings)
+    return examples.join(F.broadcast(fitting), "draw", "left_semi")
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:

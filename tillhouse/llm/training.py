@@ -1,12 +1,21 @@
-"""Choosing the labels and the bounded samples that models are fitted on."""
+"""Choosing labels and bounded samples, and fitting models on them."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.llm.batches import Batches, Columns, map_batches
 from tillhouse.llm.documents import doc_id
 
+Model = TypeVar("Model")
+
 
 def one_label_each(labels: DataFrame) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and disagreements are left out."""
@@ -29,3 +38,16 @@ def draw_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns, F.lit(seed)), 1)
     share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(draw <= share * 2**63).orderBy(draw).limit(size)
+
+
+def fit_in_a_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a model to a bounded sample on an executor, so that only the model has to come back."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        if received := list(batches):
+            yield ([pickle.dumps(fit(pa.Table.from_batches(received)))],)
+
+    fitted = map_batches(sample.repartition(1), run, "model binary").collect()
+    if not fitted:
+        return fit(to_arrow_schema(sample.schema).empty_table())
+    return pickle.loads(fitted[0].model)
