@@ -53,3 +53,8 @@ def test_different_texts_under_one_signature_are_refused(spark):
     signed = local_rows(spark, rows, "signature binary, text binary")
     with pytest.raises(exact_dedup.DigestCollision):
         exact_dedup._compare_texts(signed)
+
+
+def test_texts_are_shuffled_once_to_apply_the_decisions(spark, odd_corpus, capsys):
+    exact_dedup.drop_exact_copies(read_table(spark, odd_corpus, "documents")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

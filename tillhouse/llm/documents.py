@@ -29,9 +29,10 @@ def keep_rows(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame
 
     With ``once``, rows that agree in id and text come out as one: that with the smallest JSON form.
     """
-    key = F.struct("doc_id", "row_key").alias("key")
-    rows = docs.select(F.struct(doc_id(), row_key()).alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(never_broadcast(kept.select(key)), "key", "left_semi")
+    # Plain columns without nulls, so that the join and the choice among repeats share one shuffle.
+    keys, number = ["number", "row_key"], F.coalesce(doc_id(), F.lit(0)).alias("number")
+    rows = docs.select(number, row_key(), F.struct("*").alias("row"))
+    rows = rows.join(never_broadcast(kept.select(number, "row_key")), keys, "left_semi")
     if once:
-        rows = top_per_group(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))], 1)
+        rows = top_per_group(rows, keys, [F.to_json(F.col("row").dropFields("text"))], 1)
     return rows.select("row.*")
