@@ -12,20 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.llm.arrays import run_starts
+from tillhouse.llm.arrays import offsets, run_starts
 from tillhouse.runtime import parallelism, ship_package
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run a function over each partition's batches. It yields columns in the schema's order."""
-    ship_package(rows.sparkSession)
+    """Run a function over each partition's batches. It yields columns in the schema's order.
+
+    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``. With long
+    texts, Spark's default makes every task hold several copies of 64 MB outside its heap.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     fields = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -72,7 +82,7 @@ def by_key(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
 def by_bytes(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a column holds about ``limit`` bytes in each. Rows stay whole."""
     for batch in batches:
-        filled = np.cumsum(numbers(pc.binary_length(batch[column])), dtype=np.int64)
+        filled = offsets(numbers(pc.binary_length(batch[column])))
         for start, end in pairwise([*run_starts(filled // limit), batch.num_rows]):
             yield batch[start:end]
 

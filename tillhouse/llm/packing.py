@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets, ranges
 from tillhouse.llm.batches import (
+    BATCH_BYTES,
     Batches,
     Columns,
     by_bytes,
@@ -40,7 +41,6 @@ WINDOW_TOKENS = 4096
 # Credit is counted in this many parts of a token.
 CREDIT_PER_TOKEN = 1 << 16
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
 _TOKENS_PER_STRETCH = 4_000_000
 _TURNS_AT_ONCE = 1 << 18
 
@@ -156,7 +156,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _tokenize(batches: Batches, definition: str, end_id: int) -> Iterator[Columns]:
     """Each document's ids, in the narrowest unsigned type that the vocabulary allows."""
-    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in by_bytes(batches, "text", BATCH_BYTES):
         encoder = text_encoder(definition)
         stored_as = np.min_scalar_type(max(encoder.vocabulary_size - 1, end_id))
         ids, ends = encoder.encode(batch["text"])
