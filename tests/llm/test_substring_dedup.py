@@ -42,8 +42,8 @@ def test_dense_overlaps_merge_into_maximal_intervals(spark, window):
 def test_a_crowded_bucket_is_settled_bit_by_bit(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 3)
     windows = [np.array([(n % 2, 0, n, 0)], substring_dedup._WINDOW) for n in reversed(range(20))]
-    packed = map(substring_dedup._pack, windows)
-    batches = (pa.record_batch({"bucket": [0], "windows": [each]}) for each in packed)
+    packed = (substring_dedup._pack(each, np.array([0])) for each in windows)
+    batches = (pa.record_batch({"bucket": [0], "windows": each}) for each in packed)
     losers = [number for ids, *_ in substring_dedup._count_bucket(batches, 13) for number in ids]
     assert sorted(losers) == list(range(2, 20))
 

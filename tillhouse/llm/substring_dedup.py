@@ -16,11 +16,21 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import covered, offsets, over_runs, ranges, run_starts
-from tillhouse.llm.batches import Batches, Columns, by_bytes, map_batches, map_groups, numbers
+from tillhouse.llm.batches import (
+    Batches,
+    Columns,
+    by_bytes,
+    from_blobs,
+    map_batches,
+    map_groups,
+    numbers,
+    to_blobs,
+)
 from tillhouse.llm.documents import doc_id, row_key, text_bytes
 from tillhouse.llm.words import Words, mix
 from tillhouse.operators.joins import lookup
@@ -33,6 +43,7 @@ _WINDOW = np.dtype([("hash", "<u8"), ("start", "<i4"), ("doc_id", "<i8"), ("row_
 # Odd bases of the two polynomial hashes, which are taken modulo 2^64.
 _HASH_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _BUCKETS_PER_TASK = 8
+_MOST_TASKS = 200_000
 _WINDOWS_AT_ONCE = 1 << 20
 
 
@@ -88,8 +99,8 @@ def rolling_hashes(symbols: np.ndarray, length: int, base: int) -> np.ndarray:
 def _repeated_windows(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """The words of all repeated windows, as intervals that may still overlap."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(parallelism(texts.sparkSession), total_bytes // (bucket_bytes * _BUCKETS_PER_TASK))
-    buckets = tasks * _BUCKETS_PER_TASK
+    buckets = max(total_bytes // bucket_bytes, parallelism(texts.sparkSession) * _BUCKETS_PER_TASK)
+    tasks = min(buckets // _BUCKETS_PER_TASK, _MOST_TASKS)
     deal = partial(_deal_windows, length=length, buckets=buckets, bytes_at_once=bucket_bytes)
     # In a fixed order, a task that is run again settles the same windows as the first time.
     in_order = texts.sortWithinPartitions("doc_id", "row_key")
@@ -119,25 +130,44 @@ def _deal_windows(
         bucket = np.where(repeats, by_document, by_content).view(np.int64)
         order = np.argsort(bucket, kind="stable")
         firsts = run_starts(bucket[order])
-        packed = [_pack(windows.take(own)) for own in np.split(order, firsts)[1:]]
-        yield bucket[order[firsts]], packed
+        yield bucket[order[firsts]], _pack(windows.take(order), firsts)
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that high bytes compress to nothing."""
-    return windows.view(np.uint8).reshape(len(windows), -1).tobytes(order="F")
+def _pack(windows: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """One blob for the windows from each of ``firsts`` to the next."""
+    records = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)
+    packed = np.empty(records.size, np.uint8)
+    for byte, places in enumerate(_byte_places(firsts, len(windows))):
+        packed[places] = records[:, byte]
+    return to_blobs(packed, firsts * _WINDOW.itemsize)
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    planes = [np.frombuffer(each, np.uint8).reshape(_WINDOW.itemsize, -1) for each in packed]
-    return np.concatenate(planes, axis=1).ravel(order="F").view(_WINDOW)
+def _unpack(blobs: pa.Array) -> np.ndarray:
+    packed = from_blobs(blobs, np.uint8)
+    records = np.empty_like(packed).reshape(-1, _WINDOW.itemsize)
+    firsts = offsets(numbers(pc.binary_length(blobs))) // _WINDOW.itemsize
+    for byte, places in enumerate(_byte_places(firsts, len(records))):
+        records[:, byte] = packed[places]
+    return records.ravel().view(_WINDOW)
+
+
+def _byte_places(firsts: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Where in the blobs the windows have their first byte, then their second, and so on.
+
+    Like bytes of a blob's windows lie together, so the shuffle compresses high bytes to nothing.
+    """
+    places = np.arange(size) + over_runs(firsts, firsts, size) * (_WINDOW.itemsize - 1)
+    blob_sizes = over_runs(np.diff(firsts, append=size), firsts, size)
+    for _ in range(_WINDOW.itemsize):
+        yield places
+        places = places + blob_sizes
 
 
 def _count_bucket(batches: Batches, length: int) -> Iterator[Columns]:
     """Report a bucket's repeats. Only the earliest windows of each hash are held on to."""
     held, size, limit = [], 0, _WINDOWS_AT_ONCE
     for batch in batches:
-        windows = _unpack(batch["windows"].to_pylist())
+        windows = _unpack(batch["windows"])
         if batch["bucket"][0].as_py() < 0:
             yield _as_intervals(windows, length)
             continue
