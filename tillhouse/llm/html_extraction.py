@@ -75,15 +75,16 @@ def extract_main_text(
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     pages = pages.select(page_id, url, html.alias("html"))
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    draw = F.xxhash64("page_id", "url", "html")
-    pages = pages.withColumns({"host": F.nvl2(host, F.xxhash64(host), draw), "draw": draw})
-
-    # The largest hosts are dealt over many tasks. No other can have over 0.001% of the pages.
-    shards = F.ceil(F.count("*") / group_pages).alias("shards")
-    split = pages.groupBy("host").agg(shards).where(F.col("shards") > 1)
-    split = split.orderBy(F.desc("shards"), "host").limit(_SPLIT_HOSTS)
-    sharded = pages.join(F.broadcast(split), "host", "left").withColumn(
-        "shard", F.xxhash64("host", F.pmod("draw", "shards"))
+    pages = pages.withColumn("host", F.when(F.isnotnull(host), F.xxhash64(host)))
+
+    # Large hosts are dealt over many tasks. Fewer than _SPLIT_HOSTS can have such a share of pages.
+    is_large = F.col("count") > max(group_pages, pages.count() / _SPLIT_HOSTS)
+    large = pages.groupBy("host").count().where(is_large)
+    shard = F.xxhash64("host", F.pmod("draw", F.ceil(F.col("count") / group_pages)))
+    sharded = (
+        pages.join(F.broadcast(large), "host", "left")
+        .withColumn("draw", F.xxhash64("page_id", "url", "html"))
+        .withColumn("shard", F.nvl2("host", shard, "draw"))
     )
     parsed = map_batches(
         sharded, _parse, "shard long, draw long, page_id long, url string, size long, blocks binary"
