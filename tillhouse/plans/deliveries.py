@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.quality.rejections import rejection_reason
-from tillhouse.runtime import materialise
+from tillhouse.runtime import concurrently, materialise
 from tillhouse.sources.deliveries import scan_csv, scan_json
 
 LINE_KEY = ("source", "file_id", "line_no")
@@ -28,12 +29,16 @@ def merge_deliveries(
 ) -> DataFrame:
     """Upsert the valid lines of delivered files into silver and return the changes made.
 
-    Malformed and invalid lines go to the dataset's quarantine table first, with their file, line
-    number and reason. Merging a file again changes neither table.
+    Malformed and invalid lines go to the dataset's quarantine table, with their file, line number
+    and reason. Merging a file again changes neither table.
     """
     lines = judge_deliveries(dataset, csv_files, json_files)
-    quarantine_lines(lake, dataset, lines)
-    return upsert(lake.silver(dataset), lines.where(F.isnull("reason")), dataset, loaded_at)
+    steps = (
+        lambda: upsert(lake.silver(dataset), lines.where(F.isnull("reason")), dataset, loaded_at),
+        lambda: quarantine_lines(lake, dataset, lines),
+    )
+    changes, _ = concurrently(lake.spark, call, steps)
+    return changes
 
 
 def judge_deliveries(
