@@ -9,9 +9,9 @@ import pytest
 
 from tests.llm.corpora import stored
 from tests.rows import tuples
-from tillhouse.llm import queries
+from tillhouse.llm import neighbours, queries
 from tillhouse.llm.hilbert import hilbert_keys
-from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.neighbours import nearest_neighbours, segment_vectors
 from tillhouse.runtime import local_rows
 
 
@@ -74,6 +74,14 @@ def test_narrow_windows_are_enough_for_clustered_vectors(spark):
     assert recall(tuples(found), vectors, list(range(100))) >= 0.95
 
 
+def test_segments_grow_with_the_windows_and_leave_the_result_alone(spark, monkeypatch):
+    assert [segment_vectors(reach, 64) for reach in (32, 20_000, 10**9)] == [512, 10_000, 65_536]
+    table = as_table(spark, dict(enumerate(np.random.default_rng(2).normal(size=(400, 16)))))
+    in_one_segment = tuples(nearest_neighbours(table, table, 5, curves=2, reach=30))
+    monkeypatch.setattr(neighbours, "_LEAST_SEGMENT_VECTORS", 1)
+    assert tuples(nearest_neighbours(table, table, 5, curves=2, reach=30)) == in_one_segment
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_small_ids(spark, odd_corpus):
     rows = stored(odd_corpus, "embeddings", "vec_id", "embedding")
     vectors = {n: np.array(vector) for n, vector in rows if n is not None and not 150 <= n < 500}

@@ -40,7 +40,8 @@ TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 256
 
 _LEAST_REACH = 32
-_SEGMENT_VECTORS = 512
+_LEAST_SEGMENT_VECTORS = 512
+_MOST_SEGMENT_VALUES = 1 << 22
 _SCORES_AT_ONCE = 1 << 20
 _PAIR = "query binary, found binary, first_id long, score double"
 
@@ -87,7 +88,8 @@ def nearest_neighbours(
     if reach is None:
         sample = draw_sample(points.where("asked"), calibration_queries, seed)
         reach = max(_measure_reach(points, places, sample, k + 1, target_recall), _LEAST_REACH)
-    found = _search(points, places, max(reach, k + 1), k + 1)
+    reach = max(reach, k + 1)
+    found = _search(points, places, reach, segment_vectors(reach, dimensions), k + 1)
 
     members = lookup(found, points.select(F.col("point").alias("found"), "ids"), "found")
     answers = (
@@ -111,6 +113,15 @@ def nearest_neighbours(
     )
 
 
+def segment_vectors(reach: int, dimensions: int) -> int:
+    """How many vectors of a curve one task holds at a time. It never changes the result.
+
+    A query is sent to every segment that its window overlaps. So segments grow with the windows,
+    as far as memory allows, and a window of any width within that bound costs about five copies.
+    """
+    return max(min(reach // 2, _MOST_SEGMENT_VALUES // dimensions), _LEAST_SEGMENT_VECTORS)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_single = dict(rows.dtypes)["embedding"] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -187,17 +198,17 @@ def _measure_reach(
     return closest.agg(F.ceil(F.percentile("gap", recall))).first()[0] or 0
 
 
-def _search(points: DataFrame, places: DataFrame, reach: int, wanted: int) -> DataFrame:
-    """Cut the curves into segments, and let each query visit those that its windows overlap."""
+def _search(points: DataFrame, places: DataFrame, reach: int, span: int, wanted: int) -> DataFrame:
+    """Cut the curves into segments of ``span`` vectors; a query visits those its windows meet."""
     size = points.dropna(subset="first_id").count()
     placed = points.join(never_broadcast(places), "point").select(
         "point", "vector", "first_id", "asked", F.posexplode("places").alias("curve", "place")
     )
     curve = F.col("curve").cast("long")
-    along, first_segment = F.col("place") - curve * size, curve * (size // _SEGMENT_VECTORS + 1)
+    along, first_segment = F.col("place") - curve * size, curve * (size // span + 1)
     window_ends = F.greatest(along - reach, F.lit(0)), F.least(along + reach, F.lit(size))
     home, low, high = (
-        first_segment + F.call_function("div", place, F.lit(_SEGMENT_VECTORS))
+        first_segment + F.call_function("div", place, F.lit(span))
         for place in (along, *window_ends)
     )
 
