@@ -82,13 +82,31 @@ def test_weights_become_whole_shares():
     assert mixing.whole_shares([1, 1e-9]) == [mixing.LONGEST_CYCLE - 1, 1]
 
 
-def test_bad_weights_and_too_many_sources_are_refused(spark, monkeypatch):
+def test_bad_weights_are_refused(spark):
     docs = documents(spark, [(1, "", "a"), (2, "", "b")])
     with pytest.raises(ValueError, match="negative"):
         mixing.schedule_sources(docs, {"a": -1})
-    monkeypatch.setattr(source_queues, "MOST_SOURCES", 1)
-    with pytest.raises(ValueError, match="at most 1 sources"):
-        mixing.schedule_sources(docs)
+
+
+def test_a_long_tail_of_sources_is_scheduled_as_one(spark, monkeypatch):
+    monkeypatch.setattr(source_queues, "OWN_QUEUES", 2)
+    sources = ["hot"] * 200 + ["mid"] * 100 + [None] + [f"host{n}" for n in range(99)]
+    docs = documents(spark, [(number, "", source) for number, source in enumerate(sources)])
+    rows = mixing.schedule_sources(docs, block_documents=1).orderBy("slot").collect()
+    assert {row.doc_id: row.source for row in rows} == dict(enumerate(sources))
+    queue_of = {source: source if source in ("hot", "mid") else "tail" for source in sources}
+    weights = {queue_of[row.source]: row.target_weight for row in rows}
+    assert weights["tail"] == weights["mid"] and sum(weights.values()) == pytest.approx(1)
+    assert greatest_lag([queue_of[source] for source in mixed_blocks(rows)], weights) < 1
+
+
+def test_weighted_sources_keep_their_own_queues_however_small(spark, monkeypatch):
+    sources = ["hot"] * 90 + ["mid"] * 60 + ["small"] * 6 + [None] * 3
+    docs = documents(spark, [(number, "", source) for number, source in enumerate(sources)])
+    weights = {"small": 2, None: 1, "hot": 0}
+    with_all_queues = sorted(mixing.schedule_sources(docs, weights, 1).collect())
+    monkeypatch.setattr(source_queues, "OWN_QUEUES", 1)
+    assert sorted(mixing.schedule_sources(docs, weights, 1).collect()) == with_all_queues
 
 
 def test_a_source_too_light_for_the_cycle_does_not_end_the_mixture(spark, monkeypatch):

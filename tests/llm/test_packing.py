@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose, stored
+from tests.rows import tuples
 from tillhouse.llm import queries, tokens
 from tillhouse.llm.corpus import END_ID, tokenizer_path
 from tillhouse.llm.packing import (
@@ -22,7 +23,10 @@ from tillhouse.llm.packing import (
     DeficitRoundRobin,
     assemble_sequences,
     pack_documents,
+    pad_sequences,
 )
+from tillhouse.llm.source_queues import OWN_QUEUES
+from tillhouse.runtime import local_rows
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +109,37 @@ def test_every_window_holds_the_mixture_and_no_deficit_builds_up(spark, ids_of,
     assert Counter(np.frombuffer(stream, "<u4").tolist()) == expected
 
 
+def test_more_sources_than_queues_lose_no_token(spark, ids_of):
+    dice = random.Random(3)
+    sources = ["hot"] * 1500 + [f"host{n}" for n in range(OWN_QUEUES + 500)]
+    rows = [(n, prose(dice, dice.randint(2, 9)), source) for n, source in enumerate(sources)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(), END_ID)
+    filled, ids, hot = 0, defaultdict(list), Counter()
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        assert (piece.sequence_id, piece.offset) == divmod(filled, 4096)
+        filled += piece.length
+        ids[piece.doc_id, piece.source] += np.frombuffer(piece.ids, "<u4").tolist()
+        hot[piece.sequence_id] += piece.length * (piece.source == "hot")
+    assert ids == {(number, source): ids_of(text) for number, text, source in rows}
+    shares = [hot[sequence] / 4096 for sequence in range(filled // 4096 - 1)]
+    assert np.median(shares) == pytest.approx(hot.total() / filled, abs=0.01)
+
+
+def test_sequences_mark_their_pieces_and_are_padded_unless_a_power_of_two_long(spark):
+    def as_bytes(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    held = [(0, 5, [6, 7, 8]), (0, 0, [1, 2, 3, 4, 5]), (1, 0, [1, 2, 3, 4]), (2, 0, [1, 2, 3])]
+    rows = [(sequence, offset, len(ids), as_bytes(*ids)) for sequence, offset, ids in held]
+    pieces = local_rows(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    padded = pad_sequences(assemble_sequences(pieces), pad_id=70_000, window=8)
+    assert tuples(padded, "sequence_id", "length", "offsets", "ids") == [
+        (0, 8, [0, 5], as_bytes(1, 2, 3, 4, 5, 6, 7, 8)),
+        (1, 4, [0], as_bytes(1, 2, 3, 4)),
+        (2, 3, [0], as_bytes(1, 2, 3, *[70_000] * 5)),
+    ]
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_their_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)

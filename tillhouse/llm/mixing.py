@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import doc_id
 from tillhouse.llm.source_queues import (
-    Source,
+    Queue,
     Weights,
     check_weights,
     line_up,
+    queue_sizes,
     source_name,
-    source_sizes,
 )
 from tillhouse.runtime import local_rows
 
@@ -49,8 +49,12 @@ def schedule_sources(
     blocks still get slots, but are not ``in_mixture``. A source's last block may be short.
 
     Every row is returned, and counts as one document whatever its text, and whether its id is
-    null or repeated. Null is a source of its own. A source without a positive weight gets no slots,
-    and weights of absent sources are ignored. Other columns are ignored, and no rows give no rows.
+    null or repeated. Null is a source of its own. A source without a positive weight gets neither
+    blocks nor slots, and weights of absent sources are ignored. Other columns are ignored, and no
+    rows give no rows.
+
+    There may be any number of sources. Under the default weights, those beyond the ``OWN_QUEUES``
+    largest are shuffled together and scheduled as one, whose ``target_weight`` they all show.
 
     Args:
         docs: ``doc_id`` and ``source``.
@@ -84,15 +88,15 @@ def mix_sources(
 
 
 def tempered_weights(
-    sizes: Mapping[Source, int], exponent: float = 0.5, least_kept: float = 0.7
-) -> dict[Source, int]:
+    sizes: Mapping[Queue, int], exponent: float = 0.5, least_kept: float = 0.7
+) -> dict[Queue, int]:
     """Weights in proportion to ``size ** exponent``, which keep large sources from dominating.
 
     They are scaled to what each source supplies, so the smallest is used up. Where that would keep
     less than ``least_kept`` of the corpus, the small sources give all they have and the rest more.
     """
 
-    def supplies(level: int) -> dict[Source, int]:
+    def supplies(level: int) -> dict[Queue, int]:
         return {
             source: min(size, round(level * (size / level) ** exponent))
             for source, size in sizes.items()
@@ -137,10 +141,11 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
 def _schedule(rows: DataFrame, weights: Weights | None, block_size: int, seed: int) -> DataFrame:
     if block_size < 1:
         raise ValueError("block_documents must be positive")
-    sizes = source_sizes(rows, F.lit(1))
+    check_weights(weights or {})
+    counted = rows.withColumn("size", F.lit(1))
+    sizes = queue_sizes(counted, weights or {})
     blocks = {source: -(-size // block_size) for source, size in sizes.items()}
     weights = tempered_weights(blocks) if weights is None else weights
-    check_weights(weights)
     targets = [weights.get(source, 0) for source in sizes]
     slots = earliest_deadline_first(whole_shares(targets))
     cycle = sum(map(len, slots))
@@ -152,9 +157,11 @@ def _schedule(rows: DataFrame, weights: Weights | None, block_size: int, seed: i
     )
 
     stretches = sum(sizes.values()) // _DOCUMENTS_PER_STRETCH
-    queued = line_up(rows.withColumn("size", F.lit(1)), list(sizes), stretches, seed)
+    queued = line_up(counted, list(sizes), stretches, seed)
     shares = F.lit([len(own) or None for own in slots]).cast("array<long>")
-    share, block = F.get(shares, F.col("queue")), _divide(F.col("ahead"), block_size)
+    share = F.get(shares, F.col("queue"))
+    ahead = F.when(share.isNotNull(), F.col("ahead"))
+    block = _divide(ahead, block_size)
     slot = _divide(block, share) * cycle + F.col("slot_in_cycle")
     end = _first_empty_slot(slots, list(blocks.values()), targets)
     return (
@@ -167,7 +174,7 @@ def _schedule(rows: DataFrame, weights: Weights | None, block_size: int, seed: i
             _divide(block * cycle, share).alias("release"),
             _divide((block + 1) * cycle + share - 1, share).alias("deadline"),
             slot.alias("slot"),
-            (F.col("ahead") % block_size).alias("place"),
+            (ahead % block_size).alias("place"),
             F.coalesce(slot < end, F.lit(False)).alias("in_mixture"),
         )
     )

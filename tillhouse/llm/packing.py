@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
     to_blobs,
 )
 from tillhouse.llm.documents import doc_id, row_key, text_bytes
-from tillhouse.llm.source_queues import Weights, check_weights, line_up, source_name, source_sizes
+from tillhouse.llm.source_queues import Weights, check_weights, line_up, queue_sizes, source_name
 from tillhouse.llm.tokens import text_encoder
 from tillhouse.runtime import materialise
 
@@ -105,7 +105,8 @@ def pack_documents(
 
     Every token is in exactly one piece. A null or empty text is the end id alone. Each row is
     packed, whether its id is null or repeated, and null is a source of its own. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. There may be any number of sources: unless they are given a
+    weight, those beyond the ``OWN_QUEUES`` largest share one queue, and so one part of each window.
 
     Args:
         docs: ``doc_id``, ``text`` and ``source``.
@@ -134,7 +135,7 @@ def pack_documents(
             "doc_id long, source string, tie_break long, size long, ids binary",
         )
     )
-    sizes = source_sizes(tokenized, F.col("size"))
+    sizes = queue_sizes(tokenized, weights or {})
     targets = [(sizes if weights is None else weights).get(source, 0) for source in sizes]
     schedule = DeficitRoundRobin(list(sizes.values()), targets, window)
     return map_batches(
@@ -146,14 +147,28 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces into one row per ``sequence_id``, with its ``length`` and unpadded ``ids``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    """Join pieces into one row per ``sequence_id``, with its ``length`` and unpadded ``ids``.
+
+    ``offsets`` lists where the pieces start, so that attention can be kept within each.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"),
-        F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.sum("length").alias("length"), in_order["offset"].alias("offsets"), joined.alias("ids")
     )
 
 
+def pad_sequences(sequences: DataFrame, pad_id: int, window: int = WINDOW_TOKENS) -> DataFrame:
+    """Fill ``ids`` up to the window, unless their number is a power of two.
+
+    ``length`` still counts only the real tokens, and no sequence is ever cut.
+    """
+    is_short = (F.col("length") < window) & (F.bit_count("length") != 1)
+    filler = np.array(pad_id, "<u4").tobytes()
+    padded = F.rpad("ids", window * len(filler), F.lit(filler))
+    return sequences.withColumn("ids", F.when(is_short, padded).otherwise(F.col("ids")))
+
+
 def _tokenize(batches: Batches, definition: str, end_id: int) -> Iterator[Columns]:
     """Each document's ids, in the narrowest unsigned type that the vocabulary allows."""
     for batch in by_bytes(batches, "text", BATCH_BYTES):

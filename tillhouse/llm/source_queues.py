@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import never_broadcast
 from tillhouse.runtime import local_rows, parallelism
 
+
+class Shared(Enum):
+    """Names the queue of all sources that have none of their own."""
+
+    QUEUE = auto()
+
+
 Source = str | None
+Queue = Source | Shared
 Weights = Mapping[Source, float]
 
-MOST_SOURCES = 2_000
+OWN_QUEUES = 2_000
 
 _LEAST_STRETCHES_PER_TASK = 16
 
@@ -24,17 +33,24 @@ def source_name() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def source_sizes(rows: DataFrame, size: Column) -> dict[Source, int]:
-    """The total size of each source, in the order of :func:`in_order`.
+def queue_sizes(rows: DataFrame, weights: Weights) -> dict[Queue, int]:
+    """The total ``size`` of each queue, in the order of :func:`in_order`.
 
-    Raises:
-        ValueError: For more than ``MOST_SOURCES`` sources. Group such fine labels first.
+    Every source with a positive weight has its own queue, and so have the largest others, up to
+    ``OWN_QUEUES`` in all. Any that remain share one more queue, which comes last. A schedule thus
+    has a bounded size even where every web host counts as a source.
     """
-    totals = rows.groupBy(source_name()).agg(F.sum(size))
-    sizes = dict(totals.orderBy("source").limit(MOST_SOURCES + 1).collect())
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"a mixture can have at most {MOST_SOURCES} sources")
-    return {source: sizes[source] for source in in_order(sizes)}
+    weighted = {source for source, weight in weights.items() if weight > 0}
+    is_named = F.col("source").isin(sorted(weighted - {None}))
+    is_weighted = F.nvl2("source", is_named, F.lit(None in weighted))
+    room = max(OWN_QUEUES, len(weighted))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"))
+    first = totals.orderBy(is_weighted.desc(), F.desc("size"), "source").limit(room + 1).collect()
+    own = dict(first[:room])
+    sizes: dict[Queue, int] = {source: own[source] for source in in_order(own)}
+    if len(first) > room:
+        sizes[Shared.QUEUE] = rows.agg(F.sum("size")).first()[0] - sum(own.values())
+    return sizes
 
 
 def in_order(sources: Iterable[Source]) -> list[Source]:
@@ -48,8 +64,8 @@ def check_weights(weights: Weights) -> None:
         raise ValueError("weights must be finite and not negative")
 
 
-def line_up(rows: DataFrame, sources: Sequence[Source], stretches: int, seed: int) -> DataFrame:
-    """Add each row's ``queue``, the index of its source, and the total size ``ahead`` of it there.
+def line_up(rows: DataFrame, queues: Sequence[Queue], stretches: int, seed: int) -> DataFrame:
+    """Add each row's ``queue``, an index into ``queues``, and the total size ``ahead`` of it there.
 
     Rows need ``source``, ``size``, ``doc_id`` and ``tie_break``. A queue is ordered by a seeded
     hash of the id, and cut by that hash into at least ``stretches`` parts. Each part sums its own
@@ -57,10 +73,12 @@ def line_up(rows: DataFrame, sources: Sequence[Source], stretches: int, seed: in
     """
     spark = rows.sparkSession
     stretches = max(stretches, _LEAST_STRETCHES_PER_TASK * parallelism(spark))
-    queues = F.broadcast(local_rows(spark, enumerate(sources), "queue int, name string"))
+    sources = [queue for queue in queues if queue is not Shared.QUEUE]
+    own = F.broadcast(local_rows(spark, enumerate(sources), "queue int, name string"))
     draw = F.xxhash64(F.coalesce("doc_id", "tie_break"), F.lit(seed))
     drawn = (
-        rows.join(queues, F.col("source").eqNullSafe(F.col("name")))
+        rows.join(own, F.col("source").eqNullSafe(F.col("name")), "left")
+        .withColumn("queue", F.coalesce("queue", F.lit(len(sources))))
         .withColumn("draw", F.shiftrightunsigned(draw, 32))
         .withColumn("stretch", F.shiftright(F.col("draw") * stretches, 32))
     )
