@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import END_ID, read_table, tokenizer_path, training_labels
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.mixing import mix_sources
-from tillhouse.llm.packing import assemble_sequences, pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents, pad_sequences
 from tillhouse.llm.simhash import drop_near_copies
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.runtime import materialise, releasing_shuffles
@@ -73,9 +73,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="must not exist yet")
+    parser.add_argument("--pad-id", type=int, default=END_ID, help="fills up the last sequence")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+    sequences = assemble_sequences(run(spark, options.corpus))
+    pad_sequences(sequences, options.pad_id).write.parquet(options.output)
 
 
 if __name__ == "__main__":
