@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,29 @@ def test_a_substring_counts_once_for_each_page_that_has_it(pages):
         ("<article>a</article><div id=comments><article>reply</article></div>", "a"),
         ("<form><div class='with-sidebar sidebar-left'><main>a</main></div></form>", "a"),
         ("<table><tr><td>a<td>b</table>", "a\nb"),
+        ("<div id=header>h</div><noframes>n</noframes><noembed>n</noembed><p>a", "a"),
+        ("<div><a href=/><p>Home</a></p><p>a</p><p>b</div>", "a\nb"),
+        ("<p>a<!-->b<!-- c --!>d<!-- cut off <p>e", "abd"),
+        ("<p>a < b</p><img src='cut off", "a < b"),
     ],
 )
 def test_a_lone_page_is_read_by_its_markup(page, text):
     assert extract(page) == [text]
 
 
+@pytest.mark.parametrize("unit", ["<a ", "</", "<!--", "<!-- >", "<?", "<![", "<!x"])
+def test_long_runs_of_unfinished_markup_take_linear_time(unit):
+    # The corrupted pages are made up for the test.
+    started = time.monotonic()
+    assert extract(f"<p>a{unit * 100_000}") == ["a"]
+    assert time.monotonic() - started < 20
+
+
+def test_references_may_have_any_number_of_digits():
+    zeros = "0" * 10_000
+    assert extract(f"&#{zeros}65; &#1{zeros}; &#{zeros};") == ["A \ufffd \ufffd"]
+
+
 @pytest.mark.parametrize("group_pages", [1000, 30])
 def test_repetition_alone_finds_the_template_also_when_a_host_is_split(spark, group_pages):
     dice = random.Random(0)

@@ -16,8 +16,8 @@ _INLINE = set(
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _NOT_TEXT = set(
-    """audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
 )
 _FLOW = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _ENDED_BY_NEXT = set("dd dt li option td th tr".split())
@@ -34,6 +34,10 @@ _FURNITURE_WORDS = set(
 _MODIFIER_WORDS = set("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+_COMMENT_END = re.compile(r"--!?\s*>")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+
 
 class Zone(IntEnum):
     """What a part of a page is declared to be. The higher, the surer that it is the article."""
@@ -62,13 +66,22 @@ class _Element(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """A page's non-empty blocks in order, with references decoded and white space made single."""
+    """A page's non-empty blocks in order, with references decoded and white space made single.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it, and a
+    reference to a number beyond Unicode is the replacement character.
+    """
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(_shorten_reference, html))
     parser.close()
     return parser.blocks
 
 
+def _shorten_reference(reference: re.Match[str]) -> str:
+    """Python refuses numbers of thousands of digits, and eight are already beyond Unicode."""
+    return "&#" + (reference[1].lstrip("0")[:8] or "0")
+
+
 class _BlockParser(HTMLParser):
     """Tracks the open elements, and forgives those that are never closed or never opened."""
 
@@ -77,9 +90,10 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Element("")], Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked, self._in_anchor = 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._in_anchor |= tag == "a"
         if tag not in _INLINE and tag not in _NOT_TEXT and not self._open[-1].hidden:
             self._end_block()
         if tag in _VOID:
@@ -92,6 +106,8 @@ class _BlockParser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        # A link ends here even if a block that was opened inside it keeps its element open.
+        self._in_anchor &= tag != "a"
         if tag not in _INLINE and tag not in _NOT_TEXT and not self._open[-1].hidden:
             self._end_block()
         if tag not in _INLINE or self._open[-1].tag in _INLINE:
@@ -100,14 +116,21 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].hidden:
             self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open[-1].linked else 0
+            self._linked += len(data.strip()) if self._in_anchor and self._open[-1].linked else 0
+
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """Skip a comment, which may also be as short as ``<!-->`` or end in ``--!>``."""
+        end = _COMMENT_END.search(self.rawdata, start + 2)
+        return end.end() if end else len(self.rawdata)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do. The standard parser may raise on it."""
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        # The standard parser would try unfinished markup again from every "<", in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _close(self, tag: str) -> None:
@@ -153,7 +176,7 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
         zone = Zone.ARTICLE
     elif tag == "main" or attributes.get("role") == "main":
         zone = max(zone, Zone.MAIN)
-    elif is_named_furniture or tag == "form" or (tag == "header" and zone < Zone.MAIN):
+    elif is_named_furniture or tag == "form" or ("header" in (tag, *names) and zone < Zone.MAIN):
         zone = Zone.FURNITURE
 
     slot = parent.slot
