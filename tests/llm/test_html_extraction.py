@@ -72,6 +72,15 @@ def test_a_substring_counts_once_for_each_page_that_has_it(pages):
         ("<div><a href=/><p>Home</a></p><p>a</p><p>b</div>", "a\nb"),
         ("<p>a<!-->b<!-- c --!>d<!-- cut off <p>e", "abd"),
         ("<p>a < b</p><img src='cut off", "a < b"),
+        ("<p>a<span hidden>x<p>b", "a\nb"),
+        ("<article>a<span hidden>x</article>y", "a"),
+        ("<body style='display: none'><p>a<p style='Visibility: hidden'>x", "a"),
+        ("<p style='backface-visibility: hidden'>a", "a"),
+        ("<main><p>a <span class=ad>x</span> b</p><ins class=adsbygoogle>y</ins></main>", "a b"),
+        ("<main>a <a class=sponsored href=/>b</a></main>", "a b"),
+        ("<article><p>a</p><article itemprop=comment><p>reply</p></article></article>", "a"),
+        ("<article><h2 id=related-work>a</h2><p id=3ad9>b<p class=css-ad1f>c", "a\nb\nc"),
+        ("<article><p>a<div id=ad2>x</div><div class=topBanner>y</div></article>", "a"),
     ],
 )
 def test_a_lone_page_is_read_by_its_markup(page, text):

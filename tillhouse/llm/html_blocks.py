@@ -19,20 +19,24 @@ _NOT_TEXT = set(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
-_FLOW = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_FLOW = _HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
 _ENDED_BY_NEXT = set("dd dt li option td th tr".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
 
 # Roles, and words of class names and ids, that mark the surroundings of an article.
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply search share
-    sidebar social sponsor sponsored subscribe widget""".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply search share sidebar social sponsor
+    subscribe widget""".split()
 )
 # Words with which a class name describes a state or a topic instead, as in "has-sidebar".
 _MODIFIER_WORDS = set("category has is no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A generated name such as "3ad9" is one word, so that it never holds a telling one by chance.
+_NAME_WORD = re.compile(r"[a-z]*+[0-9]++[a-z][a-z0-9]*|[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 _COMMENT_END = re.compile(r"--!?\s*>")
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
@@ -135,6 +139,8 @@ class _BlockParser(HTMLParser):
 
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
+            if tag not in _INLINE and not self._open[-1].hidden:
+                self._end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
@@ -155,14 +161,19 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
     A declared article overrules a class name or form around it, since those often wrap whole
     pages. It does not overrule a landmark such as ``aside``, nor a list of comments.
     """
-    names = " ".join(attributes.get(key) or "" for key in ("role", "id", "class")).split()
-    named = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    # A heading's id is usually made from its own words, as in "related-work".
+    keys = ("role", "class") if tag in _HEADINGS else ("role", "id", "class", "itemprop")
+    names = " ".join(attributes.get(key) or "" for key in keys).split()
+    named = list(filter(None, map(_name_words, names)))
     words = {word for name in named if _MODIFIER_WORDS.isdisjoint(name) for word in name}
-    is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_WORDS)
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    hidden = parent.hidden or tag in _NOT_TEXT or "hidden" in attributes or "display:none" in style
+    is_page = tag in ("html", "body")
+    is_named_furniture = not is_page and not words.isdisjoint(_FURNITURE_WORDS)
+    is_unseen = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden = parent.hidden or tag in _NOT_TEXT or (is_unseen and not is_page)
     linked = parent.linked or (tag == "a" and "href" in attributes)
     if tag in _INLINE:
+        # The words of a paid link still belong to their sentence.
+        hidden |= tag != "a" and not words.isdisjoint(_ADVERT_WORDS)
         return _Element(tag, parent.slot, parent.zone, parent.shut_out, hidden, linked)
 
     shut_out = parent.shut_out or (tag in _FURNITURE and tag != "form")
@@ -183,3 +194,7 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
     if named or tag not in _FLOW:
         slot = zlib.crc32(f"{tag}{named[:1]}".encode(), slot)
     return _Element(tag, slot, zone, shut_out, hidden, linked)
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name) if word.isalpha()]
