@@ -26,14 +26,20 @@ from tillhouse.llm.trees import Trees, random_forest
 
 TRAINING_FINDINGS = 10_000
 
+# The armour of a private key. Its line breaks may be escaped, as they are in a JSON string.
+_BREAKS = r"(?:\s|\\[rn])*+"
+_KEY_START = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = "(?:" + _BREAKS + r"[A-Za-z-]{1,20}: [^\r\n\\]{0,200}){0,8}+"
+
 # The published shapes of some providers' credentials, then general shapes. Group 1 is the value.
 _RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
+    "private_key": f"{_KEY_START}{_KEY_HEADERS}{_BREAKS}((?:{_BREAKS}[A-Za-z0-9+/=]++)++)",
     "aws_access_key": r"(A[KS]IA[0-9A-Z]{16})\b",
     "github_token": r"(gh[pousr]_[A-Za-z0-9]{36,})",
     "slack_token": r"(xox[abprs]-[A-Za-z0-9-]{10,})",
     "json_web_token": r"(eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]*)",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,}+)@",
+    "url_parameter": r"[?&][\w.-]{1,64}+=([^\s\"'&#<>]{8,})",
     "assignment": r"[=:][ \t]{0,8}[\"']?([^\s\"'=:,;/][^\s\"',;]{7,})",
     "random_string": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)([\w+/-]{20,}={0,2})",
 }
