@@ -112,6 +112,26 @@ def test_repetition_alone_finds_the_template_also_when_a_host_is_split(spark, gr
     assert found == list(enumerate([*map("\n".join, articles), f"{NOTICE}\nElsewhere"]))
 
 
+def extract_host(spark, pages: list[str], **options) -> list[str]:
+    rows = [(number, f"http://a.example/{number}", page) for number, page in enumerate(pages)]
+    table = local_rows(spark, rows, "page_id long, url string, html string").repartition(4)
+    return [text for _, text in tuples(extract_main_text(table, **options), "page_id", "text")]
+
+
+@pytest.mark.parametrize("group_pages", [1000, 8, 1])
+def test_boilerplate_that_few_pages_share_goes_however_a_host_is_split(spark, group_pages):
+    dice = random.Random(3)
+    adverts = [prose(dice, 12) for _ in range(40)]
+    articles = [[prose(dice, 40), *[QUOTE][: n % 4 == 0]] for n in range(80)]
+    pages = [
+        f"{unmarked_page(n, own)}<div class=e>{adverts[n // 2]}</div>"
+        for n, own in enumerate(articles)
+    ]
+    pages, articles = pages + pages[:1] * 9, articles + articles[:1] * 9
+    found = extract_host(spark, pages, group_pages=group_pages)
+    assert found == extract(*pages) == list(map("\n".join, articles))
+
+
 def test_huge_pages_are_taken_a_few_at_a_time():
     batches = [pa.record_batch({"size": sizes}) for sizes in ([4, 4], [4, 30], [1, 9, 2, 3])]
     groups = [group["size"].to_pylist() for group in html_extraction._bounded_groups(batches, 10)]

@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by what the pages of a host have in common.
 
-Spark brings each host's pages together, in groups of bounded size. Their token streams are joined
-under one suffix array, which shows every long substring that distinct pages share. Where such
-substrings cover a block, and most of what the host puts in the same slot of its template, the
-block is boilerplate. The runs of blocks that remain are the text.
+Spark deals each host's distinct pages into shards of bounded size. A suffix array over their token
+streams counts the pages that hold each long substring, and these counts are summed over the whole
+host under a 64-bit hash of the substring. Where shared substrings cover a block, and most of what
+the host puts in the same slot of its template, the block is boilerplate. The runs of blocks that
+remain are the text, which thus does not depend on how the host was split.
 
 Repetition cannot show everything. A quotation repeats and still belongs to the article, which is
 why slots are judged as a whole. Comments and rotating adverts do not repeat, and a host may have
@@ -12,6 +13,7 @@ one page, so what the markup declares to be outside the article goes as well.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import zlib
 from collections.abc import Iterator, Sequence
@@ -20,19 +22,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import covered, offsets
-from tillhouse.llm.batches import Batches, Columns, by_bytes, map_batches, map_groups
+from tillhouse.llm.arrays import covered, ranges, run_starts
+from tillhouse.llm.batches import (
+    Batches,
+    Columns,
+    by_bytes,
+    by_key,
+    from_blobs,
+    map_batches,
+    map_groups,
+    numbers,
+    to_blobs,
+)
 from tillhouse.llm.html_blocks import Block, Zone, text_blocks
 from tillhouse.llm.suffix_array import pages_sharing
 from tillhouse.llm.words import Words, mix
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialise, releasing_shuffles
 
 GROUP_PAGES = 128
 
 _MOST_GROUP_BYTES = 4 << 20
-_SPLIT_HOSTS = 100_000
+_SHARDS_PER_BUCKET = 4
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -43,7 +58,7 @@ class Repetition:
     Attributes:
         tokens: The length of the shortest substring that counts. A block's two ends are tokens too.
         covered_share: How much of a block, and of its slot, such substrings must cover.
-        host_share: On what share of a group's pages they must be to count in a declared article.
+        host_share: On what share of a host's pages they must be to count in a declared article.
         least_pages: And on how many pages at least.
     """
 
@@ -67,6 +82,7 @@ def extract_main_text(
         pages: ``page_id``, ``url`` and ``html``.
         repetition: When repeated text goes.
         group_pages: About how many of a host's pages share a suffix array; fewer if they are huge.
+            It sets the memory that a task needs, and never changes a text.
 
     Returns:
         ``page_id``, ``url``, ``text`` and ``n_chars``.
@@ -75,51 +91,161 @@ def extract_main_text(
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     pages = pages.select(page_id, url, html.alias("html"))
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    pages = pages.withColumn("host", F.when(F.isnotnull(host), F.xxhash64(host)))
-
-    # Large hosts are dealt over many tasks. Fewer than _SPLIT_HOSTS can have such a share of pages.
-    is_large = F.col("count") > max(group_pages, pages.count() / _SPLIT_HOSTS)
-    large = pages.groupBy("host").count().where(is_large)
-    shard = F.xxhash64("host", F.pmod("draw", F.ceil(F.col("count") / group_pages)))
-    sharded = (
-        pages.join(F.broadcast(large), "host", "left")
-        .withColumn("draw", F.xxhash64("page_id", "url", "html"))
-        .withColumn("shard", F.nvl2("host", shard, "draw"))
-    )
-    parsed = map_batches(
-        sharded, _parse, "shard long, draw long, page_id long, url string, size long, blocks binary"
+    parsed = materialise(
+        map_batches(
+            pages.withColumn("host", F.nvl2(host, F.xxhash64(host), F.xxhash64(F.lit(0), "html"))),
+            _parse,
+            "page_id long, url string, host long, content binary, size long, is_new boolean, "
+            "blocks binary",
+        )
     )
-    extract = partial(_extract_shard, repetition=repetition)
-    texts = map_groups(parsed, ["shard", "draw"], extract, "page_id long, url string, text string")
+    with releasing_shuffles(pages.sparkSession):
+        blocks = materialise(_block_coverage(_sharded(parsed, group_pages), repetition))
+        marked = materialise(_marked_blocks(blocks, repetition))
+    judged = lookup(parsed.select("page_id", "url", "content", "blocks"), marked, "content")
+    texts = map_batches(judged, _write_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def main_texts(pages: Sequence[Sequence[Block]], repetition: Repetition) -> list[str]:
-    """The main text of each of some pages of one host."""
+    """The main text of each page of one host that fits in memory."""
     candidates = [_declared_content(page) for page in pages]
     distinct = [page for page in dict.fromkeys(candidates) if page]
-    is_kept = iter(~_is_boilerplate(distinct, repetition) if distinct else ())
-    texts = {page: "\n".join(block.text for block in page if next(is_kept)) for page in distinct}
+    if not distinct:
+        return [""] * len(pages)
+    stream = _TokenStream(distinct, repetition)
+    blocks = stream.coverage(stream.pages_sharing(), len(distinct))
+    slot_of = np.unique(blocks["slot"], return_inverse=True)[1]
+    for name in ("words", "repeated"):
+        blocks[f"slot_{name}"] = np.bincount(slot_of, blocks[name])[slot_of]
+    marks = np.split(_is_marked(blocks, repetition), run_starts(stream.page_of)[1:])
+    texts = {page: _text_without(page, np.flatnonzero(own)) for page, own in zip(distinct, marks)}
     return [texts.get(page, "") for page in candidates]
 
 
 def _parse(batches: Batches) -> Iterator[Columns]:
-    """Parse before the shuffle, so that only the compressed visible text has to travel."""
+    """Parse before any shuffle, so that only the compressed visible text has to travel.
+
+    Copies within a host have the same ``content``. Of those in one task only the first ``is_new``.
+    """
+    seen = set()
     for batch in by_bytes(batches, "html"):
-        pages = (text_blocks(html.decode(errors="replace")) for html in batch["html"].to_pylist())
-        encoded = [json.dumps(page, ensure_ascii=False).encode() for page in pages]
+        rows = []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            page = _declared_content(text_blocks(html.decode(errors="replace")))
+            encoded = json.dumps(page, ensure_ascii=False).encode()
+            content = hashlib.blake2b(b"%d" % host + encoded, digest_size=16).digest()
+            is_new = bool(page) and content not in seen
+            seen.add(content)
+            rows.append((content, len(encoded), is_new, zlib.compress(encoded, 1)))
+        yield batch["page_id"], batch["url"], batch["host"], *map(list, zip(*rows))
+
+
+def _decoded(rows: pa.RecordBatch) -> list[list[Block]]:
+    pages = (json.loads(zlib.decompress(page)) for page in rows["blocks"].to_pylist())
+    return [[Block(*block) for block in page] for page in pages]
+
+
+def _sharded(parsed: DataFrame, group_pages: int) -> DataFrame:
+    """The pages to count, each with a ``shard`` that its copies share, and its host's totals."""
+    pages = parsed.where("is_new").select("host", "content", "size", "blocks")
+    shards = F.ceil(F.greatest(F.count("*") / group_pages, F.sum("size") / _MOST_GROUP_BYTES))
+    distinct = pages.drop("blocks").distinct()
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"), shards.alias("shards"))
+    shard = F.xxhash64("host", F.pmod(F.xxhash64("content"), F.col("shards")))
+    return lookup(pages, materialise(hosts), "host").withColumn("shard", shard)
+
+
+def _block_coverage(sharded: DataFrame, rule: Repetition) -> DataFrame:
+    """One row per block of each distinct page, with how much of it the whole host repeats."""
+    substrings = "shard long, hashes binary, counts binary"
+    count = partial(_count_substrings, rule=rule, most_bytes=_MOST_GROUP_BYTES)
+    counted = map_groups(sharded, ["shard", "content"], count, f"bucket long, {substrings}")
+    repeats = materialise(map_groups(counted, ["bucket"], _sum_counts, substrings))
+    both = sharded.unionByName(repeats, allowMissingColumns=True)
+    return map_groups(
+        both.withColumn("is_page", F.isnotnull("content")),
+        ["shard", "is_page", "content"],
+        partial(_cover_blocks, rule=rule, most_bytes=_MOST_GROUP_BYTES),
+        "host long, content binary, block long, slot long, zone long, words long, repeated long, "
+        "everywhere long",
+    )
+
+
+def _count_substrings(batches: Batches, rule: Repetition, most_bytes: int) -> Iterator[Columns]:
+    """A shard's substrings with their numbers of pages, dealt by hash into the host's buckets."""
+    for rows in _bounded_groups(_without_copies(batches), most_bytes):
+        stream = _TokenStream(_decoded(rows), rule)
+        places, hashes = stream.substrings()
+        hashes, first = np.unique(hashes, return_index=True)
+        counts = stream.pages_sharing()[places[first]].astype(np.uint32)
+        buckets = -(-rows["shards"][0].as_py() // _SHARDS_PER_BUCKET)
+        bucket_of = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        starts = run_starts(bucket_of)
         yield (
-            *batch.select(["shard", "draw", "page_id", "url"]).columns,
-            [len(page) for page in encoded],
-            [zlib.compress(page, 1) for page in encoded],
+            bucket_of[starts] + rows["host"][0].as_py(),
+            np.full(len(starts), rows["shard"][0].as_py()),
+            to_blobs(hashes, starts),
+            to_blobs(counts, starts),
         )
 
 
-def _extract_shard(batches: Batches, repetition: Repetition) -> Iterator[Columns]:
-    for rows in _bounded_groups(batches, _MOST_GROUP_BYTES):
-        decoded = (json.loads(zlib.decompress(page)) for page in rows["blocks"].to_pylist())
-        pages = [[Block(*block) for block in page] for page in decoded]
-        yield rows["page_id"], rows["url"], main_texts(pages, repetition)
+def _sum_counts(batches: Batches) -> Iterator[Columns]:
+    """Tell each shard the host's totals for those of its substrings that are on several pages."""
+    rows = pa.concat_batches(list(batches))
+    hashes, counts = from_blobs(rows["hashes"], np.uint64), from_blobs(rows["counts"], np.uint32)
+    substring_of = np.unique(hashes, return_inverse=True)[1]
+    totals = np.bincount(substring_of, counts).astype(np.uint32)[substring_of]
+    sizes, repeats = numbers(pc.binary_length(rows["hashes"])) // hashes.itemsize, totals > 1
+    shard_of = np.repeat(numbers(rows["shard"]), sizes)[repeats]
+    starts = run_starts(shard_of)
+    yield shard_of[starts], to_blobs(hashes[repeats], starts), to_blobs(totals[repeats], starts)
+
+
+def _cover_blocks(batches: Batches, rule: Repetition, most_bytes: int) -> Iterator[Columns]:
+    """Measure a shard's blocks by the host's totals, which come ahead of its pages."""
+    known, totals = np.empty(0, np.uint64), np.empty(0, np.uint32)
+    for is_page, part in by_key(batches, "is_page"):
+        if not is_page:
+            repeats = pa.concat_batches(list(part))
+            known, first = np.unique(from_blobs(repeats["hashes"], np.uint64), return_index=True)
+            totals = from_blobs(repeats["counts"], np.uint32)[first]
+            continue
+        for rows in _bounded_groups(_without_copies(part), most_bytes):
+            stream = _TokenStream(_decoded(rows), rule)
+            sharing = np.ones(len(stream.tokens), np.int64)
+            if len(known):
+                places, hashes = stream.substrings()
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                sharing[places] = np.where(known[at] == hashes, totals[at], 1)
+            blocks = stream.coverage(sharing, rows["host_pages"][0].as_py())
+            yield *rows.select(["host", "content"]).take(stream.page_of).columns, *blocks.values()
+
+
+def _marked_blocks(blocks: DataFrame, rule: Repetition) -> DataFrame:
+    """For each ``content`` that has any, the numbers of the blocks that repetition ``marked``."""
+    blocks = blocks.withColumn("slot", F.xxhash64("host", "slot"))
+    slots = blocks.groupBy("slot").agg(
+        F.sum("words").alias("slot_words"), F.sum("repeated").alias("slot_repeated")
+    )
+    totalled = lookup(blocks, slots, "slot")
+    marked = totalled.where(_is_marked(totalled, rule))
+    return marked.groupBy("content").agg(F.collect_list("block").alias("marked"))
+
+
+def _write_texts(batches: Batches) -> Iterator[Columns]:
+    for rows in by_bytes(batches, "blocks"):
+        pages = zip(_decoded(rows), rows["marked"].to_pylist())
+        yield rows["page_id"], rows["url"], [_text_without(page, own or ()) for page, own in pages]
+
+
+def _without_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The first of each run of rows with the same ``content``."""
+    last = None
+    for batch in batches:
+        contents = batch["content"].to_pylist()
+        yield batch.filter([own != before for own, before in zip(contents, [last, *contents])])
+        last = contents[-1]
 
 
 def _bounded_groups(batches: Batches, most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -142,46 +268,81 @@ def _declared_content(page: Sequence[Block]) -> tuple[Block, ...]:
     return tuple(block for block in page if block.zone >= zone)
 
 
-def _is_boilerplate(pages: Sequence[Sequence[Block]], rule: Repetition) -> np.ndarray:
-    """For all blocks of some distinct pages in order, whether repetition marks them."""
-    texts, slots, zones = zip(*(block for page in pages for block in page))
-    page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    slot_of = np.unique(slots, return_inverse=True)[1]
-    tokens, block_of, is_word = _token_stream(texts, slot_of, page_of)
-    sharing = pages_sharing(tokens, page_of[block_of], rule.tokens)
+def _is_marked(blocks: DataFrame | dict[str, np.ndarray], rule: Repetition) -> Column | np.ndarray:
+    """Whether repetition marks each block, from its own coverage and that of its slot."""
 
-    def mostly_repeated(least_pages: float, unit_of: np.ndarray) -> np.ndarray:
-        """Whether the unit of each block is covered by substrings that so many pages have."""
-        starts = np.flatnonzero(sharing >= least_pages)
-        repeated = covered(starts, starts + rule.tokens, len(tokens)) & is_word
-        found, words = (np.bincount(unit_of[block_of], flags) for flags in (repeated, is_word))
-        return (found >= rule.covered_share * words)[unit_of]
+    def mostly(found: str, words: str) -> Column | np.ndarray:
+        return blocks[found] >= rule.covered_share * blocks[words]
 
-    blocks, everywhere = np.arange(len(texts)), max(rule.host_share * len(pages), rule.least_pages)
-    in_template = mostly_repeated(2, blocks) & mostly_repeated(2, slot_of)
-    marked = mostly_repeated(everywhere, blocks) | (in_template & (np.array(zones) < Zone.ARTICLE))
+    in_template = mostly("repeated", "words") & mostly("slot_repeated", "slot_words")
+    return mostly("everywhere", "words") | (in_template & (blocks["zone"] < Zone.ARTICLE.value))
 
-    # An article that would lose half its words, or a page nearly all, is a near copy of another.
-    lost = np.bincount(page_of[block_of], is_word & marked[block_of])
-    words = np.bincount(page_of[block_of], is_word)
-    most_lost = np.where(np.array(zones) == Zone.ARTICLE, 0.5, 0.95)
-    return marked & ((lost / words)[page_of] <= most_lost)
 
+def _text_without(page: Sequence[Block], marked: Sequence[int]) -> str:
+    """A page's text without its marked blocks.
+
+    An article that would lose half its words, or a page nearly all, is a near copy of another.
+    """
+    dropped = set()
+    if len(marked):
+        words = [len(block.text.encode().split()) for block in page]
+        lost = sum(words[number] for number in marked) / sum(words)
+        dropped = {n for n in marked if lost <= (0.5 if page[n].zone == Zone.ARTICLE else 0.95)}
+    return "\n".join(block.text for number, block in enumerate(page) if number not in dropped)
 
-def _token_stream(
-    texts: Sequence[str], slot_of: np.ndarray, page_of: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all blocks, the block of each, and which are words.
+
+class _TokenStream:
+    """The ``tokens`` of all blocks of some distinct pages. ``page_of`` has the page of each block.
 
     A block's words stand between two tokens for its slot, and a page ends in a token of its own.
     """
-    words = Words([text.encode() for text in texts])
-    ends_page = np.diff(page_of, append=-1) != 0
-    sizes = words.counts + 2 + ends_page
-    block_of = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(len(block_of)) - offsets(sizes)[block_of]
-    is_word = (place > 0) & (place <= words.counts[block_of])
-    marks = np.where(place > words.counts[block_of] + 1, ~page_of[block_of], slot_of[block_of])
-    tokens = mix(marks.view(np.uint64))
-    tokens[is_word] = words.hashes()
-    return tokens, block_of, is_word
+
+    def __init__(self, pages: Sequence[Sequence[Block]], rule: Repetition):
+        texts, slots, zones = zip(*(block for page in pages for block in page))
+        self._rule, self._slots, self._zones = rule, np.array(slots, np.int64), np.array(zones)
+        self.page_of, self._numbers = ranges(0, np.array([len(page) for page in pages]))
+        words = Words([text.encode() for text in texts])
+        ends_page = np.diff(self.page_of, append=-1) != 0
+        block_of, place = ranges(0, words.counts + 2 + ends_page)
+        self._block_of = block_of
+        self._is_word = (place > 0) & (place <= words.counts[block_of])
+        self._is_end = place > words.counts[block_of] + 1
+        marks = np.where(self._is_end, ~self.page_of[block_of], self._slots[block_of])
+        self.tokens = mix(marks.view(np.uint64))
+        self.tokens[self._is_word] = words.hashes()
+
+    def pages_sharing(self) -> np.ndarray:
+        """For each place, how many of these pages hold the substring that starts there."""
+        return pages_sharing(self.tokens, self.page_of[self._block_of], self._rule.tokens)
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place and hash of each substring that lies within a page."""
+        ends = np.flatnonzero(self._is_end)[self.page_of[self._block_of]]
+        places = np.flatnonzero(np.arange(len(ends)) + self._rule.tokens <= ends)
+        hashes = np.zeros(len(places), np.uint64)
+        for step in range(self._rule.tokens):
+            hashes = mix(hashes + self.tokens[places + step])
+        return places, hashes
+
+    def coverage(self, sharing: np.ndarray, host_pages: int) -> dict[str, np.ndarray]:
+        """Each block's ``words``, and how many are ``repeated`` at all and nearly ``everywhere``.
+
+        ``sharing`` has, for each place, the number of the host's pages that hold its substring.
+        """
+        rule = self._rule
+
+        def words(counts: np.ndarray | bool) -> np.ndarray:
+            return np.bincount(self._block_of[self._is_word & counts], minlength=len(self._slots))
+
+        def shared_by(least_pages: float) -> np.ndarray:
+            starts = np.flatnonzero(sharing >= least_pages)
+            return covered(starts, starts + rule.tokens, len(sharing))
+
+        return {
+            "block": self._numbers,
+            "slot": self._slots,
+            "zone": self._zones,
+            "words": words(True),
+            "repeated": words(shared_by(2)),
+            "everywhere": words(shared_by(max(rule.host_share * host_pages, rule.least_pages))),
+        }
