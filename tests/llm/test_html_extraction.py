@@ -138,6 +138,15 @@ def test_huge_pages_are_taken_a_few_at_a_time():
     assert groups == [[4, 4, 4], [30], [1, 9, 2], [3]]
 
 
+@pytest.mark.parametrize("most_bytes", [1, 1500, 1 << 40])
+def test_the_bound_on_bytes_never_changes_a_text(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(html_extraction, "_MOST_GROUP_BYTES", most_bytes)
+    dice = random.Random(4)
+    articles = [[prose(dice, 40), *[QUOTE][: n % 5]] for n in range(40)]
+    pages = [f"<article><p>{'<p>'.join(own)}<p>{NOTICE}</article>" for own in articles]
+    assert extract_host(spark, pages) == list(map("\n".join, articles))
+
+
 def test_inside_an_article_only_what_the_whole_host_repeats_goes():
     dice = random.Random(1)
     articles = [[prose(dice, 40), *[QUOTE][: n % 2]] for n in range(10)]

@@ -46,6 +46,7 @@ from tillhouse.runtime import materialise, releasing_shuffles
 
 GROUP_PAGES = 128
 
+# Bounds the memory of one suffix array. Every group is judged on the counts of its whole host.
 _MOST_GROUP_BYTES = 4 << 20
 _SHARDS_PER_BUCKET = 4
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
