@@ -5,7 +5,9 @@ from __future__ import annotations
 from tests.rows import raw, sale
 from tests.synthetic import write_synthetic_landing
 from tillhouse.cli import main
-from tillhouse.datasets import SALES
+from tillhouse.datasets import SALES, STORES
+from tillhouse.sources import inbox
+from tillhouse.sources.deliveries import one_row_per_file, scan_json
 
 
 def test_refresh_update_check_and_ask(spark, tmp_path, capsys):
@@ -41,6 +43,33 @@ def test_extra_columns_can_be_carried_to_silver(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "silver" / "stores")).first().region == "north"
 
 
+def test_files_too_large_to_hold_whole_lose_no_line(spark, tmp_path, monkeypatch, configure):
+    # The files and their damage are made up for the test.
+    landing = tmp_path / "landing"
+    (landing / "stores").mkdir(parents=True)
+    lines = "".join(f"ST{n:03},r{n}\r\n" + "\n" * (n % 7 == 0) for n in range(60))
+    (landing / "stores" / "a.csv").write_bytes(f"\ufeff\r\nstore_id,Region\r\n{lines}cut".encode())
+    (landing / "stores" / "b.csv").write_text("\n" * 300 + "Owner,store_id\nchain,ST100")
+    (landing / "stores" / "c.csv").write_text("store_id\nST101\n")
+    (landing / "stores" / "d.json").write_text('{"store_id": "ST102"}\n\n' * 30)
+
+    def carry(name: str) -> list:
+        bronze, silver = (str(tmp_path / name / layer) for layer in ("bronze", "silver"))
+        assert main(["carry", str(landing), bronze, silver]) == 0
+        assert spark.read.parquet(f"{silver}/stores").count() == 62
+        return spark.read.parquet(f"{bronze}/stores").orderBy("store_id").collect()
+
+    read_whole = carry("whole")
+    monkeypatch.setattr(inbox, "LARGEST_FILE_BYTES", 20)
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    assert carry("split") == read_whole
+    json_files = inbox.Inbox(spark, str(landing)).json_files()
+    assert sorted(row.line_no for row in scan_json(json_files, STORES).collect()) == [
+        *range(1, 60, 2)
+    ]
+    assert one_row_per_file(json_files).count() == 1
+
+
 def test_a_query_result_can_be_stored(spark, small_dir, tmp_path):
     assert main(["query", "top_products", small_dir, "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

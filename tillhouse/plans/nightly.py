@@ -17,6 +17,7 @@ from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.refresh import check_revenue
 from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.runtime import concurrently, releasing_scratch
+from tillhouse.sources.deliveries import one_row_per_file
 from tillhouse.sources.inbox import Inbox
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def run_deliveries(
 
 def _without_sound_lines(files: dict[str, DataFrame], lines: tuple[DataFrame, ...]) -> DataFrame:
     waiting = stack(
-        rows.select(F.lit(source).alias("source"), "file_id", "file_path")
+        one_row_per_file(rows).select(F.lit(source).alias("source"), "file_id", "file_path")
         for source, rows in files.items()
     )
     read = (

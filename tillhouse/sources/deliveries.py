@@ -3,6 +3,9 @@
 Every file is read by its own header, which Spark's file readers cannot do, and a bad line is
 flagged instead of ending the read. It all runs in Spark's own expressions. Files are read once and
 cut into chunks of lines, which are spread over the cluster, so one large file is parsed by many.
+
+A file too large for one row may come in parts, each with the number of ``lines_before`` it. All but
+the first then start with one added line, which repeats the header or is empty.
 """
 
 from __future__ import annotations
@@ -33,10 +36,15 @@ _STRICT_JSON = {
 }
 
 
+def one_row_per_file(files: DataFrame) -> DataFrame:
+    """The whole files, and the first part of each that comes in parts."""
+    return files.where(F.col("lines_before") == 0) if "lines_before" in files.columns else files
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add the fields of each CSV file's first non-empty line as ``header``, and its line number."""
     empty_lines, first_line = (F.regexp_extract("file_text", _FILE_START, n) for n in (1, 2))
-    header_no = F.regexp_count(empty_lines, F.lit(r"\n")) + 1
+    header_no = _in_file(files, F.regexp_count(empty_lines, F.lit(r"\n")) + 1)
     header = _split_fields(empty_to_null(first_line))
     return files.withColumns({"header": header, "header_no": header_no})
 
@@ -161,13 +169,22 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
         .drop("file_text", "lines")
     )
+    keys = [name for name in ("file_id", "lines_before", "chunk_no") if name in chunked.columns]
+    line_no = _in_file(files, F.col("chunk_no") * _CHUNK_LINES + F.col("line_no") + 1)
     return (
-        spread(chunked, "file_id", "chunk_no")
+        spread(chunked, *keys)
         .select("*", F.posexplode_outer("chunk").alias("line_no", "line"))
-        .withColumn("line_no", F.col("chunk_no") * _CHUNK_LINES + F.col("line_no") + 1)
+        .withColumn("line_no", line_no)
         .drop("chunk_no", "chunk")
     )
 
 
+def _in_file(files: DataFrame, line_no: Column) -> Column:
+    """A line's number in its whole file, from that in the text of its row."""
+    if "lines_before" not in files.columns:
+        return line_no
+    return (line_no + F.greatest(F.col("lines_before") - 1, F.lit(0))).cast("int")
+
+
 def _scanned(lines: DataFrame, values: list[Column]) -> DataFrame:
     return lines.select("file_id", "line_no", *values, "malformed", *PROVENANCE)

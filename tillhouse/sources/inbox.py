@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS
-from tillhouse.runtime import local_rows
+from tillhouse.operators.joins import never_broadcast
+from tillhouse.runtime import local_rows, materialise
 from tillhouse.sources.folders import modification_time
 from tillhouse.sources.storage import Storage
 
-# A delivery is held whole while it is cut into lines. Larger ones belong in a full load.
+# Up to this size a delivery is held whole while it is cut into lines. Larger ones come in parts.
 LARGEST_FILE_BYTES = 1 << 30
 
+_PART_LINES = 2000
+_SCHEME = r"\A[^/]*:(//[^/]*)?"
 _ENDINGS = {"csv": "csv", "json": "json|jsonl|ndjson"}
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Reads waiting files whole, so that each can be split by its own header.
+    """Reads waiting files of any size, so that each can be split by its own header.
 
     Names may end in any case, and in ``.gz`` or ``.bz2``. A file counts as received when it was
     last modified. Names that start with a dot or an underscore are hidden, as always in Spark.
@@ -30,12 +34,12 @@ class Inbox:
     path: str
 
     def csv_files(self) -> DataFrame:
-        """One row per CSV file, with its ``dataset`` and whole text."""
-        return self._whole_files("csv")
+        """One row per CSV file, or per part of a large one, with its ``dataset`` and text."""
+        return self._files("csv")
 
     def json_files(self) -> DataFrame:
-        """One row per file of JSON lines, with its ``dataset`` and whole text."""
-        return self._whole_files("json")
+        """The same for files of JSON lines."""
+        return self._files("json")
 
     def passed_over(self) -> DataFrame:
         """The ``file_path`` of every other file, and the ``reason`` why it is not read."""
@@ -48,7 +52,6 @@ class Inbox:
             F.when(F.isnull(self._dataset(path)), "not in a dataset's folder")
             .when(~_ends_in(path, *_ENDINGS.values()), "neither CSV nor JSON")
             .when(F.zeroifnull(size) == 0, "empty")
-            .when(size > LARGEST_FILE_BYTES, "too large")
         )
         return (
             listed.join(sizes, _without_scheme(path) == F.col("name"), "left")
@@ -56,20 +59,27 @@ class Inbox:
             .dropna()
         )
 
-    def _whole_files(self, kind: str) -> DataFrame:
-        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        return (
-            self._reader()
-            .text(self.path, wholetext=True)
-            .where(_ends_in(path, _ENDINGS[kind]) & F.isnotnull(self._dataset(path)))
-            .where(size <= LARGEST_FILE_BYTES)
-            .select(
-                F.xxhash64(path, modification_time()).alias("file_id"),
-                path.alias("file_path"),
-                modification_time().alias("received_at"),
-                F.col("value").alias("file_text"),
-                self._dataset(path).alias("dataset"),
-            )
+    def _files(self, kind: str) -> DataFrame:
+        is_large = F.col("_metadata.file_size") > LARGEST_FILE_BYTES
+        whole = self._of_kind(self._reader().text(self.path, wholetext=True).where(~is_large), kind)
+        split = F.col("_metadata.file_block_start").alias("split")
+        large = self._reader().text(self.path, lineSep="\n").where(is_large)
+        lines = self._of_kind(large, kind, split).withColumnRenamed("file_text", "line")
+        if lines.isEmpty():
+            return whole
+        parts = _parts(lines, has_header=kind == "csv")
+        return whole.withColumn("lines_before", F.lit(0)).unionByName(parts)
+
+    def _of_kind(self, texts: DataFrame, kind: str, *more: Column) -> DataFrame:
+        path = F.col("_metadata.file_path")
+        wanted = _ends_in(path, _ENDINGS[kind]) & F.isnotnull(self._dataset(path))
+        return texts.where(wanted).select(
+            F.xxhash64(path, modification_time()).alias("file_id"),
+            path.alias("file_path"),
+            modification_time().alias("received_at"),
+            F.col("value").alias("file_text"),
+            self._dataset(path).alias("dataset"),
+            *more,
         )
 
     def _reader(self) -> DataFrameReader:
@@ -78,14 +88,49 @@ class Inbox:
     def _dataset(self, file_path: Column) -> Column:
         """The dataset in whose folder a file lies, at any depth; else null."""
         inbox = Storage(self.spark, self.path).qualified(self.path)
-        depth = F.regexp_count(_without_scheme(F.lit(inbox)), F.lit("/"))
-        folder = F.split_part(_without_scheme(file_path), F.lit("/"), depth + 2)
+        # Counted here, as Spark's folding of a shared regexp_replace is not safe across threads.
+        depth = re.sub(_SCHEME, "", inbox).count("/")
+        folder = F.split_part(_without_scheme(file_path), F.lit("/"), F.lit(depth + 2))
         return F.when(folder.isin([dataset.name for dataset in DATASETS]), folder)
 
 
+def _parts(lines: DataFrame, has_header: bool) -> DataFrame:
+    """Join the lines of files that were read in splits into parts, each with its ``lines_before``.
+
+    Every part but a file's first starts with one more line: the header, or else an empty one.
+    """
+    line, part = F.col("line"), ["file_id", "split", "part"]
+    # These ids rise along a split. They are stored, so that a task that is run again sees the same.
+    placed = materialise(lines.withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("part", F.call_function("div", F.col("place"), F.lit(_PART_LINES)))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    texts = placed.groupBy(*part, "file_path", "received_at", "dataset").agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("file_text")
+    )
+
+    may_be_header = F.lit(has_header) & ~line.isin("", "\r")
+    outlines = placed.groupBy(*part).agg(
+        F.count("*").alias("lines"),
+        F.min_by(line, F.when(may_be_header, F.col("place"))).alias("opening"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split", "part")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = outlines.select(
+        *part,
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.first("opening", ignorenulls=True).over(earlier).alias("header"),
+    )
+    lead = F.when(F.col("lines_before") > 0, F.coalesce("header", F.lit("")))
+    return (
+        texts.join(never_broadcast(carried), part)
+        .withColumn("file_text", F.concat_ws("\n", lead, "file_text"))
+        .drop("split", "part", "header")
+    )
+
+
 def _ends_in(path: Column, *endings: str) -> Column:
     return path.rlike(rf"(?i)\.({'|'.join(endings)})(\.gz|\.bz2)?\z")
 
 
 def _without_scheme(path: Column | str) -> Column:
-    return F.regexp_replace(path, r"\A[^/]*:(//[^/]*)?", "")
+    return F.regexp_replace(path, _SCHEME, "")
