@@ -88,16 +88,25 @@ def test_bad_weights_are_refused(spark):
         mixing.schedule_sources(docs, {"a": -1})
 
 
-def test_a_long_tail_of_sources_is_scheduled_as_one(spark, monkeypatch):
-    monkeypatch.setattr(source_queues, "OWN_QUEUES", 2)
-    sources = ["hot"] * 200 + ["mid"] * 100 + [None] + [f"host{n}" for n in range(99)]
+def test_every_source_of_a_long_tail_is_held_to_its_own_weight(spark, monkeypatch):
+    sizes = {"hot": 200, "mid": 100, None: 1} | {f"host{n}": 1 + n % 5 for n in range(99)}
+    sources = list(Counter(sizes).elements())
     docs = documents(spark, [(number, "", source) for number, source in enumerate(sources)])
+    with_all_queues = mixing.schedule_sources(docs, block_documents=1).orderBy("slot").collect()
+    monkeypatch.setattr(source_queues, "OWN_QUEUES", 2)
     rows = mixing.schedule_sources(docs, block_documents=1).orderBy("slot").collect()
+    assert rows == with_all_queues
     assert {row.doc_id: row.source for row in rows} == dict(enumerate(sources))
-    queue_of = {source: source if source in ("hot", "mid") else "tail" for source in sources}
-    weights = {queue_of[row.source]: row.target_weight for row in rows}
-    assert weights["tail"] == weights["mid"] and sum(weights.values()) == pytest.approx(1)
-    assert greatest_lag([queue_of[source] for source in mixed_blocks(rows)], weights) < 1
+    supplies = Counter(mixing.tempered_weights(sizes))
+    weights = {source: supply / supplies.total() for source, supply in supplies.items()}
+    assert {row.source: row.target_weight for row in rows} == pytest.approx(weights)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert greatest_lag(mixed_blocks(rows), weights) < 1
+
+
+def test_thousands_of_equal_sources_keep_all_their_documents(spark):
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "string(id % 10000) AS source")
+    assert mixing.schedule_sources(docs).where("in_mixture").count() == 400_000
 
 
 def test_weighted_sources_keep_their_own_queues_however_small(spark, monkeypatch):

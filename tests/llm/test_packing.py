@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose, stored
 from tests.rows import tuples
-from tillhouse.llm import queries, tokens
+from tillhouse.llm import queries, source_queues, tokens
 from tillhouse.llm.corpus import END_ID, tokenizer_path
 from tillhouse.llm.packing import (
     CREDIT_PER_TOKEN,
@@ -125,6 +125,23 @@ def test_more_sources_than_queues_lose_no_token(spark, ids_of):
     assert np.median(shares) == pytest.approx(hot.total() / filled, abs=0.01)
 
 
+def test_sources_that_share_a_queue_are_each_held_to_their_share(spark, ids_of, monkeypatch):
+    monkeypatch.setattr(source_queues, "OWN_QUEUES", 1)
+    dice = random.Random(4)
+    sources = ["hot"] * 60 + [None] * 3 + [f"host{n % 12}" for n in range(30)]
+    rows = [(n, prose(dice, dice.randint(20, 60)), source) for n, source in enumerate(sources)]
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), END_ID, window=128)
+    pieces = packed.toPandas().sort_values(["sequence_id", "offset"]).fillna({"source": "none"})
+    held = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).values
+    due = np.outer(held.sum(axis=1), held.sum(axis=0) / held.sum())
+    assert np.abs((held - due).cumsum(axis=0)).max() <= 3
+    ids = defaultdict(list)
+    for piece in pieces.itertuples():
+        assert piece.start == len(ids[piece.doc_id, piece.doc_tokens])
+        ids[piece.doc_id, piece.doc_tokens] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {(number, len(ids_of(text))): ids_of(text) for number, text, _ in rows}
+
+
 def test_sequences_mark_their_pieces_and_are_padded_unless_a_power_of_two_long(spark):
     def as_bytes(*ids: int) -> bytes:
         return np.array(ids, "<u4").tobytes()

@@ -7,6 +7,10 @@ from ``w * t`` (Baruah et al., "Proportionate Progress", 1996).
 
 With weights as whole shares of a cycle, the schedule repeats after each cycle. So one cycle is
 worked out, and every block finds its slot from its own number.
+
+Sources of equal size have equal default weights. ``m`` of them are scheduled as one queue of weight
+``m * w``, whose turn ``k * m + j`` is block ``k`` of source ``j``. That turn lies between the
+block's own release and deadline, and ``n`` blocks make fewer than ``sqrt(2 * n)`` different sizes.
 """
 
 from __future__ import annotations
@@ -14,27 +18,41 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import Batches, Columns, map_batches
 from tillhouse.llm.documents import doc_id
 from tillhouse.llm.source_queues import (
-    Queue,
     Weights,
     check_weights,
+    fraction,
     line_up,
     queue_sizes,
     source_name,
+    sum_ahead,
+    with_queue,
+    with_source_facts,
 )
-from tillhouse.runtime import local_rows
+from tillhouse.operators.joins import broadcast_if_few
+from tillhouse.runtime import local_rows, materialise
+
+Key = TypeVar("Key")
 
 BLOCK_DOCUMENTS = 4
 LONGEST_CYCLE = 100_000
 
 _DOCUMENTS_PER_STRETCH = 20_000
+_SLOTS_AT_ONCE = 100_000
+
+# A queue's slots per cycle, its number of sources, and the turn of it that ends the mixture.
+_Plan = tuple[int, int, int | None]
 
 
 def schedule_sources(
@@ -53,13 +71,12 @@ def schedule_sources(
     blocks nor slots, and weights of absent sources are ignored. Other columns are ignored, and no
     rows give no rows.
 
-    There may be any number of sources. Under the default weights, those beyond the ``OWN_QUEUES``
-    largest are shuffled together and scheduled as one, whose ``target_weight`` they all show.
+    There may be any number of sources. Each has its own blocks, release times and deadlines.
 
     Args:
         docs: ``doc_id`` and ``source``.
-        weights: Relative shares of the blocks; by default :func:`tempered_weights`. See
-            :func:`whole_shares` for how finely they are met.
+        weights: Relative shares of the blocks; see :func:`whole_shares` for how finely they are
+            met. By default :func:`tempered_weights`, which are met exactly.
         block_documents: The documents in a block.
         seed: Picks the order within each source.
 
@@ -88,23 +105,29 @@ def mix_sources(
 
 
 def tempered_weights(
-    sizes: Mapping[Queue, int], exponent: float = 0.5, least_kept: float = 0.7
-) -> dict[Queue, int]:
+    sizes: Mapping[Key, int],
+    exponent: float = 0.5,
+    least_kept: float = 0.7,
+    members: Mapping[Key, int] | None = None,
+) -> dict[Key, int]:
     """Weights in proportion to ``size ** exponent``, which keep large sources from dominating.
 
     They are scaled to what each source supplies, so the smallest is used up. Where that would keep
     less than ``least_kept`` of the corpus, the small sources give all they have and the rest more.
+    A key may stand for several ``members``, of which each has that size and gets that weight.
     """
 
-    def supplies(level: int) -> dict[Queue, int]:
+    def supplies(level: int) -> dict[Key, int]:
         return {
             source: min(size, round(level * (size / level) ** exponent))
             for source, size in sizes.items()
         }
 
+    def total(amounts: Mapping[Key, int]) -> int:
+        return sum(amount * (members[key] if members else 1) for key, amount in amounts.items())
+
     levels = range(min(sizes.values(), default=1), max(sizes.values(), default=1))
-    wanted = least_kept * sum(sizes.values())
-    rise = bisect_left(levels, wanted, key=lambda level: sum(supplies(level).values()))
+    rise = bisect_left(levels, least_kept * total(sizes), key=lambda level: total(supplies(level)))
     return supplies(levels.start + rise)
 
 
@@ -123,74 +146,112 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     """The slots of one cycle that each source's blocks get. Ties go to the earlier source."""
-    cycle = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source, share in enumerate(shares) if share]
+    for source, _, slot in _play_cycle(shares):
+        slots[source].append(slot)
+    return slots
+
+
+def _play_cycle(shares: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Each slot of one cycle: the queue that gets it, that queue's turn, and the slot."""
+    cycle, turns = sum(shares), [0] * len(shares)
+    waiting = [(0, queue) for queue, share in enumerate(shares) if share]
     released: list[tuple[int, int]] = []
     for slot in range(cycle):
         while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * cycle // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * cycle // shares[source], source))
-    return slots
+            _, queue = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turns[queue] + 1) * cycle // shares[queue]), queue))
+        _, queue = heapq.heappop(released)
+        yield queue, turns[queue], slot
+        turns[queue] += 1
+        heapq.heappush(waiting, (turns[queue] * cycle // shares[queue], queue))
+
+
+def _write_cycle(_: Batches, shares: Sequence[int]) -> Iterator[Columns]:
+    """Stream the timetable, so that a cycle of any length needs memory only for its queues."""
+    played = _play_cycle(shares)
+    while slots := list(islice(played, _SLOTS_AT_ONCE)):
+        yield list(map(list, zip(*slots)))
 
 
 def _schedule(rows: DataFrame, weights: Weights | None, block_size: int, seed: int) -> DataFrame:
     if block_size < 1:
         raise ValueError("block_documents must be positive")
     check_weights(weights or {})
-    counted = rows.withColumn("size", F.lit(1))
-    sizes = queue_sizes(counted, weights or {})
-    blocks = {source: -(-size // block_size) for source, size in sizes.items()}
-    weights = tempered_weights(blocks) if weights is None else weights
-    targets = [weights.get(source, 0) for source in sizes]
-    slots = earliest_deadline_first(whole_shares(targets))
-    cycle = sum(map(len, slots))
-    # One row per slot of a cycle, so its size has a fixed bound.
-    timetable = local_rows(
-        rows.sparkSession,
-        [(queue, turn, slot) for queue, own in enumerate(slots) for turn, slot in enumerate(own)],
-        "queue int, turn long, slot_in_cycle long",
+    spark = rows.sparkSession
+    blocks = _divide(F.count("*") + block_size - 1, block_size)
+    sources = materialise(rows.groupBy("source").agg(blocks.alias("size")))
+    if weights is None:
+        seats, plans = _queues_by_size(sources)
+    else:
+        seats, plans = _queues_by_name(sources, weights)
+    shares = [share for share, *_ in plans]
+    cycle = sum(shares)
+    served = [(queue, *plan) for queue, plan in enumerate(plans) if shares[queue]]
+    queues = F.broadcast(local_rows(spark, served, "queue int, share long, members long, end long"))
+    write = partial(_write_cycle, shares=shares)
+    timetable = materialise(
+        map_batches(spark.range(0, 1, 1, 1), write, "queue int, turn long, slot_in_cycle long")
     )
+    share, members = F.col("share"), F.col("members")
 
-    stretches = sum(sizes.values()) // _DOCUMENTS_PER_STRETCH
-    queued = line_up(counted, list(sizes), stretches, seed)
-    shares = F.lit([len(own) or None for own in slots]).cast("array<long>")
-    share = F.get(shares, F.col("queue"))
+    def slot_of(turn: Column) -> Column:
+        return _divide(turn, share) * cycle + F.col("slot_in_cycle")
+
+    empty = timetable.join(queues, "queue").where(F.col("turn") == F.col("end") % share)
+    end = empty.agg(F.min(slot_of(F.col("end")))).first()[0] or 0
+
+    stretches = (sources.agg(F.sum("size")).first()[0] or 0) * block_size // _DOCUMENTS_PER_STRETCH
+    queued = line_up(with_source_facts(rows, seats).withColumn("size", F.lit(1)), stretches, seed)
     ahead = F.when(share.isNotNull(), F.col("ahead"))
-    block = _divide(ahead, block_size)
-    slot = _divide(block, share) * cycle + F.col("slot_in_cycle")
-    end = _first_empty_slot(slots, list(blocks.values()), targets)
+    block, own_share = _divide(ahead, block_size), _divide(share, members)
+    turn = block * members + F.col("member")
     return (
-        queued.withColumn("turn", block % share)
-        .join(F.broadcast(timetable), ["queue", "turn"], "left")
+        queued.join(queues, "queue", "left")
+        .withColumn("turn", turn % share)
+        .join(broadcast_if_few(timetable), ["queue", "turn"], "left")
         .select(
             *rows.drop("tie_break").columns,
-            F.coalesce(share / max(cycle, 1), F.lit(0.0)).alias("target_weight"),
+            F.coalesce(own_share / max(cycle, 1), F.lit(0.0)).alias("target_weight"),
             block.alias("block"),
-            _divide(block * cycle, share).alias("release"),
-            _divide((block + 1) * cycle + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
+            _divide(_wide(block) * cycle, own_share).alias("release"),
+            _divide(_wide(block + 1) * cycle + own_share - 1, own_share).alias("deadline"),
+            slot_of(turn).alias("slot"),
             (ahead % block_size).alias("place"),
-            F.coalesce(slot < end, F.lit(False)).alias("in_mixture"),
+            F.coalesce(slot_of(turn) < end, F.lit(False)).alias("in_mixture"),
         )
     )
 
 
-def _first_empty_slot(
-    slots: Sequence[Sequence[int]], blocks: Sequence[int], weights: Sequence[float]
-) -> int:
-    """Where the first source runs out, of those whose weight is worth a slot of the cycle."""
-    cycle, total = sum(map(len, slots)), sum(weights)
-    ends = (
-        count // len(own) * cycle + own[count % len(own)]
-        for own, count, weight in zip(slots, blocks, weights)
-        if own and weight * LONGEST_CYCLE >= total
-    )
-    return min(ends, default=0)
+def _queues_by_size(sources: DataFrame) -> tuple[DataFrame, list[_Plan]]:
+    """Each source's ``queue`` and number as a ``member`` of it, under the default weights."""
+    alike = sources.groupBy("size").agg(F.count("*"), F.min(F.struct("source")).alias("first"))
+    members = {size: count for size, count, _ in alike.orderBy("first").collect()}
+    supplies = tempered_weights({size: size for size in members}, members=members)
+    unit = math.gcd(*supplies.values())
+    plans = [(supplies[size] // unit * n, n, size * n) for size, n in members.items()]
+    queues = local_rows(sources.sparkSession, enumerate(members), "queue int, size long")
+    seated = sources.join(F.broadcast(queues), "size").withColumn("size", F.lit(1))
+    stretches = sum(members.values()) // _DOCUMENTS_PER_STRETCH
+    seats = sum_ahead(seated, "queue", fraction("source"), ["source"], stretches)
+    return materialise(seats.select("source", "queue", F.col("ahead").alias("member"))), plans
+
+
+def _queues_by_name(sources: DataFrame, weights: Weights) -> tuple[DataFrame, list[_Plan]]:
+    """The same under given weights. Only a source that is worth a slot can end the mixture."""
+    sizes = queue_sizes(sources, weights)
+    targets = [weights.get(source, 0) for source in sizes]
+    total = sum(targets)
+    plans = [
+        (share, 1, size if weight * LONGEST_CYCLE >= total else None)
+        for share, size, weight in zip(whole_shares(targets), sizes.values(), targets)
+    ]
+    return with_queue(sources.select("source", F.lit(0).alias("member")), list(sizes)), plans
+
+
+def _wide(count: Column) -> Column:
+    """A count in a type that holds its product with another."""
+    return count.cast("decimal(19, 0)")
 
 
 def _divide(dividend: Column, divisor: Column | int) -> Column:

@@ -7,6 +7,9 @@ window, so only the very last needs padding.
 
 A deficit is the credit received less the tokens sent, and so follows from the round's number. Any
 task can therefore take up the deficits exactly where the rounds before its own left them.
+
+Sources too many to track in every task share a queue. Each still has a deficit of its own, and
+Spark sorts that queue's tokens by the time at which their source's deficit covers them.
 """
 
 from __future__ import annotations
@@ -32,7 +35,18 @@ from tillhouse.llm.batches import (
     to_blobs,
 )
 from tillhouse.llm.documents import doc_id, row_key, text_bytes
-from tillhouse.llm.source_queues import Weights, check_weights, line_up, queue_sizes, source_name
+from tillhouse.llm.source_queues import (
+    Shared,
+    Weights,
+    check_weights,
+    fraction,
+    line_up,
+    queue_sizes,
+    source_name,
+    sum_ahead,
+    with_queue,
+    with_source_facts,
+)
 from tillhouse.llm.tokens import text_encoder
 from tillhouse.runtime import materialise
 
@@ -42,6 +56,7 @@ WINDOW_TOKENS = 4096
 CREDIT_PER_TOKEN = 1 << 16
 
 _TOKENS_PER_STRETCH = 4_000_000
+_SHARED_TOKENS_PER_STRETCH = 200_000
 _TURNS_AT_ONCE = 1 << 18
 
 
@@ -105,8 +120,8 @@ def pack_documents(
 
     Every token is in exactly one piece. A null or empty text is the end id alone. Each row is
     packed, whether its id is null or repeated, and null is a source of its own. Other columns are
-    ignored, and no rows give no rows. There may be any number of sources: unless they are given a
-    weight, those beyond the ``OWN_QUEUES`` largest share one queue, and so one part of each window.
+    ignored, and no rows give no rows. There may be any number of sources, and each is held to its
+    own share. Unweighted ones beyond the ``OWN_QUEUES`` largest are served a token at a time.
 
     Args:
         docs: ``doc_id``, ``text`` and ``source``.
@@ -138,8 +153,16 @@ def pack_documents(
     sizes = queue_sizes(tokenized, weights or {})
     targets = [(sizes if weights is None else weights).get(source, 0) for source in sizes]
     schedule = DeficitRoundRobin(list(sizes.values()), targets, window)
+    total = sum(sizes.values())
+    queued = with_queue(tokenized, list(sizes))
+    is_shared = F.col("queue") == len(sizes.keys() - {Shared.QUEUE})
+    parts = line_up(queued.where(~is_shared), total // _TOKENS_PER_STRETCH, seed).withColumns(
+        {"start": F.lit(0).cast("long"), "doc_tokens": F.col("size")}
+    )
+    if Shared.QUEUE in sizes:
+        parts = parts.unionByName(_interleave(queued.where(is_shared), sizes[Shared.QUEUE], seed))
     return map_batches(
-        line_up(tokenized, list(sizes), sum(sizes.values()) // _TOKENS_PER_STRETCH, seed),
+        parts,
         partial(_cut_pieces, schedule=schedule, window=window),
         "doc_id long, source string, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary",
@@ -180,6 +203,39 @@ def _tokenize(batches: Batches, definition: str, end_id: int) -> Iterator[Column
         yield batch["doc_id"], batch["source"], batch["row_key"], sizes, ended
 
 
+def _interleave(docs: DataFrame, size: int, seed: int) -> DataFrame:
+    """One row for each token of the shared queue, with the number ``ahead`` of it there.
+
+    Each source earns credit in proportion to its supply. Deficits start at different fractions of
+    a token, or the many sources of equal supply would all fall due at the same times.
+    """
+    stretches = size // _SHARED_TOKENS_PER_STRETCH
+    supplies = materialise(docs.groupBy("source").agg(F.sum("size").alias("supply")))
+    lined_up = line_up(with_source_facts(docs, supplies), stretches, seed)
+    tokens = map_batches(
+        lined_up.withColumn("deficit", fraction("source", F.lit(seed))),
+        _time_tokens,
+        "doc_id long, source string, tie_break long, queue int, doc_tokens long, due double, "
+        "start long, size long, ids binary",
+    )
+    return sum_ahead(materialise(tokens), "queue", F.col("due"), ["source"], stretches).drop("due")
+
+
+def _time_tokens(batches: Batches) -> Iterator[Columns]:
+    """Each token, and the part of its source's whole credit by which it is covered."""
+    for batch in by_bytes(batches, "ids"):
+        doc, token = ranges(0, numbers(batch["size"]))
+        owed = numbers(batch["ahead"])[doc] + token + 1 - numbers(batch["deficit"])[doc]
+        stored = from_blobs(batch["ids"], np.uint8)
+        yield (
+            *batch.select(["doc_id", "source", "tie_break", "queue", "size"]).take(doc).columns,
+            owed / numbers(batch["supply"])[doc],
+            token,
+            np.ones_like(token),
+            to_blobs(stored.view(f"u{len(stored) // len(doc)}"), np.arange(len(doc))),
+        )
+
+
 def _cut_pieces(batches: Batches, schedule: DeficitRoundRobin, window: int) -> Iterator[Columns]:
     """Cut documents where their queue's turns end, and those parts where windows end."""
     for queue, slices in by_key(by_bytes(batches, "ids"), "queue"):
@@ -201,9 +257,9 @@ def _cut_pieces(batches: Batches, schedule: DeficitRoundRobin, window: int) -> I
             yield (
                 batch["doc_id"].take(doc),
                 batch["source"].take(doc),
-                begin - shift[part] - ahead[doc],
+                begin - shift[part] - ahead[doc] + numbers(batch["start"])[doc],
                 lengths,
-                sizes[doc],
+                batch["doc_tokens"].take(doc),
                 sequence,
                 begin % window,
                 to_blobs(ids, offsets(lengths)),

@@ -38,7 +38,8 @@ def queue_sizes(rows: DataFrame, weights: Weights) -> dict[Queue, int]:
 
     Every source with a positive weight has its own queue, and so have the largest others, up to
     ``OWN_QUEUES`` in all. Any that remain share one more queue, which comes last. A schedule thus
-    has a bounded size even where every web host counts as a source.
+    has a bounded size even where every web host counts as a source; it is for the caller to divide
+    the shared queue's turns among its members.
     """
     weighted = {source for source, weight in weights.items() if weight > 0}
     is_named = F.col("source").isin(sorted(weighted - {None}))
@@ -64,33 +65,56 @@ def check_weights(weights: Weights) -> None:
         raise ValueError("weights must be finite and not negative")
 
 
-def line_up(rows: DataFrame, queues: Sequence[Queue], stretches: int, seed: int) -> DataFrame:
-    """Add each row's ``queue``, an index into ``queues``, and the total size ``ahead`` of it there.
+def with_queue(rows: DataFrame, queues: Sequence[Queue]) -> DataFrame:
+    """Add the ``queue`` of each row's ``source``, an index into ``queues``."""
+    sources = [queue for queue in queues if queue is not Shared.QUEUE]
+    own = F.broadcast(local_rows(rows.sparkSession, enumerate(sources), "queue int, name string"))
+    return rows.join(own, F.col("source").eqNullSafe(F.col("name")), "left").select(
+        *rows.columns, F.coalesce("queue", F.lit(len(sources))).alias("queue")
+    )
+
+
+def with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the other columns of a table with one row per ``source``, of which null is one."""
+    named = facts.withColumnRenamed("source", "name")
+    return rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    Rows need ``source``, ``size``, ``doc_id`` and ``tie_break``. A queue is ordered by a seeded
-    hash of the id, and cut by that hash into at least ``stretches`` parts. Each part sums its own
-    sizes on top of the totals of those before it, so the result does not depend on their number.
+
+def line_up(rows: DataFrame, stretches: int, seed: int) -> DataFrame:
+    """Add the total size ``ahead`` of each row in its source, in the order of a seeded hash of ids.
+
+    Rows need ``source``, ``size``, ``doc_id`` and ``tie_break``.
     """
-    spark = rows.sparkSession
-    stretches = max(stretches, _LEAST_STRETCHES_PER_TASK * parallelism(spark))
-    sources = [queue for queue in queues if queue is not Shared.QUEUE]
-    own = F.broadcast(local_rows(spark, enumerate(sources), "queue int, name string"))
-    draw = F.xxhash64(F.coalesce("doc_id", "tie_break"), F.lit(seed))
-    drawn = (
-        rows.join(own, F.col("source").eqNullSafe(F.col("name")), "left")
-        .withColumn("queue", F.coalesce("queue", F.lit(len(sources))))
-        .withColumn("draw", F.shiftrightunsigned(draw, 32))
-        .withColumn("stretch", F.shiftright(F.col("draw") * stretches, 32))
+    draw = fraction(F.coalesce("doc_id", "tie_break"), F.lit(seed))
+    return sum_ahead(rows, "source", draw, ["doc_id", "tie_break"], stretches)
+
+
+def fraction(*columns: Column | str) -> Column:
+    """A hash of some columns, spread evenly from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 32) / (1 << 32)
+
+
+def sum_ahead(
+    rows: DataFrame, key: str, draw: Column, ties: Sequence[str], stretches: int
+) -> DataFrame:
+    """Add the total ``size`` of the rows with the same key that are ``ahead`` of each.
+
+    They are ordered by a draw from 0 to 1 and then by ``ties``, and cut by that draw into at least
+    ``stretches`` parts. Each part sums its own sizes on top of the totals of those before it, so
+    the result does not depend on their number.
+    """
+    stretches = max(stretches, _LEAST_STRETCHES_PER_TASK * parallelism(rows.sparkSession))
+    # Inside a struct, null joins like any other key.
+    drawn = rows.withColumns(
+        {"line": F.struct(key), "draw": draw, "stretch": F.floor(draw * stretches)}
     )
 
     def before(partition: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    part = ["queue", "stretch"]
+    part = ["line", "stretch"]
     totals = drawn.groupBy(*part).agg(F.sum("size").alias("size"))
-    carried = totals.select(*part, before(["queue"], ["stretch"]).alias("carried"))
-    ahead = F.col("carried") + before(part, ["draw", "doc_id", "tie_break"])
-    return drawn.join(never_broadcast(carried), part).select(
-        *rows.columns, "queue", ahead.alias("ahead")
-    )
+    carried = totals.select(*part, before(["line"], ["stretch"]).alias("carried"))
+    ahead = F.col("carried") + before(part, ["draw", *ties])
+    return drawn.join(never_broadcast(carried), part).select(*rows.columns, ahead.alias("ahead"))
