@@ -118,6 +118,17 @@ def test_weighted_sources_keep_their_own_queues_however_small(spark, monkeypatch
     assert sorted(mixing.schedule_sources(docs, weights, 1).collect()) == with_all_queues
 
 
+def test_default_weights_are_met_exactly_however_long_their_cycle(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LONGEST_CYCLE", 20)
+    sizes = {"a": 401, "b": 307, "c": 53, "tiny": 3}
+    rows = [(number, "", source) for number, source in enumerate(Counter(sizes).elements())]
+    found = mixing.schedule_sources(documents(spark, rows), block_documents=1).collect()
+    supplies = Counter(mixing.tempered_weights(sizes))
+    weights = {source: supply / supplies.total() for source, supply in supplies.items()}
+    assert {row.source: row.target_weight for row in found} == pytest.approx(weights)
+    assert greatest_lag(mixed_blocks(found), weights) < 1
+
+
 def test_a_source_too_light_for_the_cycle_does_not_end_the_mixture(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LONGEST_CYCLE", 20)
     sources = ["a"] * 401 + ["b"] * 307 + ["tiny"]

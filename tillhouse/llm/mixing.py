@@ -46,6 +46,7 @@ from tillhouse.runtime import local_rows, materialise
 Key = TypeVar("Key")
 
 BLOCK_DOCUMENTS = 4
+# For given weights only. The default ones are whole numbers of blocks and are never rounded to it.
 LONGEST_CYCLE = 100_000
 
 _DOCUMENTS_PER_STRETCH = 20_000
