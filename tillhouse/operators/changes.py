@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.cleaning import preference, with_calendar
-from tillhouse.operators.joins import never_broadcast
+from tillhouse.operators.joins import KeySieve, never_broadcast
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -15,13 +15,25 @@ WITHDRAWN = "withdrawn"
 UNCHANGED = "unchanged"
 
 
-def find_changes(current: DataFrame | None, incoming: DataFrame, dataset: Dataset) -> DataFrame:
+def find_changes(
+    current: DataFrame | None,
+    incoming: DataFrame,
+    dataset: Dataset,
+    contested: KeySieve | None = None,
+) -> DataFrame:
     """The rows that enter and leave a table, each with its ``action``.
 
     Both sides hold one clean row per key; ``current`` is None for a table that is still to be
     made. A new key is 'inserted'. A copy that beats the stored one is 'updated', and the stored
     one 'withdrawn'. Any other copy changes nothing, so the order of arrival doesn't matter.
+
+    ``contested`` is a sieve for at least the keys that both sides have. With it, only the rows
+    that pass are shuffled to be compared.
     """
+    if current is not None and contested is not None:
+        compared = find_changes(contested.passing(current), contested.passing(incoming), dataset)
+        return compared.unionByName(find_changes(None, contested.others(incoming), dataset))
+
     attributes = [name for name in dataset.attributes if name in incoming.columns]
     values = [*attributes, "received_at"]
     if current is None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.parsing import parse
+from tillhouse.operators.joins import repeated_keys
 from tillhouse.operators.ranking import top_per_group
 
 
@@ -84,7 +85,9 @@ def stamp_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataF
     return rows.withColumn("ingested_at", stamp)
 
 
-def clean(raw: DataFrame, dataset: Dataset, through: str | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, dataset: Dataset, through: str | None = None, keys_first: bool = False
+) -> DataFrame:
     """One typed, valid row per key.
 
     Args:
@@ -92,10 +95,16 @@ def clean(raw: DataFrame, dataset: Dataset, through: str | None = None) -> DataF
         dataset: What the rows are.
         through: The last attribute that the caller needs. Later ones cannot change the kept
             values of earlier ones, so they are neither read nor shuffled.
+        keys_first: Count the keys now, in a job of their own, so that rows without a rival need
+            not be sorted or shuffled. The result is the same. ``raw`` is then read three times.
     """
     columns = dataset.columns
     if through is not None:
         columns = columns[: columns.index(through) + 1]
     arrival = F.col("received_at").try_cast("timestamp_ntz")
     rows = valid_rows(raw, dataset).select(*columns, arrival)
-    return with_calendar(keep_latest(rows, dataset), dataset)
+    if not keys_first:
+        return with_calendar(keep_latest(rows, dataset), dataset)
+    repeated = repeated_keys(raw.select(F.col(dataset.key).cast("string")), dataset.key)
+    kept = repeated.others(rows).unionByName(keep_latest(repeated.passing(rows), dataset))
+    return with_calendar(kept, dataset)

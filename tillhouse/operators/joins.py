@@ -9,12 +9,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import checkpoint
+from tillhouse.runtime import checkpoint, materialise
 
 MOST_BROADCAST_ROWS = 250_000
 
 _KEY_RANGES = 64
 
+# A sieve's row has 16 words of 64 bits. Six keys of four bits in a word let under 2% of others by.
+_SIEVE_WORDS = 16
+_SIEVE_ROW_KEYS = 6 * _SIEVE_WORDS
+_SIEVE_KEY_BITS = 4
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join unaggregated facts, in which one key may be hot, to a table with one row per key.
@@ -85,6 +90,53 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else never_broadcast(rows)
 
 
+class KeySieve:
+    """Splits a table, without shuffling it, into rows that may have one of some keys and the rest.
+
+    While the keys are few, their hashes are broadcast. More are packed into a Bloom filter of at
+    most 32 MB. Beyond some 24 million keys it lets ever more other rows pass, but it never holds
+    back a row that has one of the keys. So an exact join need only look at the passing rows.
+
+    Args:
+        keys: The key columns alone, typed as in the tables to split. They should be stored.
+        count: The number of their rows, if it is known.
+    """
+
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        count = keys.count() if count is None else count
+        hashed = F.xxhash64(*keys.columns)
+        if count <= MOST_BROADCAST_ROWS:
+            self._mesh = keys.select(hashed.alias("_key_hash"))
+            self._passes = hashed == F.col("_key_hash")
+            return
+
+        def digit(shift: int, base: int) -> Column:
+            return F.pmod(F.shiftrightunsigned(hashed, shift), F.lit(base)).cast("int")
+
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, digit(6 * n, 64)) for n in range(_SIEVE_KEY_BITS))
+        mask, word = reduce(lambda a, b: a.bitwiseOR(b), bits), digit(24, _SIEVE_WORDS)
+        row = digit(32, min(-(-count // _SIEVE_ROW_KEYS), MOST_BROADCAST_ROWS))
+        places = keys.select(row.alias("_row"), word.alias("word"), mask.alias("mask"))
+        words = (F.bit_or(F.when(F.col("word") == n, F.col("mask"))) for n in range(_SIEVE_WORDS))
+        self._mesh = materialise(places.groupBy("_row").agg(F.array(*words).alias("_words")))
+        self._passes = (row == F.col("_row")) & (F.get("_words", word).bitwiseAND(mask) == mask)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """Every row that has one of the keys, and maybe some more."""
+        return rows.join(F.broadcast(self._mesh), self._passes, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not :meth:`passing`. None of them has one of the keys."""
+        return rows.join(F.broadcast(self._mesh), self._passes, "left_anti")
+
+
+def repeated_keys(rows: DataFrame, key: str) -> KeySieve:
+    """A sieve for the keys that several rows have. Only the key column is shuffled to find them."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_copies"))
+    return KeySieve(materialise(counts.where(F.col("_copies") > 1).select(key)))
+
+
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps at least those rows of a table whose key occurs in a batch.
 
@@ -92,7 +144,7 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     scan, which skips whatever its statistics rule out; files sorted by key gain the most.
 
     Then only hashes of the batch's keys are moved. They are broadcast if a count shows that they
-    are few, which spares the table a shuffle, and shuffled otherwise.
+    are few. Otherwise they are shuffled, with only those rows that pass a :class:`KeySieve`.
     """
     spelling = F.pmod(F.hash(F.length(key), F.left(key, F.lit(3))), F.lit(_KEY_RANGES))
     keyed = batch.dropna(subset=key)
@@ -100,11 +152,13 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     within = (F.col(key).between(low, high) for _, low, high, _ in ranges)
     in_range = reduce(or_, within, F.lit(False))
 
-    hashes = keyed.select(F.xxhash64(key).alias("_key_hash"))
-    is_small = sum(count for *_, count in ranges) <= MOST_BROADCAST_ROWS
-    hashes = F.broadcast(hashes) if is_small else never_broadcast(hashes.distinct())
+    batch_rows = sum(count for *_, count in ranges)
+    sieve = KeySieve(keyed.select(key), batch_rows)
+    if batch_rows <= MOST_BROADCAST_ROWS:
+        return lambda rows: sieve.passing(rows.where(in_range))
+    hashes = never_broadcast(keyed.select(F.xxhash64(key).alias("_key_hash")).distinct())
     has_hash = F.xxhash64(key) == F.col("_key_hash")
-    return lambda rows: rows.where(in_range).join(hashes, has_hash, "left_semi")
+    return lambda rows: sieve.passing(rows.where(in_range)).join(hashes, has_hash, "left_semi")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

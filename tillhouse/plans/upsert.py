@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.operators.changes import WITHDRAWN, entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, stamp_load_time
-from tillhouse.operators.joins import key_filter
+from tillhouse.operators.joins import KeySieve, key_filter
 from tillhouse.runtime import materialise
 from tillhouse.sources.tables import Table
 
@@ -26,17 +26,18 @@ def upsert(
     rows whose key is in the batch are compared, and files without such keys are skipped.
     """
     table.finish_write()
-    incoming = clean(raw, dataset)
+    incoming = clean(raw, dataset, keys_first=True)
     if not table.exists():
         table.overwrite(stamp_load_time(incoming, loaded_at))
         return find_changes(None, incoming, dataset)
 
     incoming = materialise(incoming)
-    contested, months = key_filter(incoming, dataset.key), None
-    if table.partition_by:
-        # A correction may concern any month. The key column alone tells which ones to compare.
-        months = table.partitions_of(contested(table.read()))
-    changes = materialise(find_changes(contested(table.read(months)), incoming, dataset))
+    # A correction may concern any month. The key column alone tells which rows to compare.
+    stored_keys = table.read().select(dataset.key, *table.partition_by)
+    contested = materialise(key_filter(incoming, dataset.key)(stored_keys))
+    current = table.read(table.partitions_of(contested) if table.partition_by else None)
+    sieve = KeySieve(contested.select(dataset.key))
+    changes = materialise(find_changes(current, incoming, dataset, sieve))
     entering = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
     replace_rows(table, changes.where(F.col("action") == WITHDRAWN), entering, [dataset.key])
     return changes
@@ -47,11 +48,13 @@ def replace_rows(
 ) -> None:
     """Drop the stored rows that have the keys of ``leaving``, and add ``entering``.
 
-    Both carry the table's partition columns. The files of all other partitions stay untouched.
+    Both carry the table's partition columns. The files of all other partitions stay untouched,
+    and rows that merely share a partition with a change are copied without being joined.
     """
+    leaving_keys = leaving.select(*keys)
 
     def merged(stored: DataFrame) -> DataFrame:
-        staying = stored.join(leaving.select(*keys), list(keys), "left_anti")
+        staying = stored.join(leaving_keys, list(keys), "left_anti")
         return staying.unionByName(entering, allowMissingColumns=True)
 
     if not table.exists():
@@ -59,4 +62,5 @@ def replace_rows(
     elif not table.partition_by:
         table.overwrite(merged(table.read()))
     elif partitions := table.partitions_of(leaving, entering):
-        table.overwrite_partitions(merged(table.read(partitions)), partitions)
+        stored, sieve = table.read(partitions), KeySieve(leaving_keys)
+        table.overwrite_partitions(merged(sieve.passing(stored)), partitions, sieve.others(stored))

@@ -29,6 +29,12 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or under a path, which may be a pattern, and their bytes."""
+        found = self._fs.globStatus(self._path(path)) or ()
+        totals = [self._fs.getContentSummary(entry.getPath()) for entry in found]
+        return sum(each.getFileCount() for each in totals), sum(each.getLength() for each in totals)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if absent."""
         if not self._fs.mkdirs(self._path(folder)):

@@ -29,8 +29,11 @@ from tillhouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
+PARQUET_CODEC = "zstd"
+
 _PROPERTIES = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILE_BYTES = 512 << 10
 
 
 class SchemaMismatch(ValueError):
@@ -85,6 +88,8 @@ class Table:
         self._registration = registration
         self._retention = retention
         self._options = options
+        if file_format == "parquet":
+            self._options.setdefault("compression", PARQUET_CODEC)
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
         parent, name = posixpath.split(self.path)
@@ -167,14 +172,26 @@ class Table:
         self._commit(self._stage(rows, notes), self._ready_table)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Sequence[str], **notes: str | int | None
+        self,
+        rows: DataFrame,
+        partitions: Sequence[str],
+        staying: DataFrame | None = None,
+        **notes: str | int | None,
     ) -> None:
-        """Replace partitions by rows that all belong in them; those left empty disappear."""
+        """Replace partitions by rows that all belong in them; those left empty disappear.
+
+        ``staying`` are rows read from these partitions that are to be kept as well. They lie by
+        partition already, and are only shuffled where that merges small files.
+        """
         if not self.exists():
             self.overwrite(rows, **notes)
             return
-        origin = self.properties().get("origin")
-        staged = self._stage(self._fitted(rows), {**notes, "origin": origin})
+        rows, origin = self._fitted(rows), self.properties().get("origin")
+        if staying is not None:
+            scattered = set(filter(self._has_small_files, partitions))
+            rows = rows.unionByName(staying.where(self.belongs_in(sorted(scattered))))
+            staying = staying.where(self.belongs_in(sorted(set(partitions) - scattered)))
+        staged = self._stage(rows, {**notes, "origin": origin}, staying)
         for partition in partitions:
             self._storage.make_folder(f"{staged}/{partition}")
         self._commit(staged, self._ready_partitions)
@@ -195,13 +212,19 @@ class Table:
             raise SchemaMismatch("; ".join(differences))
         return _in_order_of(stored, rows)
 
-    def _stage(self, rows: DataFrame, notes: dict) -> str:
+    def _has_small_files(self, partition: str) -> bool:
+        files, size = self._storage.usage(f"{self.path}/{partition}")
+        return size < files * _SMALL_FILE_BYTES
+
+    def _stage(self, rows: DataFrame, notes: dict, staying: DataFrame | None = None) -> str:
         """Write the rows to a new folder, which is named after their version, and return it."""
         version = uuid.uuid4().hex
         properties = dict(schema=rows.schema.jsonValue(), version=version, origin=version) | notes
         if self.partition_by:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if staying is not None:
+            rows = rows.unionByName(staying)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
         staged = f"{self._staging}/{version}"
@@ -312,7 +335,7 @@ class BatchLog:
         """Store a batch unless it is already there, and return its stored rows."""
         if not self._storage.exists(self._folder(batch_id)):
             staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-            rows.write.parquet(staged)
+            rows.write.parquet(staged, compression=PARQUET_CODEC)
             self._storage.move(staged, self._folder(batch_id))
             self._written_here.append(batch_id)
         self._schema = rows.schema

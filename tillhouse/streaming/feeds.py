@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import epoch, seconds_between
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.storage import Storage
+from tillhouse.sources.tables import PARQUET_CODEC
 
 BATCH_BYTES = 64 << 30
 
@@ -68,7 +69,8 @@ def replay(
     if first is None:
         rows.write.parquet(f"{waiting}/span=1")
     else:
-        rows.withColumn("span", span).write.partitionBy("span").parquet(waiting)
+        spans = rows.withColumn("span", span)
+        spans.write.parquet(waiting, partitionBy="span", compression=PARQUET_CODEC)
 
     storage.make_folder(inbox)
     # The files of a span are in no order of arrival, so each span has to stay one batch.
