@@ -20,6 +20,7 @@ QUERIES = ready_made_queries()
 # The most that a query may shuffle, in multiples of one shuffle of all sales.
 MOST_SHUFFLES = {
     "stream_clean_sales": 3,
+    "merge_new_deliveries": 2,
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.changes import INSERTED, UNCHANGED, UPDATED, WITHDRAWN
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import KeySieve, stack
 from tillhouse.plans.layers import Lakehouse
 from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.quality.rejections import rejection_reason
@@ -74,7 +74,10 @@ def quarantine_lines(lake: Lakehouse, dataset: Dataset, lines: DataFrame) -> Non
 
 
 def with_merge_action(merged: DataFrame, changes: DataFrame, dataset: Dataset) -> DataFrame:
-    """A table after a merge, with each row's ``merge_action`` and ``previous`` attributes."""
+    """A table after a merge, with each row's ``merge_action`` and ``previous`` attributes.
+
+    Only the rows that may have changed are joined to the changes, which should be stored.
+    """
     attributes = F.struct(*dataset.attributes)
     replaced = F.col("action") == WITHDRAWN
     outcomes = changes.where(F.col("action") != UPDATED).select(
@@ -82,7 +85,9 @@ def with_merge_action(merged: DataFrame, changes: DataFrame, dataset: Dataset) -
         F.when(replaced, UPDATED).otherwise(INSERTED).alias("merge_action"),
         F.when(replaced, attributes).alias("previous"),
     )
-    return merged.join(outcomes, dataset.key, "left").withColumns(
+    changed = KeySieve(outcomes.select(dataset.key))
+    compared = changed.passing(merged).join(outcomes, dataset.key, "left")
+    return compared.unionByName(changed.others(merged), allowMissingColumns=True).withColumns(
         {
             "previous": F.when(F.isnull("merge_action"), attributes).otherwise(F.col("previous")),
             "merge_action": F.coalesce("merge_action", F.lit(UNCHANGED)),

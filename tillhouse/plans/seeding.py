@@ -42,6 +42,7 @@ def store_silver(
         raw = data.raw(dataset)
         if dataset is SALES:
             raw = raw.where(received_between(None, sales_before))
-        lake.silver(dataset).overwrite(stamp_load_time(clean(raw, dataset), LOAD_TIME))
+        rows = clean(raw, dataset, keys_first=dataset is SALES)
+        lake.silver(dataset).overwrite(stamp_load_time(rows, LOAD_TIME))
 
     concurrently(lake.spark, store, datasets)
