@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import raw, sale, tuples
-from tests.workload import measure, write_chain
+from tests.workload import SALES_COUNT, measure, with_small_tasks, write_chain
 from tillhouse.datasets import SALES
 from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean
@@ -23,6 +23,10 @@ MOST_SHUFFLES = {
     "merge_new_deliveries": 2,
 }
 
+SORTING_QUERIES = [
+    "month_restatement",
+]
+
 
 @pytest.fixture(scope="module")
 def chain_dir(spark, tmp_path_factory) -> str:
@@ -71,3 +75,21 @@ def test_small_files_do_not_pile_up_over_many_upserts(spark, lake):
         upsert(lake.silver(SALES), raw(spark, SALES, [sale(number)]), SALES)
     stored = lake.silver(SALES).read()
     assert (stored.count(), len(stored.inputFiles())) == (3, 1)
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+def test_a_large_table_gets_more_tasks_instead_of_larger_ones(spark, chain_dir, name):
+    work = measure(with_small_tasks(spark), QUERIES[name], chain_dir)
+    assert work.rows == sorted(tuples(QUERIES[name](spark, chain_dir)), key=repr)
+    assert work.task_rows < SALES_COUNT / 2
+
+
+def test_small_tables_and_finer_settings_leave_the_session_alone(spark, chain_dir):
+    finer = with_small_tasks(spark)
+    finer.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    finer.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    finer.conf.set("spark.sql.shuffle.partitions", "500")
+    for session in (spark, finer):
+        before = session.conf.getAll
+        DataFolder(session, chain_dir).raw(SALES)
+        assert session.conf.getAll == before

@@ -57,6 +57,16 @@ def measure(spark: SparkSession, query: Callable[..., DataFrame], *arguments: ob
     return Work(rows, shuffled, max(read))
 
 
+def with_small_tasks(spark: SparkSession) -> SparkSession:
+    """A session that by itself would use one task, and to which the chain's sales are large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.tillhouse.taskBytes", "64k")
+    return session
+
+
 def write_chain(spark: SparkSession, folder: Path) -> str:
     """A data folder with a year of sales, made up for the test. Corrections reach every month."""
     dice, start, sales = Random(0), datetime(2024, 1, 1), []

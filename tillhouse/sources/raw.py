@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCTS, SALES, STORES, Dataset
 from tillhouse.operators.cleaning import clean, stamp_load_time
+from tillhouse.sources.sizing import size_tasks_for
 
 # The load time that ready-made queries stamp unless told otherwise, so reruns agree.
 LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
@@ -31,8 +32,9 @@ class DataFolder:
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every delivered row of a dataset, as text."""
-        table = RAW_TABLE_NAMING.format(dataset.name)
-        return self.spark.read.schema(dataset.raw_schema).parquet(f"{self.path}/{table}")
+        table = f"{self.path}/{RAW_TABLE_NAMING.format(dataset.name)}"
+        size_tasks_for(self.spark, table)
+        return self.spark.read.schema(dataset.raw_schema).parquet(table)
 
     def silver(self, dataset: Dataset, loaded_at: datetime = LOAD_TIME) -> DataFrame:
         """A dataset's clean rows with their load time."""

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tillhouse.operators.joins import stack
 from tillhouse.sources.registration import Registration, identifier
 from tillhouse.sources.retention import Retention
+from tillhouse.sources.sizing import size_tasks_for
 from tillhouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -135,6 +136,7 @@ class Table:
         A write that was stopped while it moved folders is read as if it had finished.
         """
         schema, newest = self.schema(), self._newest_folder()
+        size_tasks_for(self.spark, newest)
         reader = self._reader().schema(schema)
         rows = reader.load(newest)
         if newest == self._ready_partitions:
