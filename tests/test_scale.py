@@ -21,6 +21,7 @@ QUERIES = ready_made_queries()
 MOST_SHUFFLES = {
     "stream_clean_sales": 3,
     "merge_new_deliveries": 2,
+    "roll_back_load": 3.5,
 }
 
 SORTING_QUERIES = [
