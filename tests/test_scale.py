@@ -22,6 +22,7 @@ MOST_SHUFFLES = {
     "stream_clean_sales": 3,
     "merge_new_deliveries": 2,
     "roll_back_load": 3.5,
+    "csv_export": 1.8,
 }
 
 SORTING_QUERIES = [

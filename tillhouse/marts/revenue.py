@@ -17,8 +17,13 @@ from tillhouse.operators.ranking import number_rows
 
 
 def enrich_sales(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with the attributes of its store and product, null where these are unknown."""
-    return join_products(join_stores(sales, stores), products)
+    """Every sale with the attributes of its store and product, null where these are unknown.
+
+    Products are joined first. They are the ones that outgrow a broadcast, and the sales are then
+    shuffled before they carry the texts of their stores.
+    """
+    enriched = join_stores(join_products(sales, products), stores)
+    return enriched.select(*sales.columns, *STORES.attributes, *PRODUCTS.attributes)
 
 
 def join_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:

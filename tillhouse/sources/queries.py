@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import PRODUCTS, SALES
 from tillhouse.functions.money import as_report
 from tillhouse.marts.revenue import enrich_sales
-from tillhouse.operators.cleaning import cast_columns
+from tillhouse.operators.cleaning import cast_columns, clean
 from tillhouse.runtime import new_workspace
 from tillhouse.sources.deliveries import PROVENANCE, scan_csv, scan_json
 from tillhouse.sources.folders import read_csv, write_csv
@@ -44,8 +44,8 @@ def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Export the enriched sales to a CSV folder and return them as read back from it."""
     data = DataFolder(spark, data_dir)
     folder = folder or f"{new_workspace(spark, 'export')}/sales"
-    sales = enrich_sales(data.sales("payment_method"), data.stores(), data.products())
-    exported = sales.select(*EXPORT_COLUMNS)
+    sales = clean(data.raw(SALES), SALES, keys_first=True)
+    exported = enrich_sales(sales, data.stores(), data.products()).select(*EXPORT_COLUMNS)
     write_csv(exported, folder)
     return as_report(read_csv(spark, folder, exported.schema))
 
