@@ -23,6 +23,7 @@ MOST_SHUFFLES = {
     "merge_new_deliveries": 2,
     "roll_back_load": 3.5,
     "csv_export": 1.8,
+    "nightly_delivery_run": 2.5,
 }
 
 SORTING_QUERIES = [
