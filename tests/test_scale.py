@@ -28,6 +28,7 @@ MOST_SHUFFLES = {
 
 SORTING_QUERIES = [
     "month_restatement",
+    "clean_sales",
 ]
 
 
