@@ -29,6 +29,7 @@ MOST_SHUFFLES = {
 SORTING_QUERIES = [
     "month_restatement",
     "clean_sales",
+    "latest_sales_copies",
 ]
 
 
