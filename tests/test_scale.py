@@ -30,6 +30,7 @@ SORTING_QUERIES = [
     "month_restatement",
     "clean_sales",
     "latest_sales_copies",
+    "column_profile",
 ]
 
 
