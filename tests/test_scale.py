@@ -24,6 +24,7 @@ MOST_SHUFFLES = {
     "roll_back_load": 3.5,
     "csv_export": 1.8,
     "nightly_delivery_run": 2.5,
+    "stream_top_products": 2,
 }
 
 SORTING_QUERIES = [

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import SALES
 from tillhouse.operators.changes import entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, keep_latest
-from tillhouse.operators.joins import key_filter, stack
+from tillhouse.operators.joins import KeySieve, key_filter, stack
+from tillhouse.runtime import materialise, releasing_scratch
 from tillhouse.sources.retention import Retention
 from tillhouse.sources.tables import BatchLog, Table
 
@@ -30,11 +31,15 @@ class SalesLedger:
         """Record what a batch of raw sales changes, once, and return those changes."""
         if batch_id - self._first_recent() >= self._batches_per_snapshot:
             self._fold_before(batch_id)
-        current = self._copies_before(batch_id)
-        if current is not None:
-            current = keep_latest(key_filter(batch, SALES.key)(current), SALES)
-        changes = find_changes(current, clean(batch, SALES, through="revenue_eur"), SALES)
-        return self._log.append(batch_id, changes.sortWithinPartitions(SALES.key))
+        with releasing_scratch(self._log.spark):
+            current, sieve = self._copies_before(batch_id), None
+            if current is not None:
+                contested = materialise(key_filter(batch, SALES.key)(current.select(SALES.key)))
+                current = keep_latest(key_filter(contested, SALES.key)(current), SALES)
+                sieve = KeySieve(contested)
+            incoming = clean(batch, SALES, through="revenue_eur", keys_first=True)
+            changes = find_changes(current, incoming, SALES, sieve)
+            return self._log.append(batch_id, changes.sortWithinPartitions(SALES.key))
 
     def _first_recent(self) -> int:
         return self._snapshot.properties().get("batch_id", -1) + 1
