@@ -25,6 +25,7 @@ MOST_SHUFFLES = {
     "csv_export": 1.8,
     "nightly_delivery_run": 2.5,
     "stream_top_products": 2,
+    "enrich_sales": 2.5,
 }
 
 SORTING_QUERIES = [
