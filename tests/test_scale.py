@@ -26,6 +26,7 @@ MOST_SHUFFLES = {
     "nightly_delivery_run": 2.5,
     "stream_top_products": 2,
     "enrich_sales": 2.5,
+    "refresh_gold_incrementally": 2.8,
 }
 
 SORTING_QUERIES = [
