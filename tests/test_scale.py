@@ -34,6 +34,7 @@ SORTING_QUERIES = [
     "clean_sales",
     "latest_sales_copies",
     "column_profile",
+    "recomputed_revenue",
 ]
 
 
