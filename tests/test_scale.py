@@ -35,6 +35,7 @@ SORTING_QUERIES = [
     "latest_sales_copies",
     "column_profile",
     "recomputed_revenue",
+    "net_revenue_audit",
 ]
 
 
