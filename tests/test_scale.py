@@ -36,6 +36,7 @@ SORTING_QUERIES = [
     "column_profile",
     "recomputed_revenue",
     "net_revenue_audit",
+    "stratified_sales_sample",
 ]
 
 
