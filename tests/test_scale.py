@@ -37,6 +37,7 @@ SORTING_QUERIES = [
     "recomputed_revenue",
     "net_revenue_audit",
     "stratified_sales_sample",
+    "unusual_quantities",
 ]
 
 
