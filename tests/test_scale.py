@@ -27,6 +27,7 @@ MOST_SHUFFLES = {
     "stream_top_products": 2,
     "enrich_sales": 2.5,
     "refresh_gold_incrementally": 2.8,
+    "conflicting_duplicates": 1,
 }
 
 SORTING_QUERIES = [

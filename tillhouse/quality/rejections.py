@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
     valid_rows,
     with_calendar,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import repeated_keys
 from tillhouse.sources.tables import Table
 
 
@@ -52,9 +52,7 @@ def conflicting_duplicates(raw_sales: DataFrame) -> DataFrame:
     repeated ones are compared in full.
     """
     attributes = list(SALES.attributes)
-    counts = raw_sales.groupBy("transaction_id").count()
-    repeated = counts.where(F.col("count") > 1).select("transaction_id")
-    copies = lookup(valid_rows(raw_sales, SALES), repeated, "transaction_id", "left_semi")
+    copies = valid_rows(repeated_keys(raw_sales, SALES.key).passing(raw_sales), SALES)
     versions = copies.groupBy("transaction_id", *attributes).agg(
         F.count("*").alias("copies"), F.max("received_at").alias("received_at")
     )
