@@ -147,6 +147,27 @@ def test_the_bound_on_bytes_never_changes_a_text(spark, monkeypatch, most_bytes)
     assert extract_host(spark, pages) == list(map("\n".join, articles))
 
 
+def test_a_large_corpus_is_counted_in_waves_with_the_same_texts(spark, monkeypatch):
+    dice = random.Random(5)
+    adverts = [prose(dice, 12) for _ in range(30)]
+    articles = [prose(dice, 200) for _ in range(60)]
+    pages = [
+        f"{unmarked_page(n, [own])}<div class=e>{adverts[n // 2]}</div>"
+        for n, own in enumerate(articles)
+    ]
+    map_groups, sent = html_extraction.map_groups, []
+
+    def noting_hashes(rows, order, *arguments):
+        if order == ["bucket"]:
+            sent.append(rows.selectExpr("sum(length(hashes))").first()[0])
+        return map_groups(rows, order, *arguments)
+
+    monkeypatch.setattr(html_extraction, "map_groups", noting_hashes)
+    monkeypatch.setattr(html_extraction, "_LEAST_WAVE_BYTES", 1)
+    assert extract_host(spark, pages + pages[:9], group_pages=8) == articles + articles[:9]
+    assert max(sent) < sum(sent) / 3
+
+
 def test_inside_an_article_only_what_the_whole_host_repeats_goes():
     dice = random.Random(1)
     articles = [[prose(dice, 40), *[QUOTE][: n % 2]] for n in range(10)]

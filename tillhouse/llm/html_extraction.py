@@ -6,6 +6,9 @@ host under a 64-bit hash of the substring. Where shared substrings cover a block
 the host puts in the same slot of its template, the block is boilerplate. The runs of blocks that
 remain are the text, which thus does not depend on how the host was split.
 
+The hashes take more room than the pages. So the pages are stored by shard once, and a large corpus
+is worked off in waves, each of which frees its shuffle files before the next begins.
+
 Repetition cannot show everything. A quotation repeats and still belongs to the article, which is
 why slots are judged as a whole. Comments and rotating adverts do not repeat, and a host may have
 one page, so what the markup declares to be outside the article goes as well.
@@ -16,9 +19,10 @@ from __future__ import annotations
 import hashlib
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +45,18 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.html_blocks import Block, Zone, text_blocks
 from tillhouse.llm.suffix_array import pages_sharing
 from tillhouse.llm.words import Words, mix
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialise, releasing_shuffles
+from tillhouse.operators.joins import broadcast_if_few, lookup, stack
+from tillhouse.runtime import materialise, releasing_shuffles, spread
+from tillhouse.sources.tables import PARQUET_CODEC
 
 GROUP_PAGES = 128
 
 # Bounds the memory of one suffix array. Every group is judged on the counts of its whole host.
 _MOST_GROUP_BYTES = 4 << 20
 _SHARDS_PER_BUCKET = 4
+# A wave takes at least so much HTML. Waves set the disk that the job needs, never a text.
+_LEAST_WAVE_BYTES = 32 << 20
+_MOST_WAVES = 4
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -92,16 +100,11 @@ def extract_main_text(
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     pages = pages.select(page_id, url, html.alias("html"))
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    parsed = materialise(
-        map_batches(
-            pages.withColumn("host", F.nvl2(host, F.xxhash64(host), F.xxhash64(F.lit(0), "html"))),
-            _parse,
-            "page_id long, url string, host long, content binary, size long, is_new boolean, "
-            "blocks binary",
-        )
-    )
+    pages = pages.withColumn("host", F.nvl2(host, F.xxhash64(host), F.xxhash64(F.lit(0), "html")))
     with releasing_shuffles(pages.sparkSession):
-        blocks = materialise(_block_coverage(_sharded(parsed, group_pages), repetition))
+        large_hosts, waves = _split_hosts(pages, group_pages)
+        parsed = materialise(_sharded(pages, large_hosts), PARQUET_CODEC)
+        blocks = _block_coverage(parsed.where("is_new"), waves, repetition)
         marked = materialise(_marked_blocks(blocks, repetition))
     judged = lookup(parsed.select("page_id", "url", "content", "blocks"), marked, "content")
     texts = map_batches(judged, _write_texts, "page_id long, url string, text string")
@@ -143,49 +146,108 @@ def _parse(batches: Batches) -> Iterator[Columns]:
 
 
 def _decoded(rows: pa.RecordBatch) -> list[list[Block]]:
-    pages = (json.loads(zlib.decompress(page)) for page in rows["blocks"].to_pylist())
+    pages = (json.loads(page) for page in rows["blocks"].to_pylist())
     return [[Block(*block) for block in page] for page in pages]
 
 
-def _sharded(parsed: DataFrame, group_pages: int) -> DataFrame:
-    """The pages to count, each with a ``shard`` that its copies share, and its host's totals."""
-    pages = parsed.where("is_new").select("host", "content", "size", "blocks")
-    shards = F.ceil(F.greatest(F.count("*") / group_pages, F.sum("size") / _MOST_GROUP_BYTES))
-    distinct = pages.drop("blocks").distinct()
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"), shards.alias("shards"))
-    shard = F.xxhash64("host", F.pmod(F.xxhash64("content"), F.col("shards")))
-    return lookup(pages, materialise(hosts), "host").withColumn("shard", shard)
+def _split_hosts(pages: DataFrame, group_pages: int) -> tuple[DataFrame, int]:
+    """The hosts that need several ``shards`` or ``turns``, and the number of waves.
+
+    A host that outweighs a wave takes a turn in several, each for a share of its substrings.
+    """
+    sizes = (F.count("*").alias("pages"), F.sum(F.length("html")).alias("size"))
+    hosts = materialise(pages.groupBy("host").agg(*sizes))
+    total = hosts.agg(F.sum("size")).first()[0] or 1
+    waves = min(max(total // _LEAST_WAVE_BYTES, 1), _MOST_WAVES)
+    shards = F.ceil(F.greatest(F.col("pages") / group_pages, F.col("size") / _MOST_GROUP_BYTES))
+    turns = F.ceil(F.col("size") / total * waves)
+    split = hosts.select("host", shards.alias("shards"), turns.alias("turns"))
+    return split.where("shards > 1 OR turns > 1"), waves
+
+
+def _sharded(pages: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    """Every row with its parsed ``blocks``, in order of ``shard``. Of all copies one ``is_new``."""
+    parsed = map_batches(
+        pages,
+        _parse,
+        "page_id long, url string, host long, content binary, size long, is_new boolean, "
+        "blocks binary",
+    )
+    described = parsed.join(broadcast_if_few(large_hosts), "host", "left")
+    with_copies = F.xxhash64("host", F.pmod(F.xxhash64("content"), F.col("shards")))
+    # Rows that are known to be copies are never counted, so they need not meet in one task.
+    shard = F.when(F.col("is_new"), with_copies).otherwise(F.xxhash64("page_id", "url"))
+    dealt = spread(described.fillna(1, ["shards", "turns"]).withColumn("shard", shard), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "content")
+    return map_batches(ordered, _unpack, ", ".join(map(" ".join, ordered.dtypes)))
 
 
-def _block_coverage(sharded: DataFrame, rule: Repetition) -> DataFrame:
+def _unpack(batches: Batches) -> Iterator[Columns]:
+    """Find the copies that came from different tasks, and undo the compression of single pages.
+
+    Stored pages compress far better together.
+    """
+    last = None
+    for rows in by_bytes(batches, "blocks"):
+        firsts = []
+        for content, is_new in zip(rows["content"].to_pylist(), rows["is_new"].to_pylist()):
+            firsts.append(is_new and content != last)
+            last = content if is_new else last
+        changed = {"is_new": firsts, "blocks": [*map(zlib.decompress, rows["blocks"].to_pylist())]}
+        yield [changed.get(name, rows[name]) for name in rows.column_names]
+
+
+def _one_by_one(waves: Iterable[DataFrame]) -> DataFrame:
+    return stack(materialise(wave, PARQUET_CODEC) for wave in waves)
+
+
+def _block_coverage(distinct: DataFrame, waves: int, rule: Repetition) -> DataFrame:
     """One row per block of each distinct page, with how much of it the whole host repeats."""
     substrings = "shard long, hashes binary, counts binary"
-    count = partial(_count_substrings, rule=rule, most_bytes=_MOST_GROUP_BYTES)
-    counted = map_groups(sharded, ["shard", "content"], count, f"bucket long, {substrings}")
-    repeats = materialise(map_groups(counted, ["bucket"], _sum_counts, substrings))
-    both = sharded.unionByName(repeats, allowMissingColumns=True)
-    return map_groups(
-        both.withColumn("is_page", F.isnotnull("content")),
-        ["shard", "is_page", "content"],
-        partial(_cover_blocks, rule=rule, most_bytes=_MOST_GROUP_BYTES),
-        "host long, content binary, block long, slot long, zone long, words long, repeated long, "
-        "everywhere long",
-    )
+    pages = distinct.drop("page_id", "url", "is_new")
+    hosts = materialise(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    # The pages take about half the room of their hashes.
+    page_waves = -(-waves // 2)
+
+    def repeats_in(wave: int) -> DataFrame:
+        turn = (F.pmod("host", F.lit(waves)) + wave) % waves
+        due = pages.withColumn("turn", turn).where(F.col("turn") < F.col("turns"))
+        count = partial(_count_substrings, rule=rule, most_bytes=_MOST_GROUP_BYTES)
+        counted = map_batches(due, count, f"bucket long, {substrings}")
+        return map_groups(counted, ["bucket"], _sum_counts, substrings)
+
+    def coverage_in(wave: int) -> DataFrame:
+        is_due = F.pmod("shard", F.lit(page_waves)) == wave
+        due = lookup(pages.where(is_due), hosts, "host")
+        both = due.unionByName(repeats.where(is_due), allowMissingColumns=True)
+        return map_groups(
+            both.withColumn("is_page", F.isnotnull("content")),
+            ["shard", "is_page", "content"],
+            partial(_cover_blocks, rule=rule, most_bytes=_MOST_GROUP_BYTES),
+            "host long, content binary, block long, slot long, zone long, words long, "
+            "repeated long, everywhere long",
+        )
+
+    repeats = _one_by_one(map(repeats_in, range(waves)))
+    return _one_by_one(map(coverage_in, range(page_waves)))
 
 
 def _count_substrings(batches: Batches, rule: Repetition, most_bytes: int) -> Iterator[Columns]:
-    """A shard's substrings with their numbers of pages, dealt by hash into the host's buckets."""
-    for rows in _bounded_groups(_without_copies(batches), most_bytes):
+    """Each shard's substrings of this turn with their numbers of pages, dealt into buckets."""
+    shards = (_bounded_groups(pages, most_bytes) for _, pages in by_key(batches, "shard"))
+    for rows in chain.from_iterable(shards):
+        group = rows.select(["host", "shard", "shards", "turn", "turns"])[:1].to_pylist()[0]
         stream = _TokenStream(_decoded(rows), rule)
         places, hashes = stream.substrings()
-        hashes, first = np.unique(hashes, return_index=True)
-        counts = stream.pages_sharing()[places[first]].astype(np.uint32)
-        buckets = -(-rows["shards"][0].as_py() // _SHARDS_PER_BUCKET)
+        is_due = hashes % group["turns"] == group["turn"]
+        hashes, first = np.unique(hashes[is_due], return_index=True)
+        counts = stream.pages_sharing()[places[is_due][first]].astype(np.uint32)
+        buckets = -(-group["shards"] // (_SHARDS_PER_BUCKET * group["turns"]))
         bucket_of = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
         starts = run_starts(bucket_of)
         yield (
-            bucket_of[starts] + rows["host"][0].as_py(),
-            np.full(len(starts), rows["shard"][0].as_py()),
+            bucket_of[starts] + group["host"],
+            np.full(len(starts), group["shard"]),
             to_blobs(hashes, starts),
             to_blobs(counts, starts),
         )
@@ -212,7 +274,7 @@ def _cover_blocks(batches: Batches, rule: Repetition, most_bytes: int) -> Iterat
             known, first = np.unique(from_blobs(repeats["hashes"], np.uint64), return_index=True)
             totals = from_blobs(repeats["counts"], np.uint32)[first]
             continue
-        for rows in _bounded_groups(_without_copies(part), most_bytes):
+        for rows in _bounded_groups(part, most_bytes):
             stream = _TokenStream(_decoded(rows), rule)
             sharing = np.ones(len(stream.tokens), np.int64)
             if len(known):
@@ -240,15 +302,6 @@ def _write_texts(batches: Batches) -> Iterator[Columns]:
         yield rows["page_id"], rows["url"], [_text_without(page, own or ()) for page, own in pages]
 
 
-def _without_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The first of each run of rows with the same ``content``."""
-    last = None
-    for batch in batches:
-        contents = batch["content"].to_pylist()
-        yield batch.filter([own != before for own, before in zip(contents, [last, *contents])])
-        last = contents[-1]
-
-
 def _bounded_groups(batches: Batches, most_bytes: int) -> Iterator[pa.RecordBatch]:
     group, filled = [], 0
     for batch in batches:

@@ -63,8 +63,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet.
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, by default with the session's ``compression``.
 
     Worth the dearer write for large results: readers can prune columns, and the planner learns
     the true size before it decides whether to broadcast.
@@ -73,7 +73,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = new_workspace(spark, "rows")
     if (scratch := _scratch_folders.get()) is not None:
         scratch.append(folder)
-    rows.write.parquet(f"{folder}/data")
+    rows.write.parquet(f"{folder}/data", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
