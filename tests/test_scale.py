@@ -10,8 +10,10 @@ from tests.workload import SALES_COUNT, measure, with_small_tasks, write_chain
 from tillhouse.datasets import SALES
 from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean
+from tillhouse.plans.rollback import with_rollback_action
 from tillhouse.plans.upsert import upsert
 from tillhouse.registry import ready_made_queries
+from tillhouse.runtime import materialise
 from tillhouse.sources import tables
 from tillhouse.sources.raw import DataFolder
 
@@ -108,3 +110,18 @@ def test_small_tables_and_finer_settings_leave_the_session_alone(spark, chain_di
         before = session.conf.getAll
         DataFolder(session, chain_dir).raw(SALES)
         assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("most_rows", [100, 10_000])
+def test_a_rollback_report_shuffles_only_the_withdrawn_sales(
+    spark, chain_dir, one_shuffle, monkeypatch, most_rows
+):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", most_rows)
+    delivered = DataFolder(spark, chain_dir).raw(SALES)
+    in_load = F.weekofyear("received_at") == 49
+    before, after = (materialise(clean(r, SALES)) for r in (delivered, delivered.where(~in_load)))
+    work = measure(spark, lambda _: with_rollback_action(before.where(in_load), after))
+    assert work.rows == sorted(tuples(with_rollback_action(before, after)), key=repr)
+    assert sorted(row[:2] for row in work.rows) == tuples(before, SALES.key, "revenue_eur")
+    assert {row[-1] for row in work.rows} == {"unchanged", "reverted", "deleted"}
+    assert work.shuffled_bytes < one_shuffle / 4

@@ -133,7 +133,8 @@ def roll_back_load(
     lake = lakehouse_over(data)
     store_silver(data, lake)
     gold.rebuild_marts(lake)
-    before = materialise(lake.silver(SALES).read().select(SALES.key, "received_at", "revenue_eur"))
+    withdrawn = rollback.sales_of_load(lake, start, end)
+    before = materialise(withdrawn.select(SALES.key, "received_at", "revenue_eur"))
     rollback.roll_back_load(lake, start, end, LOAD_TIME)
     shown = ("order_date", "store_id", "product_id", "quantity", "revenue_eur", "received_at")
     outcomes = rollback.with_rollback_action(before, lake.silver(SALES).read())

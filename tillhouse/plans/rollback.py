@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import SALES
+from tillhouse.functions.dates import received_between
 from tillhouse.operators.changes import UNCHANGED, UPDATED, WITHDRAWN
 from tillhouse.operators.cleaning import clean, stamp_load_time
-from tillhouse.operators.joins import key_filter, never_broadcast
+from tillhouse.operators.joins import KeySieve, key_filter, never_broadcast
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import is_withdrawn, standing_rows
 from tillhouse.plans.layers import Lakehouse
@@ -47,23 +48,42 @@ def roll_back_load(
     check_revenue(lake)
 
 
+def sales_of_load(lake: Lakehouse, start: datetime, end: datetime) -> DataFrame:
+    """The silver sales that :func:`roll_back_load` would take out for this window."""
+    bounds = _window(lake, start, end).selectExpr("string(start)", "string(end)").first()
+    return lake.silver(SALES).read().where(received_between(*bounds))
+
+
 def with_rollback_action(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each earlier sale as it is now, with its ``rollback_action`` and ``previous_revenue_eur``."""
+    """Each earlier sale as it is now, with its ``rollback_action`` and ``previous_revenue_eur``.
+
+    ``before`` should be stored, and need only hold the :func:`sales_of_load`. Any other sale of
+    ``after`` is unchanged, and is passed on without a shuffle.
+    """
     earlier = before.select(
         SALES.key,
         F.col("received_at").alias("previous_arrival"),
         F.col("revenue_eur").alias("previous_revenue_eur"),
     )
+    touched = KeySieve(earlier.select(SALES.key))
+    compared = earlier.join(never_broadcast(touched.passing(after)), SALES.key, "full")
+    sales = compared.unionByName(touched.others(after), allowMissingColumns=True)
+    # Every silver sale has a revenue, so a null one stands for a missing row.
+    same_copy = F.col("received_at").eqNullSafe(F.col("previous_arrival"))
     action = (
         F.when(F.isnull("revenue_eur"), "deleted")
-        .when(F.col("received_at").eqNullSafe(F.col("previous_arrival")), UNCHANGED)
+        .when(F.isnull("previous_revenue_eur") | same_copy, UNCHANGED)
         .otherwise("reverted")
     )
-    compared = earlier.join(never_broadcast(after), SALES.key, "left")
-    return compared.withColumn("rollback_action", action).drop("previous_arrival")
+    previous_revenue = F.coalesce("previous_revenue_eur", "revenue_eur")
+    outcome = {"rollback_action": action, "previous_revenue_eur": previous_revenue}
+    return sales.withColumns(outcome).drop("previous_arrival")
+
+
+def _window(lake: Lakehouse, start: datetime, end: datetime) -> DataFrame:
+    return local_rows(lake.spark, [(start, end)], "start timestamp_ntz, end timestamp_ntz")
 
 
 def _record_window(lake: Lakehouse, start: datetime, end: datetime) -> None:
-    table = lake.withdrawals()
-    windows = local_rows(lake.spark, [(start, end)], "start timestamp_ntz, end timestamp_ntz")
+    table, windows = lake.withdrawals(), _window(lake, start, end)
     table.overwrite(windows.union(table.read()).distinct() if table.exists() else windows)
