@@ -15,6 +15,7 @@ from tillhouse.datasets import SALES
 from tillhouse.marts import queries as marts
 from tillhouse.marts.revenue import join_products
 from tillhouse.models.categories import predict_product_category
+from tillhouse.operators.cleaning import clean
 from tillhouse.operators.joins import key_filter
 from tillhouse.plans.seeding import store_silver
 from tillhouse.quality import queries as quality
@@ -109,3 +110,10 @@ def test_reading_some_months_prunes_the_others(spark, small_dir, lake, plan):
     store_silver(DataFolder(spark, small_dir), lake, [SALES])
     text = plan(lake.silver(SALES).read(["year=2024/month=2"]))
     assert "DataFilters: []" in text and "PartitionFilters: []" not in text
+
+
+def test_each_revenue_is_parsed_once_and_only_after_the_keys_are_sifted(spark, tmp_path, plan):
+    raw(spark, SALES, [sale(1), sale(1), sale(2)]).write.parquet(f"{tmp_path}/sales")
+    text = plan(clean(spark.read.parquet(f"{tmp_path}/sales"), SALES, keys_first=True))
+    steps = [line for line in text.splitlines() if re.search(r"cast\(revenue_eur|HashJoin", line)]
+    assert ["HashJoin" in step for step in steps] == [False, True, False, True]

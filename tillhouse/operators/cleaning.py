@@ -44,7 +44,12 @@ def valid_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed rows that have a key and meet the dataset's rule, repeats included."""
     # Tested on the raw text, the key filter is simple enough to reach the file scan.
     keyed = raw.where(F.col(dataset.key).cast("string") != "")
-    return cast_columns(keyed, dataset).where(meets_rule(dataset))
+    typed = cast_columns(keyed, dataset)
+    if dataset.non_negative is None:
+        return typed
+    # Spark would move a filter ahead of the typing and any join, and parse each amount there too.
+    once_if_valid = F.explode(F.when(meets_rule(dataset), F.lit([True])))
+    return typed.withColumn("_valid", once_if_valid).drop("_valid")
 
 
 def keep_latest(
@@ -102,9 +107,13 @@ def clean(
     if through is not None:
         columns = columns[: columns.index(through) + 1]
     arrival = F.col("received_at").try_cast("timestamp_ntz")
-    rows = valid_rows(raw, dataset).select(*columns, arrival)
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return valid_rows(rows, dataset).select(*columns, arrival)
+
     if not keys_first:
-        return with_calendar(keep_latest(rows, dataset), dataset)
-    repeated = repeated_keys(raw.select(F.col(dataset.key).cast("string")), dataset.key)
-    kept = repeated.others(rows).unionByName(keep_latest(repeated.passing(rows), dataset))
-    return with_calendar(kept, dataset)
+        return with_calendar(keep_latest(typed(raw), dataset), dataset)
+    raw = raw.withColumn(dataset.key, F.col(dataset.key).cast("string"))
+    repeated = repeated_keys(raw, dataset.key)
+    single, rivals = typed(repeated.others(raw)), typed(repeated.passing(raw))
+    return with_calendar(single.unionByName(keep_latest(rivals, dataset)), dataset)

@@ -23,7 +23,7 @@ from tillhouse.plans.layers import MARTS, SCHEMA_OF
 from tillhouse.plans.nightly import run_deliveries
 from tillhouse.plans.seeding import lakehouse_over, new_lakehouse, store_bronze, store_silver
 from tillhouse.plans.upsert import upsert
-from tillhouse.runtime import checkpoint, materialise, new_workspace
+from tillhouse.runtime import checkpoint, concurrently, materialise, new_workspace
 from tillhouse.sources.raw import LOAD_TIME, DataFolder
 from tillhouse.sources.tables import Table
 
@@ -101,8 +101,7 @@ def reload_changed_months(
 def nightly_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all waiting files into a registered lakehouse, and ask its catalog before and after."""
     data, lake = DataFolder(spark, data_dir), new_lakehouse(spark)
-    store_bronze(data, lake)
-    store_silver(data, lake)
+    concurrently(spark, lambda store: store(data, lake), (store_silver, store_bronze))
     gold.rebuild_marts(lake)
     register_catalog(lake)
 
