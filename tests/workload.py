@@ -21,11 +21,15 @@ SALES_COUNT = 20_000
 
 
 class Work(NamedTuple):
-    """The sorted rows of a query, the bytes it shuffled and the most rows that one task read."""
+    """The sorted rows of a query, the bytes it shuffled and the most rows that one task read.
+
+    ``held_rows`` is the most that one task read into a sort, a hash table or the like.
+    """
 
     rows: list[tuple]
     shuffled_bytes: int
     task_rows: int
+    held_rows: int
 
 
 def measure(spark: SparkSession, query: Callable[..., DataFrame], *arguments: object) -> Work:
@@ -49,12 +53,19 @@ def measure(spark: SparkSession, query: Callable[..., DataFrame], *arguments: ob
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    read = (
+    read = [
         task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
         for task in tasks
-    )
+    ]
+    held = (count for count, task in zip(read, tasks, strict=True) if _holds_rows(task))
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
-    return Work(rows, shuffled, max(read))
+    return Work(rows, shuffled, max(read), max(held, default=0))
+
+
+def _holds_rows(task: dict) -> bool:
+    """Whether a task took working memory, other than to sum its rows up into a single one."""
+    passed_on = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return task["Peak Execution Memory"] > 0 and passed_on != 1
 
 
 def with_small_tasks(spark: SparkSession) -> SparkSession:
@@ -105,3 +116,10 @@ def write_chain(spark: SparkSession, folder: Path) -> str:
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def write_chain_in_one_row_group(spark: SparkSession, folder: Path) -> str:
+    """Like :func:`write_chain`, with each table in one piece that no split can divide."""
+    for table in Path(write_chain(spark, folder / "split")).iterdir():
+        spark.read.parquet(str(table)).coalesce(1).write.parquet(str(folder / table.name))
+    return str(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCTS, SALES, STORES, Dataset
 from tillhouse.operators.cleaning import clean, stamp_load_time
-from tillhouse.sources.sizing import size_tasks_for
+from tillhouse.sources.sizing import in_bounded_tasks, size_tasks_for
 
 # The load time that ready-made queries stamp unless told otherwise, so reruns agree.
 LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
@@ -32,13 +32,17 @@ class DataFolder:
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every delivered row of a dataset, as text."""
-        table = f"{self.path}/{RAW_TABLE_NAMING.format(dataset.name)}"
+        table = self._raw_table(dataset)
         size_tasks_for(self.spark, table)
         return self.spark.read.schema(dataset.raw_schema).parquet(table)
 
+    def portioned(self, dataset: Dataset) -> DataFrame:
+        """Like :meth:`raw`, for a step that holds a task's rows in memory, such as a sort."""
+        return in_bounded_tasks(self.raw(dataset), self._raw_table(dataset))
+
     def silver(self, dataset: Dataset, loaded_at: datetime = LOAD_TIME) -> DataFrame:
         """A dataset's clean rows with their load time."""
-        return stamp_load_time(clean(self.raw(dataset), dataset), loaded_at)
+        return stamp_load_time(clean(self.portioned(dataset), dataset), loaded_at)
 
     def sales(self, through: str = "revenue_eur") -> DataFrame:
         """Clean sales with the columns up to ``through``, and their arrival, year and month."""
@@ -60,3 +64,6 @@ class DataFolder:
         """One row per JSON sales file that waits to be loaded, with its whole text."""
         files = self.spark.read.schema(JSON_FILES_SCHEMA).parquet(f"{self.path}/json_files.parquet")
         return files.withColumn("dataset", F.lit(SALES.name))
+
+    def _raw_table(self, dataset: Dataset) -> str:
+        return f"{self.path}/{RAW_TABLE_NAMING.format(dataset.name)}"

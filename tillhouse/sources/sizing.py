@@ -6,7 +6,8 @@ times as many in a sort, so Spark's default split of 128 MB can need gigabytes i
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.storage import Storage
 
@@ -20,6 +21,10 @@ _TASK_SIZES = (
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # About how much larger rows are in a shuffle than in columnar files.
 _SHUFFLE_GROWTH = 4
+# A task may hold one row for this many of its bytes, about twice what an ordinary split has.
+_BYTES_PER_ROW = 4
+# Neighbouring rows are dealt out together, which keeps them compressible.
+_STRETCH_ROWS = 256
 
 
 def size_tasks_for(spark: SparkSession, path: str) -> None:
@@ -30,16 +35,45 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
     of small shuffles again. The settings stay, since the rows are only computed later. Finer
     settings are kept, and a table that fits in one task changes nothing.
     """
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    task_bytes = as_bytes(spark.conf.get(TASK_BYTES_SETTING, _DEFAULT_TASK_BYTES))
+    task_bytes = _task_bytes(spark)
     _, table_bytes = Storage(spark, path).usage(path)
     if table_bytes <= task_bytes:
         return
     for setting in _TASK_SIZES:
-        if as_bytes(spark.conf.get(setting)) > task_bytes:
+        if _as_bytes(spark, spark.conf.get(setting)) > task_bytes:
             spark.conf.set(setting, task_bytes)
     chosen = spark.conf.get("spark.sql.shuffle.partitions")
     first = spark.conf.get(_FIRST_PARTITIONS, None) or chosen
     needed = max(_SHUFFLE_GROWTH * table_bytes // task_bytes, int(chosen))
     if needed > int(first):
         spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
+def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
+    """The rows just read from a Parquet path, dealt out anew if one task would get too many.
+
+    No split size divides a row group, and one of 128 MB has over ten million sales. A count, which
+    reads no column, shows whether a task gets that many. Only then are the rows shuffled. They are
+    dealt by their place in the file, which needs no sort and is even whatever their values.
+    """
+    spark = scan.sparkSession
+    task_bytes = _task_bytes(spark)
+    _, table_bytes = Storage(spark, path).usage(path)
+    if table_bytes <= task_bytes:
+        return scan
+    task_rows = task_bytes // _BYTES_PER_ROW
+    per_task = scan.groupBy(F.spark_partition_id().alias("task")).count()
+    most, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    if not total or most <= task_rows:
+        return scan
+    tasks = max(2 * total // task_rows + 1, spark.sparkContext.defaultParallelism)
+    stretch = F.hash("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _STRETCH_ROWS))
+    return scan.withColumn("_stretch", stretch).repartition(tasks, "_stretch").drop("_stretch")
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _as_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, _DEFAULT_TASK_BYTES))
+
+
+def _as_bytes(spark: SparkSession, size: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
