@@ -49,8 +49,8 @@ def non_negative_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sales_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last word on each transaction, valid or not, so reversals show."""
-    keyed = _typed(spark, data_dir).where(cleaning.has_key(SALES))
-    return as_report(cleaning.keep_latest(keyed, SALES))
+    typed = cleaning.cast_columns(DataFolder(spark, data_dir).portioned(SALES), SALES)
+    return as_report(cleaning.keep_latest(typed.where(cleaning.has_key(SALES)), SALES))
 
 
 def stamped_sales(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
