@@ -21,6 +21,7 @@ QUERIES = ready_made_queries()
 HOLDING_QUERIES = [
     "clean_sales",
     "latest_sales_copies",
+    "column_profile",
 ]
 
 

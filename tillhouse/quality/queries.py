@@ -57,7 +57,7 @@ def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every business column of the three raw tables."""
     data = DataFolder(spark, data_dir)
-    return stack(values.column_profile(data.raw(dataset), dataset) for dataset in DATASETS)
+    return stack(values.column_profile(data.portioned(dataset), dataset) for dataset in DATASETS)
 
 
 def business_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
