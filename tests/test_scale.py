@@ -125,3 +125,13 @@ def test_a_rollback_report_shuffles_only_the_withdrawn_sales(
     assert sorted(row[:2] for row in work.rows) == tuples(before, SALES.key, "revenue_eur")
     assert {row[-1] for row in work.rows} == {"unchanged", "reverted", "deleted"}
     assert work.shuffled_bytes < one_shuffle / 4
+
+
+def test_sales_are_shuffled_once_where_products_outgrow_a_broadcast(
+    spark, chain_dir, one_shuffle, configure
+):
+    expected = sorted(tuples(QUERIES["enrich_sales"](spark, chain_dir)), key=repr)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    work = measure(spark, QUERIES["enrich_sales"], chain_dir)
+    assert work.rows == expected
+    assert work.shuffled_bytes / one_shuffle < 1.6

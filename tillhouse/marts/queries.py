@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import SALES
+from tillhouse.datasets import PRODUCTS
 from tillhouse.functions.money import as_report
 from tillhouse.marts import cube, dashboard, revenue, serving
 from tillhouse.plans.gold import rebuild_marts
@@ -17,7 +17,7 @@ from tillhouse.sources.raw import LOAD_TIME, DataFolder
 def enrich_sales(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Every clean sale with the attributes of its store and product."""
     data = DataFolder(spark, data_dir)
-    sales = data.silver(SALES, loaded_at).drop("received_at")
+    sales = data.silver_sales_to_join(PRODUCTS, loaded_at).drop("received_at")
     return as_report(revenue.enrich_sales(sales, data.stores(), data.products()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCTS, SALES, STORES, Dataset
 from tillhouse.operators.cleaning import clean, stamp_load_time
-from tillhouse.sources.sizing import in_bounded_tasks, size_tasks_for
+from tillhouse.sources.sizing import in_bounded_tasks, outgrows_broadcast, size_tasks_for
 
 # The load time that ready-made queries stamp unless told otherwise, so reruns agree.
 LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
@@ -44,6 +44,15 @@ class DataFolder:
         """A dataset's clean rows with their load time."""
         return stamp_load_time(clean(self.portioned(dataset), dataset), loaded_at)
 
+    def silver_sales_to_join(self, master: Dataset, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+        """The :meth:`silver` sales, cleaned so that with a join to master data they move only once.
+
+        Where that join has to shuffle them, cleaning shuffles only the keys and the repeated sales.
+        """
+        if not outgrows_broadcast(self.spark, self._raw_table(master)):
+            return self.silver(SALES, loaded_at)
+        return stamp_load_time(clean(self.raw(SALES), SALES, keys_first=True), loaded_at)
+
     def sales(self, through: str = "revenue_eur") -> DataFrame:
         """Clean sales with the columns up to ``through``, and their arrival, year and month."""
         return clean(self.raw(SALES), SALES, through)

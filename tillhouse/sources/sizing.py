@@ -71,6 +71,13 @@ def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
     return scan.withColumn("_stretch", stretch).repartition(tasks, "_stretch").drop("_stretch")
 
 
+def outgrows_broadcast(spark: SparkSession, path: str) -> bool:
+    """Whether the session does broadcast tables, but none as large as the one at a path."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
+    _, table_bytes = Storage(spark, path).usage(path)
+    return not threshold.startswith("-") and table_bytes > _as_bytes(spark, threshold)
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, _DEFAULT_TASK_BYTES))
 
