@@ -55,7 +55,7 @@ class DataFolder:
 
     def sales(self, through: str = "revenue_eur") -> DataFrame:
         """Clean sales with the columns up to ``through``, and their arrival, year and month."""
-        return clean(self.raw(SALES), SALES, through)
+        return clean(self.portioned(SALES), SALES, through)
 
     def stores(self) -> DataFrame:
         """Clean stores."""
