@@ -24,7 +24,7 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into the silver table."""
     silver = new_lakehouse(spark).silver(SALES)
-    replay(DataFolder(spark, data_dir).raw(SALES), layers.maintain_silver, silver, LOAD_TIME)
+    replay(DataFolder(spark, data_dir).portioned(SALES), layers.maintain_silver, silver, LOAD_TIME)
     return as_report(silver.read().drop("ingested_at"))
 
 
@@ -32,7 +32,7 @@ def stream_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into a mart of revenue per store and month."""
     data, mart = DataFolder(spark, data_dir), _new_table(spark, "store_revenue")
     stores = materialise(data.stores().select("store_id", "store_name"))
-    replay(data.raw(SALES), revenue.maintain_store_revenue, stores, mart)
+    replay(data.portioned(SALES), revenue.maintain_store_revenue, stores, mart)
     return as_report(mart.read())
 
 
@@ -40,7 +40,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales into a top ten of products for every week."""
     data, rankings = DataFolder(spark, data_dir), _new_table(spark, "top_products")
     products = materialise(data.products("product_name").select("product_id", "product_name"))
-    replay(data.raw(SALES), revenue.maintain_top_products, products, rankings)
+    replay(data.portioned(SALES), revenue.maintain_top_products, products, rankings)
     return as_report(rankings.read())
 
 
@@ -69,7 +69,7 @@ def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """All raw sales rows, with only the columns that a job reads, so that a replay copies less."""
-    return DataFolder(spark, data_dir).raw(SALES).select(*columns, "received_at")
+    return DataFolder(spark, data_dir).portioned(SALES).select(*columns, "received_at")
 
 
 def _new_table(spark: SparkSession, name: str) -> Table:
