@@ -24,12 +24,14 @@ class Work(NamedTuple):
     """The sorted rows of a query, the bytes it shuffled and the most rows that one task read.
 
     ``held_rows`` is the most that one task read into a sort, a hash table or the like.
+    ``scanned_rows`` is what all tasks together read from files.
     """
 
     rows: list[tuple]
     shuffled_bytes: int
     task_rows: int
     held_rows: int
+    scanned_rows: int
 
 
 def measure(spark: SparkSession, query: Callable[..., DataFrame], *arguments: object) -> Work:
@@ -59,7 +61,8 @@ def measure(spark: SparkSession, query: Callable[..., DataFrame], *arguments: ob
     ]
     held = (count for count, task in zip(read, tasks, strict=True) if _holds_rows(task))
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
-    return Work(rows, shuffled, max(read), max(held, default=0))
+    scanned = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return Work(rows, shuffled, max(read), max(held, default=0), scanned)
 
 
 def _holds_rows(task: dict) -> bool:

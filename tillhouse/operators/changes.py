@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.operators.cleaning import preference, with_calendar
-from tillhouse.operators.joins import KeySieve, never_broadcast
+from tillhouse.operators.cleaning import IS_CONTESTED, preference, with_calendar
+from tillhouse.operators.joins import KeySieve, never_broadcast, repeated_keys, stack
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -15,6 +15,12 @@ WITHDRAWN = "withdrawn"
 UNCHANGED = "unchanged"
 
 
+def contested_keys(raw: DataFrame, stored: DataFrame, dataset: Dataset) -> KeySieve:
+    """A sieve for the keys that raw rows repeat or share with stored ones, from a single count."""
+    keys = stack(rows.select(F.col(dataset.key).cast("string")) for rows in (raw, stored))
+    return repeated_keys(keys, dataset.key)
+
+
 def find_changes(
     current: DataFrame | None,
     incoming: DataFrame,
@@ -28,11 +34,15 @@ def find_changes(
     one 'withdrawn'. Any other copy changes nothing, so the order of arrival doesn't matter.
 
     ``contested`` is a sieve for at least the keys that both sides have. With it, only the rows
-    that pass are shuffled to be compared.
+    that pass are shuffled to be compared. Rows that were cleaned with it are not sifted again.
     """
     if current is not None and contested is not None:
-        compared = find_changes(contested.passing(current), contested.passing(incoming), dataset)
-        return compared.unionByName(find_changes(None, contested.others(incoming), dataset))
+        if IS_CONTESTED in incoming.columns:
+            rivals, others = incoming.where(IS_CONTESTED), incoming.where(~F.col(IS_CONTESTED))
+        else:
+            rivals, others = contested.passing(incoming), contested.others(incoming)
+        compared = find_changes(contested.passing(current), rivals, dataset)
+        return compared.unionByName(find_changes(None, others, dataset))
 
     attributes = [name for name in dataset.attributes if name in incoming.columns]
     values = [*attributes, "received_at"]

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.parsing import parse
-from tillhouse.operators.joins import repeated_keys
+from tillhouse.operators.joins import KeySieve, repeated_keys
 from tillhouse.operators.ranking import top_per_group
 
+IS_CONTESTED = "is_contested"
+
 
 def cast_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Give the business columns that are present their types. All rows and columns stay."""
@@ -91,7 +93,11 @@ def stamp_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataF
 
 
 def clean(
-    raw: DataFrame, dataset: Dataset, through: str | None = None, keys_first: bool = False
+    raw: DataFrame,
+    dataset: Dataset,
+    through: str | None = None,
+    keys_first: bool = False,
+    contested: KeySieve | None = None,
 ) -> DataFrame:
     """One typed, valid row per key.
 
@@ -102,6 +108,9 @@ def clean(
             values of earlier ones, so they are neither read nor shuffled.
         keys_first: Count the keys now, in a job of their own, so that rows without a rival need
             not be sorted or shuffled. The result is the same. ``raw`` is then read three times.
+        contested: A sieve for at least the repeated keys, which takes the place of that count.
+            The added column ``is_contested`` tells which rows pass it. Taking either kind from
+            the result reads ``raw`` once.
     """
     columns = dataset.columns
     if through is not None:
@@ -111,9 +120,12 @@ def clean(
     def typed(rows: DataFrame) -> DataFrame:
         return valid_rows(rows, dataset).select(*columns, arrival)
 
-    if not keys_first:
+    if not keys_first and contested is None:
         return with_calendar(keep_latest(typed(raw), dataset), dataset)
     raw = raw.withColumn(dataset.key, F.col(dataset.key).cast("string"))
-    repeated = repeated_keys(raw, dataset.key)
-    single, rivals = typed(repeated.others(raw)), typed(repeated.passing(raw))
-    return with_calendar(single.unionByName(keep_latest(rivals, dataset)), dataset)
+    repeated = contested or repeated_keys(raw, dataset.key)
+    single, latest = typed(repeated.others(raw)), keep_latest(typed(repeated.passing(raw)), dataset)
+    if contested is not None:
+        single = single.withColumn(IS_CONTESTED, F.lit(False))
+        latest = latest.withColumn(IS_CONTESTED, F.lit(True))
+    return with_calendar(single.unionByName(latest), dataset)

@@ -137,7 +137,7 @@ def repeated_keys(rows: DataFrame, key: str) -> KeySieve:
     return KeySieve(materialise(counts.where(F.col("_copies") > 1).select(key)))
 
 
-def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def key_filter(batch: DataFrame, key: str, rough: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps at least those rows of a table whose key occurs in a batch.
 
     Its first step is a few ranges of keys, one for each way of spelling them. These reach the file
@@ -145,6 +145,8 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
     Then only hashes of the batch's keys are moved. They are broadcast if a count shows that they
     are few. Otherwise they are shuffled, with only those rows that pass a :class:`KeySieve`.
+    A ``rough`` filter keeps all that pass, and so saves that shuffle and a read of the batch. It
+    suits a caller that goes on to compare the keys themselves.
     """
     spelling = F.pmod(F.hash(F.length(key), F.left(key, F.lit(3))), F.lit(_KEY_RANGES))
     keyed = batch.dropna(subset=key)
@@ -154,7 +156,7 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
     batch_rows = sum(count for *_, count in ranges)
     sieve = KeySieve(keyed.select(key), batch_rows)
-    if batch_rows <= MOST_BROADCAST_ROWS:
+    if rough or batch_rows <= MOST_BROADCAST_ROWS:
         return lambda rows: sieve.passing(rows.where(in_range))
     hashes = never_broadcast(keyed.select(F.xxhash64(key).alias("_key_hash")).distinct())
     has_hash = F.xxhash64(key) == F.col("_key_hash")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import SALES
-from tillhouse.operators.changes import entering_rows, find_changes
+from tillhouse.operators.changes import contested_keys, entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, keep_latest
-from tillhouse.operators.joins import KeySieve, key_filter, stack
+from tillhouse.operators.joins import key_filter, stack
 from tillhouse.runtime import materialise, releasing_scratch
 from tillhouse.sources.retention import Retention
 from tillhouse.sources.tables import BatchLog, Table
@@ -34,10 +34,10 @@ class SalesLedger:
         with releasing_scratch(self._log.spark):
             current, sieve = self._copies_before(batch_id), None
             if current is not None:
-                contested = materialise(key_filter(batch, SALES.key)(current.select(SALES.key)))
-                current = keep_latest(key_filter(contested, SALES.key)(current), SALES)
-                sieve = KeySieve(contested)
-            incoming = clean(batch, SALES, through="revenue_eur", keys_first=True)
+                candidates = materialise(key_filter(batch, SALES.key, rough=True)(current))
+                current = keep_latest(candidates, SALES)
+                sieve = contested_keys(batch, candidates, SALES)
+            incoming = clean(batch, SALES, through="revenue_eur", keys_first=True, contested=sieve)
             changes = find_changes(current, incoming, SALES, sieve)
             return self._log.append(batch_id, changes.sortWithinPartitions(SALES.key))
 
