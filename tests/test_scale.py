@@ -16,6 +16,7 @@ from tillhouse.registry import ready_made_queries
 from tillhouse.runtime import materialise
 from tillhouse.sources import tables
 from tillhouse.sources.raw import DataFolder
+from tillhouse.streaming.ledger import SalesLedger
 
 QUERIES = ready_made_queries()
 
@@ -87,6 +88,18 @@ def test_counting_keys_first_keeps_the_same_copies(spark, awkward_dir, monkeypat
     assert tuples(clean(sales, SALES, keys_first=True)) == tuples(clean(sales, SALES))
 
 
+def test_a_ledger_shuffles_only_keys_when_a_batch_overfills_its_sieve(
+    spark, chain_dir, tmp_path, one_shuffle, monkeypatch
+):
+    sales = DataFolder(spark, chain_dir).raw(SALES)
+    is_later, ledger = F.col(SALES.key).endswith("7"), SalesLedger(spark, str(tmp_path / "ledger"))
+    ledger.post(sales.where(~is_later), 0)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 1)
+    work = measure(spark, lambda _: ledger.post(sales.where(is_later), 1))
+    assert len(work.rows) == SALES_COUNT / 10
+    assert work.shuffled_bytes < one_shuffle / 2
+
+
 def test_small_files_do_not_pile_up_over_many_upserts(spark, lake):
     for number in range(3):
         upsert(lake.silver(SALES), raw(spark, SALES, [sale(number)]), SALES)

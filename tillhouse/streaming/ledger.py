@@ -35,8 +35,8 @@ class SalesLedger:
             current, sieve = self._copies_before(batch_id), None
             if current is not None:
                 candidates = materialise(key_filter(batch, SALES.key, rough=True)(current))
-                current = keep_latest(candidates, SALES)
                 sieve = contested_keys(batch, candidates, SALES)
+                current = keep_latest(sieve.passing(candidates), SALES)
             incoming = clean(batch, SALES, through="revenue_eur", keys_first=True, contested=sieve)
             changes = find_changes(current, incoming, SALES, sieve)
             return self._log.append(batch_id, changes.sortWithinPartitions(SALES.key))
