@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import ARRIVAL, LATER, raw, sale, tuples
 from tests.workload import measure
 from tillhouse.datasets import SALES
 from tillhouse.operators import joins
+from tillhouse.operators.cleaning import clean
+from tillhouse.plans.upsert import upsert
 from tillhouse.runtime import materialise
 from tillhouse.streaming.ledger import SalesLedger
 
@@ -71,3 +74,29 @@ def test_a_ledger_takes_odd_rows_and_an_empty_batch(spark, tmp_path):
     assert ledger.post(raw(spark, SALES, []), 1).isEmpty()
     changes = ledger.post(raw(spark, SALES, ODD_BATCH), 2)
     assert tuples(changes, SALES.key, "action", "revenue_eur") == ODD_CHANGES
+
+
+def test_an_upsert_sifts_a_batch_once_for_repeats_and_corrections(spark, lake, batches):
+    upsert(lake.silver(SALES), batches[0].limit(1), SALES)
+    work = measure(spark, lambda _: upsert(lake.silver(SALES), batches[1], SALES))
+    assert len(work.rows) == ROWS + 11
+    assert work.scanned_rows - len(work.rows) < 7.5 * ROWS
+
+
+@pytest.mark.usefixtures("either_sieve")
+def test_an_upsert_takes_odd_rows_and_an_empty_batch(spark, lake):
+    table = lake.silver(SALES)
+    upsert(table, raw(spark, SALES, STORED), SALES)
+    assert upsert(table, raw(spark, SALES, []), SALES).isEmpty()
+    changes = upsert(table, raw(spark, SALES, ODD_BATCH), SALES)
+    assert tuples(changes, SALES.key, "action", "revenue_eur") == ODD_CHANGES
+    at_once = clean(raw(spark, SALES, STORED + ODD_BATCH), SALES)
+    assert tuples(table.read().drop("ingested_at")) == tuples(at_once)
+
+
+def test_an_upsert_compares_keys_as_text(spark, lake):
+    for amount, arrival in ((1, ARRIVAL), (5, LATER)):
+        rows = [sale(0, transaction_id=n, revenue_eur=amount, received_at=arrival) for n in (9, 10)]
+        numbered = raw(spark, SALES, rows).withColumn(SALES.key, F.col(SALES.key).cast("int"))
+        upsert(lake.silver(SALES), numbered, SALES)
+    assert tuples(lake.silver(SALES).read(), SALES.key, "revenue_eur") == [("10", 5), ("9", 5)]

@@ -83,7 +83,7 @@ def refresh_gold_incrementally(
     previous = checkpoint(gold.revenue_per_group(lake))
     for start, end in pairwise([*batch_starts, None]):
         batch = data.raw(SALES).where(received_between(start, end))
-        apply_sales_batch(lake, start, batch, LOAD_TIME)
+        apply_sales_batch(lake, start, materialise(batch), LOAD_TIME)
     return as_report(gold.with_previous_revenue(gold.revenue_per_group(lake), previous))
 
 
@@ -94,7 +94,7 @@ def reload_changed_months(
     data, lake = DataFolder(spark, data_dir), new_lakehouse(spark)
     store_silver(data, lake, [SALES], sales_before=late_from)
     late = data.raw(SALES).where(received_between(late_from, None))
-    changes = upsert(lake.silver(SALES), late, SALES, LOAD_TIME)
+    changes = upsert(lake.silver(SALES), materialise(late), SALES, LOAD_TIME)
     return as_report(month_changes(lake.silver(SALES).read(), changes))
 
 

stream_clean_sales: clean and compare a batch in one pass

Symptom: each upsert passed over its batch ten times and wrote it to scratch twice before it reached silver.
Evidence: the batch was split for its own repeats and stored, then shuffled and split again for the keys that silver already had. 5.2 million sales cost 71,585,725 rows read.
Fix: one count of keys finds repeats and corrections together, so the batch goes straight to its changes without a cleaned copy. The two queries that upsert a small slice of a large table store that slice first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1957 -> 1717 s, shuffle 3.15 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.39 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 271 -> 238 MB; at 6 GB of input CPU 10282 -> 7928 s, shuffle 21.38 -> 19.11 GB, spill 0.00 -> 0.00 GB, read 31.05 -> 27.74 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3288 -> 1785 s, shuffle 3.22 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.45 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 271 -> 235 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.operators.changes import WITHDRAWN, entering_rows, find_changes
+from tillhouse.operators.changes import WITHDRAWN, contested_keys, entering_rows, find_changes
 from tillhouse.operators.cleaning import clean, stamp_load_time
 from tillhouse.operators.joins import KeySieve, key_filter
 from tillhouse.runtime import materialise
@@ -24,19 +24,23 @@ def upsert(
     The table ends up as if it had been cleaned from all its rows at once. So repeating an
     upsert, also one that was stopped, or reordering several, leaves the same rows. Only stored
     rows whose key is in the batch are compared, and files without such keys are skipped.
+
+    ``raw`` is read up to five times, three of them for its keys alone. Store it first if it is a
+    small selection from a large table.
     """
     table.finish_write()
-    incoming = clean(raw, dataset, keys_first=True)
     if not table.exists():
+        incoming = clean(raw, dataset, keys_first=True)
         table.overwrite(stamp_load_time(incoming, loaded_at))
         return find_changes(None, incoming, dataset)
 
-    incoming = materialise(incoming)
     # A correction may concern any month. The key column alone tells which rows to compare.
+    keys = raw.select(F.col(dataset.key).cast("string"))
     stored_keys = table.read().select(dataset.key, *table.partition_by)
-    contested = materialise(key_filter(incoming, dataset.key)(stored_keys))
-    current = table.read(table.partitions_of(contested) if table.partition_by else None)
-    sieve = KeySieve(contested.select(dataset.key))
+    candidates = materialise(key_filter(keys, dataset.key, rough=True)(stored_keys))
+    sieve = contested_keys(keys, candidates, dataset)
+    months = table.partitions_of(sieve.passing(candidates)) if table.partition_by else None
+    current, incoming = table.read(months), clean(raw, dataset, contested=sieve)
     changes = materialise(find_changes(current, incoming, dataset, sieve))
     entering = stamp_load_time(entering_rows(changes).drop("action"), loaded_at)
     replace_rows(table, changes.where(F.col("action") == WITHDRAWN), entering, [dataset.key])
