@@ -12,8 +12,9 @@ from tests.workload import measure
 from tillhouse.datasets import SALES
 from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean
-from tillhouse.plans.upsert import upsert
+from tillhouse.plans.upsert import replace_rows, upsert
 from tillhouse.runtime import materialise
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.ledger import SalesLedger
 
 ROWS = 2000
@@ -100,3 +101,21 @@ def test_an_upsert_compares_keys_as_text(spark, lake):
         numbered = raw(spark, SALES, rows).withColumn(SALES.key, F.col(SALES.key).cast("int"))
         upsert(lake.silver(SALES), numbered, SALES)
     assert tuples(lake.silver(SALES).read(), SALES.key, "revenue_eur") == [("10", 5), ("9", 5)]
+
+
+@pytest.mark.usefixtures("either_sieve")
+def test_a_partition_that_only_gains_rows_is_read_once_and_loses_none(spark, tmp_path):
+    rows = spark.range(10 * ROWS).withColumn("month", F.when(F.col("id") >= 600, 1))
+    leaves, enters = F.col("id").between(1, 500), F.col("id") == ROWS
+    rows = rows.withColumn("key", F.nullif("id", F.lit(0)))
+    table = Table(spark, str(tmp_path / "table"), ["month"])
+    table.overwrite(rows.where(~enters))
+    leaving, entering = (materialise(rows.where(which)) for which in (leaves, enters))
+
+    def replaced(_):
+        replace_rows(table, leaving, entering, ["key"])
+        return table.read()
+
+    work = measure(spark, replaced)
+    assert work.rows == sorted(tuples(rows.where(~leaves)), key=repr)
+    assert work.scanned_rows - len(work.rows) < 1.5 * len(work.rows)

@@ -126,9 +126,13 @@ class KeySieve:
         """Every row that has one of the keys, and maybe some more."""
         return rows.join(F.broadcast(self._mesh), self._passes, "left_semi")
 
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not :meth:`passing`. None of them has one of the keys."""
-        return rows.join(F.broadcast(self._mesh), self._passes, "left_anti")
+    def others(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """The rows that are not :meth:`passing`. None of them has one of the keys.
+
+        With ``among``, only the rows that meet this condition are sifted, and the rest all stay.
+        """
+        passes = self._passes if among is None else self._passes & among
+        return rows.join(F.broadcast(self._mesh), passes, "left_anti")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> KeySieve:

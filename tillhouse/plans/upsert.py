@@ -53,7 +53,8 @@ def replace_rows(
     """Drop the stored rows that have the keys of ``leaving``, and add ``entering``.
 
     Both carry the table's partition columns. The files of all other partitions stay untouched,
-    and rows that merely share a partition with a change are copied without being joined.
+    and rows that merely share a partition with a change are copied without being joined. A
+    partition that only gains rows is read once.
     """
     leaving_keys = leaving.select(*keys)
 
@@ -66,5 +67,8 @@ def replace_rows(
     elif not table.partition_by:
         table.overwrite(merged(table.read()))
     elif partitions := table.partitions_of(leaving, entering):
-        stored, sieve = table.read(partitions), KeySieve(leaving_keys)
-        table.overwrite_partitions(merged(sieve.passing(stored)), partitions, sieve.others(stored))
+        losses = {partition: lost for partition, (lost, _) in partitions.items() if lost}
+        stored, sieve = table.read(partitions), KeySieve(leaving_keys, sum(losses.values()))
+        may_leave = table.belongs_in(losses)
+        joined, copied = sieve.passing(stored.where(may_leave)), sieve.others(stored, may_leave)
+        table.overwrite_partitions(merged(joined), partitions, copied)

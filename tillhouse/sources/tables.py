@@ -13,7 +13,7 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
@@ -130,7 +130,7 @@ class Table:
             return T.StructType.fromJson(recorded)
         return self._reader().load(self.path).schema
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of the given :meth:`partitions_of`.
 
         A write that was stopped while it moved folders is read as if it had finished.
@@ -147,15 +147,19 @@ class Table:
             rows = rows.where(self.belongs_in(partitions))
         return _in_order_of(schema, rows)
 
-    def partitions_of(self, *rows: DataFrame) -> list[str]:
+    def partitions_of(self, *rows: DataFrame) -> dict[str, list[int]]:
         """The partitions, such as ``year=2024/month=1``, in which the rows belong.
 
-        Only their names are collected, one for each folder.
+        Only their names are collected, in order, each with its number of rows from every argument.
         """
-        values = stack(each.select(*self.partition_by) for each in rows).distinct()
-        return sorted(row[0] for row in values.select(self._partition).collect())
-
-    def belongs_in(self, partitions: Sequence[str]) -> Column:
+        values = stack(
+            each.select(*self.partition_by, F.lit(n).alias("_side")) for n, each in enumerate(rows)
+        )
+        counts = F.array(*(F.count_if(F.col("_side") == n) for n in range(len(rows))))
+        counted = values.groupBy(*self.partition_by).agg(counts.alias("_counts"))
+        return dict(sorted(counted.select(self._partition, "_counts").collect()))
+
+    def belongs_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs in one of the given partitions."""
         return self._partition.isin(list(partitions))
 
@@ -176,7 +180,7 @@ class Table:
     def overwrite_partitions(
         self,
         rows: DataFrame,
-        partitions: Sequence[str],
+        partitions: Collection[str],
         staying: DataFrame | None = None,
         **notes: str | int | None,
     ) -> None:
